@@ -16,6 +16,9 @@ T = TypeVar("T")
 # Below this much compressed input per core, a scan has too few row groups to keep every core busy.
 _BYTES_PER_BUSY_CORE = 6 * 2**20
 
+# Less compressed text than this is not worth a task of its own.
+_MIN_BYTES_PER_TASK = 2**19
+
 # The most copies of one row that a single task expands.
 _COPIES_PER_BLOCK = 1_024
 
@@ -36,15 +39,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Deal a small input out to all cores ahead of text work. A large one is left as it is.
+    """Deal a small input out to the cores ahead of text work. A large one is left as it is.
 
-    Size estimates mean little after a join, so ``source`` may name the table to measure instead.
+    Only a scan has a sound size estimate, so ``source`` may name the one that ``df`` comes from.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    measured = df if source is None else source
-    if df.isStreaming or estimated_bytes(measured) >= cores * _BYTES_PER_BUSY_CORE:
+    if df.isStreaming:
         return df
-    return df.repartition(cores)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(df if source is None else source)
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    return df.repartition(tasks) if tasks > 2 and size < cores * _BYTES_PER_BUSY_CORE else df
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ _MIRRORED_LINK = (
     r"(?s)\G([^)]*+)\)(?>.*?\w\.)(?>.*?\w//:s?ptth\(\])"
     r"(?:([^\[)]*+)\[|([^\[]*+)\[(.*))"
 )
-_MARKS = literals(lexicon.CLAUSE_MARKS)
 
 
 def _pattern(pattern: str) -> str:
@@ -77,43 +76,48 @@ def is_contraction(token: str, mapping: Mapping[str, str] = lexicon.CONTRACTIONS
     return f"{token} IN ({literals(mapping)})" if mapping else "false"
 
 
-def with_contractions(token_list: str, mapping: Mapping[str, str] = lexicon.CONTRACTIONS) -> str:
-    """Tokens with their missing apostrophes put back."""
-    if not mapping:
+def _respelled(token_list: str, mapping: Mapping[str, str], blanked: Sequence[str] = ()) -> str:
+    """Tokens replaced by ``mapping``, and by NULL if they are among the ``blanked``."""
+    if not mapping and not blanked:
         return token_list
     # IN is a hash probe while a map is searched entry by entry, so only hits reach the map.
+    hit = f"_token IN ({literals([*mapping, *blanked])})"
     spelled = f"map({literals(chain.from_iterable(mapping.items()))})[_token]"
-    hit = is_contraction("_token", mapping)
+    if blanked:
+        spelled = f"if(_token IN ({literals(blanked)}), NULL, {spelled})"
     return f"transform({token_list}, _token -> if({hit}, {spelled}, _token))"
 
 
+def with_contractions(token_list: str, mapping: Mapping[str, str] = lexicon.CONTRACTIONS) -> str:
+    """Tokens with their missing apostrophes put back."""
+    return _respelled(token_list, mapping)
+
+
 def without_urls(token_list: str) -> str:
     """Tokens without web addresses; the neighbors of a dropped one become adjacent."""
     return f"filter({token_list}, _token -> NOT _token RLIKE {_pattern(lexicon.WEB_ADDRESS)})"
 
 
-def clean_tokens(body: str) -> str:
-    """The finished tokens of a raw body, clause marks included."""
+def _tokens_without_urls(body: str) -> str:
     found = tokens("_plain")
     may_hold_url = "contains(_plain, '://') OR contains(_plain, 'www')"
-    kept = let("_plain", plain_text(body), f"if({may_hold_url}, {without_urls(found)}, {found})")
-    return with_contractions(kept)
+    return let("_plain", plain_text(body), f"if({may_hold_url}, {without_urls(found)}, {found})")
+
+
+def clean_tokens(body: str) -> str:
+    """The finished tokens of a raw body, clause marks included."""
+    return with_contractions(_tokens_without_urls(body))
 
 
 def words(token_list: str) -> str:
     """Tokens with NULL in the place of each clause mark."""
-    return f"transform({token_list}, _token -> if(_token IN ({_MARKS}), NULL, _token))"
+    is_mark = f"octet_length(_token) = 1 AND _token IN ({literals(lexicon.CLAUSE_MARKS)})"
+    return f"transform({token_list}, _token -> if({is_mark}, NULL, _token))"
 
 
 def clean_words(body: str) -> str:
-    """The words of a raw body."""
-    return words(clean_tokens(body))
-
-
-def ngram_at(word_list: str, position: str, n: int) -> str:
-    """The n-gram that starts at a 0-based position, or NULL if its clause ends too soon."""
-    members = (f"get({word_list}, {position} + {offset})" for offset in range(n))
-    return f"concat({f', {literal(lexicon.JOINER)}, '.join(members)})"
+    """The words of a raw body: ``words(clean_tokens(body))`` with one pass less."""
+    return _respelled(_tokens_without_urls(body), lexicon.CONTRACTIONS, lexicon.CLAUSE_MARKS)
 
 
 def ngram_slots(word_list: str, n: int) -> str:

@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadmood.execution import concurrently
 from threadmood.operators.text import sanitize_table
 from threadmood.operators.versions import RecordKind, merge_versions
 from threadmood.sources import dumps, schemas, storage
@@ -18,22 +15,6 @@ from threadmood.sources.tables import REJECTED, ROWS, DeliveredTable, scan_parqu
 log = logging.getLogger(__name__)
 
 
-def _write_parts(screened: DataFrame, columns: Sequence[str], folder: str) -> None:
-    """Write the ``columns`` of lines without a ``reason``, and quarantine the other lines.
-
-    One pass makes both parts, since decompressing and parsing are most of the work.
-    """
-    both = screened.selectExpr(
-        *columns,
-        *(f"if(reason IS NULL, NULL, {name}) AS {name}" for name in schemas.REJECTED_LINES.names),
-        "if(reason IS NULL, 'rows', 'rejected') AS part",
-    )
-    both.write.partitionBy("part").parquet(folder)
-    for path in (f"{folder}/{ROWS}", f"{folder}/{REJECTED}"):
-        if not storage.exists(both.sparkSession, path):
-            both.drop("part").limit(0).write.parquet(path)
-
-
 def ingest_dump(spark: SparkSession, dump: str, folder: str, kind: RecordKind) -> DeliveredTable:
     """Convert a dump into a typed table, and quarantine the lines that give no record.
 
@@ -42,7 +23,7 @@ def ingest_dump(spark: SparkSession, dump: str, folder: str, kind: RecordKind) -
     screened = dumps.screen_lines(dumps.scan_lines(spark, dump), kind.schema)
     table = DeliveredTable(spark, folder, kind.schema)
     with table.publish() as snapshot:
-        _write_parts(screened, kind.schema.names, snapshot)
+        dumps.stage_lines(screened, kind.schema, snapshot)
     return table
 
 
@@ -61,15 +42,10 @@ def merge_dump(lines: DataFrame, table: DeliveredTable, kind: RecordKind) -> Dat
     The newest version of each id wins, so applying a dump twice changes nothing. Readers see the
     old table until the new one is complete.
     """
-    screened = dumps.screen_lines(lines, kind.schema)
-    merged = merge_versions(table.rows(), dumps.accepted(screened, kind.schema), kind)
+    screened, stored = dumps.screen_lines(lines, kind.schema), table.rows()
     with table.publish() as snapshot:
-        writes = [
-            partial(stage_parquet, merged, f"{snapshot}/{ROWS}"),
-            partial(dumps.rejected(screened).write.parquet, f"{snapshot}/{REJECTED}"),
-        ]
-        rows, _ = concurrently(table.spark, writes)
-    return rows
+        delivered = dumps.stage_lines(screened, kind.schema, snapshot, part="delivered")
+        return stage_parquet(merge_versions(stored, delivered, kind), f"{snapshot}/{ROWS}")
 
 
 @dataclass(frozen=True)
@@ -88,8 +64,8 @@ def sanitize_dump(spark: SparkSession, dump: str, output: str | None = None) ->
     output = output or storage.new_workspace(spark, "cleaned-dump")
     parsed = dumps.parse_json_lines(dumps.scan_lines(spark, dump), schemas.BODIES)
     kept = parsed.where("body IS NOT NULL OR fault IS NOT NULL").withColumnRenamed("fault", "reason")
-    _write_parts(sanitize_table(kept), schemas.SANITIZED.names, output)
+    records = dumps.stage_lines(sanitize_table(kept), schemas.SANITIZED, output)
     n_unreadable = scan_parquet(spark, f"{output}/{REJECTED}", schemas.REJECTED_LINES).count()
     if n_unreadable:
         log.warning("%s: skipped %d unreadable lines", dump, n_unreadable)
-    return CleanedDump(scan_parquet(spark, f"{output}/{ROWS}", schemas.SANITIZED), n_unreadable)
+    return CleanedDump(records, n_unreadable)

@@ -35,7 +35,7 @@ class LiveReports:
     - ``scored``: the stage. Comments without a story wait in it, already flagged, until it arrives.
     - ``submissions``: the current version of every story.
     - ``changes``: the comment versions that this delivery won with. Only they are scored.
-    - ``rejected``: the delivery's bad lines.
+    - ``comment_dump`` and ``submission_dump``: the delivery's records and its bad lines.
     - the six CSV reports, and ``stacked``, the same as one table.
 
     The archive's own tables and model must stay as they were when the first stage was built.
@@ -74,27 +74,32 @@ class LiveReports:
             flags = self._flag(latest_versions(comments, COMMENT))
             self._save(path, flags, stories, strip_key_prefix(comments))
 
+    def _new_comments(self, lines: DataFrame, path: str) -> DataFrame:
+        screened = dumps.screen_lines(lines, COMMENT.schema)
+        delivered = dumps.stage_lines(screened, COMMENT.schema, f"{path}/comment_dump")
+        known = self.archive.comments
+        if earlier := [f"{snapshot}/changes" for snapshot in self.snapshots.history()[1:]]:
+            known = known.union(scan_parquet(self.archive.spark, earlier, COMMENT.schema))
+        return stage_parquet(changed_versions(known, delivered, COMMENT), f"{path}/changes")
+
+    def _all_stories(self, lines: DataFrame, path: str) -> DataFrame:
+        screened = dumps.screen_lines(lines, SUBMISSION.schema)
+        delivered = dumps.stage_lines(screened, SUBMISSION.schema, f"{path}/submission_dump")
+        versions = self._current("submissions", SUBMISSION.schema).union(delivered)
+        return stage_parquet(latest_versions(versions, SUBMISSION), f"{path}/submissions")
+
     def apply(self, comment_lines: DataFrame, submission_lines: DataFrame) -> None:
         """Insert, update and delete the stage's rows as a delivery demands, and report anew."""
         self.build()
-        spark = self.archive.spark
-        comments = dumps.screen_lines(comment_lines, COMMENT.schema)
-        submissions = dumps.screen_lines(submission_lines, SUBMISSION.schema)
-        known = self.archive.comments
-        if earlier := [f"{path}/changes" for path in self.snapshots.history()[1:]]:
-            known = known.union(scan_parquet(spark, earlier, COMMENT.schema))
-        story_versions = self._current("submissions", SUBMISSION.schema).union(
-            dumps.accepted(submissions, SUBMISSION.schema)
-        )
-        tables = {
-            "changes": changed_versions(known, dumps.accepted(comments, COMMENT.schema), COMMENT),
-            "submissions": latest_versions(story_versions, SUBMISSION),
-            "rejected": dumps.rejected(comments).union(dumps.rejected(submissions)),
-        }
         old_flags = self._current("scored", _STAGE).selectExpr(*_FLAG_COLUMNS)
         with self.snapshots.publish() as path:
-            writes = [partial(stage_parquet, df, f"{path}/{name}") for name, df in tables.items()]
-            changes, stories, _ = concurrently(spark, writes)
+            changes, stories = concurrently(
+                self.archive.spark,
+                [
+                    partial(self._new_comments, comment_lines, path),
+                    partial(self._all_stories, submission_lines, path),
+                ],
+            )
             kept = old_flags.join(changes, "id", "left_anti")
             self._save(path, kept.unionByName(self._flag(changes)), stories, old_flags)
 

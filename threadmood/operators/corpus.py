@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from threadmood.execution import spread
+from threadmood.execution import fits_broadcast, spread
 from threadmood.model import SentimentModel
 from threadmood.operators.columns import comment_facts, story_facts, strip_key_prefix
 from threadmood.operators.filters import usable_comments
@@ -25,7 +25,7 @@ COUNTS = ("n_comments", "n_pos", "n_neg")
 
 def usable_facts(comments: DataFrame, sarcasm: str = "marker") -> DataFrame:
     """The comments that are worth scoring, laid out for text work."""
-    return spread(comment_facts(usable_comments(comments, sarcasm)))
+    return spread(comment_facts(usable_comments(comments, sarcasm)), comments)
 
 
 def enrich_comments(comments: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -57,8 +57,13 @@ class ScoredCorpus:
     def weighted(self, *story_columns: str) -> DataFrame:
         """The pairs, folded: ``copies`` counts a story's versions that agree in the columns."""
         stories = story_copies(self.submissions, *story_columns)
-        keys = strip_key_prefix(self.source)
-        return balanced_join(self.facts, stories, "submission_id", left_keys=keys)
+        return balanced_join(
+            self.facts,
+            stories,
+            "submission_id",
+            left_keys=strip_key_prefix(self.source),
+            right_is_even=not story_columns,
+        )
 
 
 # Reports take either a saved scored stage or a corpus that is being scored.
@@ -81,15 +86,17 @@ def story_copies(submissions: DataFrame, *story_columns: str) -> DataFrame:
 def sum_over_pairs(corpus: ScoredCorpus, keys: dict[str, str], **sums: str) -> DataFrame:
     """Per key, add up comment-side values over all (comment, story) pairs without forming them.
 
-    ``keys`` maps names to a story column or to an expression over the comment. Both sides are
-    aggregated per story first, and the comment's sums are multiplied by the story's copies.
+    ``keys`` maps names to a story column or to an expression over the comment. Values are
+    multiplied by the story's copies, and summed per story first if the join needs a shuffle.
     """
     of_story = [name for name in keys if name in STORY_COLUMNS]
     of_comment = {"submission_id": "submission_id"}
     of_comment |= {name: sql for name, sql in keys.items() if name not in of_story}
     values = corpus.facts.selectExpr(*(f"{v} AS {k}" for k, v in (of_comment | sums).items()))
-    per_story = aggregate(values, list(of_comment), **{name: f"sum({name})" for name in sums})
-    joined = per_story.join(story_copies(corpus.submissions, *of_story), "submission_id")
+    stories = story_copies(corpus.submissions, *of_story)
+    if not fits_broadcast(stories):
+        values = aggregate(values, list(of_comment), **{name: f"sum({name})" for name in sums})
+    joined = values.join(stories, "submission_id")
     return aggregate(joined, list(keys), **{name: f"sum({name} * copies)" for name in sums})
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from threadmood.functions import dates
 from threadmood.functions.arithmetic import percent, total
@@ -53,6 +54,9 @@ def term_contributions(
     for target in TARGETS:
         without = is_flagged(f"{target.margin} - {target.weight}", model.thresholds[target])
         effects[f"{target.flag}_effect"] = total(f"copies * ({target.flag} - {without})")
-    weighed = balanced_join(held, model.weights, "term")
+    if model.lookup_table is None:
+        weighed = balanced_join(held, model.weights, "term", right_is_even=True)
+    else:
+        weighed = held.join(F.broadcast(model.weights), "term")
     with_unused = weighed.unionByName(model.weights, allowMissingColumns=True)
     return aggregate(with_unused, ["term"], n_comments=total("copies"), **effects)

@@ -98,9 +98,13 @@ def approx_roc_auc(
     scored = add_margins(labeled_comments(comments, labels), model)
     levels = (f"{_level(margin)} AS {margin}" for margin in margins)
     rows = materialize(scored.selectExpr(*TARGET_NAMES, *levels))
-    quantiles = rows.approxQuantile(margins, [i / bins for i in range(1, bins)], 0.2 / bins)
+    shares = literal(",".join(str(step / bins) for step in range(1, bins)))
+    shares = f"cast(split({shares}, ',') AS ARRAY<DOUBLE>)"
+    (quantiles,) = rows.selectExpr(
+        *(f"percentile_approx({margin}, {shares}, {5 * bins}) AS {margin}" for margin in margins)
+    ).collect()
     binned = Bucketizer(
-        splitsArray=[_bin_edges(values) for values in quantiles],
+        splitsArray=[_bin_edges(values or []) for values in quantiles],
         inputCols=margins,
         outputCols=[f"{target.flag}_bin" for target in TARGETS],
     ).transform(rows)

@@ -47,18 +47,22 @@ def ngram_counts(
     comments: DataFrame, orders: Sequence[int] = ALL_ORDERS, min_rows: int = 5
 ) -> DataFrame:
     """Per length and n-gram held by at least ``min_rows`` comments, its rows and occurrences."""
-    ways = unfold(
+    lists = _gram_lists(_with_bodies(comments), orders)
+    lists = lists.selectExpr("n", "array_compact(grams) AS grams")
+    lists = lists.selectExpr("*", "array_distinct(grams) AS unique")
+    # Most lists have no repeats, and then one pass counts both rows and occurrences.
+    repeats = "array_size(unique) < array_size(grams)"
+    passes = unfold(
         [
-            {"counted": "array_distinct(grams)", "once_per_row": "true"},
-            {"counted": "grams", "once_per_row": "false"},
+            {"counted": "unique", "as_row": "true", "as_occurrence": f"NOT {repeats}"},
+            {"counted": f"if({repeats}, grams, NULL)", "as_row": "false", "as_occurrence": "true"},
         ]
     )
-    lists = _gram_lists(_with_bodies(comments), orders).selectExpr("n", ways)
     return aggregate(
-        _each_gram(lists, "counted", "n", "once_per_row"),
+        _each_gram(lists.selectExpr("n", passes), "counted", "n", "as_row", "as_occurrence"),
         ["n", "ngram"],
-        n_rows="count_if(once_per_row)",
-        n_occurrences="count_if(NOT once_per_row)",
+        n_rows="count_if(as_row)",
+        n_occurrences="count_if(as_occurrence)",
     ).where(f"n_rows >= {min_rows}")
 
 
@@ -90,10 +94,8 @@ def top_phrases_by_flag(
 
     sides = counts.selectExpr("n", "ngram", per_target(columns))
     # Over the common denominator the gap is a whole number, so equal gaps tie exactly.
-    exact_gap = (
-        "cast(n_flagged AS DECIMAL(17, 0)) * all_other"
-        " - cast(n_other AS DECIMAL(17, 0)) * all_flagged"
-    )
+    wide = "BIGINT" if totals["n_comments"] < 2**32 else "DECIMAL(17, 0)"
+    exact_gap = f"cast(n_flagged AS {wide}) * all_other - cast(n_other AS {wide}) * all_flagged"
     best = top_per_group(
         sides.where("all_flagged > 0 AND all_other > 0"),
         ["target", "n"],

@@ -56,21 +56,20 @@ def balanced_join(
     key: str,
     how: str = "inner",
     left_keys: DataFrame | None = None,
+    right_is_even: bool = False,
 ) -> DataFrame:
     """Join on ``key``, salting hot keys unless ``right`` is small enough for Spark to broadcast.
 
     A hot key's rows are split into lanes and its partners are copied to every lane. An ``inner``
-    join does so for both sides. ``left``, ``left_semi`` and ``left_anti`` joins split the left side
-    and expect few rows per key on the right.
+    join does so for both sides, unless ``right_is_even`` promises few rows per key on the right.
+    ``left``, ``left_semi`` and ``left_anti`` joins always expect that.
 
-    ``left_keys`` is a cheaper table whose keys are distributed like those of ``left``. A streaming
-    ``left`` cannot be sampled, so without one its skew is left to adaptive execution.
+    ``left_keys`` is a cheaper table whose keys are distributed like those of ``left``.
     """
-    left_keys = left if left_keys is None else left_keys
-    if left_keys.isStreaming or fits_broadcast(right):
+    if fits_broadcast(right):
         return left.join(right, key, how)
-    hot_left = hot_keys(left_keys, key)
-    hot_right = hot_keys(right, key) if how == "inner" else {}
+    hot_left = hot_keys(left if left_keys is None else left_keys, key)
+    hot_right = hot_keys(right, key) if how == "inner" and not right_is_even else {}
     lanes = []
     if hot_left:
         lanes.append("_left_lane")

@@ -176,11 +176,15 @@ class Training:
     areas: FoldAreas
     penalties: Mapping[Target, float]
 
+    def cv_auc(self, target: Target) -> float | None:
+        """The mean cross-validated ROC area of the target's chosen penalty."""
+        return mean_area(self.areas, target, self.penalties[target])
+
     def coefficients(self) -> DataFrame:
         """Per target and term, and for the intercept: ``n_rows``, ``weight`` and ``cv_auc``."""
 
         def columns(target: Target) -> dict[str, str]:
-            cv_auc = double(mean_area(self.areas, target, self.penalties[target]))
+            cv_auc = double(self.cv_auc(target))
             return {"term": "term", "n_rows": "n_rows", "weight": target.weight, "cv_auc": cv_auc}
 
         terms = self.model.terms
@@ -210,15 +214,27 @@ class Training:
         return typed_rows(self.model.terms.sparkSession, rows, schema)
 
 
+def _refit(
+    features: FeatureSet, penalties: Mapping[Target, float], settings: FitSettings
+) -> dict[Target, Classifier]:
+    folds = features.examples.training_folds
+    fits = [partial(train_classifier, features, t, folds, penalties[t], settings) for t in TARGETS]
+    return dict(zip(TARGETS, concurrently(features.rows.sparkSession, fits)))
+
+
 def train_model(features: FeatureSet, settings: FitSettings = FitSettings()) -> Training:
     """Cross-validate, then refit each target's best penalty on all of its training folds."""
     spark = features.rows.sparkSession
-    needs_folds = settings.validate or len(settings.penalties) > 1
-    areas = cross_validate(features, settings) if needs_folds else {}
-    penalties = {target: best_penalty(areas, target, settings.penalties) for target in TARGETS}
-    folds = features.examples.training_folds
-    fits = [partial(train_classifier, features, t, folds, penalties[t], settings) for t in TARGETS]
-    classifiers = dict(zip(TARGETS, concurrently(spark, fits)))
+    if len(settings.penalties) > 1:
+        areas = cross_validate(features, settings)
+        penalties = {t: best_penalty(areas, t, settings.penalties) for t in TARGETS}
+        classifiers = _refit(features, penalties, settings)
+    else:
+        # With nothing to choose, the final fits need not wait for the folds.
+        penalties = dict.fromkeys(TARGETS, settings.penalties[0])
+        validate = partial(cross_validate, features, settings) if settings.validate else lambda: {}
+        refit = partial(_refit, features, penalties, settings)
+        areas, classifiers = concurrently(spark, [validate, refit])
 
     terms = features.vocabulary.entries
     for target, classifier in classifiers.items():

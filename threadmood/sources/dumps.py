@@ -10,6 +10,8 @@ from pyspark.sql.types import StructField, StructType
 
 from threadmood.functions import fields
 from threadmood.functions.syntax import identifier, literal
+from threadmood.sources import schemas, storage
+from threadmood.sources.tables import REJECTED, scan_parquet
 
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
@@ -74,16 +76,27 @@ def screen_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return parse_json_lines(lines, schema).selectExpr("*", reason).drop("fault")
 
 
-def accepted(screened: DataFrame, schema: StructType) -> DataFrame:
-    """The records among screened lines."""
-    return screened.where("reason IS NULL").selectExpr(*map(identifier, schema.names))
+def stage_lines(screened: DataFrame, schema: StructType, folder: str, part: str = "rows") -> DataFrame:
+    """Write the records among screened lines, quarantine the rest, and return the records.
 
-
-def rejected(screened: DataFrame) -> DataFrame:
-    """The screened lines that gave no record, with their file and reason."""
-    return screened.where("reason IS NOT NULL").selectExpr("file_name", "raw_line", "reason")
+    ``folder`` gets ``part=<part>`` and ``part=rejected``. One pass makes both, since decompressing
+    and parsing are most of the work.
+    """
+    spark = screened.sparkSession
+    both = screened.selectExpr(
+        *map(identifier, schema.names),
+        *(f"if(reason IS NULL, NULL, {name}) AS {name}" for name in schemas.REJECTED_LINES.names),
+        f"if(reason IS NULL, {literal(part)}, 'rejected') AS part",
+    )
+    both.write.partitionBy("part").parquet(folder)
+    records = f"{folder}/part={part}"
+    for path in (records, f"{folder}/{REJECTED}"):
+        if not storage.exists(spark, path):
+            both.drop("part").limit(0).write.parquet(path)
+    return scan_parquet(spark, records, schema)
 
 
 def scan_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The records of a plain or bzip2 dump, without its rejected lines."""
-    return accepted(screen_lines(scan_lines(spark, path), schema), schema)
+    """The whole JSON objects of a plain or bzip2 dump, for a look at it without ingesting it."""
+    parsed = parse_json_lines(scan_lines(spark, path), schema)
+    return parsed.where("fault IS NULL").selectExpr(*map(identifier, schema.names))

@@ -20,6 +20,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted base names of the files and folders that a glob pattern matches."""
     file_system, location = _locate(spark, pattern)

@@ -11,24 +11,32 @@ from pyspark.sql.types import StructType
 
 from threadmood.sources.snapshots import Snapshots
 from threadmood.sources.tables import scan_parquet
+from threadmood.streaming.settings import query_settings
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """``trigger`` holds the arguments of ``DataStreamWriter.trigger``, such as ``availableNow``."""
+    """A streaming job under ``folder``.
+
+    ``trigger`` holds the arguments of ``DataStreamWriter.trigger``, such as ``availableNow``, and
+    ``settings`` any Spark settings that should hold for this job's queries alone.
+    """
 
     spark: SparkSession
     folder: str
     trigger: Mapping[str, object] | None = field(default=None, kw_only=True)
+    settings: Mapping[str, str] = field(default_factory=dict, kw_only=True)
 
-    def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
-        checkpoint = f"{self.folder}/checkpoints/{name}"
-        writer = stream.writeStream.option("checkpointLocation", checkpoint)
-        return writer.trigger(**self.trigger) if self.trigger else writer
+    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        if self.trigger:
+            writer = writer.trigger(**self.trigger)
+        with query_settings(self.spark, self.folder, self.settings):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
 
     def _append(self, stream: DataFrame, name: str) -> StreamingQuery:
         """Append to a Parquet table, whose commit log hides the files of unfinished batches."""
-        return self._writer(stream, name).format("parquet").start(f"{self.folder}/{name}")
+        writer = stream.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+        return self._start(writer, name)
 
     def _appended(self, name: str, schema: StructType) -> DataFrame:
         return scan_parquet(self.spark, f"{self.folder}/{name}", schema)
@@ -56,4 +64,4 @@ class StreamJob:
             with snapshots.publish(number) as path:
                 write(batch, previous, path)
 
-        return self._writer(stream, name).outputMode("update").foreachBatch(publish).start()
+        return self._start(stream.writeStream.outputMode("update").foreachBatch(publish), name)
