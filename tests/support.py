@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections import Counter
@@ -14,8 +15,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from threadmood.model import SentimentModel
+from threadmood.sources import schemas
 from threadmood.sources.archive import TABLES
 
+# A model that flags a comment as positive for "good" and as negative for "bad".
+WORD_WEIGHTS = [
+    {"term": "good", "pos_weight": 3.0, "neg_weight": 0.0},
+    {"term": "bad", "pos_weight": 0.0, "neg_weight": 3.0},
+]
+
+
+def local_session() -> SparkSession:
+    """A small session in a time zone far from UTC, which no result may depend on."""
+    spark = (
+        SparkSession.builder.master("local[4]")
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.session.timeZone", "Pacific/Auckland")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .getOrCreate()
+    )
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
+def comment(id: str, body: str | None = "fine", story: str = "s", **fields: object) -> dict:
+    """A stored comment that answers ``story``."""
+    return {"id": id, "body": body, "link_id": f"t3_{story}", **fields}
+
 
 def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -26,6 +55,23 @@ def table(spark: SparkSession, schema: StructType, rows: list[dict]) -> DataFram
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)))
 
 
+def word_model(spark: SparkSession) -> SentimentModel:
+    return SentimentModel(table(spark, schemas.MODEL_TERMS, WORD_WEIGHTS))
+
+
+def dump_lines(spark: SparkSession, *records: dict | str) -> DataFrame:
+    """Dump lines: a dict becomes its JSON text, and a string stays as it is."""
+    return table(spark, schemas.DUMP_LINES, line_rows(*records))
+
+
+def line_rows(*records: dict | str, first_id: int = 0) -> list[dict]:
+    texts = (text if isinstance(text, str) else json.dumps(text) for text in records)
+    return [
+        {"line_id": number, "file_name": "made-up.json", "raw_line": text}
+        for number, text in enumerate(texts, first_id)
+    ]
+
+
 def write_table(path: Path, schema: StructType, rows: list[dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), path)
@@ -46,6 +92,11 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask_duckdb(folder: str, sql: str) -> pa.Table:
+    with connect(folder) as connection:
+        return connection.sql(sql).to_arrow_table()
+
+
 def bag(df: DataFrame) -> Counter:
     """The rows of a DataFrame as a multiset of tuples."""
     return Counter(map(tuple, df.collect()))

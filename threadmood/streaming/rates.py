@@ -48,8 +48,8 @@ class _RateJob(StreamJob):
         report.coalesce(1).write.parquet(f"{path}/report")
 
     def _report(self, name: str, schema: StructType) -> DataFrame:
-        counts = scan_parquet(self.spark, f"{self._batches(name).current()}/report", schema)
-        return rates(counts, schema.names[0], "n_comments")
+        newest = [f"{path}/report" for path in self._batches(name).history()[-1:]]
+        return rates(scan_parquet(self.spark, newest, schema), schema.names[0], "n_comments")
 
 
 class DailyRates(_RateJob):
