@@ -12,6 +12,9 @@ from threadmood.sources.archive import TABLES
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 NOON = 1_510_056_000
 
+# Two characters whose order by code point is the reverse of their order in UTF-16.
+WIDE = ("\uff5e", "\U0001f525")
+
 BODIES = [
     None,
     "",
@@ -29,33 +32,34 @@ BODIES = [
     "a\r\nb c\rd   \U0001d41big \U0001f525 é",
     "great honest good " * 400,
 ]
-TITLES = [None, "", " ", "NA", "\\N", '"', 'a,"b"\\', "line\nbreak\r\n", "\r", "#x", "\U0001f525", "～"]
-LABELS = [None, "", "1", "+1", "01.00", "\t-1 ", "-1.", "1d", "1e0", "NaN", "1,-1", '"1"', "1\n", "-99"]
+TITLES = [None, "", " ", "NA", "\\N", '"', 'a,"b"\\', "line\nbreak\r\n", "\r", "#x", *WIDE]
+LABELS = [None, "", "1", "+1", "01.00", "\t-1 ", "-1.", "1\n", "-99"]
+LABELS += ["1d", "1e0", "NaN", "1,-1", '"1"']
 
 # Times without a date, and the hours around both daylight-saving changes in New York.
 TIMES = [None, LOWEST, HIGHEST, 253_402_300_800, -62_135_596_801]
-TIMES += [start + hours * 3_600 for start in (1_509_854_399, 1_520_744_399) for hours in (0, 24, 25)]
+TIMES += [eve + hours * 3_600 for eve in (1_509_854_399, 1_520_744_399) for hours in (0, 24, 25)]
 
 
 def _comments() -> list[dict]:
-    usual = {"created_utc": NOON, "retrieved_on": NOON + 60, "author_flair_text": "Ohio", "score": 1}
+    usual = {"created_utc": NOON, "retrieved_on": NOON, "author_flair_text": "Ohio", "score": 1}
     return [
         *(comment(f"body{i}", body, "title0", **usual) for i, body in enumerate(BODIES)),
-        *(comment(f"reply{i}", "awful", f"title{i}", gilded=-1, **usual) for i in range(len(TITLES))),
+        *(comment(f"re{i}", "awful", f"title{i}", gilded=-1, **usual) for i in range(len(TITLES))),
         *(
             comment(f"time{i}", "good", "title1", created_utc=time, retrieved_on=time)
             for i, time in enumerate(TIMES)
         ),
         comment("apart", "good", "title1", created_utc=LOWEST, retrieved_on=HIGHEST, score=LOWEST),
         *[comment("copied", "a bad plan", "copied", **usual)] * 30,
-        *(comment("edited", body, "copied", **usual) for body in ("good", "～", "\U0001f525")),
+        *(comment("edited", body, "copied", **usual) for body in ("good", *WIDE)),
         *({"id": "lost", "body": "good", "link_id": link} for link in (None, "", "t3", "title0")),
     ]
 
 
 def _submissions() -> list[dict]:
     return [
-        *({"id": f"title{i}", "title": title, "retrieved_on": NOON} for i, title in enumerate(TITLES)),
+        *({"id": f"title{i}", "title": t, "retrieved_on": NOON} for i, t in enumerate(TITLES)),
         *({"id": "copied", "title": "Twice", "score": score} for score in (1, 1, 2, None)),
         {"id": "", "title": "Matches short links", "score": HIGHEST, "retrieved_on": HIGHEST},
         {"id": "title1", "title": "Fetched at the dawn of time", "retrieved_on": LOWEST},
@@ -66,7 +70,7 @@ def _labels() -> list[dict]:
     return [
         *({"input_id": f"body{i}", "sentiment": label} for i, label in enumerate(LABELS)),
         *({"input_id": "copied", "sentiment": label} for label in ("1", "-1", "-1", "0")),
-        *({"input_id": key, "sentiment": "1"} for key in (None, None, "", " copied", "#x", "edited")),
+        *({"input_id": key, "sentiment": "1"} for key in (None, "", " copied", "#x", "edited")),
         {"input_id": None, "sentiment": None},
     ]
 

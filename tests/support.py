@@ -6,6 +6,7 @@ import json
 import math
 import os
 from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -19,6 +20,9 @@ from threadmood.model import SentimentModel
 from threadmood.sources import schemas
 from threadmood.sources.archive import TABLES
 
+# Tiny jobs never repay the optimizing compiler.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseSerialGC"
+
 # A model that flags a comment as positive for "good" and as negative for "bad".
 WORD_WEIGHTS = [
     {"term": "good", "pos_weight": 3.0, "neg_weight": 0.0},
@@ -31,6 +35,7 @@ def local_session() -> SparkSession:
     spark = (
         SparkSession.builder.master("local[4]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.ui.enabled", "false")
@@ -55,6 +60,18 @@ def table(spark: SparkSession, schema: StructType, rows: list[dict]) -> DataFram
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)))
 
 
+def bodies_table(spark: SparkSession, bodies: Iterable[str | None]) -> DataFrame:
+    return table(spark, schemas.BODIES, [{"body": body} for body in bodies])
+
+
+def labeled(spark: SparkSession, pairs: list[tuple]) -> tuple[DataFrame, DataFrame]:
+    """The comments and the labels of (body, label) pairs."""
+    comments = [comment(str(i), body) for i, (body, _) in enumerate(pairs)]
+    labels = [{"input_id": str(i), "sentiment": str(label)} for i, (_, label) in enumerate(pairs)]
+    rated = table(spark, schemas.LABELS, labels).toDF("id", "label")
+    return table(spark, schemas.COMMENTS, comments), rated
+
+
 def word_model(spark: SparkSession) -> SentimentModel:
     return SentimentModel(table(spark, schemas.MODEL_TERMS, WORD_WEIGHTS))
 

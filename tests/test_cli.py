@@ -50,7 +50,10 @@ def test_ingest_merge_and_query(spark, tmp_path):
     assert run("ingest", forum, "comments", first) == 0
     assert run("ingest", forum, "submissions", stories) == 0
     assert run("merge", forum, "comments", second) == 0
-    sql = "SELECT title, sanitize(body) AS san FROM comments JOIN submissions s ON s.id = three(link_id)"
+    sql = """
+        SELECT title, sanitize(body) AS san
+        FROM comments JOIN submissions s ON s.id = three(link_id)
+    """
     assert run("sql", forum, sql, "--save", result) == 0
     rows = spark.read.parquet(str(result)).collect()
     assert sorted(rows) == [("Story", "i don't i_don't"), ("Story", "new ")]

@@ -36,7 +36,8 @@ JOINING = [
 
 
 def check(spark, name, folder):
-    assert_same_rows(QUERIES[name](spark, folder).toArrow(), ask_duckdb(folder, sql.statement(name)))
+    expected = ask_duckdb(folder, sql.statement(name))
+    assert_same_rows(QUERIES[name](spark, folder).toArrow(), expected)
 
 
 @pytest.mark.parametrize("name", EXACT)

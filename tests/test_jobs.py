@@ -60,7 +60,8 @@ def test_ingestion_accounts_for_every_line_and_can_be_rerun(spark, dump, tmp_pat
     for _ in range(2):
         stored = deliveries.ingest_dump(spark, dump, str(tmp_path / "forum_comments"), COMMENT)
         assert sorted(row.id for row in stored.rows().collect()) == ["a", "a", "bare"]
-    assert {(Path(r.file_name).name, r.raw_line, r.reason) for r in stored.rejected().collect()} == {
+    rejected = stored.rejected().collect()
+    assert {(Path(row.file_name).name, row.raw_line, row.reason) for row in rejected} == {
         ("0.json", '{"id": "cut', "malformed"),
         ("0.json", '{"body": "no id"}', "missing_id"),
         ("1.json.bz2", "", "blank"),
@@ -81,8 +82,18 @@ def test_cleaning_a_dump_counts_unreadable_lines(spark, dump):
     assert bag(cleaned.records.select("id", "bigrams")) == expected
 
 
+@pytest.mark.parametrize("damage", ["not compressed", "cut short"])
+def test_a_damaged_file_is_an_error_and_not_an_empty_dump(spark, tmp_path, damage):
+    # A made-up file, damaged on purpose.
+    text = json.dumps(comment("a")).encode()
+    path = tmp_path / "a dump.json.bz2"
+    path.write_bytes(text if damage == "not compressed" else bz2.compress(text)[:40])
+    with pytest.raises(OSError, match="cannot read dump.*dump.json.bz2"):
+        deliveries.sanitize_dump(spark, str(path))
+
+
 def test_merging_is_atomic_and_repeatable(spark, tmp_path, monkeypatch):
-    rows = [comment("a", retrieved_on=2), comment("b", retrieved_on=2), comment("b", retrieved_on=1)]
+    rows = [comment(key, retrieved_on=time) for key, time in (("a", 2), ("b", 2), ("b", 1))]
     stored = deliveries.adopt_table(table(spark, schemas.COMMENTS, rows), str(tmp_path), COMMENT)
     before = bag(stored.rows())
     lines = dump_lines(
@@ -135,9 +146,13 @@ def test_one_existing_report_stops_all_six(spark, forum, tmp_path):
     assert files_under(tmp_path / "reports") == before
 
 
-def test_a_run_stopped_in_every_stage_ends_like_an_unbroken_one(spark, forum, tmp_path, monkeypatch):
+def test_a_run_may_be_stopped_in_every_stage(spark, forum, tmp_path, monkeypatch):
     run = ReportingRun(Archive(spark, forum), str(tmp_path / "run"))
-    stages = {"enrich_comments": run.enriched, "score_comments": run.scored, "six_reports": run.reports}
+    stages = {
+        "enrich_comments": run.enriched,
+        "score_comments": run.scored,
+        "six_reports": run.reports,
+    }
     for step, stage in stages.items():
         with monkeypatch.context() as patch, pytest.raises(Stop):
             patch.setattr("threadmood.sources.storage.create_marker", stop)
@@ -169,7 +184,12 @@ def test_a_refresh_scores_only_what_was_delivered(spark, forum, tmp_path):
         comment("new", "bad"),
     )
     stories = dump_lines(spark, {"id": "s", "title": "New", "retrieved_on": 7}, {"id": "late"})
-    expected = [("edited", "New", 0, 1), ("kept", "New", 1, 0), ("new", "New", 1, 0), ("orphan", None, 0, 1)]
+    expected = [
+        ("edited", "New", 0, 1),
+        ("kept", "New", 1, 0),
+        ("new", "New", 1, 0),
+        ("orphan", None, 0, 1),
+    ]
 
     older_edit = dump_lines(spark, comment("edited", "so", retrieved_on=6))
     for delivery in (comments, comments.union(older_edit), older_edit):

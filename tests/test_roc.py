@@ -3,7 +3,7 @@ import random
 import pytest
 
 from tests import brute_force
-from tests.support import comment, table, word_model
+from tests.support import labeled, table, word_model
 from threadmood.model import SentimentModel
 from threadmood.operators import evaluation, examples, roc
 from threadmood.sources import schemas
@@ -44,12 +44,6 @@ def test_one_class_gives_nulls(spark, label):
     assert len(rows) == 202 and {(row.tpr, row.auc) for row in rows} == {(None, None)}
 
 
-def labeled(spark, pairs):
-    comments = table(spark, schemas.COMMENTS, [comment(str(i), b) for i, (b, _) in enumerate(pairs)])
-    labels = [(str(i), str(label)) for i, (_, label) in enumerate(pairs)]
-    return comments, spark.createDataFrame(labels, "id string, label string")
-
-
 def test_ranking_by_the_other_class_mirrors_the_curve(spark):
     pairs = [("good", 1), ("good", 0), ("so", 0), ("so", 0), ("bad", -1)] * 20
     rows = examples.prepare_examples(examples.counted_examples(*labeled(spark, pairs)))

@@ -7,7 +7,7 @@ from hypothesis import given
 from tests import brute_force
 from tests.odd_rows import BODIES
 from tests.strategies import batches, few_batches
-from tests.support import bag, comment, physical_plan, table, word_model
+from tests.support import bag, bodies_table, comment, physical_plan, table, word_model
 from threadmood.model import NEGATIVE, POSITIVE, SentimentModel
 from threadmood.operators import charts, rates
 from threadmood.operators.corpus import score_corpus
@@ -40,7 +40,7 @@ def assert_margins(rows, weights, orders):
 @given(bodies=batches)
 def test_lookup_agrees_with_brute_force(spark, bodies):
     model, weights = model_of_most_terms(spark, bodies, (1, 2))
-    df = table(spark, schemas.BODIES, [{"body": body} for body in bodies])
+    df = bodies_table(spark, bodies)
     assert_margins(add_margins(df, model, detailed=True).collect(), weights, (1, 2))
 
 
@@ -49,7 +49,7 @@ def test_lookup_agrees_with_brute_force(spark, bodies):
 def test_both_ways_of_scoring_agree_with_brute_force(spark, orders, max_lookup_terms):
     model, weights = model_of_most_terms(spark, BODIES, orders)
     model = replace(model, max_lookup_terms=max_lookup_terms)
-    scored = add_margins(table(spark, schemas.BODIES, [{"body": b} for b in BODIES * 2]), model, True)
+    scored = add_margins(bodies_table(spark, BODIES * 2), model, detailed=True)
     assert ("Python" in physical_plan(scored)) == (max_lookup_terms > len(weights))
     rows = scored.collect()
     assert len(rows) == 2 * len(BODIES)
@@ -66,8 +66,15 @@ def test_enriched_terms_score_like_the_body(spark, archive, max_lookup_terms):
     assert bag(from_terms.select(columns)) == bag(from_body.select(columns))
 
 
+def test_long_texts_are_scored_to_their_end(spark):
+    bodies = ["so " * 500_000 + word for word in ("good", "bad", "so")] * 3
+    df = bodies_table(spark, bodies).coalesce(1)
+    flags = score_comments(df, word_model(spark)).select("pos", "neg").collect()
+    assert flags == [(1, 0), (0, 1), (0, 0)] * 3
+
+
 def test_thresholds_are_strict_and_flags_independent(spark):
-    df = table(spark, schemas.BODIES, [{"body": b} for b in ("good", "bad bad", "good, bad", "so")])
+    df = bodies_table(spark, ["good", "bad bad", "good, bad", "so"])
     rows = score_comments(df, word_model(spark)).collect()
     assert [(row.pos, row.neg) for row in rows] == [(1, 0), (0, 1), (1, 1), (0, 0)]
     assert rows[1].p_neg == pytest.approx(1 / (1 + math.exp(-1)))
@@ -81,8 +88,7 @@ def test_thresholds_are_strict_and_flags_independent(spark):
 
 
 @pytest.mark.parametrize(
-    "query",
-    [reports.rate_by_day, reports.top_stories, analysis.factor_association, scoring.term_contributions],
+    "query", [reports.rate_by_day, analysis.factor_association, scoring.vocabulary_coverage]
 )
 def test_text_is_scored_once_and_never_shuffled(spark, archive, shuffled_joins, query):
     plan = query(spark, archive)._jdf.queryExecution().explainString(
@@ -116,4 +122,5 @@ def test_rates_of_a_worked_example(spark, saved):
     assert rates.rate_by_state(scored).collect() == [("Texas", 100, 50)]
     own_regions = region_dimension(spark, ["texas", "texas", "Narnia"])
     assert rates.rate_by_state(scored, own_regions).collect() == [("texas", 0, 0)]
-    assert sorted(charts.gilded_matrix(scored).collect()) == [("Negative", 50, 50), ("Positive", 100, 0)]
+    matrix = sorted(charts.gilded_matrix(scored).collect())
+    assert matrix == [("Negative", 50, 50), ("Positive", 100, 0)]

@@ -35,9 +35,9 @@ class Inbox:
         return queries[0].lastProgress
 
 
-def comment_inbox(spark, folder, job_type):
+def comment_inbox(spark, folder, job_type, **options):
     stories = table(spark, schemas.SUBMISSIONS, [{"id": "s"}, {"id": "twice"}, {"id": "twice"}])
-    job = job_type(spark, str(folder), stories, word_model(spark), **OPTIONS)
+    job = job_type(spark, str(folder), stories, word_model(spark), **OPTIONS, **options)
     return Inbox(job, schemas.COMMENTS)
 
 
@@ -68,18 +68,21 @@ def test_every_line_is_cleaned_or_quarantined(spark, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") != "2"
 
 
-@pytest.mark.parametrize("after_publishing", [False, True])
-def test_scored_rows_are_appended_exactly_once(spark, tmp_path, monkeypatch, after_publishing):
+def test_scored_rows_are_appended_exactly_once(spark, tmp_path):
     inbox = comment_inbox(spark, tmp_path, CommentScorer)
-    fail_once(monkeypatch, inbox, [comment("a", "good"), comment("q", "&gt; good")], after_publishing)
+    inbox.deliver([comment("a", "good"), comment("q", "&gt; good")])
+    # Without its commit record the batch runs again, as after a crash right behind the write.
+    for record in (tmp_path / "checkpoints/scored/commits").iterdir():
+        record.unlink()
     inbox.deliver([comment("a", "good"), comment("b", "bad", "twice"), comment("c", "bad", "lost")])
     assert bag(inbox.job.result().select("id", "pos", "neg")) == {("a", 1, 0): 2, ("b", 0, 1): 2}
 
 
-def test_a_late_comment_still_counts_toward_its_day(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("after_publishing", [False, True])
+def test_a_late_comment_counts_once_toward_its_day(spark, tmp_path, monkeypatch, after_publishing):
     inbox = comment_inbox(spark, tmp_path, DailyRates)
     inbox.deliver([comment("a", "good", created_utc=0), comment("b", created_utc=20_000 * DAY)])
-    fail_once(monkeypatch, inbox, [comment("c", "bad", created_utc=1)], after_publishing=True)
+    fail_once(monkeypatch, inbox, [comment("c", "bad", created_utc=1)], after_publishing)
     inbox.deliver([comment("d", "good")])
     assert inbox.job.result().collect() == [
         (None, 1, 100, 0),
@@ -112,16 +115,20 @@ def test_a_replaced_version_is_withdrawn(spark, tmp_path, monkeypatch):
     def version(key, body, state, fetched, story="s"):
         return comment(key, body, story, author_flair_text=state, retrieved_on=fetched)
 
-    inbox = comment_inbox(spark, tmp_path, LatestStateRates)
+    inbox = comment_inbox(spark, tmp_path, LatestStateRates, max_ledger_parts=2)
     first = [version(key, "good", "Ohio", 5) for key in ("moves", "retracts")]
     inbox.deliver([*first, version("stays", "bad", "Utah", 5, "twice")])
     assert sorted(inbox.job.result().collect()) == [("Ohio", 2, 100, 0), ("Utah", 1, 0, 100)]
 
     edits = [version("moves", "bad", "Iowa", 6), version("retracts", "good /s", "Ohio", 6)]
     fail_once(monkeypatch, inbox, edits, after_publishing=True)
-    inbox.deliver([*first, version("moves", "good", "Utah", 7), version("stays", "good", "Ohio", 4)])
+    stale = [*first, version("stays", "good", "Ohio", 4)]
+    inbox.deliver([*stale, version("moves", "good", "Utah", 7)])
     assert inbox.job.result().collect() == [("Utah", 2, 50, 50)]
 
+    inbox.deliver([version("stays", "bad", "Narnia", 8)])
+    assert inbox.job.result().collect() == [("Utah", 1, 100, 0)]
+
 
 def test_either_side_may_come_first_within_a_week(spark, tmp_path):
     def fetched(at):
@@ -130,7 +137,8 @@ def test_either_side_may_come_first_within_a_week(spark, tmp_path):
     job = StoryMatcher(spark, str(tmp_path), lanes=3, **OPTIONS)
     inbox = Inbox(job, schemas.COMMENTS, schemas.SUBMISSIONS)
     week = 7 * DAY
-    inbox.deliver([comment("too early", **fetched(-1)), comment("early", **fetched(0)), comment("x")], [])
+    waiting = [comment("too early", **fetched(-1)), comment("early", **fetched(0))]
+    inbox.deliver([*waiting, comment("never fetched")], [])
     inbox.deliver([comment("same", **fetched(week))] * 2, [{"id": "s", **fetched(week)}])
     inbox.deliver(
         [comment("last", **fetched(2 * week)), comment("too late", **fetched(2 * week + 1))],

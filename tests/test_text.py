@@ -5,15 +5,16 @@ from hypothesis import given
 
 from tests import brute_force
 from tests.strategies import FRAGMENTS, batches, few_batches
-from tests.support import physical_plan, table
+from tests.support import bodies_table, physical_plan, table
 from threadmood.functions.registry import sql_views
 from threadmood.operators import filters, text
 from threadmood.operators.columns import epoch_to_date, label_targets
 from threadmood.sources import schemas
+from threadmood.sources.archive import Archive
 
 # A body, its parsed text, its bigrams and its trigrams.
 CASES = [
-    ("Hello, World! This is fine.", "hello , world ! this is fine .", "this_is is_fine", "this_is_fine"),
+    ("Hi, You! This is fine.", "hi , you ! this is fine .", "this_is is_fine", "this_is_fine"),
     ("I dont\tknow\n", "i don't know", "i_don't don't_know", "i_don't_know"),
     ("See [docs](https://a.test/x) now", "see docs now", "see_docs docs_now", "see_docs_now"),
     ("[a](http://x.test) keep (this) end", "a end", "a_end", ""),
@@ -35,10 +36,6 @@ CASES = [
 ]
 
 
-def bodies_table(spark, bodies):
-    return table(spark, schemas.BODIES, [{"body": body} for body in bodies])
-
-
 def test_known_cases(spark):
     rows = text.sanitize_table(bodies_table(spark, [case[0] for case in CASES])).collect()
     assert [(r.body, r.parsed_text, r.bigrams, r.trigrams) for r in rows] == CASES
@@ -98,7 +95,9 @@ def test_clauses_skip_empty_ones_and_keep_inner_punctuation(spark):
     assert rows == [(0, "it costs 5.00 now", 4), (1, "yes", 1)]
 
 
-@pytest.mark.parametrize(("mapping", "expected"), [({"u": "you"}, (["you", "dont"], 1)), ({}, (["u", "dont"], 0))])
+@pytest.mark.parametrize(
+    ("mapping", "expected"), [({"u": "you"}, (["you", "dont"], 1)), ({}, (["u", "dont"], 0))]
+)
 def test_contractions_can_be_replaced(spark, mapping, expected):
     tokens = text.tokenize(bodies_table(spark, ["u dont"]), "body")
     restored = text.restore_contractions(tokens, mapping=mapping)
@@ -112,14 +111,15 @@ def test_legacy_terms_keep_the_empty_term(spark):
 
 
 def test_cleaning_runs_in_the_jvm_and_tokenizes_once(spark, archive):
-    plan = physical_plan(text.sanitize_table(spark.read.parquet(f"{archive}/forum_comments.parquet")))
+    plan = physical_plan(text.sanitize_table(Archive(spark, archive).comments))
     assert "Python" not in plan and "Exchange" not in plan
     assert plan.count("lower(") == 1
 
 
 def test_sql_functions(spark):
     query = "SELECT three(body), sanitize(body) FROM texts"
-    rows = sql_views(spark, query, texts=bodies_table(spark, ["t3_Go now", "a", "", None])).collect()
+    texts = bodies_table(spark, ["t3_Go now", "a", "", None])
+    rows = sql_views(spark, query, texts=texts).collect()
     assert rows == [("Go now", "t3_go now t3_go_now"), ("", "a "), ("", " "), (None, None)]
 
 
@@ -132,7 +132,8 @@ def test_sql_functions(spark):
 )
 def test_body_filters(spark, mode, kept):
     dropped = ["&gt; quote", "great /s", "\\s", "(so\n/s) true", None]
-    df = bodies_table(spark, [*dropped, "ok &gt; quote", "yes", "YES", "try /r/science", "km/s", "a /S"])
+    innocent = ["ok &gt; quote", "yes", "YES", "try /r/science", "km/s", "a /S"]
+    df = bodies_table(spark, dropped + innocent)
     assert [row.body for row in filters.usable_comments(df, mode).collect()] == kept
 
 
@@ -144,7 +145,7 @@ def test_unknown_sarcasm_mode_is_refused(spark):
 def test_labels_are_read_as_decimal_numbers(spark):
     expected = dict.fromkeys(["1", "+1", "1.0", " 01. ", "1\n"], (1, 0))
     expected |= dict.fromkeys(["-1", "\t-1.00"], (0, 1))
-    expected |= dict.fromkeys([None, "", "0", "-99", "x", "1,-1", "1d", "1.0000000000000000001"], (0, 0))
+    expected |= dict.fromkeys([None, "", "0", "-99", "x", "1,-1", "1d", f"1.{1:020}"], (0, 0))
     rows = label_targets(bodies_table(spark, list(expected)), "body").collect()
     assert {row.body: (row.positive, row.negative) for row in rows} == expected
 

@@ -6,7 +6,16 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 
 from tests import brute_force
-from tests.support import ask_duckdb, bag, comment, data_folder, table, write_archive
+from tests.support import (
+    ask_duckdb,
+    bag,
+    bodies_table,
+    comment,
+    data_folder,
+    labeled,
+    table,
+    write_archive,
+)
 from threadmood.model import NEGATIVE, POSITIVE, TARGETS
 from threadmood.operators import evaluation, examples, features, training
 from threadmood.operators.scoring import score_comments
@@ -112,7 +121,7 @@ def test_the_split_is_even_repeatable_and_differs_by_target(spark):
         sides = Counter(side for name, _, _, side in split.elements() if name == target.name)
         assert sides.total() == len(rows)
         assert abs(sides["train"] - len(rows) / 2) < 4 * math.sqrt(len(rows))
-        halves[target] = {key for name, key, _, side in split if (name, side) == (target.name, "train")}
+        halves[target] = {(key, side) for name, key, _, side in split if name == target.name}
     assert halves[POSITIVE] != halves[NEGATIVE]
 
 
@@ -123,8 +132,8 @@ def test_a_comment_labeled_twice_stays_in_one_half(spark, folder):
 
 def test_vocabulary_ties_at_the_limit_go_to_the_smaller_term(spark):
     bodies = ["z, c, b, a"] * 5 + ["z"] + ["rare"] * 4
-    df = table(spark, schemas.BODIES, [{"body": body} for body in bodies])
-    assert dict(features.fit_vocabulary(df, max_terms=3).table.collect()) == {"z": 6, "a": 5, "b": 5}
+    vocabulary = features.fit_vocabulary(bodies_table(spark, bodies), max_terms=3)
+    assert dict(vocabulary.table.collect()) == {"z": 6, "a": 5, "b": 5}
 
 
 def test_the_best_penalty_wins_and_ties_go_to_the_smaller():
@@ -200,13 +209,11 @@ def test_reloaded_model_scores_and_compares_with_the_saved_one(spark, folder, tr
 
 
 @pytest.mark.parametrize(
-    ("bodies", "labels", "cv_auc"),
-    [([], [], None), (["same words"] * 60, ["0"] * 60, None), ([None] * 60, ["1", "-1"] * 30, 0.5)],
+    ("pairs", "cv_auc"),
+    [([], None), ([("same words", 0)] * 60, None), ([(None, 1), (None, -1)] * 30, 0.5)],
     ids=["no rows", "one class", "no terms"],
 )
-def test_nothing_to_learn_gives_a_base_rate(spark, bodies, labels, cv_auc):
-    comments = table(spark, schemas.COMMENTS, [comment(str(i), b) for i, b in enumerate(bodies)])
-    rated = spark.createDataFrame([(str(i), x) for i, x in enumerate(labels)], "id string, label string")
-    rows = training.train_on_labels(comments, rated).coefficients().collect()
+def test_nothing_to_learn_gives_a_base_rate(spark, pairs, cv_auc):
+    rows = training.train_on_labels(*labeled(spark, pairs)).coefficients().collect()
     assert {row.cv_auc for row in rows} == {cv_auc}
     assert all(math.isfinite(r.weight) and (r.weight == 0 or r.term == "(intercept)") for r in rows)

@@ -128,8 +128,12 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
 
 def plot(spark: SparkSession, args: Arguments) -> None:
     """Write the table behind each chart from published reports."""
-    scored = scan_parquet(spark, args.scored, schemas.SCORED) if args.scored else _corpus(spark, args)
-    plots.plot_tables(args.reports, args.output, _archive(spark, args).table("state_shapes"), scored)
+    if args.scored:
+        scored = scan_parquet(spark, args.scored, schemas.SCORED)
+    else:
+        scored = _corpus(spark, args)
+    shapes = _archive(spark, args).table("state_shapes")
+    plots.plot_tables(args.reports, args.output, shapes, scored)
 
 
 def clean(spark: SparkSession, args: Arguments) -> None:
@@ -149,8 +153,9 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
 def merge(spark: SparkSession, args: Arguments) -> None:
     """Upsert a dump into the archive's comment or submission table."""
     name, kind = f"forum_{args.kind}", RECORD_KINDS[args.kind]
-    lines = scan_lines(spark, args.dump)
-    table = deliveries.adopt_table(_archive(spark, args).table(name), f"{args.archive}/{name}", kind)
+    archive, lines = _archive(spark, args), scan_lines(spark, args.dump)
+    archive.check(name)
+    table = deliveries.adopt_table(archive.table(name), f"{args.archive}/{name}", kind)
     deliveries.merge_dump(lines, table, kind).groupBy("action").count().show()
 
 

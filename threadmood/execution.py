@@ -67,7 +67,7 @@ def expand_copies(df: DataFrame) -> DataFrame:
     numbers = f"sequence(_block * {size}, least(copies, (_block + 1) * {size}) - 1)"
     return (
         df.selectExpr("*", f"explode(sequence(0L, (copies - 1) div {size})) AS _block")
-        .repartition(shuffle_partitions(df.sparkSession))
+        .repartition(*df.columns, "_block")
         .selectExpr("* EXCEPT (copies, _block)", f"explode({numbers}) AS copy_no")
     )
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Callable, Mapping, Sequence
+from functools import wraps
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +22,7 @@ from pyspark import cloudpickle
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from threadmood.functions import text
 from threadmood.functions.lexicon import CLAUSE_MARKS, CONTRACTIONS, JOINER, TOKEN, WEB_ADDRESS
@@ -31,6 +34,9 @@ _TOKEN = re.compile(TOKEN)
 _WEB_ADDRESS = re.compile(WEB_ADDRESS)
 _WORD_OF_TOKEN = CONTRACTIONS | dict.fromkeys(CLAUSE_MARKS)
 
+# Matching takes several times a text's size in memory, so a batch of long texts is sliced.
+_SLICE_BYTES = 4 * 2**20
+
 
 class TermSource(NamedTuple):
     """Where a row's terms come from.
@@ -141,6 +147,16 @@ class _Matches:
         return pa.array(np.bincount(rows, minlength=self.n_texts), pa.int64())
 
 
+def _udf(function: Callable, result_type: DataType | str, source: TermSource) -> Column:
+    @wraps(function)
+    def in_slices(texts):
+        ends = np.cumsum(_integers(pc.binary_length(texts)) + 1)
+        cuts = [0, *(np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1), len(texts)]
+        return pa.concat_arrays([function(texts[start:end]) for start, end in pairwise(cuts)])
+
+    return F.arrow_udf(in_slices, result_type)(F.expr(source.expression))
+
+
 def term_vector(source: TermSource, vocabulary: pa.Array) -> Column:
     """A sparse MLlib vector with a 1 for each vocabulary term that a row holds."""
 
@@ -154,7 +170,7 @@ def term_vector(source: TermSource, vocabulary: pa.Array) -> Column:
         }
         return pa.StructArray.from_arrays(sparse.values(), list(sparse))
 
-    return F.arrow_udf(mark_terms, VectorUDT())(F.expr(source.expression))
+    return _udf(mark_terms, VectorUDT(), source)
 
 
 def term_list(source: TermSource, vocabulary: pa.Array) -> Column:
@@ -164,7 +180,7 @@ def term_list(source: TermSource, vocabulary: pa.Array) -> Column:
         matches = _Matches(texts, source, vocabulary)
         return matches.lists(vocabulary.take(matches.positions))
 
-    return F.arrow_udf(list_terms, "array<string>")(F.expr(source.expression))
+    return _udf(list_terms, "array<string>", source)
 
 
 def weight_sums(
@@ -189,4 +205,4 @@ def weight_sums(
         return pa.StructArray.from_arrays(columns, list(fields))
 
     schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
-    return F.arrow_udf(weigh_terms, schema)(F.expr(source.expression))
+    return _udf(weigh_terms, schema, source)

@@ -63,8 +63,9 @@ def sanitize_dump(spark: SparkSession, dump: str, output: str | None = None) ->
     """
     output = output or storage.new_workspace(spark, "cleaned-dump")
     parsed = dumps.parse_json_lines(dumps.scan_lines(spark, dump), schemas.BODIES)
-    kept = parsed.where("body IS NOT NULL OR fault IS NOT NULL").withColumnRenamed("fault", "reason")
-    records = dumps.stage_lines(sanitize_table(kept), schemas.SANITIZED, output)
+    kept = parsed.where("body IS NOT NULL OR fault IS NOT NULL")
+    cleaned = sanitize_table(kept).withColumnRenamed("fault", "reason")
+    records = dumps.stage_lines(cleaned, schemas.SANITIZED, output)
     n_unreadable = scan_parquet(spark, f"{output}/{REJECTED}", schemas.REJECTED_LINES).count()
     if n_unreadable:
         log.warning("%s: skipped %d unreadable lines", dump, n_unreadable)

@@ -50,7 +50,7 @@ def plot_tables(
 
 
 def stack_plots(tables: dict[str, DataFrame]) -> DataFrame:
-    """All chart tables as one: ``plot``, ``x`` as text, both rates, and the map's ``difference``."""
+    """All charts as one table: ``plot``, ``x`` as text, the rates and the map's ``difference``."""
     parts = [
         table.selectExpr(
             f"{literal(name)} AS plot",

@@ -58,9 +58,9 @@ def reports_from_dumps(
             log.warning("%s: set %d bad lines aside", dump, n_rejected)
         return table.rows(), n_rejected
 
+    sources = {"comments": comment_dump, "submissions": submission_dump}
     (comments, bad_comments), (submissions, bad_submissions) = concurrently(
-        spark,
-        [partial(ingest, "comments", comment_dump), partial(ingest, "submissions", submission_dump)],
+        spark, [partial(ingest, name, dump) for name, dump in sources.items()]
     )
     reports = publish_reports(score_corpus(comments, submissions, model), output, single_file)
     return DumpReports(reports, {"comments": bad_comments, "submissions": bad_submissions})

@@ -45,7 +45,10 @@ def sentiment_pipeline(
     output: str,
     single_file: bool = True,
 ) -> SentimentRun:
-    """Run the job on tables. ``output`` gets six CSV reports, ``model``, ``roc_curve`` and ``roc_auc``."""
+    """Run the job on tables.
+
+    ``output`` gets six CSV reports, the ``model``, and the tables ``roc_curve`` and ``roc_auc``.
+    """
     spark = comments.sparkSession
     require_no_reports(spark, output)
     storage.require_absent(spark, f"{output}/model", f"{output}/roc_curve", f"{output}/roc_auc")
@@ -89,7 +92,7 @@ def sentiment_job(
 def write_samples(
     archive: Archive, output: str, fraction: float = FRACTION, seed: int = SEED
 ) -> Archive:
-    """Write samples of the comments and submissions, with replacement, as an archive of their own."""
+    """Write samples of comments and submissions, drawn with replacement, as a new archive."""
     sampled = Archive(archive.spark, output)
     samples = sample_inputs(archive.comments, archive.submissions, fraction, seed)
     paths = map(sampled.path, ("forum_comments", "forum_submissions"))
@@ -100,6 +103,6 @@ def write_samples(
 def trial_run(
     archive: Archive, output: str, fraction: float = FRACTION, seed: int = SEED
 ) -> SentimentRun:
-    """Rehearse the job on samples, which are kept in ``samples`` so that it reads the archive once."""
+    """Rehearse the job on samples, kept in ``samples`` so that the archive is read only once."""
     sampled = write_samples(archive, f"{output}/samples", fraction, seed)
     return sentiment_pipeline(sampled.comments, sampled.submissions, archive.labels, output)

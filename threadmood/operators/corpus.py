@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from threadmood.execution import fits_broadcast, spread
 from threadmood.model import SentimentModel
-from threadmood.operators.columns import comment_facts, story_facts, strip_key_prefix
+from threadmood.operators.columns import comment_facts, story_copies
 from threadmood.operators.filters import usable_comments
 from threadmood.operators.grouping import aggregate
-from threadmood.operators.joins import join_submissions
+from threadmood.operators.joins import join_story_copies, join_submissions
 from threadmood.operators.scoring import score_comments
 from threadmood.operators.skew import balanced_join
 from threadmood.operators.text import feature_terms
@@ -55,15 +55,8 @@ class ScoredCorpus:
         return self.pairs().select(schemas.SCORED.names)
 
     def weighted(self, *story_columns: str) -> DataFrame:
-        """The pairs, folded: ``copies`` counts a story's versions that agree in the columns."""
-        stories = story_copies(self.submissions, *story_columns)
-        return balanced_join(
-            self.facts,
-            stories,
-            "submission_id",
-            left_keys=strip_key_prefix(self.source),
-            right_is_even=not story_columns,
-        )
+        """The pairs with only these story columns, and equal ones folded into ``copies``."""
+        return join_story_copies(self.facts, self.submissions, self.source, *story_columns)
 
 
 # Reports take either a saved scored stage or a corpus that is being scored.
@@ -78,11 +71,6 @@ def score_corpus(
     return ScoredCorpus(facts, submissions, comments)
 
 
-def story_copies(submissions: DataFrame, *story_columns: str) -> DataFrame:
-    """Per ``submission_id`` and the given story columns, the number of stored ``copies``."""
-    return aggregate(story_facts(submissions), ["submission_id", *story_columns], copies="count(*)")
-
-
 def sum_over_pairs(corpus: ScoredCorpus, keys: dict[str, str], **sums: str) -> DataFrame:
     """Per key, add up comment-side values over all (comment, story) pairs without forming them.
 

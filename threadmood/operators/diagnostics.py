@@ -10,26 +10,21 @@ from threadmood.functions.arithmetic import percent, total
 from threadmood.model import TARGETS, SentimentModel
 from threadmood.operators.corpus import ScoredCorpus, sum_over_pairs, usable_facts
 from threadmood.operators.grouping import aggregate
+from threadmood.operators.joins import join_story_copies
 from threadmood.operators.scoring import is_flagged, score_comments
 from threadmood.operators.skew import balanced_join
 
 
-def _detailed_corpus(
-    comments: DataFrame, submissions: DataFrame, model: SentimentModel
-) -> ScoredCorpus:
-    facts = score_comments(usable_facts(comments), model, detailed=True)
-    return ScoredCorpus(facts, submissions, comments)
-
-
 def vocabulary_coverage(
     comments: DataFrame, submissions: DataFrame, model: SentimentModel
 ) -> DataFrame:
     """Per UTC month, the share of the usable comments' distinct terms that the model has.
 
-    ``n_blind`` counts the comments in which it knows nothing. Falling coverage calls for retraining.
+    ``n_blind`` counts the comments without any known term. Falling coverage calls for retraining.
     """
+    facts = score_comments(usable_facts(comments), model, detailed=True)
     months = sum_over_pairs(
-        _detailed_corpus(comments, submissions, model),
+        ScoredCorpus(facts, submissions, comments),
         {"month": dates.epoch_month("time")},
         n_comments="1",
         n_terms="n_terms",
@@ -48,7 +43,9 @@ def term_contributions(
     The effect is how many more rows are flagged than would be if this one weight were 0.
     """
     kept = [name for target in TARGETS for name in (target.margin, target.flag)]
-    rows = _detailed_corpus(comments, submissions, model).weighted()
+    # A body is smaller than the list of its terms, so here the join comes before the scoring.
+    facts = join_story_copies(usable_facts(comments), submissions, comments)
+    rows = score_comments(facts, model, detailed=True)
     held = rows.selectExpr("copies", *kept, "explode_outer(known_terms) AS term")
     effects = {}
     for target in TARGETS:

@@ -25,7 +25,7 @@ from threadmood.operators.examples import (
     split_name,
 )
 from threadmood.operators.grouping import aggregate, with_groups
-from threadmood.operators.roc import merge_ties, roc_auc
+from threadmood.operators.roc import merge_ties, roc_auc, roc_points
 from threadmood.operators.scoring import add_margins, is_flagged
 
 THRESHOLD_PERCENTS = tuple(range(5, 100, 5))
@@ -42,11 +42,17 @@ def labeled_outcomes(comments: DataFrame, labels: DataFrame, model: SentimentMod
 
     def columns(target: Target) -> dict[str, str]:
         ones = f"copies * {target.name}"
-        return {"margin": _level(target.margin), "ones": ones, "zeros": f"copies - {ones}"}
+        return {"margin": target.margin, "ones": ones, "zeros": f"copies - {ones}"}
 
     return scored.selectExpr(per_target(columns))
 
 
+def labeled_points(comments: DataFrame, labels: DataFrame, model: SentimentModel) -> DataFrame:
+    """The ROC points of a model on all labeled comments, with margins to six decimals."""
+    leveled = ("target", f"{_level('margin')} AS margin", "ones", "zeros")
+    return roc_points(labeled_outcomes(comments, labels, model).selectExpr(*leveled))
+
+
 def holdout_scores(examples: Examples, model: SentimentModel) -> DataFrame:
     """Per target and example its label and split; held-out rows also get the model's answer."""
 

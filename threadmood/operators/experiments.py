@@ -90,7 +90,7 @@ def score_corpus_twice(
 
 
 def compare_model_versions(corpus: ScoredCorpus) -> DataFrame:
-    """Per target and old flag of a twice-scored corpus: how many rows, and how many would change."""
+    """Per target and old flag of a twice-scored corpus: its rows, and how many would change."""
     sums = {"n_comments": "1"}
     for target in TARGETS:
         sums[f"{target.flag}_changed"] = f"int({target.flag} != old_{target.flag})"

@@ -23,7 +23,7 @@ from threadmood.operators.grouping import aggregate
 MIN_ROWS_PER_TERM = 5
 
 # A fit runs a job per iteration, so partitions smaller than this cost more than they save.
-_ROWS_PER_FIT_TASK = 25_000
+_ROWS_PER_FIT_TASK = 100_000
 
 
 def _most_common(counts: DataFrame, k: int) -> DataFrame:
@@ -39,7 +39,7 @@ def _most_common(counts: DataFrame, k: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A table of ``term`` and ``n_rows`` of bounded size, and the n-gram lengths it was built on."""
+    """A bounded table of ``term`` and ``n_rows``, and the n-gram lengths it was built on."""
 
     table: DataFrame
     orders: tuple[int, ...]

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from threadmood.operators.columns import story_facts, strip_key_prefix
+from threadmood.operators.columns import story_copies, story_facts, strip_key_prefix
 from threadmood.operators.skew import balanced_join
 from threadmood.sources.regions import region_dimension
 
@@ -21,6 +22,19 @@ def join_submissions(
     return balanced_join(facts, story_facts(submissions), "submission_id", left_keys=keys)
 
 
+def join_story_copies(
+    facts: DataFrame, submissions: DataFrame, source: DataFrame, *story_columns: str
+) -> DataFrame:
+    """Like ``join_submissions``, but a story's equal versions fold into ``copies``."""
+    return balanced_join(
+        facts,
+        story_copies(submissions, *story_columns),
+        "submission_id",
+        left_keys=strip_key_prefix(source),
+        right_is_even=not story_columns,
+    )
+
+
 def join_labels(comments: DataFrame, labels: DataFrame) -> DataFrame:
     """Pair comments with their labels by ``id``; repeated and conflicting labels all stay."""
     return balanced_join(comments, labels, "id")
@@ -36,8 +50,10 @@ def join_predictions(pos_scored: DataFrame, neg_scored: DataFrame) -> DataFrame:
 
 
 def region_names(spark: SparkSession, regions: DataFrame | None = None) -> DataFrame:
-    """Each ``state`` of a region table once; the US states if there is no table."""
-    return region_dimension(spark) if regions is None else regions.select("state").distinct()
+    """Each ``state`` of a region table once; the 51 US names if there is no table."""
+    if regions is None:
+        return F.broadcast(region_dimension(spark))
+    return regions.select("state").distinct()
 
 
 def join_regions(df: DataFrame, regions: DataFrame | None = None) -> DataFrame:

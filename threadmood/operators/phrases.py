@@ -134,7 +134,7 @@ def approx_frequent_terms(
     max_error: float = 0.002,
     terms_per_comment: int = 100,
 ) -> DataFrame:
-    """The terms held by about ``min_share`` of the comments or more, and whether the model has them.
+    """The terms held by about ``min_share`` of the comments or more, marked if ``in_model``.
 
     No such term is missed, and ``n_rows`` is too high by at most ``max_error`` of the comments.
     Only frequent-items sketches are shuffled. They are sized for ``terms_per_comment`` on average;

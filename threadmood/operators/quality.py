@@ -58,7 +58,7 @@ def label_faults(labels: DataFrame, comments: DataFrame) -> Faults:
 
 
 def filter_funnel(comments: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Per sarcasm ``mode``, every comment counted under the first ``outcome`` that applies to it."""
+    """Per sarcasm ``mode``, every comment counted under the first ``outcome`` that applies."""
     modes = fields.SARCASM_MODES
     verdicts = (
         f"CASE WHEN body IS NULL THEN 'null_body' WHEN {fields.is_quote('body')} THEN 'quoted'"

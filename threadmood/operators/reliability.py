@@ -69,7 +69,8 @@ def rate_intervals(tallies: DataFrame, *keys: str, z: float = Z_95) -> DataFrame
     reach = f"{double(z)} * sqrt({variance} + {double(z * z / 4)})"
 
     def bound(sign: str) -> str:
-        return clamp(percent(f"{center} {sign} {reach}", f"n_comments + {double(z * z)}"), "0", "100")
+        end = percent(f"{center} {sign} {reach}", f"n_comments + {double(z * z)}")
+        return clamp(end, "0", "100")
 
     return tallies.selectExpr(*keys, "n_comments", flagged).selectExpr(
         *keys,
@@ -95,7 +96,8 @@ def corrected_rates(
         own = f"target = {literal(target.name)}"
         hit = f"{own} AND {is_flagged('margin', model.thresholds[target])} = 1"
         for name, count in (("tpr", "ones"), ("fpr", "zeros")):
-            shares[f"{target.flag}_{name}"] = f"try_divide({total(count, hit)}, {total(count, own)})"
+            flagged, labeled = total(count, hit), total(count, own)
+            shares[f"{target.flag}_{name}"] = f"try_divide({flagged}, {labeled})"
     errors = aggregate(outcomes, [], **shares).first()
 
     def columns(target: Target) -> dict[str, str]:

@@ -26,7 +26,8 @@ def roc_points(outcomes: DataFrame) -> DataFrame:
 
     ``all_tp`` and ``all_fp`` are the sizes of the two classes.
     """
-    return running_totals(merge_ties(outcomes), "target", "margin", point="1", tp="ones", fp="zeros")
+    levels = merge_ties(outcomes)
+    return running_totals(levels, "target", "margin", point="1", tp="ones", fp="zeros")
 
 
 def roc_curve(points: DataFrame, targets: Sequence[Scalar] = TARGET_NAMES) -> DataFrame:

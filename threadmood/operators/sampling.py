@@ -7,10 +7,11 @@ import zlib
 from pyspark.sql import DataFrame
 
 from threadmood.model import SentimentModel
-from threadmood.operators.corpus import score_corpus, tally
+from threadmood.operators.corpus import pool, score_corpus, tally
 from threadmood.operators.examples import SEED
-from threadmood.operators.joins import region_names
+from threadmood.operators.joins import join_regions
 from threadmood.operators.rates import rates
+from threadmood.sources.regions import region_dimension
 
 FRACTION = 0.2
 
@@ -29,7 +30,7 @@ def sample_rows(
 def sample_inputs(
     comments: DataFrame, submissions: DataFrame, fraction: float = FRACTION, seed: int = SEED
 ) -> tuple[DataFrame, DataFrame]:
-    """Independent samples of both tables; their join keeps about ``fraction`` squared of its rows."""
+    """Independent samples of both tables; their join shrinks to ``fraction`` squared."""
     # With one seed for both, rows at the same position would be drawn together.
     story_seed = zlib.crc32(f"submissions {seed}".encode())
     return (
@@ -48,6 +49,7 @@ def sampled_state_rates(
 ) -> DataFrame:
     """Every region's rates as estimated from a sample of the comments, with its ``n_sampled``."""
     drawn = sample_rows(comments, fraction, seed=seed)
-    counts = tally(score_corpus(drawn, submissions, model), "state")
-    every_region = region_names(comments.sparkSession, regions).join(counts, "state", "left")
-    return rates(every_region, "state", "coalesce(n_comments, 0) AS n_sampled")
+    counts = join_regions(tally(score_corpus(drawn, submissions, model), "state"), regions)
+    names = region_dimension(comments.sparkSession) if regions is None else regions.select("state")
+    every_region = pool(counts.unionByName(names, allowMissingColumns=True), "state")
+    return rates(every_region, "state", "n_comments AS n_sampled")

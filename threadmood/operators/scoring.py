@@ -64,7 +64,7 @@ def is_flagged(margin: str, threshold: float) -> str:
 
 
 def score_comments(df: DataFrame, model: SentimentModel, detailed: bool = False) -> DataFrame:
-    """Add the margins, the probabilities ``p_pos`` and ``p_neg``, and the flags ``pos`` and ``neg``.
+    """Add margins, the probabilities ``p_pos`` and ``p_neg``, and the flags ``pos`` and ``neg``.
 
     The flags are independent: both or neither may be 1.
     """

@@ -64,11 +64,13 @@ def balanced_join(
     join does so for both sides, unless ``right_is_even`` promises few rows per key on the right.
     ``left``, ``left_semi`` and ``left_anti`` joins always expect that.
 
-    ``left_keys`` is a cheaper table whose keys are distributed like those of ``left``.
+    ``left_keys`` is a cheaper table whose keys are distributed like those of ``left``. A
+    streaming ``left`` cannot be sampled, so without one its skew is left to adaptive execution.
     """
-    if fits_broadcast(right):
+    left_keys = left if left_keys is None else left_keys
+    if left_keys.isStreaming or fits_broadcast(right):
         return left.join(right, key, how)
-    hot_left = hot_keys(left if left_keys is None else left_keys, key)
+    hot_left = hot_keys(left_keys, key)
     hot_right = hot_keys(right, key) if how == "inner" and not right_is_even else {}
     lanes = []
     if hot_left:

@@ -107,7 +107,7 @@ class Trial:
         return train_classifier(self.features, self.target, self.fit_folds, self.penalty, settings)
 
 
-def _test_outcomes(features: FeatureSet, fits: Sequence[tuple[int, Trial, Classifier]]) -> DataFrame:
+def _test_outcomes(features: FeatureSet, fits: list[tuple[int, Trial, Classifier]]) -> DataFrame:
     """The outcomes of numbered trials on their test folds, from one pass over their features."""
     weights = np.stack([classifier.weights for _, _, classifier in fits])
     cells = unfold(

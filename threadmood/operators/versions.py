@@ -60,6 +60,6 @@ def merge_versions(stored: DataFrame, delivered: DataFrame, kind: RecordKind) ->
 
 
 def changed_versions(stored: DataFrame, delivered: DataFrame, kind: RecordKind) -> DataFrame:
-    """The delivered versions that win, one per id. Stored ids that were not delivered are skipped."""
+    """The delivered versions that beat all stored ones of their id, one per id."""
     rivals = balanced_join(stored, delivered.select("id").distinct(), "id", "left_semi")
     return merge_versions(rivals, delivered, kind).where("action != 'unchanged'").drop("action")

@@ -1,5 +1,5 @@
 """Ready-made queries. Each takes a session and an archive's folder, and returns a DataFrame.
 
 Queries that write do so in a new folder under ``spark.checkpoint.dir``; call the job in
-``threadmood.jobs`` to choose the place. ``sql/`` states the exact queries again in plain DuckDB SQL.
+``threadmood.jobs`` to choose the place. ``sql/`` restates the exact queries in DuckDB SQL.
 """

@@ -31,7 +31,7 @@ def _restored(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unwrap_links(spark: SparkSession, folder: str) -> DataFrame:
-    """Each comment in lower case with Markdown web links reduced to their anchor, and their number."""
+    """Each comment in lower case with its Markdown web links unwrapped, and their number."""
     return _unwrapped(spark, folder).selectExpr("id", "text", "n_links")
 
 
@@ -74,7 +74,7 @@ def ngram_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_ngram_cardinality(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many distinct n-grams each month and the whole corpus hold, to size a vocabulary."""
+    """About how many distinct n-grams each month and the corpus hold, to size a vocabulary."""
     return phrases.approx_ngram_cardinality(Archive(spark, folder).comments)
 
 

@@ -9,19 +9,18 @@ from threadmood.operators.corpus import score_corpus
 from threadmood.sources.archive import Archive
 
 
-def _outcomes(archive: Archive) -> DataFrame:
-    return evaluation.labeled_outcomes(archive.comments, archive.labels, archive.model)
+def _points(archive: Archive) -> DataFrame:
+    return evaluation.labeled_points(archive.comments, archive.labels, archive.model)
 
 
 def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Both classifiers' full ROC curves, with a point per distinct margin."""
-    return roc.roc_curve(roc.roc_points(_outcomes(Archive(spark, folder))))
+    return roc.roc_curve(_points(Archive(spark, folder)))
 
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """The exact area under each classifier's ROC curve."""
-    points = roc.roc_points(_outcomes(Archive(spark, folder)))
-    return roc.roc_auc(points).drop("n_points")
+    return roc.roc_auc(_points(Archive(spark, folder))).drop("n_points")
 
 
 def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,13 +30,14 @@ def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def threshold_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Confusion counts, precision and recall at the thresholds in use and at every fifth percent."""
+    """Confusion counts, precision and recall at every fifth percent of probability."""
     archive = Archive(spark, folder)
-    return evaluation.threshold_metrics(_outcomes(archive), archive.model)
+    outcomes = evaluation.labeled_outcomes(archive.comments, archive.labels, archive.model)
+    return evaluation.threshold_metrics(outcomes, archive.model)
 
 
 def tune_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     """Each classifier's best threshold by F1, and how it would change the corpus-wide rate."""
     archive = Archive(spark, folder)
     corpus = score_corpus(archive.comments, archive.submissions, archive.model)
-    return evaluation.tune_thresholds(roc.roc_points(_outcomes(archive)), corpus)
+    return evaluation.tune_thresholds(_points(archive), corpus)

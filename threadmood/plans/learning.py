@@ -97,7 +97,7 @@ def holdout_roc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reload_and_score(spark: SparkSession, folder: str) -> DataFrame:
-    """Train, save and reload a model, score the corpus with it, and confirm that nothing changed."""
+    """Train, save and reload a model, score the corpus with it, and confirm it is unchanged."""
     archive = Archive(spark, folder)
     trained = _train(archive).model
     loaded = persist_model(trained, new_workspace(spark, "model"))

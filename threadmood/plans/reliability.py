@@ -34,7 +34,7 @@ def state_rate_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corrected_state_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each state's rates, corrected for the errors that the saved model makes on labeled comments."""
+    """Each state's rates, corrected for the saved model's errors on labeled comments."""
     archive = Archive(spark, folder)
     outcomes = labeled_outcomes(archive.comments, archive.labels, archive.model)
     return reliability.corrected_rates(_state_tallies(archive), outcomes, archive.model, "state")

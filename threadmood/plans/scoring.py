@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmood.operators import corpus, diagnostics, joins, phrases
-from threadmood.sources import schemas
 from threadmood.sources.archive import Archive
 from threadmood.sources.storage import new_workspace
 from threadmood.sources.tables import stage_parquet
@@ -27,12 +26,12 @@ def enrich_comments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_comments(spark: SparkSession, folder: str) -> DataFrame:
-    """Save and return the scored stage: usable comments with their story, flags and probabilities."""
+    """Save and return the scored stage: usable comments with story, flags and probabilities."""
     return stage_parquet(scored_archive(spark, folder).rows(), new_workspace(spark, "scored"))
 
 
 def join_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """The positive and the negative classifier's outputs, as separate tables joined by comment id."""
+    """The two classifiers' outputs, taken as separate tables and joined by comment id."""
     scored = score_comments(spark, folder).drop("submission_id", "p_pos", "p_neg")
     return joins.join_predictions(scored.drop("neg"), scored.drop("pos"))
 

@@ -1,5 +1,4 @@
 -- uses: labeled_margins
 SELECT target, least(floor(chance * 10), 9)::INT AS band, count(*) AS n_rows,
        avg(chance) AS predicted, avg(label) AS observed
-FROM (SELECT *, 1 / (1 + exp(-margin)) AS chance FROM labeled_margins WHERE label IS NOT NULL)
-GROUP BY ALL
+FROM labeled_margins WHERE label IS NOT NULL GROUP BY ALL

@@ -8,13 +8,17 @@ WITH parsed AS (
 ), cut AS (
     SELECT body, tokens, [
         regexp_extract_all(clause, '[^ ]+')
-        FOR clause IN regexp_split_to_array(' ' || array_to_string(tokens, '  ') || ' ', ' [.,;:?!] ')
+        FOR clause IN regexp_split_to_array(
+            ' ' || array_to_string(tokens, '  ') || ' ', ' [.,;:?!] '
+        )
         IF replace(clause, ' ', '') <> ''
     ] AS clauses
     FROM parsed
 ), grams AS (
     SELECT body, tokens, clauses, flatten(clauses) AS unigrams,
-           flatten([[c[i] || '_' || c[i + 1] FOR i IN range(1, len(c))] FOR c IN clauses]) AS bigrams,
+           flatten([
+               [c[i] || '_' || c[i + 1] FOR i IN range(1, len(c))] FOR c IN clauses
+           ]) AS bigrams,
            flatten([
                [c[i] || '_' || c[i + 1] || '_' || c[i + 2] FOR i IN range(1, len(c) - 1)]
                FOR c IN clauses

@@ -12,7 +12,8 @@ WITH cells AS (
 )
 SELECT factor, target, coalesce(sum(n), 0)::BIGINT AS n_comments, count(n) AS n_groups,
        CASE WHEN count(n) > 1 AND sum(flagged) NOT IN (0, sum(n))
-            THEN sum((flagged - due) ** 2 / due + (flagged - due) ** 2 / (n - due)) END AS chi_square,
+            THEN sum((flagged - due) ** 2 / due + (flagged - due) ** 2 / (n - due))
+       END AS chi_square,
        sqrt(chi_square / n_comments) AS cramers_v
 FROM wanted LEFT JOIN expected USING (factor, target)
 GROUP BY factor, target

@@ -1,7 +1,7 @@
 -- uses: scored_bodies, utc_dates, us_states
 WITH kept AS (
-    SELECT c.id, s.id AS submission_id, c.author_flair_text AS state, c.created_utc AS time, c.gilded,
-           s.title, c.score AS comment_score, s.score AS story_score, c.retrieved_on, d.date, b.*
+    SELECT c.id, s.id AS submission_id, c.author_flair_text AS state, c.created_utc AS time,
+           c.gilded, s.title, c.score AS comment_score, s.score AS story_score, d.date, b.*
     FROM forum_comments c
     JOIN forum_submissions s ON s.id = substr(c.link_id, 4)
     JOIN scored_bodies b ON b.body = c.body

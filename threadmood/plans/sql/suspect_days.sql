@@ -1,6 +1,7 @@
 -- uses: utc_dates
 WITH days AS (
-    SELECT date, count(*) AS n_comments, count(*) FILTER (created_utc > retrieved_on) AS n_impossible
+    SELECT date, count(*) AS n_comments,
+           count(*) FILTER (created_utc > retrieved_on) AS n_impossible
     FROM forum_comments JOIN utc_dates ON time = created_utc GROUP BY date
 ), span AS (
     SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date

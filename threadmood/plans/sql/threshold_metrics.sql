@@ -1,6 +1,6 @@
 -- uses: labeled_margins
 WITH trials AS (
-    SELECT *, 1 / (1 + exp(-margin)) > threshold_pct / 100 AS flagged
+    SELECT *, chance > threshold_pct / 100 AS flagged
     FROM (SELECT *, unnest(range(5, 100, 5))::INT AS threshold_pct FROM labeled_margins)
 )
 SELECT target, threshold_pct,

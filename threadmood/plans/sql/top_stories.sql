@@ -7,6 +7,8 @@ WITH titles AS (
     UNION ALL SELECT 'negative', title, n_comments, 100 * n_neg / n_comments FROM titles
 )
 SELECT ranking,
-       row_number() OVER (PARTITION BY ranking ORDER BY rate DESC, n_comments DESC, title)::INT AS rank,
+       row_number() OVER (
+           PARTITION BY ranking ORDER BY rate DESC, n_comments DESC, title
+       )::INT AS rank,
        title, n_comments, rate
 FROM candidates QUALIFY rank <= 10

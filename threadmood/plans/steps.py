@@ -47,7 +47,9 @@ def drop_urls(spark: SparkSession, folder: str) -> DataFrame:
     plain = text.unwrap_links(text.normalize_text(spread(Archive(spark, folder).comments)))
     tokens = text.restore_contractions(text.tokenize(plain)).selectExpr("id", "tokens AS before")
     return text.drop_urls(tokens, "before").selectExpr(
-        "id", "array_join(tokens, ' ') AS tokens", "array_size(before) - array_size(tokens) AS n_urls"
+        "id",
+        "array_join(tokens, ' ') AS tokens",
+        "array_size(before) - array_size(tokens) AS n_urls",
     )
 
 

@@ -64,7 +64,8 @@ def sample_inputs(spark: SparkSession, folder: str) -> DataFrame:
         return stored.union(sampled.table(name).selectExpr(source, "id", "true AS drawn"))
 
     rows = ids("forum_comments").union(ids("forum_submissions"))
-    return aggregate(rows, ["source", "id"], n_rows="count_if(NOT drawn)", n_drawn="count_if(drawn)")
+    counts = {"n_rows": "count_if(NOT drawn)", "n_drawn": "count_if(drawn)"}
+    return aggregate(rows, ["source", "id"], **counts)
 
 
 def sampled_trial_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,7 +47,7 @@ class Archive:
         return scan_parquet(self.spark, self.path(name), TABLES[name])
 
     def check(self, *names: str) -> None:
-        """Compare the stored schemas with the declared ones; a missing column would read as null."""
+        """Compare stored and declared schemas; a missing column would read as null."""
         for name in names:
             stored = self.spark.read.parquet(self.path(name)).schema
             schemas.require_schema(name, stored, TABLES[name])

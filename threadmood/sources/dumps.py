@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -30,6 +32,10 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise FileNotFoundError(f"cannot read dump {path}: no such file or folder") from None
+    # Spark would read such a file as empty, without an error.
+    for file in map(unquote, lines.inputFiles()):
+        if file.endswith(".bz2") and storage.first_bytes(spark, file, 3) != b"BZh":
+            raise OSError(f"cannot read dump {file}: not a bzip2 file")
     return lines.selectExpr("_metadata.file_path AS file_name", "value AS raw_line")
 
 
@@ -76,7 +82,9 @@ def screen_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return parse_json_lines(lines, schema).selectExpr("*", reason).drop("fault")
 
 
-def stage_lines(screened: DataFrame, schema: StructType, folder: str, part: str = "rows") -> DataFrame:
+def stage_lines(
+    screened: DataFrame, schema: StructType, folder: str, part: str = "rows"
+) -> DataFrame:
     """Write the records among screened lines, quarantine the rest, and return the records.
 
     ``folder`` gets ``part=<part>`` and ``part=rejected``. One pass makes both, since decompressing
@@ -88,7 +96,13 @@ def stage_lines(screened: DataFrame, schema: StructType, folder: str, part: str
         *(f"if(reason IS NULL, NULL, {name}) AS {name}" for name in schemas.REJECTED_LINES.names),
         f"if(reason IS NULL, {literal(part)}, 'rejected') AS part",
     )
-    both.write.partitionBy("part").parquet(folder)
+    try:
+        both.write.partitionBy("part").parquet(folder)
+    except Py4JJavaError as error:
+        message = error.java_exception.getMessage() or ""
+        if not message.startswith("[FAILED_READ_FILE"):
+            raise
+        raise OSError(f"cannot read dump: {message}") from error
     records = f"{folder}/part={part}"
     for path in (records, f"{folder}/{REJECTED}"):
         if not storage.exists(spark, path):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,12 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.globStatus(location) or ())
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; it must not exist yet."""
     file_system, location = _locate(spark, path)

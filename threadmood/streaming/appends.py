@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadmood.functions import dates, fields
 from threadmood.model import SentimentModel
-from threadmood.operators.corpus import score_corpus
+from threadmood.operators.corpus import usable_facts
+from threadmood.operators.joins import join_submissions
+from threadmood.operators.scoring import score_comments
 from threadmood.operators.text import SANITIZED_COLUMNS, sanitize_table
 from threadmood.sources import dumps, schemas
 from threadmood.sources.schemas import LONG, TEXT
-from threadmood.sources.tables import scan_parquet
 from threadmood.streaming.job import StreamJob
 
 _LINE = schemas.columns(line_id=LONG, status=TEXT, id=TEXT)
@@ -52,21 +53,24 @@ class DumpCleaner(StreamJob):
 
 @dataclass(frozen=True)
 class CommentScorer(StreamJob):
-    """Flags comments as they arrive and appends them to ``scored``. It keeps no state."""
+    """Flags comments as they arrive and appends them to the table ``scored``. It keeps no state.
+
+    Stories that are hot in ``history``, a table of earlier comments, are salted for the join.
+    Adaptive execution, which covers stateless streams since Spark 4.1, splits any others.
+    """
 
     submissions: DataFrame
     model: SentimentModel
+    history: DataFrame | None = None
 
     def start(self, comments: DataFrame) -> list[StreamingQuery]:
-        def write(batch: DataFrame, previous: str | None, path: str) -> None:
-            rows = score_corpus(batch, self.submissions, self.model).pairs()
-            rows.selectExpr(*schemas.FLAGGED.names).write.parquet(path)
-
-        return [self._publish_batches(comments, "scored", write)]
+        flagged = score_comments(usable_facts(comments), self.model)
+        rows = join_submissions(flagged, self.submissions, self.history)
+        return [self._append(rows.selectExpr(*schemas.FLAGGED.names), "scored")]
 
     def result(self) -> DataFrame:
         """The scored rows so far."""
-        return scan_parquet(self.spark, self._batches("scored").history(), schemas.FLAGGED)
+        return self._appended("scored", schemas.FLAGGED)
 
 
 @dataclass(frozen=True)

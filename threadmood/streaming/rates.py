@@ -11,15 +11,15 @@ from pyspark.sql.types import StructType
 from threadmood.execution import materialize
 from threadmood.functions import dates, fields
 from threadmood.model import SentimentModel
-from threadmood.operators.columns import comment_facts, story_ids
-from threadmood.operators.corpus import COUNTS, pool, score_corpus, story_copies, tally
+from threadmood.operators.columns import comment_facts, story_copies, story_ids
+from threadmood.operators.corpus import COUNTS, pool, score_corpus, tally, usable_facts
 from threadmood.operators.grouping import aggregate
-from threadmood.operators.joins import join_regions
+from threadmood.operators.joins import mark_regions
 from threadmood.operators.rates import daily_tallies, order_by_date, rates
 from threadmood.operators.scoring import score_comments
 from threadmood.operators.skew import balanced_join
 from threadmood.operators.versions import COMMENT
-from threadmood.sources import schemas
+from threadmood.sources import schemas, storage
 from threadmood.sources.schemas import DATE, LONG, TEXT
 from threadmood.sources.tables import scan_parquet, stage_parquet
 from threadmood.streaming.job import StreamJob
@@ -87,8 +87,8 @@ class StoryHours(_RateJob):
         on_time = f"coalesce({delay} >= 0 AND {delay} <= {self.patience}, false)"
         hour = dates.hour_start("time")
         flagged = (
-            score_corpus(comments.where(on_time), self.submissions, self.model)
-            .facts.selectExpr(
+            score_comments(usable_facts(comments.where(on_time)), self.model)
+            .selectExpr(
                 "submission_id",
                 "pos",
                 "neg",
@@ -123,32 +123,53 @@ class StoryHours(_RateJob):
         return self._appended("late", schemas.COMMENTS)
 
 
+@dataclass(frozen=True)
 class LatestStateRates(_RateJob):
     """State sentiment in which each comment counts once, by its winning version.
 
     The state store keeps the winner per id. A ledger of signed counts records what each id has
-    added, so that a replaced version's share is withdrawn without recounting the others.
+    added, so that a replaced version's share is withdrawn without recounting the others. Once the
+    ledger has ``max_ledger_parts`` parts, they are summed into one balance.
     """
 
-    def _withdrawals(self, ids: DataFrame) -> DataFrame:
-        folders = [f"{path}/ledger" for path in self._batches("states").history()]
-        entries = scan_parquet(ids.sparkSession, folders, _LEDGER).join(ids, "id", "left_semi")
-        undone = aggregate(entries, ["id", "state"], **{name: f"-sum({name})" for name in COUNTS})
-        return undone.where("n_comments != 0")
+    max_ledger_parts: int = 50
+
+    def _ledger(self, path: str) -> DataFrame:
+        """The entries of all earlier batches: those since the last balance, and that balance."""
+        parts = []
+        for snapshot in reversed(self._batches("states").history()):
+            parts.append(f"{snapshot}/entries")
+            if storage.exists(self.spark, f"{snapshot}/opening_balance"):
+                parts.append(f"{snapshot}/opening_balance")
+                break
+        ledger = scan_parquet(self.spark, parts, _LEDGER)
+        if len(parts) < self.max_ledger_parts:
+            return ledger
+        balance = pool(ledger, "id", "state").where("n_comments > 0")
+        return stage_parquet(balance, f"{path}/opening_balance")
 
     def _write(self, winners: DataFrame, previous: str | None, path: str) -> None:
-        facts = comment_facts(winners, "repeated", f"{fields.is_usable('body')} AS usable")
-        kept = ("id", "submission_id", "state", "pos", "neg", "repeated", "usable")
-        flagged = materialize(score_comments(facts, self.model).selectExpr(*kept))
-        counted = balanced_join(
-            flagged.where("usable"), story_ids(self.submissions), "submission_id", "left_semi"
+        # A version that cannot count still withdraws its predecessor, but needs no scoring.
+        counts = f"is_region AND {fields.is_usable('body')}"
+        facts = mark_regions(comment_facts(winners, "repeated")).selectExpr(
+            "id", "submission_id", "state", "repeated", f"if({counts}, body, NULL) AS body"
         )
-        entries = join_regions(counted).selectExpr(
-            "id", "state", "1L AS n_comments", "bigint(pos) AS n_pos", "bigint(neg) AS n_neg"
+        flagged = materialize(
+            score_comments(facts, self.model).selectExpr(
+                *facts.columns[:-1],
+                "bigint(body IS NOT NULL) AS n_comments",
+                "bigint(pos) AS n_pos",
+                "bigint(neg) AS n_neg",
+            )
         )
+        counted, stories = flagged.where("n_comments > 0"), story_ids(self.submissions)
+        added = balanced_join(counted, stories, "submission_id", "left_semi")
+        entries = added.selectExpr(*_LEDGER.names)
         if previous:
-            entries = entries.union(self._withdrawals(flagged.where("repeated").select("id")))
-        self._upsert(stage_parquet(entries, f"{path}/ledger"), _STATES, previous, path)
+            earlier = self._ledger(path).join(flagged.where("repeated"), "id", "left_semi")
+            standing = pool(earlier, "id", "state").where("n_comments > 0")
+            entries = entries.union(standing.selectExpr("id", "state", *(f"-{n}" for n in COUNTS)))
+        self._upsert(stage_parquet(entries, f"{path}/entries"), _STATES, previous, path)
 
     def start(self, comments: DataFrame) -> list[StreamingQuery]:
         winners = aggregate(

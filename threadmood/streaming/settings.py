@@ -35,7 +35,7 @@ LOCAL_DISK_DEFAULTS = {
 def query_settings(
     spark: SparkSession, folder: str, overrides: Mapping[str, str]
 ) -> Iterator[None]:
-    """Hold the settings while a query starts and copies them, then give the session its own back."""
+    """Hold the settings while a query starts and copies them, then restore the session's."""
     defaults = DEFAULTS | (LOCAL_DISK_DEFAULTS if storage.is_local(spark, folder) else {})
     before = {key: spark.conf.get(key, None) for key in (*defaults, *overrides)}
     unset = {key: value for key, value in defaults.items() if before[key] is None}
