@@ -33,37 +33,39 @@ def normalized(text: str) -> str:
     return f"replace(replace(lower({text}), chr(9), ' '), chr(10), ' ')"
 
 
-def _unwrapped(text: str) -> str:
-    """Repeat passes over the mirrored text until one finds nothing; each link takes away a "["."""
+def _unwrapped(text: str, counted: bool) -> str:
+    """Repeat passes over the mirrored text until it stops shrinking, at most once per "["."""
     link = _pattern(_MIRRORED_LINK)
-    passes = f"array_repeat(0, length({text}) - length(replace({text}, '[', '')))"
-    n_links = "_links.earlier + coalesce(_links.latest, 0)"
-    start = record(text=f"reverse({text})", earlier="0", latest="int(NULL)")
+    passes = f"array_repeat(0, octet_length({text}) - octet_length(replace({text}, '[', '')))"
+    start = record(text=f"reverse({text})", n_links="0", size_before="-1")
     one_pass = record(
         text=f"regexp_replace(_links.text, {link}, '$1$2$3$4')",
-        earlier=n_links,
-        latest=f"regexp_count(_links.text, {link})",
+        n_links=f"_links.n_links + regexp_count(_links.text, {link})" if counted else "0",
+        size_before="octet_length(_links.text)",
     )
+    shrank = "octet_length(_links.text) != _links.size_before"
     return (
         f"aggregate({passes}, {start},"
-        f" (_links, _pass) -> if(_links.latest = 0, _links, {one_pass}),"
-        f" _links -> {record(text='reverse(_links.text)', n_links=n_links)})"
+        f" (_links, _pass) -> if({shrank} AND contains(_links.text, '(]'), {one_pass}, _links),"
+        f" _links -> {record(text='reverse(_links.text)', n_links='_links.n_links')})"
     )
 
 
-def links_unwrapped(text: str) -> str:
+def links_unwrapped(text: str, counted: bool = True) -> str:
     """``struct<text, n_links>``: normalized text with Markdown web links cut down to their anchor.
 
     Links unwrap rightmost first until none is left, and a link's target reaches to the last ``)``
-    of the text, so ``[a](http://x.test) keep (this) end`` becomes ``a end``.
+    of the text, so ``[a](http://x.test) keep (this) end`` becomes ``a end``. Counting them doubles
+    the work; without ``counted``, ``n_links`` stays 0.
     """
     untouched = record(text="_text", n_links="if(_text IS NULL, NULL, 0)")
-    return let("_text", text, f"if(contains(_text, '](http'), {_unwrapped('_text')}, {untouched})")
+    unwrapped = _unwrapped("_text", counted)
+    return let("_text", text, f"if(contains(_text, '](http'), {unwrapped}, {untouched})")
 
 
 def plain_text(body: str) -> str:
     """A raw body, normalized and with its links unwrapped."""
-    return f"{links_unwrapped(normalized(body))}.text"
+    return f"{links_unwrapped(normalized(body), counted=False)}.text"
 
 
 def tokens(text: str) -> str:
@@ -120,6 +122,12 @@ def clean_words(body: str) -> str:
     return _respelled(_tokens_without_urls(body), lexicon.CONTRACTIONS, lexicon.CLAUSE_MARKS)
 
 
+def ngram_at(word_list: str, position: str, n: int) -> str:
+    """The n-gram that starts at a 0-based position, or NULL if its clause ends too soon."""
+    members = (f"get({word_list}, {position} + {offset})" for offset in range(n))
+    return "concat(" + f", {literal(lexicon.JOINER)}, ".join(members) + ")"
+
+
 def ngram_slots(word_list: str, n: int) -> str:
     """Per word, the n-gram that starts there or NULL. ``word_list`` should be a plain name."""
     if n == 1:

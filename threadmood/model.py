@@ -79,5 +79,5 @@ class SentimentModel:
     @cached_property
     def lookup_table(self) -> pa.Table | None:
         """The weights in memory, or None if there are too many to hand to every task."""
-        table = self.weights.limit(self.max_lookup_terms + 1).toArrow()
+        table = self.weights.coalesce(1).limit(self.max_lookup_terms + 1).toArrow()
         return table.sort_by("term") if len(table) <= self.max_lookup_terms else None

@@ -112,9 +112,15 @@ def approx_ngram_cardinality(comments: DataFrame, orders: Sequence[int] = ALL_OR
     Only HyperLogLog sketches are shuffled, and the overall figure is the union of the months'.
     """
     month = f"coalesce({dates.epoch_month('created_utc')}, 'unknown') AS month"
-    lists = _gram_lists(_with_bodies(comments, month), orders, "month")
+    grams = unfold({"n": str(n), "ngram": text.ngram_at("words", "position", n)} for n in orders)
+    occurrences = (
+        _with_bodies(comments, month)
+        .selectExpr("month", f"{text.clean_words('body')} AS words")
+        .selectExpr("*", "posexplode_outer(words) AS (position, word)")
+        .selectExpr("month", grams)
+    )
     monthly = aggregate(
-        _each_gram(lists, "grams", "month", "n"),
+        occurrences.where("ngram IS NOT NULL"),
         ["month", "n"],
         n_occurrences="count(*)",
         sketch=f"hll_sketch_agg(xxhash64(ngram), {_HLL_BITS})",

@@ -15,7 +15,7 @@ from threadmood.operators.scoring import is_flagged
 Z_95 = 1.959963984540054
 
 
-def rater_agreement(labels: DataFrame) -> DataFrame:
+def rater_agreement(comments: DataFrame, labels: DataFrame) -> DataFrame:
     """Per target, how well raters agree on the comments that were labeled more than once.
 
     ``agreement`` is the chance that another label of the same comment says the same. ``alpha`` is
@@ -24,12 +24,14 @@ def rater_agreement(labels: DataFrame) -> DataFrame:
     """
     kind = fields.label_class("label")
     votes = aggregate(
-        labels.where("id IS NOT NULL"),
+        labels,
         ["id"],
         n="count(*)",
         positive=f"count_if({kind} = 1)",
         negative=f"count_if({kind} = -1)",
     ).where("n > 1")
+    # Junk keys gather labels that were meant for different comments.
+    votes = votes.join(comments.select("id").distinct(), "id", "left_semi")
     sums = aggregate(
         votes.selectExpr("n", per_target(lambda target: {"ones": target.name})),
         ["target"],

@@ -18,7 +18,8 @@ def _state_tallies(archive: Archive) -> DataFrame:
 
 def rater_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How well the raters agree with each other, which bounds what a classifier can reach."""
-    return reliability.rater_agreement(Archive(spark, folder).labels)
+    archive = Archive(spark, folder)
+    return reliability.rater_agreement(archive.comments, archive.labels)
 
 
 def calibration_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ WITH votes AS (
            unnest([positive, negative]) AS label
     FROM (
         SELECT *, row_number() OVER () AS vote, count(*) OVER (PARTITION BY input_id) AS n
-        FROM read_labels
+        FROM read_labels WHERE input_id IN (SELECT id FROM forum_comments)
     )
 ), pairs AS (
     SELECT target, input_id, a.vote, a.label, a.label <> b.label AS clash, 1 / (a.n - 1) AS weight
