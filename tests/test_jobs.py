@@ -166,6 +166,8 @@ def test_a_run_may_be_stopped_in_every_stage(spark, forum, tmp_path, monkeypatch
     assert bag(run.reports()) == bag(expected)
     assert bag(read_reports(spark, run.report_folder())) == bag(expected.drop("n_comments"))
     assert files_under(tmp_path / "run") == finished
+    with pytest.raises(FileExistsError, match="holds a run on"):
+        ReportingRun(Archive(spark, forum, "another-model"), run.folder).reports()
 
 
 def test_a_refresh_scores_only_what_was_delivered(spark, forum, tmp_path):
@@ -173,8 +175,7 @@ def test_a_refresh_scores_only_what_was_delivered(spark, forum, tmp_path):
 
     # With the weights swapped from here on, any comment that is scored again gives itself away.
     swapped = [{**row, "term": term} for row, term in zip(WORD_WEIGHTS, ("bad", "good"))]
-    stored = [row.asDict() for row in Archive(spark, forum).comments.collect()]
-    later = write_archive(tmp_path / "later", forum_comments=stored, model_terms=swapped)
+    later = write_archive(tmp_path / "later", model_terms=swapped)
     live = LiveReports(Archive(spark, later), str(tmp_path / "live"))
     comments = dump_lines(
         spark,
@@ -199,6 +200,18 @@ def test_a_refresh_scores_only_what_was_delivered(spark, forum, tmp_path):
     assert set(by_title.collect()) == {("New", 200 / 3, 100 / 3), (None, 0, 100)}
 
 
+def test_a_delivery_may_be_merged_into_the_archive_first(spark, forum, tmp_path):
+    LiveReports(Archive(spark, forum), str(tmp_path / "live")).build()
+    lines = dump_lines(spark, comment("edited", "bad", retrieved_on=7))
+    stored = Archive(spark, forum).comments
+    deliveries.merge_dump(
+        lines, deliveries.adopt_table(stored, f"{forum}/forum_comments", COMMENT), COMMENT
+    )
+    live = LiveReports(Archive(spark, forum), str(tmp_path / "live"))
+    live.apply(lines, dump_lines(spark))
+    assert live.scored().where("id = 'edited'").select("pos", "neg").collect() == [(0, 1)]
+
+
 def test_failing_rows_are_written_with_their_rule(spark, forum, tmp_path):
     validate_inputs(Archive(spark, forum), str(tmp_path / "failures"))
     failures = spark.read.parquet(str(tmp_path / "failures" / "forum_comments"))

@@ -1,5 +1,6 @@
 """Hot keys and long runs of copies are spread over tasks, and no row is lost on the way."""
 
+from contextlib import contextmanager
 from itertools import accumulate
 
 import pytest
@@ -7,21 +8,31 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, physical_plan
 from threadmood.execution import expand_copies
+from threadmood.functions.registry import sql_views
 from threadmood.operators.grouping import running_totals, top_per_group
 from threadmood.operators.skew import balanced_join, hot_keys
+from threadmood.plans.cleaning import COMMENTS_WITH_STORIES
 
 N_ROWS = 60_000
 
 
+@contextmanager
+def configured(spark, settings):
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 @pytest.fixture
 def many_partitions(spark):
     settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with configured(spark, settings):
+        yield
 
 
 def skewed(spark, n_rows=N_ROWS, hot="'hot'", name="row"):
@@ -72,6 +83,20 @@ def test_a_small_side_is_broadcast_without_salt(spark):
     assert "BroadcastHashJoin" in plan and "lane" not in plan
 
 
+def test_adaptive_execution_splits_a_megathread_in_plain_sql(spark, shuffled_joins):
+    comments = skewed(spark).selectExpr("row AS id", "'t3_' || key AS link_id", "'text' AS body")
+    submissions = even(spark).selectExpr("key AS id", "'title' AS title")
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    with configured(spark, scaled_down):
+        pairs = sql_views(spark, COMMENTS_WITH_STORIES, comments=comments, submissions=submissions)
+        pairs.collect()
+        assert "SortMergeJoin(skew=true)" in physical_plan(pairs)
+
+
 def test_copies_are_numbered_across_tasks(spark, many_partitions):
     counted = spark.createDataFrame([("many", N_ROWS), ("one", 1)], "name string, copies long")
     expanded = expand_copies(counted)

@@ -188,8 +188,11 @@ def stream(spark: SparkSession, args: Arguments) -> None:
         job_type = _COMMENT_STREAMS[args.job]
         job = job_type(spark, args.output, archive.submissions, archive.model, trigger=trigger)
         inputs = {"comments": schemas.COMMENTS}
-    incoming = f"{args.archive}/incoming"
-    running = job.start(*(stream_parquet(spark, f"{incoming}/{n}", s) for n, s in inputs.items()))
+    streams = [
+        stream_parquet(spark, f"{args.archive}/incoming/{name}", schema, args.max_files)
+        for name, schema in inputs.items()
+    ]
+    running = job.start(*streams)
     # Polling each query in turn surfaces a failure in any of them.
     while not all([each.awaitTermination(1) for each in running]):
         continue
@@ -215,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
         "--fraction": {"type": float, "default": sampling.FRACTION, "help": "the sample's size"},
         "--parts": {"action": "store_true", "help": "write reports as many files, in parallel"},
         "--save": {"help": "a new folder for the result"},
+        "--max-files": {"type": int, "help": "the most files to take into one batch"},
         "--once": {"action": "store_true", "help": "stop when the files at hand are done"},
     }
     commands = {
@@ -233,7 +237,7 @@ def _parser() -> argparse.ArgumentParser:
         validate: "archive output",
         sql: "archive statement --save",
         query: "archive name --save",
-        stream: "archive job output --model --once",
+        stream: "archive job output --model --max-files --once",
     }
     parser = argparse.ArgumentParser(prog="threadmood", description="Forum sentiment on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")

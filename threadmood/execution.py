@@ -17,7 +17,10 @@ T = TypeVar("T")
 _BYTES_PER_BUSY_CORE = 6 * 2**20
 
 # Less compressed text than this is not worth a task of its own.
-_MIN_BYTES_PER_TASK = 2**19
+_MIN_BYTES_PER_TASK = 2**18
+
+# About what a comment takes up in Parquet.
+_BYTES_PER_COMMENT = 64
 
 # The most copies of one row that a single task expands.
 _COPIES_PER_BLOCK = 1_024
@@ -38,6 +41,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _spread_by_size(df: DataFrame, size: int) -> DataFrame:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    return df.repartition(tasks) if tasks > 2 and size < cores * _BYTES_PER_BUSY_CORE else df
+
+
 def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Deal a small input out to the cores ahead of text work. A large one is left as it is.
 
@@ -45,10 +54,12 @@ def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(df if source is None else source)
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    return df.repartition(tasks) if tasks > 2 and size < cores * _BYTES_PER_BUSY_CORE else df
+    return _spread_by_size(df, estimated_bytes(df if source is None else source))
+
+
+def spread_rows(df: DataFrame, n_comments: int) -> DataFrame:
+    """Like ``spread``, for a table whose number of comments is known."""
+    return _spread_by_size(df, n_comments * _BYTES_PER_COMMENT)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from threadmood.operators.rates import six_reports
 from threadmood.operators.scoring import score_comments
 from threadmood.operators.skew import balanced_join
 from threadmood.operators.versions import COMMENT, SUBMISSION, changed_versions, latest_versions
-from threadmood.sources import dumps, schemas
+from threadmood.sources import dumps, schemas, storage
 from threadmood.sources.archive import Archive
 from threadmood.sources.reports import write_reports
 from threadmood.sources.snapshots import Snapshots
@@ -38,7 +38,8 @@ class LiveReports:
     - ``comment_dump`` and ``submission_dump``: the delivery's records and its bad lines.
     - the six CSV reports, and ``stacked``, the same as one table.
 
-    The archive's own tables and model must stay as they were when the first stage was built.
+    The first snapshot notes in ``source`` which comment table it was built on, so a delivery may
+    be merged into the archive before it is applied here. Take a new folder for a new model.
     """
 
     archive: Archive
@@ -67,8 +68,10 @@ class LiveReports:
         """Score the stored tables, unless that has been done."""
         if self.snapshots.latest():
             return
-        comments = self.archive.comments
+        source = storage.absolute(self.archive.spark, self.archive.path("forum_comments"))
+        comments = scan_parquet(self.archive.spark, source, COMMENT.schema)
         with self.snapshots.publish() as path:
+            storage.write_text(self.archive.spark, f"{path}/source", source)
             stories = latest_versions(self.archive.submissions, SUBMISSION)
             stories = stage_parquet(stories, f"{path}/submissions")
             flags = self._flag(latest_versions(comments, COMMENT))
@@ -77,9 +80,10 @@ class LiveReports:
     def _new_comments(self, lines: DataFrame, path: str) -> DataFrame:
         screened = dumps.screen_lines(lines, COMMENT.schema)
         delivered = dumps.stage_lines(screened, COMMENT.schema, f"{path}/comment_dump")
-        known = self.archive.comments
-        if earlier := [f"{snapshot}/changes" for snapshot in self.snapshots.history()[1:]]:
-            known = known.union(scan_parquet(self.archive.spark, earlier, COMMENT.schema))
+        first, *later = self.snapshots.history()
+        tables = [storage.read_text(self.archive.spark, f"{first}/source")]
+        tables += [f"{snapshot}/changes" for snapshot in later]
+        known = scan_parquet(self.archive.spark, tables, COMMENT.schema)
         return stage_parquet(changed_versions(known, delivered, COMMENT), f"{path}/changes")
 
     def _all_stories(self, lines: DataFrame, path: str) -> DataFrame:

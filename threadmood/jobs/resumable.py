@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from threadmood.operators.corpus import enrich_comments
 from threadmood.operators.rates import six_reports
 from threadmood.operators.scoring import score_comments
-from threadmood.sources import schemas
+from threadmood.sources import schemas, storage
 from threadmood.sources.archive import Archive
 from threadmood.sources.reports import write_reports
 from threadmood.sources.snapshots import Snapshots
@@ -22,8 +22,8 @@ class ReportingRun:
     """Enrich, score and report, saving each stage under ``folder``.
 
     Asking for a stage returns the saved one if it is complete, and otherwise builds it from the
-    stage before. A partly written stage is never read. A folder belongs to one archive and model;
-    take a new one when either changes.
+    stage before. A partly written stage is never read. A folder belongs to the archive and model
+    that it was started with, and refuses any others.
     """
 
     archive: Archive
@@ -34,7 +34,18 @@ class ReportingRun:
         """Where the attempts at a stage lie: ``enriched``, ``scored`` or ``reports``."""
         return Snapshots(self.archive.spark, f"{self.folder}/{stage}")
 
+    def _claim_folder(self) -> None:
+        spark, note = self.archive.spark, f"{self.folder}/inputs"
+        folders = filter(None, (self.archive.folder, self.archive.model_folder))
+        inputs = " and ".join(storage.absolute(spark, folder) for folder in folders)
+        if not storage.exists(spark, note):
+            storage.write_text(spark, note, inputs)
+        # A run that stopped while writing the note left it empty.
+        if (earlier := storage.read_text(spark, note)) not in ("", inputs):
+            raise FileExistsError(f"{self.folder} holds a run on {earlier}, not on {inputs}")
+
     def _finished(self, stage: str, write: Callable[[str], None]) -> str:
+        self._claim_folder()
         attempts = self.attempts(stage)
         if attempts.latest() is None:
             with attempts.publish() as path:

@@ -13,7 +13,7 @@ from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.execution import materialize
+from threadmood.execution import materialize, spread_rows
 from threadmood.functions import lookup, text
 from threadmood.functions.lexicon import MODEL_ORDERS
 from threadmood.model import MAX_VOCABULARY
@@ -105,7 +105,7 @@ class FeatureSet:
 
 def featurize(examples: Examples, orders: Sequence[int] = MODEL_ORDERS) -> FeatureSet:
     """Fit the vocabulary on all examples, held out or not, and vectorize them once."""
-    vocabulary = fit_vocabulary(examples.rows, orders)
+    vocabulary = fit_vocabulary(spread_rows(examples.rows, examples.n_rows), orders)
     rows = materialize(vectorize(examples.rows, vocabulary).drop("id", "body"))
     tasks = max(1, math.ceil(examples.n_rows / _ROWS_PER_FIT_TASK))
     return FeatureSet(examples, vocabulary, rows.coalesce(tasks), len(vocabulary.terms))

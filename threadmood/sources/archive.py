@@ -52,15 +52,15 @@ class Archive:
             stored = self.spark.read.parquet(self.path(name)).schema
             schemas.require_schema(name, stored, TABLES[name])
 
-    @property
+    @cached_property
     def comments(self) -> DataFrame:
         return self.table("forum_comments")
 
-    @property
+    @cached_property
     def submissions(self) -> DataFrame:
         return self.table("forum_submissions")
 
-    @property
+    @cached_property
     def labels(self) -> DataFrame:
         """The raters' labels as ``id`` and ``label``."""
         return project_labels(self.table("comment_labels"), "input_id", "sentiment")

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, which means the same from any working directory."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_local(spark: SparkSession, path: str) -> bool:
     return _locate(spark, path)[0].getUri().getScheme() == "file"
 
@@ -37,10 +43,23 @@ def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
         return bytes(stream.readNBytes(count))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file; it must not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; it must not exist yet."""
-    file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    write_text(spark, path, "")
 
 
 def require_absent(spark: SparkSession, *paths: str) -> None:
