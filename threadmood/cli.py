@@ -250,12 +250,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session() -> SparkSession:
+    """The submitted application's session. On one machine, a shuffle partition per core will do."""
+    spark = SparkSession.builder.appName("threadmood").getOrCreate()
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, context.defaultParallelism)
+    return spark
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. A missing input, a wrong schema or a taken output gives exit status 1."""
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName("threadmood").getOrCreate()
     try:
-        args.action(spark, args)
+        args.action(_session(), args)
     except (OSError, schemas.SchemaError, AnalysisException) as error:
         print(f"threadmood: {error}", file=sys.stderr)
         return 1

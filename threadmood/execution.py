@@ -8,13 +8,15 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadmood.sources import storage
 
 T = TypeVar("T")
 
-# Below this much compressed input per core, a scan has too few row groups to keep every core busy.
-_BYTES_PER_BUSY_CORE = 6 * 2**20
+# With less compressed input per core than the first, a scan cannot keep every core busy. With more
+# than the second, it does. In between it depends on the size of the files' row groups.
+_FEW_BYTES_PER_CORE, _MANY_BYTES_PER_CORE = 4 * 2**20, 128 * 2**20
 
 # Less compressed text than this is not worth a task of its own.
 _MIN_BYTES_PER_TASK = 2**18
@@ -41,10 +43,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _spread_by_size(df: DataFrame, size: int) -> DataFrame:
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    return df.repartition(tasks) if tasks > 2 and size < cores * _BYTES_PER_BUSY_CORE else df
+def _tasks_for(spark: SparkSession, size: int) -> int:
+    return min(spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
+
+
+def _is_lopsided(scan: DataFrame, tasks: int) -> bool:
+    """Whether one split has over twice a task's share of rows. Parquet footers tell that."""
+    sizes = scan.groupBy(F.spark_partition_id()).count()
+    return bool(sizes.selectExpr(f"max(count) > 2 * sum(count) / {tasks}").first()[0])
 
 
 def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
@@ -54,12 +60,21 @@ def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    return _spread_by_size(df, estimated_bytes(df if source is None else source))
+    scan = df if source is None else source
+    size = estimated_bytes(scan)
+    tasks = _tasks_for(df.sparkSession, size)
+    if tasks <= 2 or size >= tasks * _MANY_BYTES_PER_CORE:
+        return df
+    if size < tasks * _FEW_BYTES_PER_CORE or _is_lopsided(scan, tasks):
+        return df.repartition(tasks)
+    return df
 
 
 def spread_rows(df: DataFrame, n_comments: int) -> DataFrame:
-    """Like ``spread``, for a table whose number of comments is known."""
-    return _spread_by_size(df, n_comments * _BYTES_PER_COMMENT)
+    """Like ``spread``, for a known number of comments that a shuffle may have left in one task."""
+    size = n_comments * _BYTES_PER_COMMENT
+    tasks = _tasks_for(df.sparkSession, size)
+    return df.repartition(tasks) if tasks > 2 and size < tasks * _FEW_BYTES_PER_CORE else df
 
 
 def materialize(df: DataFrame) -> DataFrame:
