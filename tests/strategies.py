@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 FRAGMENTS = [
     *"[[]])(.,;?!_'-/   \t\n\r",
-    *"abé½İΣ你\U0001d41b\U0001f525́ ",
+    *"abé½İΣ你\U0001d41b\U0001f525\u0301 ",
     *("](http://a.b)", "](https://", "](http://x", ".c", "http", "://", "www", "A", "dont", "Well"),
 ]
 
@@ -14,5 +14,5 @@ batches = st.lists(bodies | st.none(), min_size=60, max_size=100)
 
 # Each example is a whole batch and costs a Spark job.
 few_batches = settings(
-    max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck)
+    max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
 )

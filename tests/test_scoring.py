@@ -99,6 +99,11 @@ def test_text_is_scored_once_and_never_shuffled(spark, archive, shuffled_joins,
     assert not any("Exchange" in node and "body" in node for node in nodes)
 
 
+def test_a_state_report_scores_only_comments_with_a_state(spark, archive):
+    plan = physical_plan(reports.rate_by_state(spark, archive))
+    assert plan.index("ArrowEvalPython") < plan.index("LeftSemi")
+
+
 def test_reports_read_only_the_columns_they_need(spark, archive):
     plan = physical_plan(reports.rate_by_gilded(spark, archive))
     assert "ReadSchema: struct<body:string,link_id:string,gilded:bigint>" in plan

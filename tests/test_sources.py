@@ -63,7 +63,7 @@ def test_plain_and_bzip2_files_read_alike(spark, tmp_path):
 
 def test_any_title_survives_a_report_file(spark, tmp_path):
     rng = random.Random(0)
-    alphabet = "\",\\\n\r\t aN#'\x00﻿ é"
+    alphabet = "\",\\\n\r\t aN#'\x00\ufeff é"
     drawn = {"".join(rng.choices(alphabet, k=rng.randint(0, 4))) for _ in range(9_000)}
     titles = [None, *sorted(drawn)]
     rows = [{"title": title, "score": i} for i, title in enumerate(titles)]

@@ -1,16 +1,17 @@
-"""Applying many linear classifiers to feature vectors at once."""
+"""Arithmetic on sparse MLlib vectors, one Arrow batch at a time."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def dot_products(vector_col: str, weights: np.ndarray) -> Column:
-    """An array with the dot product of an MLlib vector and each row of ``weights``."""
+    """An array with the dot product of a sparse vector and each row of ``weights``."""
 
     def multiply(indices, values):
         rows = pc.list_parent_indices(values).to_numpy()
@@ -20,6 +21,21 @@ def dot_products(vector_col: str, weights: np.ndarray) -> Column:
         return pa.ListArray.from_arrays(offsets, np.column_stack(sums).astype(float).ravel())
 
     vector = F.unwrap_udt(vector_col)
-    dense_indices = F.transform(vector["values"], lambda _, position: position)
-    indices = F.coalesce(vector["indices"], dense_indices)
-    return F.arrow_udf(multiply, "array<double>")(indices, vector["values"])
+    return F.arrow_udf(multiply, "array<double>")(vector["indices"], vector["values"])
+
+
+def appended(vector_col: str, value: str) -> Column:
+    """A sparse vector with one more entry at its end.
+
+    ``VectorAssembler`` would describe every term in the column's metadata, and with a large
+    vocabulary carrying that around takes longer than the fit.
+    """
+    vector = F.unwrap_udt(vector_col)
+    longer = F.struct(
+        vector["type"].alias("type"),
+        (vector["size"] + 1).alias("size"),
+        F.array_append(vector["indices"], vector["size"]).alias("indices"),
+        F.array_append(vector["values"], F.expr(value)).alias("values"),
+    )
+    # Spark has no cast from a struct to a vector, but a function may declare one as its result.
+    return F.arrow_udf(lambda parts: parts, VectorUDT())(longer)

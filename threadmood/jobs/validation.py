@@ -14,13 +14,12 @@ from threadmood.sources.archive import Archive
 from threadmood.sources.tables import stage_parquet
 
 
-def _audit(archive: Archive, source: str, faults: quality.Faults, output: str) -> DataFrame:
-    tagged = (rows.selectExpr(f"{literal(rule)} AS rule", "*") for rule, rows in faults.items())
-    failures = stage_parquet(reduce(DataFrame.unionByName, tagged), f"{output}/{source}")
-    rules = with_groups(failures.selectExpr("rule", "true AS failed"), rule=list(faults))
-    n_rows = archive.table(source).count()
-    return aggregate(rules, ["rule"], n_failed="count(failed)").selectExpr(
-        f"{literal(source)} AS source", "rule", f"{n_rows}L AS n_rows", "n_failed"
+def _audit(archive: Archive, source: str, rules: quality.Rules, output: str) -> DataFrame:
+    table = archive.table(source)
+    failures = stage_parquet(rules.failures(*table.columns), f"{output}/{source}")
+    failed = with_groups(failures.selectExpr("rule", "true AS failed"), rule=list(rules.broken_if))
+    return aggregate(failed, ["rule"], n_failed="count(failed)").selectExpr(
+        f"{literal(source)} AS source", "rule", f"{table.count()}L AS n_rows", "n_failed"
     )
 
 
@@ -31,10 +30,10 @@ def validate_inputs(archive: Archive, output: str) -> DataFrame:
     """
     archive.check("forum_comments", "forum_submissions", "comment_labels")
     comments, submissions = archive.comments, archive.submissions
-    faults = {
-        "forum_comments": quality.comment_faults(comments, submissions),
-        "forum_submissions": quality.submission_faults(submissions),
-        "comment_labels": quality.label_faults(archive.table("comment_labels"), comments),
+    rules = {
+        "forum_comments": quality.comment_rules(comments, submissions),
+        "forum_submissions": quality.submission_rules(submissions),
+        "comment_labels": quality.label_rules(archive.table("comment_labels"), comments),
     }
-    audits = [partial(_audit, archive, source, found, output) for source, found in faults.items()]
+    audits = [partial(_audit, archive, source, rules[source], output) for source in rules]
     return reduce(DataFrame.union, concurrently(archive.spark, audits))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -11,12 +13,14 @@ from threadmood.model import SentimentModel
 from threadmood.operators.columns import comment_facts, story_copies
 from threadmood.operators.filters import usable_comments
 from threadmood.operators.grouping import aggregate
-from threadmood.operators.joins import join_story_copies, join_submissions
+from threadmood.operators.joins import join_regions, join_story_copies, join_submissions
 from threadmood.operators.scoring import score_comments
 from threadmood.operators.skew import balanced_join
 from threadmood.operators.text import feature_terms
 from threadmood.sources import schemas
 
+Step = Callable[[DataFrame], DataFrame]
+
 STORY_COLUMNS = ("title", "story_score")
 
 # A tally is a table of keys with these counts: all rows, and those with each flag.
@@ -36,19 +40,30 @@ def enrich_comments(comments: DataFrame, submissions: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ScoredCorpus:
-    """Scored comments and their stories, not joined yet.
+    """Comments, their stories and a way to ``score`` them, before any of it is carried out.
 
-    Scoring comes first so that no text is shuffled. Leaving the join open lets a report count per
-    story before it joins, after which even a megathread is a handful of rows.
+    That lets each report take the cheapest route: a state report drops the other comments before
+    they are scored, and most reports count per story before they join, after which even a
+    megathread is a handful of rows. Scoring comes before the join, so that no text is shuffled.
     """
 
-    facts: DataFrame
+    comments: DataFrame
     submissions: DataFrame
-    source: DataFrame
+    score: Step
+    sarcasm: str = "marker"
+    filters: tuple[Step, ...] = ()
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        """The usable comments with their scores, and without their stories."""
+        facts = comment_facts(usable_comments(self.comments, self.sarcasm))
+        for keep in self.filters:
+            facts = keep(facts)
+        return self.score(spread(facts, self.comments))
 
     def pairs(self) -> DataFrame:
         """One row per comment and story, with every column of both."""
-        return join_submissions(self.facts, self.submissions, self.source)
+        return join_submissions(self.facts, self.submissions, self.comments)
 
     def rows(self) -> DataFrame:
         """The scored stage."""
@@ -56,10 +71,10 @@ class ScoredCorpus:
 
     def weighted(self, *story_columns: str) -> DataFrame:
         """The pairs with only these story columns, and equal ones folded into ``copies``."""
-        return join_story_copies(self.facts, self.submissions, self.source, *story_columns)
+        return join_story_copies(self.facts, self.submissions, self.comments, *story_columns)
 
 
-# Reports take either a saved scored stage or a corpus that is being scored.
+# Reports take either a saved scored stage or a corpus that is yet to be scored.
 Scored = DataFrame | ScoredCorpus
 
 
@@ -67,8 +82,15 @@ def score_corpus(
     comments: DataFrame, submissions: DataFrame, model: SentimentModel, sarcasm: str = "marker"
 ) -> ScoredCorpus:
     """Flag every usable comment with a model."""
-    facts = score_comments(usable_facts(comments, sarcasm), model)
-    return ScoredCorpus(facts, submissions, comments)
+    return ScoredCorpus(comments, submissions, partial(score_comments, model=model), sarcasm)
+
+
+def in_regions(scored: Scored, regions: DataFrame | None = None) -> Scored:
+    """Only the comments whose flair is a name in ``regions``, by default a US state."""
+    keep = partial(join_regions, regions=regions)
+    if isinstance(scored, ScoredCorpus):
+        return replace(scored, filters=(*scored.filters, keep))
+    return keep(scored)
 
 
 def sum_over_pairs(corpus: ScoredCorpus, keys: dict[str, str], **sums: str) -> DataFrame:

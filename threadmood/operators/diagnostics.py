@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +24,8 @@ def vocabulary_coverage(
 
     ``n_blind`` counts the comments without any known term. Falling coverage calls for retraining.
     """
-    facts = score_comments(usable_facts(comments), model, detailed=True)
     months = sum_over_pairs(
-        ScoredCorpus(facts, submissions, comments),
+        ScoredCorpus(comments, submissions, partial(score_comments, model=model, detailed=True)),
         {"month": dates.epoch_month("time")},
         n_comments="1",
         n_terms="n_terms",

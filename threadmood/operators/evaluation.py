@@ -98,14 +98,13 @@ def approx_roc_auc(
 ) -> DataFrame:
     """ROC areas from at most ``bins`` bins of about equal size, with no sort of the margins.
 
-    Only pairs within a bin can be misjudged, so the error is about 1 / bins at most.
+    Only pairs within a bin can be misranked, so the error is about 1 / bins at most.
     """
     margins = [target.margin for target in TARGETS]
     scored = add_margins(labeled_comments(comments, labels), model)
     levels = (f"{_level(margin)} AS {margin}" for margin in margins)
     rows = materialize(scored.selectExpr(*TARGET_NAMES, *levels))
-    shares = literal(",".join(str(step / bins) for step in range(1, bins)))
-    shares = f"cast(split({shares}, ',') AS ARRAY<DOUBLE>)"
+    shares = f"array({', '.join(f'{step / bins}D' for step in range(1, bins))})"
     (quantiles,) = rows.selectExpr(
         *(f"percentile_approx({margin}, {shares}, {5 * bins}) AS {margin}" for margin in margins)
     ).collect()

@@ -31,7 +31,7 @@ _REPEATS_KEPT_TOGETHER = 4
 def labeled_comments(comments: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per comment and label: ``id``, ``body``, ``positive`` and ``negative``.
 
-    No comment is filtered out, since the raters judged quotes and sarcasm as well.
+    No comment is filtered out, since the raters labeled quotes and sarcasm as well.
     """
     targets = label_targets(labels).selectExpr("id", *TARGET_NAMES)
     return spread(join_labels(comments.selectExpr("id", "body"), targets), comments)

@@ -14,7 +14,7 @@ from threadmood.functions.arithmetic import total
 from threadmood.functions.lexicon import ALL_ORDERS
 from threadmood.model import TARGET_NAMES, TARGETS, SentimentModel, Target, per_target
 from threadmood.operators.columns import story_facts
-from threadmood.operators.corpus import ScoredCorpus, sum_over_pairs, usable_facts
+from threadmood.operators.corpus import ScoredCorpus, sum_over_pairs
 from threadmood.operators.examples import counted_examples, prepare_examples
 from threadmood.operators.features import FeatureSet, featurize
 from threadmood.operators.grouping import aggregate, with_groups
@@ -86,7 +86,7 @@ def score_corpus_twice(
     comments: DataFrame, submissions: DataFrame, old: SentimentModel, new: SentimentModel
 ) -> ScoredCorpus:
     """The corpus under a new model, with the old model's answers in columns prefixed ``old_``."""
-    return ScoredCorpus(score_with_both(usable_facts(comments), old, new), submissions, comments)
+    return ScoredCorpus(comments, submissions, partial(score_with_both, old=old, new=new))
 
 
 def compare_model_versions(corpus: ScoredCorpus) -> DataFrame:

@@ -9,12 +9,11 @@ from functools import cached_property
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.execution import materialize, spread_rows
-from threadmood.functions import lookup, text
+from threadmood.functions import lookup, text, vectors
 from threadmood.functions.lexicon import MODEL_ORDERS
 from threadmood.model import MAX_VOCABULARY
 from threadmood.operators.examples import Examples
@@ -92,14 +91,9 @@ class FeatureSet:
     rows: DataFrame
     n_features: int
 
-    def with_feature(self, expression: str) -> FeatureSet:
-        """The same rows with one more numeric feature at the end."""
-        rows, parts = self.rows.selectExpr("*", f"{expression} AS _extra"), ["_extra"]
-        if self.n_features:
-            hint = VectorSizeHint(inputCol="features", size=self.n_features)
-            rows, parts = hint.setHandleInvalid("optimistic").transform(rows), ["features", *parts]
-        rows = VectorAssembler(inputCols=parts, outputCol="_joined").transform(rows)
-        rows = rows.selectExpr("* EXCEPT (features, _extra, _joined)", "_joined AS features")
+    def with_feature(self, value: str) -> FeatureSet:
+        """The same rows with a numeric expression as one more feature."""
+        rows = materialize(self.rows.withColumn("features", vectors.appended("features", value)))
         return replace(self, rows=rows, n_features=self.n_features + 1)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.operators.columns import story_copies, story_facts, strip_key_prefix
@@ -49,22 +49,23 @@ def join_predictions(pos_scored: DataFrame, neg_scored: DataFrame) -> DataFrame:
     return balanced_join(pos_scored, neg_scored.select("id", "neg"), "id")
 
 
-def region_names(spark: SparkSession, regions: DataFrame | None = None) -> DataFrame:
-    """Each ``state`` of a region table once; the 51 US names if there is no table."""
+def _join_names(df: DataFrame, regions: DataFrame | None, key: str, how: str) -> DataFrame:
+    columns = (f"state AS {key}", "true AS is_region")
     if regions is None:
-        return F.broadcast(region_dimension(spark))
-    return regions.select("state").distinct()
+        # The default list has 51 rows; a caller's table may have any number.
+        names = region_dimension(df.sparkSession).selectExpr(*columns)
+        return df.join(F.broadcast(names), key, how)
+    return balanced_join(df, regions.selectExpr(*columns).distinct(), key, how)
 
 
 def join_regions(df: DataFrame, regions: DataFrame | None = None) -> DataFrame:
-    """Keep the rows whose ``state`` is exactly a region's name."""
-    return df.join(region_names(df.sparkSession, regions), "state", "left_semi")
+    """Keep the rows whose ``state`` is exactly a name in ``regions``, by default a US state."""
+    return _join_names(df, regions, "state", "left_semi")
 
 
 def mark_regions(df: DataFrame, regions: DataFrame | None = None, key: str = "state") -> DataFrame:
     """Add ``is_region``: true where ``key`` is exactly a region's name, and otherwise null."""
-    names = region_names(df.sparkSession, regions)
-    return df.join(names.selectExpr(f"state AS {key}", "true AS is_region"), key, "left")
+    return _join_names(df, regions, key, "left")
 
 
 def join_region_shapes(state_rates: DataFrame, shapes: DataFrame) -> DataFrame:

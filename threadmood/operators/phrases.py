@@ -74,6 +74,7 @@ def top_phrases_by_flag(
     The gap is the share of flagged comments that hold the n-gram, minus that of the others. A
     target with no comments on one side gives no rows.
     """
+    # Ranking needs the totals first. Scoring once more for them costs less than saving every text.
     totals = {name: count or 0 for name, count in tally(corpus).first().asDict().items()}
     lists = _gram_lists(corpus.weighted(), orders, "copies", "pos", "neg")
     counts = aggregate(
@@ -146,6 +147,8 @@ def approx_frequent_terms(
     Only frequent-items sketches are shuffled. They are sized for ``terms_per_comment`` on average;
     if that proves too few for the error bound, the terms are counted exactly instead.
     """
+    # A sketch lists only the terms that are more frequent than twice its error.
+    max_error = min(max_error, min_share / 3)
     n_comments = comments.where("body IS NOT NULL").count()
     distinct_terms = f"array_distinct({text.terms('body', model.orders)})"
     held = _with_bodies(comments).selectExpr(f"explode({distinct_terms}) AS term")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from threadmood.execution import materialize
@@ -15,46 +17,62 @@ from threadmood.operators.skew import balanced_join
 
 FUNNEL_OUTCOMES = ("null_body", "quoted", "sarcasm", "orphan", "kept")
 
-# The rows that break each rule, by the rule's name.
-Faults = dict[str, DataFrame]
 
+@dataclass(frozen=True)
+class Rules:
+    """A table joined to what its rules need to know, and the condition that breaks each rule."""
+
+    rows: DataFrame
+    broken_if: dict[str, str]
+
+    def failures(self, *columns: str) -> DataFrame:
+        """One row per input row and ``rule`` that it breaks, with the given columns."""
+        verdicts = unfold({"rule": literal(r), "broken": sql} for r, sql in self.broken_if.items())
+        return self.rows.selectExpr(verdicts, *columns).where("broken").drop("broken")
 
-def _in_groups(df: DataFrame, key: str, having: str) -> DataFrame:
-    """The rows whose non-null key has a group that meets an aggregate condition."""
-    groups = aggregate(df.where(f"{key} IS NOT NULL"), [key], faulty=having)
-    return balanced_join(df, groups.where("faulty").select(key), key, "left_semi")
 
+def _with_repeats(df: DataFrame, key: str, **facts: str) -> DataFrame:
+    """Add ``repeated``, and any aggregate ``facts``, to the rows that share a non-null key."""
+    groups = aggregate(df, [key], repeated="count(*) > 1", **facts)
+    return balanced_join(df, groups.where("repeated"), key, "left")
 
-def comment_faults(comments: DataFrame, submissions: DataFrame) -> Faults:
+
+def comment_rules(comments: DataFrame, submissions: DataFrame) -> Rules:
     keyed = strip_key_prefix(comments)
-    orphans = balanced_join(keyed, story_ids(submissions), "submission_id", "left_anti")
-    return {
-        "repeated_id": _in_groups(comments, "id", "count(*) > 1"),
-        "null_body": comments.where("body IS NULL"),
-        "null_time": comments.where("created_utc IS NULL"),
-        "null_score": comments.where("score IS NULL"),
-        "orphan": orphans.drop("submission_id"),
-    }
-
-
-def submission_faults(submissions: DataFrame) -> Faults:
-    return {
-        "repeated_id": _in_groups(submissions, "id", "count(*) > 1"),
-        "null_title": submissions.where("title IS NULL"),
-        "null_score": submissions.where("score IS NULL"),
-    }
-
-
-def label_faults(labels: DataFrame, comments: DataFrame) -> Faults:
-    """Faults of the stored label table, whose columns are ``input_id`` and ``sentiment``."""
-    comment_ids = comments.selectExpr("id AS input_id").distinct()
+    stories = story_ids(submissions).selectExpr("*", "true AS has_story")
+    return Rules(
+        balanced_join(_with_repeats(keyed, "id"), stories, "submission_id", "left", keyed),
+        {
+            "repeated_id": "repeated",
+            "null_body": "body IS NULL",
+            "null_time": "created_utc IS NULL",
+            "null_score": "score IS NULL",
+            "orphan": "has_story IS NULL",
+        },
+    )
+
+
+def submission_rules(submissions: DataFrame) -> Rules:
+    return Rules(
+        _with_repeats(submissions, "id"),
+        {"repeated_id": "repeated", "null_title": "title IS NULL", "null_score": "score IS NULL"},
+    )
+
+
+def label_rules(labels: DataFrame, comments: DataFrame) -> Rules:
+    """The rules of the stored label table, whose columns are ``input_id`` and ``sentiment``."""
     kind = fields.label_class("sentiment")
-    return {
-        "orphan": balanced_join(labels, comment_ids, "input_id", "left_anti"),
-        "repeated_id": _in_groups(labels, "input_id", "count(*) > 1"),
-        "unreadable": labels.where(f"NOT {fields.is_decimal('sentiment')}"),
-        "conflict": _in_groups(labels, "input_id", f"min({kind}) < max({kind})"),
-    }
+    grouped = _with_repeats(labels, "input_id", disputed=f"min({kind}) < max({kind})")
+    known = comments.selectExpr("id AS input_id", "true AS has_comment").distinct()
+    return Rules(
+        balanced_join(grouped, known, "input_id", "left", labels),
+        {
+            "orphan": "has_comment IS NULL",
+            "repeated_id": "repeated",
+            "unreadable": f"NOT {fields.is_decimal('sentiment')}",
+            "conflict": "disputed",
+        },
+    )
 
 
 def filter_funnel(comments: DataFrame, submissions: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ from threadmood.functions.arithmetic import percent
 from threadmood.functions.syntax import literal
 from threadmood.model import per_target
 from threadmood.operators.columns import epoch_to_date
-from threadmood.operators.corpus import COUNTS, Scored, row_tallies, tally
+from threadmood.operators.corpus import COUNTS, Scored, in_regions, row_tallies, tally
 from threadmood.operators.grouping import top_per_group
-from threadmood.operators.joins import join_regions, mark_regions
+from threadmood.operators.joins import mark_regions
 
 RATES = (
     f"{percent('n_pos', 'n_comments')} AS positive",
@@ -63,7 +63,7 @@ def rate_by_day(scored: Scored, tz: str = "UTC") -> DataFrame:
 
 def rate_by_state(scored: Scored, regions: DataFrame | None = None) -> DataFrame:
     """Rates per flair that is exactly a name in ``regions``, by default the US states."""
-    return rates(join_regions(tally(scored, "state"), regions), "state")
+    return rates(tally(in_regions(scored, regions), "state"), "state")
 
 
 def rate_by_comment_score(scored: Scored) -> DataFrame:

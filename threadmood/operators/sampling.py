@@ -7,9 +7,8 @@ import zlib
 from pyspark.sql import DataFrame
 
 from threadmood.model import SentimentModel
-from threadmood.operators.corpus import pool, score_corpus, tally
+from threadmood.operators.corpus import in_regions, pool, score_corpus, tally
 from threadmood.operators.examples import SEED
-from threadmood.operators.joins import join_regions
 from threadmood.operators.rates import rates
 from threadmood.sources.regions import region_dimension
 
@@ -49,7 +48,7 @@ def sampled_state_rates(
 ) -> DataFrame:
     """Every region's rates as estimated from a sample of the comments, with its ``n_sampled``."""
     drawn = sample_rows(comments, fraction, seed=seed)
-    counts = join_regions(tally(score_corpus(drawn, submissions, model), "state"), regions)
+    counts = tally(in_regions(score_corpus(drawn, submissions, model), regions), "state")
     names = region_dimension(comments.sparkSession) if regions is None else regions.select("state")
     every_region = pool(counts.unionByName(names, allowMissingColumns=True), "state")
     return rates(every_region, "state", "n_comments AS n_sampled")

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from threadmood.functions.arithmetic import clamp, percent
 from threadmood.functions.syntax import literal, literals, unfold
 from threadmood.model import TARGETS, per_target
-from threadmood.operators.corpus import COUNTS, Scored, row_tallies
+from threadmood.operators.corpus import COUNTS, Scored, in_regions, row_tallies
 from threadmood.operators.filters import exclude_dates
 from threadmood.operators.grouping import aggregate, with_groups
-from threadmood.operators.joins import join_regions
 from threadmood.operators.rates import daily_tallies, rates, report_tallies
 
 FACTORS = ("day", "state", "comment_score", "story_score", "gilded")
@@ -22,7 +21,7 @@ PERCENTILES = (5, 25, 50, 75, 95, 99)
 
 def state_days(scored: Scored, regions: DataFrame | None = None) -> DataFrame:
     """Counts per recognized state and trustworthy UTC date."""
-    return exclude_dates(join_regions(daily_tallies(scored, "state"), regions))
+    return exclude_dates(daily_tallies(in_regions(scored, regions), "state"))
 
 
 def rolling_state_rates(days: DataFrame, window_days: int = 7) -> DataFrame:

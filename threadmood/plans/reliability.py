@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmood.operators import reliability
-from threadmood.operators.corpus import score_corpus, tally
+from threadmood.operators.corpus import in_regions, score_corpus, tally
 from threadmood.operators.evaluation import labeled_outcomes
-from threadmood.operators.joins import join_regions
 from threadmood.sources.archive import Archive
 
 
 def _state_tallies(archive: Archive) -> DataFrame:
     corpus = score_corpus(archive.comments, archive.submissions, archive.model)
-    return join_regions(tally(corpus, "state"))
+    return tally(in_regions(corpus), "state")
 
 
 def rater_agreement(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,34 +1,52 @@
 """The exact queries, stated again in plain DuckDB SQL over the archive's tables.
 
-These statements are written for clarity rather than speed and share no code with the Spark jobs,
-which makes them an independent check. One file may use another's result as a table of that name.
+The statements are written for clarity rather than speed. They share the word lists with the Spark
+jobs but no logic, which makes them an independent check.
+
+A line ``-- uses: a, b AS c`` turns ``a.sql`` and ``b.sql`` into the tables ``a`` and ``c``.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from importlib.resources import files
 
+from threadmood.functions.lexicon import CONTRACTED_FORMS
+from threadmood.sources.regions import US_STATES
+
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def _word_list(column: str, words: Iterable[str]) -> str:
+    return f"SELECT unnest([{', '.join(f'$${word}$$' for word in words)}]) AS {column}\n"
+
+
+_WORD_LISTS = {
+    "us_states": _word_list("state", US_STATES),
+    "contracted_forms": _word_list("form", CONTRACTED_FORMS),
+}
+
+
 def _read(name: str) -> str:
-    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return _WORD_LISTS.get(name) or files(__name__).joinpath(f"{name}.sql").read_text("utf-8")
 
 
-def _gather(sql: str, found: dict[str, str]) -> dict[str, str]:
+def _gather(sql: str, tables: dict[str, str]) -> None:
+    """Add the tables that ``sql`` uses, each after those that it uses in turn."""
     for line in _USES.findall(sql):
-        for name in line.split(", "):
-            if name not in found:
-                text = _read(name)
-                _gather(text, found)[name] = text
-    return found
+        for used in line.split(", "):
+            name, _, alias = used.partition(" AS ")
+            _gather(_read(name), tables)
+            tables.setdefault(alias or name, _read(name))
 
 
 def with_tables(sql: str) -> str:
     """A query made self-contained by defining the tables that its ``-- uses:`` lines name."""
-    tables = [f"{name} AS MATERIALIZED (\n{text})" for name, text in _gather(sql, {}).items()]
-    return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM (\n{sql})" if tables else sql
+    tables: dict[str, str] = {}
+    _gather(sql, tables)
+    defined = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in tables.items())
+    return f"WITH {defined}\nSELECT * FROM (\n{sql})" if tables else sql
 
 
 def statement(name: str) -> str:

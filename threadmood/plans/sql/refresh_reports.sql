@@ -1,21 +1,2 @@
--- uses: merge_comment_dump, merge_submission_dump, usable_bodies, utc_dates, us_states
-WITH paired AS (
-    SELECT c.id, s.id AS submission_id, c.author_flair_text AS state, c.created_utc AS time,
-           c.gilded, s.title, c.score AS comment_score, s.score AS story_score, d.date, b.*
-    FROM merge_comment_dump c
-    JOIN merge_submission_dump s ON s.id = substr(c.link_id, 4)
-    JOIN usable_bodies b ON b.body = c.body
-    LEFT JOIN utc_dates d ON d.time = c.created_utc
-)
-SELECT report, report_key, count(*) AS n_comments,
-       100 * sum(pos) / count(*) AS positive, 100 * sum(neg) / count(*) AS negative
-FROM (
-    SELECT unnest(['total', 'day', 'state', 'comment_score', 'story_score', 'gilded']) AS report,
-           unnest([
-               title, date::TEXT, state, comment_score::TEXT, story_score::TEXT, gilded::TEXT
-           ]) AS report_key,
-           pos, neg
-    FROM paired
-)
-WHERE report <> 'state' OR report_key IN (SELECT state FROM us_states)
-GROUP BY ALL
+-- uses: merged_pairs AS paired, stacked_reports
+SELECT * FROM stacked_reports

@@ -1,20 +1,12 @@
 -- Each distinct body's tokens, before and after its contractions are restored.
--- uses: unwrapped_bodies
+-- uses: unwrapped_bodies, contracted_forms
 WITH split AS (
     SELECT body,
            regexp_extract_all(text, '[a-z0-9](?:[^ ]*[a-z0-9])?|[.,;:?!_\p{L}\p{N}]') AS tokens
     FROM unwrapped_bodies
 ), contractions AS (
     SELECT map_from_entries(list((replace(form, chr(39), ''), form))) AS forms
-    FROM unnest(regexp_extract_all($$
-        'ol 'tis ain't amn't aren't can't could've couldn't didn't doesn't don't hadn't hasn't
-        haven't he'd he'll he's how'd how'll how's i'd i'll i'm i've isn't it'd it'll it's might've
-        mightn't must've mustn't needn't o'clock oughtn't shan't she'd she'll she's should've
-        shouldn't somebody's someone's something's that'd that'll that's there'd there're there's
-        they'd they'll they're they've wasn't we'd we'll we're we've wed've weren't what'd what'll
-        what're what's what've when's where'd where's where've who'd who'll who're who's who've
-        whod've why'd why're why's won't would've wouldn't y'all you'd you'll you're you've
-    $$, '\S+')) AS listed(form)
+    FROM contracted_forms
 )
 SELECT body, tokens, [coalesce(forms[token], token) FOR token IN tokens] AS restored
 FROM (SELECT *, (SELECT forms FROM contractions) AS forms FROM split)
