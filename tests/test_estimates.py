@@ -79,6 +79,14 @@ def test_score_quantiles(spark, folder):
         assert sum(s <= row.score for s in group) >= (row.percentile - 0.5) / 100 * len(group) - 1
 
 
+@pytest.mark.parametrize(
+    "query",
+    [cleaning.approx_frequent_terms, cleaning.approx_ngram_cardinality, upkeep.sample_inputs],
+)
+def test_an_empty_archive_gives_no_estimates(spark, empty_archive, query):
+    assert query(spark, empty_archive).collect() == []
+
+
 def test_samples_are_drawn_with_replacement_and_repeatably(spark, folder):
     drawn = bag(upkeep.sample_inputs(spark, folder))
     assert drawn == bag(upkeep.sample_inputs(spark, folder))

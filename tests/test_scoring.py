@@ -66,6 +66,11 @@ def test_enriched_terms_score_like_the_body(spark, archive, max_lookup_terms):
     assert bag(from_terms.select(columns)) == bag(from_body.select(columns))
 
 
+def test_a_model_without_terms_gives_its_intercept(spark):
+    model = SentimentModel(table(spark, schemas.MODEL_TERMS, []))
+    assert_margins(add_margins(bodies_table(spark, BODIES), model, True).collect(), {}, (1, 2))
+
+
 def test_long_texts_are_scored_to_their_end(spark):
     bodies = ["so " * 500_000 + word for word in ("good", "bad", "so")] * 3
     df = bodies_table(spark, bodies).coalesce(1)

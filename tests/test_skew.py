@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, physical_plan
-from threadmood.execution import expand_copies
+from threadmood.execution import expand_copies, spread
 from threadmood.functions.registry import sql_views
 from threadmood.operators.grouping import running_totals, top_per_group
 from threadmood.operators.skew import balanced_join, hot_keys
@@ -97,6 +97,14 @@ def test_adaptive_execution_splits_a_megathread_in_plain_sql(spark, shuffled_joi
         assert "SortMergeJoin(skew=true)" in physical_plan(pairs)
 
 
+def test_one_large_row_group_is_dealt_out_to_all_cores(spark, tmp_path):
+    noise = spark.range(0, 400_000, 1, 4).selectExpr("sha2(string(id), 256) AS body")
+    noise.write.parquet(str(tmp_path / "even"))
+    noise.coalesce(1).write.parquet(str(tmp_path / "lopsided"))
+    assert largest_share(spread(spark.read.parquet(str(tmp_path / "lopsided")))) < 0.3
+    assert "Exchange" not in physical_plan(spread(spark.read.parquet(str(tmp_path / "even"))))
+
+
 def test_copies_are_numbered_across_tasks(spark, many_partitions):
     counted = spark.createDataFrame([("many", N_ROWS), ("one", 1)], "name string, copies long")
     expanded = expand_copies(counted)

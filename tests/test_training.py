@@ -217,3 +217,19 @@ def test_nothing_to_learn_gives_a_base_rate(spark, pairs, cv_auc):
     rows = training.train_on_labels(*labeled(spark, pairs)).coefficients().collect()
     assert {row.cv_auc for row in rows} == {cv_auc}
     assert all(math.isfinite(r.weight) and (r.weight == 0 or r.term == "(intercept)") for r in rows)
+
+
+@pytest.mark.parametrize(
+    ("query", "n_rows", "undefined"),
+    [
+        (learning.cross_validate_penalties, 40, "auc"),
+        (learning.holdout_roc, 202, "tpr"),
+        (learning.compare_ngram_orders, 6, "auc"),
+        (learning.compare_score_features, 6, "gain"),
+        (learning.compare_model_versions, 4, "mean_new_probability"),
+        (learning.converged_classifiers, 0, "odds_ratio"),
+        (learning.reload_and_score, 0, "p_pos"),
+    ],
+)
+def test_results_keep_their_shape_without_rows(spark, empty_archive, query, n_rows, undefined):
+    assert [row[undefined] for row in query(spark, empty_archive).collect()] == [None] * n_rows

@@ -26,7 +26,7 @@ def date_extent(daily: DataFrame) -> DataFrame:
 
 
 def calendar(daily: DataFrame) -> DataFrame:
-    """Every ``date`` from the first to the last of a daily table."""
+    """Every ``date`` from the first to the last of a daily table: at most 9,999 years."""
     days = dates.days_between("first_date", "last_date")
     return date_extent(daily).selectExpr(f"explode({days}) AS date")
 

@@ -25,7 +25,10 @@ def state_days(scored: Scored, regions: DataFrame | None = None) -> DataFrame:
 
 
 def rolling_state_rates(days: DataFrame, window_days: int = 7) -> DataFrame:
-    """For each row of ``state_days``, the rates of the calendar window that ends on its date."""
+    """For each row of ``state_days``, the rates of the calendar window that ends on its date.
+
+    The window runs over daily counts, so even the largest state has only a row per date.
+    """
     window = f"PARTITION BY state ORDER BY unix_date(date) RANGE {window_days - 1} PRECEDING"
     pooled = (f"sum({name}) OVER ({window}) AS {name}" for name in COUNTS)
     return rates(days.selectExpr("state", "date", *pooled), "state", "date", "n_comments")
@@ -51,6 +54,7 @@ def state_trends(days: DataFrame) -> DataFrame:
         for t in TARGETS
     ]
     difference = percent("n_pos - n_neg", "n_comments")
+    # The ranking window sees one row per state.
     return sums.selectExpr(
         "state",
         "n_comments",
