@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 from hypothesis import given
@@ -76,7 +77,7 @@ def test_single_steps_chain_into_the_whole_cleaner(spark):
 @pytest.mark.parametrize(
     ("body", "n_words"),
     [
-        ("[a](http://x.test) " * 20_000, 20_000),
+        ("[a](http://x.test) " * 200_000, 200_000),
         ("[a](http://x " * 20_000, 20_000),
         ("[" * 50_000 + "a](http://x.y" * 5_000 + " end", 1),
         ("http://x" * 30_000, 1),
@@ -84,9 +85,12 @@ def test_single_steps_chain_into_the_whole_cleaner(spark):
     ],
     ids=["link list", "unclosed links", "brackets", "schemes", "words"],
 )
-def test_hostile_texts_are_processed_whole(spark, body, n_words):
+def test_hostile_texts_are_processed_whole_and_in_linear_time(spark, body, n_words):
+    start = time.monotonic()
     (row,) = text.sanitize_table(bodies_table(spark, [body])).select("unigrams").collect()
     assert len(row.unigrams.split(" ")) == n_words
+    # Each takes about a second, and would take many minutes at quadratic cost.
+    assert time.monotonic() - start < 90
 
 
 def test_clauses_skip_empty_ones_and_keep_inner_punctuation(spark):

@@ -38,15 +38,16 @@ def _unwrapped(text: str, counted: bool) -> str:
     link = _pattern(_MIRRORED_LINK)
     passes = f"array_repeat(0, octet_length({text}) - octet_length(replace({text}, '[', '')))"
     start = record(text=f"reverse({text})", n_links="0", size_before="-1")
+    shortened = f"regexp_replace(_links.text, {link}, '$1$2$3$4')"
     one_pass = record(
-        text=f"regexp_replace(_links.text, {link}, '$1$2$3$4')",
+        text=f"if(contains(_links.text, '(]'), {shortened}, _links.text)",
         n_links=f"_links.n_links + regexp_count(_links.text, {link})" if counted else "0",
         size_before="octet_length(_links.text)",
     )
     shrank = "octet_length(_links.text) != _links.size_before"
     return (
         f"aggregate({passes}, {start},"
-        f" (_links, _pass) -> if({shrank} AND contains(_links.text, '(]'), {one_pass}, _links),"
+        f" (_links, _pass) -> if({shrank}, {one_pass}, _links),"
         f" _links -> {record(text='reverse(_links.text)', n_links='_links.n_links')})"
     )
 
