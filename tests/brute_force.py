@@ -7,9 +7,9 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from threadmood.functions.lexicon import CLAUSE_MARKS, CONTRACTIONS
+from threadmood.functions.lexicon import CLAUSE_MARKS, CONTRACTIONS, WEB_LINK
 
-LINK = re.compile(r"^(.*)\[(.*)\]\(https?://\w.*\.\w.*\)", re.DOTALL)
+LINK = re.compile(WEB_LINK)
 ADDRESS = re.compile(r"https?://\w.*\.\w|^www.\w+.\w", re.DOTALL)
 
 

@@ -19,6 +19,9 @@ CONTRACTED_FORMS = """
 """.split()
 CONTRACTIONS = {form.replace("'", ""): form for form in CONTRACTED_FORMS}
 
+# The last Markdown web link: the text before it, its anchor and its target, up to the last ")".
+WEB_LINK = r"(?s)^(.*)\[(.*)\]\(https?://\w.*\.\w.*\)"
+
 # Between two spaces: everything from the first to the last ASCII letter or digit, and outside
 # that stretch each single clause mark or word character.
 TOKEN = r"[a-z0-9](?:[^ ]*[a-z0-9])?|[.,;:?!]|\w"

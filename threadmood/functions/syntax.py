@@ -43,6 +43,7 @@ def unfold(rows: Iterable[Mapping[str, str]]) -> str:
 def let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` bound to ``value``, which is evaluated once however often it is used.
 
-    Spark does not share repeated subexpressions inside array functions.
+    Spark does not share repeated subexpressions inside array functions. If the result feeds a
+    Python function, no lambda inside ``body`` may use ``name``: Spark 4.1 cannot plan that.
     """
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -13,10 +13,11 @@ from itertools import chain
 from threadmood.functions import lexicon
 from threadmood.functions.syntax import let, literal, literals, record
 
-# A Markdown web link, read from right to left: the last ")", the nearest ".x" before it, the
-# nearest "](http://x" before that, then the anchor back to its "[". In this direction each part
-# is the first of its kind, so nothing backtracks, and \G chains a whole list of links into one
-# pass. An anchor that holds a ")" may close another link, so it ends the pass.
+# lexicon.WEB_LINK backtracks heavily on a long text full of unclosed links, so the same match is
+# made from right to left: the last ")", the nearest ".x" before it, the nearest "](http://x" before
+# that, then the anchor back to its "[". In this direction each part is the first of its kind, and
+# \G chains a whole list of links into one pass. An anchor that holds a ")" may close another link,
+# so it ends the pass.
 _MIRRORED_LINK = (
     r"(?s)\G([^)]*+)\)(?>.*?\w\.)(?>.*?\w//:s?ptth\(\])"
     r"(?:([^\[)]*+)\[|([^\[]*+)\[(.*))"
