@@ -1,9 +1,12 @@
 """The word lists and patterns that define what a term is.
 
 A saved model is only valid with the definitions it was trained under, so a change here calls for
-retraining. In every pattern ``\\w`` means a Unicode letter, number or underscore.
+retraining. In every pattern ``\\w`` stands for ``WORD_CHARACTER``.
 """
 
+# A Unicode letter, number or underscore, by the Unicode version of Spark's JVM.
+WORD_CHARACTER = r"[\p{L}\p{N}_]"
+
 # Punctuation that stands as a token of its own and ends a clause.
 CLAUSE_MARKS = (".", ",", ";", ":", "?", "!")
 
@@ -41,3 +44,6 @@ JOINER = "_"
 # The n-gram lengths that the classifiers use, and all that the cleaner makes.
 MODEL_ORDERS = (1, 2)
 ALL_ORDERS = (1, 2, 3)
+
+# The "length" of the empty term, which under the legacy rules a body without bigrams holds.
+EMPTY_TERM = 0

@@ -8,7 +8,6 @@ happens per occurrence is integer arithmetic.
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from functools import wraps
@@ -25,15 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from threadmood.functions import text
-from threadmood.functions.lexicon import CLAUSE_MARKS, CONTRACTIONS, JOINER, TOKEN, WEB_ADDRESS
+from threadmood.functions.lexicon import EMPTY_TERM, JOINER
+from threadmood.functions.pieces import cleaner
 
 # This module travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TOKEN = re.compile(TOKEN)
-_WEB_ADDRESS = re.compile(WEB_ADDRESS)
-_WORD_OF_TOKEN = CONTRACTIONS | dict.fromkeys(CLAUSE_MARKS)
-
 # Matching takes several times a text's size in memory, so a batch of long texts is sliced.
 _SLICE_BYTES = 4 * 2**20
 
@@ -50,17 +46,9 @@ class TermSource(NamedTuple):
     orders: Sequence[int]
 
 
-def _clean_words(piece: str) -> list[str | None]:
-    return [
-        _WORD_OF_TOKEN.get(token, token)
-        for token in _TOKEN.findall(piece)
-        if not (("://" in token or "www" in token) and _WEB_ADDRESS.match(token))
-    ]
-
-
 def raw_body(body: str, orders: Sequence[int]) -> TermSource:
     """The terms of a comment's body, exactly as ``text.terms`` gives them."""
-    return TermSource(text.plain_text(body), _clean_words, orders)
+    return TermSource(text.plain_text(body), cleaner().words, orders)
 
 
 def listed(terms: str) -> TermSource:
@@ -106,7 +94,7 @@ def _ngrams(texts: pa.Array, source: TermSource) -> tuple[np.ndarray, np.ndarray
     ends = np.flatnonzero(words >= 0)
     codes, spellings = words[ends], word_spellings
     found, first_code = [], 0
-    for n in range(1, max(source.orders) + 1):
+    for n in range(1, max(*source.orders, 2 * (EMPTY_TERM in source.orders)) + 1):
         if n > 1:
             grows = clause_goes_on[ends]
             ends = ends[grows] + 1
@@ -118,6 +106,10 @@ def _ngrams(texts: pa.Array, source: TermSource) -> tuple[np.ndarray, np.ndarray
         if n in source.orders:
             found.append((rows[ends], codes + first_code, spellings))
             first_code += len(spellings)
+        if n == 2 and EMPTY_TERM in source.orders:
+            bare = np.setdiff1d(np.flatnonzero(np.array(texts.is_valid())), rows[ends])
+            found.append((bare, np.full(len(bare), first_code), pa.array([""])))
+            first_code += 1
     rows, codes, spellings = zip(*found)
     return np.concatenate(rows), np.concatenate(codes), pa.concat_arrays(spellings)
 

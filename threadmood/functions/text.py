@@ -18,7 +18,7 @@ from threadmood.functions.syntax import let, literal, literals, record
 # that, then the anchor back to its "[". In this direction each part is the first of its kind, and
 # \G chains a whole list of links into one pass. An anchor that holds a ")" may close another link,
 # so it ends the pass.
-_MIRRORED_LINK = (
+MIRRORED_LINK = (
     r"(?s)\G([^)]*+)\)(?>.*?\w\.)(?>.*?\w//:s?ptth\(\])"
     r"(?:([^\[)]*+)\[|([^\[]*+)\[(.*))"
 )
@@ -26,7 +26,7 @@ _MIRRORED_LINK = (
 
 def _pattern(pattern: str) -> str:
     """A pattern as a constant for the JVM, whose own ``\\w`` knows only ASCII."""
-    return literal(pattern.replace(r"\w", r"[\p{L}\p{N}_]"))
+    return literal(pattern.replace(r"\w", lexicon.WORD_CHARACTER))
 
 
 def normalized(text: str) -> str:
@@ -36,7 +36,7 @@ def normalized(text: str) -> str:
 
 def _unwrapped(text: str, counted: bool) -> str:
     """Repeat passes over the mirrored text until it stops shrinking, at most once per "["."""
-    link = _pattern(_MIRRORED_LINK)
+    link = _pattern(MIRRORED_LINK)
     passes = f"array_repeat(0, octet_length({text}) - octet_length(replace({text}, '[', '')))"
     start = record(text=f"reverse({text})", n_links="0", size_before="-1")
     shortened = f"regexp_replace(_links.text, {link}, '$1$2$3$4')"
@@ -132,6 +132,8 @@ def ngram_at(word_list: str, position: str, n: int) -> str:
 
 def ngram_slots(word_list: str, n: int) -> str:
     """Per word, the n-gram that starts there or NULL. ``word_list`` should be a plain name."""
+    if n == lexicon.EMPTY_TERM:
+        return f"array(if(array_join({ngram_slots(word_list, 2)}, '') = '', '', NULL))"
     if n == 1:
         return word_list
     last = f"slice({word_list}, {n}, array_size({word_list}))"
@@ -152,7 +154,7 @@ def ngram_text(word_list: str, n: int) -> str:
 
 def terms(body: str, orders: Sequence[int] = lexicon.MODEL_ORDERS) -> str:
     """The model terms of a raw body, with order and repeats; none for a NULL body."""
-    return ngrams(clean_words(f"coalesce({body}, '')"), orders)
+    return f"coalesce({ngrams(clean_words(body), orders)}, array())"
 
 
 def term_text(body: str, orders: Sequence[int] = lexicon.MODEL_ORDERS) -> str:

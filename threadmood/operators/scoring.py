@@ -26,7 +26,7 @@ def _sums_by_join(df: DataFrame, model: SentimentModel, detailed: bool) -> DataF
         column, terms = "body", text.terms("body", model.orders)
     else:
         column, terms = "terms", "array_remove(split(terms, ' '), '')"
-    keyed = df.selectExpr("*", f"sha2(coalesce({column}, ''), 256) AS _digest")
+    keyed = df.selectExpr("*", f"coalesce(sha2({column}, 256), '') AS _digest")
     texts = keyed.select("_digest", column).distinct()
     held = texts.selectExpr("_digest", f"explode_outer(array_distinct({terms})) AS term")
     weights = model.weights.selectExpr("*", "term AS known_term")
