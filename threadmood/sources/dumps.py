@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -10,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from threadmood.execution import concurrently
 from threadmood.functions import fields
 from threadmood.functions.syntax import identifier, literal
 from threadmood.sources import schemas, storage
@@ -20,6 +22,19 @@ _STRICT_JSON = (
     " 'columnNameOfCorruptRecord', 'broken')"
 )
 
+# A fraction that a double may not hold: one of many digits, or with an exponent of three.
+_MAY_BE_WIDE = r"[\d.]{17}|[\d.]++[eE][+-]?\d{3}"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,\]}])"
+_UP_TO_WIDE_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?!-?(?:{_MAY_BE_WIDE}))[^"])*+)({_NUMBER})'
+
+_HEADER_CHECKS_AT_ONCE = 32
+
+
+def _require_bzip2(spark: SparkSession, file: str) -> None:
+    """Spark would read a file that only claims to be bzip2 as empty, without an error."""
+    if storage.first_bytes(spark, file, 3) != b"BZh":
+        raise OSError(f"cannot read dump {file}: not a bzip2 file")
+
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line under a file or folder, as ``file_name`` and ``raw_line``.
@@ -32,16 +47,23 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise FileNotFoundError(f"cannot read dump {path}: no such file or folder") from None
-    # Spark would read such a file as empty, without an error.
-    for file in map(unquote, lines.inputFiles()):
-        if file.endswith(".bz2") and storage.first_bytes(spark, file, 3) != b"BZh":
-            raise OSError(f"cannot read dump {file}: not a bzip2 file")
+    compressed = (file for file in map(unquote, lines.inputFiles()) if file.endswith(".bz2"))
+    checks = [partial(_require_bzip2, spark, file) for file in compressed]
+    concurrently(spark, checks, _HEADER_CHECKS_AT_ONCE)
     return lines.selectExpr("_metadata.file_path AS file_name", "value AS raw_line")
 
 
-def _typed(column: StructField) -> str:
+def _wide_numbers_quoted(line: str, tag: str) -> str:
+    """A line with each number that a double would change turned into a string between two tags."""
+    quoted = f"regexp_replace({line}, {literal(_UP_TO_WIDE_NUMBER)}, '$1\"{tag}$2{tag}\"')"
+    has_any = literal(rf"[:,\[]\s*+-?(?:{_MAY_BE_WIDE})")
+    return f"if({line} RLIKE {has_any}, {quoted}, {line})"
+
+
+def _typed(column: StructField, tag: str) -> str:
     name = identifier(column.name)
-    value = f"_record.{name}"
+    unquoted = f"regexp_replace(_record.{name}, '\"?{tag}\"?', '')"
+    value = f"if(contains(_record.{name}, '{tag}'), {unquoted}, _record.{name})"
     kind = column.dataType.simpleString()
     typed = fields.whole_number(value) if kind == "bigint" else f"try_cast({value} AS {kind})"
     return f"{typed} AS {name}"
@@ -55,13 +77,15 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     quotes and one unreadable value nulls only its own column.
     """
     # Spark's parser stops at the end of the first value. Following the line with a sentinel
-    # record makes it read on, which exposes whatever trails the object.
-    sentinel = uuid.uuid4().hex
-    opening, closing = literal('{"items":['), literal(f',{{"_end":"{sentinel}"}}]}}')
+    # record makes it read on, which exposes whatever trails the object. No line can guess the
+    # sentinel, so none can close the list that it stands in and open another of that name.
+    sentinel = f"s{uuid.uuid4().hex}"
+    opening, closing = literal(f'{{"{sentinel}":['), literal(f',{{"_end":"{sentinel}"}}]}}')
     as_text = ", ".join(f"{identifier(name)} string" for name in (*schema.names, "_end"))
-    envelope = literal(f"items array<struct<{as_text}>>, broken string")
-    parsed = f"from_json(concat({opening}, raw_line, {closing}), {envelope}, {_STRICT_JSON})"
-    whole = f"_parsed.broken IS NULL AND get(_parsed.items, 1)._end = {literal(sentinel)}"
+    envelope = literal(f"{sentinel} array<struct<{as_text}>>, broken string")
+    line, items = _wide_numbers_quoted("raw_line", sentinel), f"_parsed.{sentinel}"
+    parsed = f"from_json(concat({opening}, {line}, {closing}), {envelope}, {_STRICT_JSON})"
+    whole = f"_parsed.broken IS NULL AND get({items}, 1)._end = {literal(sentinel)}"
     blank, opens_object = literal(r"\A\s*\z"), literal(r"\A\s*\{")
     fault = (
         f"CASE WHEN _record IS NOT NULL THEN NULL WHEN raw_line RLIKE {blank} THEN 'blank'"
@@ -71,8 +95,8 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return (
         # Filters are not pushed through a generator, so each line is parsed once.
         lines.selectExpr("*", f"explode(array({parsed})) AS _parsed")
-        .selectExpr(*kept, f"if({whole}, get(_parsed.items, 0), NULL) AS _record")
-        .selectExpr(*kept, *map(_typed, schema), f"{fault} AS fault")
+        .selectExpr(*kept, f"if({whole}, get({items}, 0), NULL) AS _record")
+        .selectExpr(*kept, *(_typed(column, sentinel) for column in schema), f"{fault} AS fault")
     )
 
 

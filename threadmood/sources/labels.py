@@ -16,7 +16,8 @@ def scan_labels_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Quoted fields may span lines, so a file is not split: keep large label sets in many files.
     """
-    return spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
+    doubled_quotes = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+    return spark.read.csv(path, header=True, multiLine=True, enforceSchema=False, **doubled_quotes)
 
 
 def project_labels(
