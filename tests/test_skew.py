@@ -1,12 +1,10 @@
 """Hot keys and long runs of copies are spread over tasks, and no row is lost on the way."""
 
-from contextlib import contextmanager
 from itertools import accumulate
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import bag, physical_plan
+from tests.support import bag, configured, largest_share, physical_plan
 from threadmood.execution import expand_copies, spread
 from threadmood.functions.registry import sql_views
 from threadmood.operators.grouping import running_totals, top_per_group
@@ -16,18 +14,6 @@ from threadmood.plans.cleaning import COMMENTS_WITH_STORIES
 N_ROWS = 60_000
 
 
-@contextmanager
-def configured(spark, settings):
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 @pytest.fixture
 def many_partitions(spark):
     settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
@@ -45,11 +31,6 @@ def even(spark):
     return spark.range(900).selectExpr("if(id = 0, 'hot', string(id)) AS key", "id AS partner")
 
 
-def largest_share(df):
-    sizes = [row[1] for row in df.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_only_hot_keys_get_lanes(spark, many_partitions):
     lanes = hot_keys(skewed(spark), "key")
     assert list(lanes) == ["hot"] and lanes["hot"] >= 16 / 3

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 
 from pyspark.sql import DataFrame
 
+from threadmood.functions.syntax import double
 from threadmood.model import SentimentModel
 from threadmood.operators.corpus import in_regions, pool, score_corpus, tally
 from threadmood.operators.examples import SEED
@@ -15,15 +17,33 @@ from threadmood.sources.regions import region_dimension
 FRACTION = 0.2
 
 
+def _poisson_limits(mean: float) -> list[float]:
+    """The chances of at most 0, 1, 2, ... draws, as far as a double tells them from 1."""
+    limits, reached = [], 0.0
+    for draws in range(math.ceil(mean + 10 * math.sqrt(mean) + 10)):
+        reached += math.exp(draws * math.log(mean) - mean - math.lgamma(draws + 1))
+        limits.append(reached)
+    return limits
+
+
 def sample_rows(
     df: DataFrame, fraction: float = FRACTION, replace: bool = True, seed: int = SEED
 ) -> DataFrame:
-    """Draw each row ``fraction`` times on average.
+    """Draw each row of a Parquet scan ``fraction`` times on average, without a shuffle.
 
-    Apply it straight to a file scan. The rows of a split keep their order, so the same files and
-    seed give the same sample, also when a lost task runs again.
+    The draw is a hash of the seed, the row's file and its place there. So the same files give the
+    same sample however Spark splits them, wherever their folder lies, and when a task runs again.
+    A table that has no files is drawn by each row's place in its partition.
     """
-    return df.sample(replace, fraction, seed)
+    if fraction < 0 or fraction > 1 and not replace:
+        raise ValueError("fraction must not be negative, nor above 1 without replacement")
+    limits = _poisson_limits(fraction) if replace and fraction else [1 - fraction]
+    in_file = "_metadata.file_name, _metadata.file_size, _metadata.row_index"
+    place = in_file if df.inputFiles() else "monotonically_increasing_id()"
+    uniform = f"shiftrightunsigned(xxhash64({seed}L, {place}), 11) / {2**53} AS _uniform"
+    draws = " + ".join(f"int(_uniform >= {double(limit)})" for limit in limits)
+    drawn = df.selectExpr("*", uniform).selectExpr("*", f"explode(array_repeat(0, {draws})) _draw")
+    return drawn.drop("_uniform", "_draw")
 
 
 def sample_inputs(
