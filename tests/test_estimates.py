@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support import ask_duckdb, bag, data_folder
+from tests.support import ask_duckdb, bag, bodies_table, data_folder, physical_plan, word_model
 from threadmood.operators import phrases, sampling
 from threadmood.plans import analysis, cleaning, reports, upkeep
 from threadmood.plans.sql import statement, with_tables
@@ -34,18 +34,12 @@ def folder():
     return data_folder("sf0.01")
 
 
-@pytest.mark.parametrize(
-    ("max_error", "terms_per_comment"),
-    [(0.002, 100), (0.008, 50), (0.002, 1)],
-    ids=["default", "sketches overflow", "sketches too small"],
-)
-def test_frequent_terms(spark, folder, max_error, terms_per_comment):
+@pytest.mark.parametrize("max_error", [0.002, 0.008])
+def test_frequent_terms(spark, folder, max_error):
     tables = Archive(spark, folder)
     n_comments = tables.comments.where("body IS NOT NULL").count()
     exact = {row["term"]: row for row in ask_duckdb(folder, with_tables(TERM_COUNTS)).to_pylist()}
-    found = phrases.approx_frequent_terms(
-        tables.comments, tables.model, 0.01, max_error, terms_per_comment
-    ).collect()
+    found = phrases.approx_frequent_terms(tables.comments, tables.model, 0.01, max_error).collect()
     required = {term for term, row in exact.items() if row["n_rows"] >= 0.01 * n_comments}
     assert required and required <= {row.term for row in found}
     for row in found:
@@ -53,6 +47,14 @@ def test_frequent_terms(spark, folder, max_error, terms_per_comment):
         assert row.in_model == exact[row.term]["in_model"]
 
 
+def test_frequent_terms_of_long_texts_come_from_sketches_too(spark):
+    bodies = [" ".join(["good", *(f"w{row}x{n}" for n in range(1_000))]) for row in range(200)]
+    found = phrases.approx_frequent_terms(bodies_table(spark, bodies), word_model(spark), 0.9, 0.3)
+    assert "regexp_extract_all" not in physical_plan(found)
+    ((term, n_rows, in_model),) = found.collect()
+    assert (term, in_model) == ("good", True) and 200 <= n_rows <= 260
+
+
 def test_ngram_cardinality(spark, archive):
     exact = ask_duckdb(archive, with_tables(NGRAM_CARDINALITY)).to_pylist()
     found = {row[:2]: row for row in cleaning.approx_ngram_cardinality(spark, archive).collect()}

@@ -87,13 +87,14 @@ def expand_copies(df: DataFrame) -> DataFrame:
     """Repeat each row ``copies`` times, numbered from 0 in ``copy_no``.
 
     Counting equal rows and expanding them again numbers them without a window, which would put all
-    copies of a row in one task.
+    copies of a row in one task. The blocks of copies weigh little until they are expanded, so the
+    number of tasks is fixed here, or Spark would merge them.
     """
     size = _COPIES_PER_BLOCK
     numbers = f"sequence(_block * {size}, least(copies, (_block + 1) * {size}) - 1)"
     return (
         df.selectExpr("*", f"explode(sequence(0L, (copies - 1) div {size})) AS _block")
-        .repartition(*df.columns, "_block")
+        .repartition(shuffle_partitions(df.sparkSession), *df.columns, "_block")
         .selectExpr("* EXCEPT (copies, _block)", f"explode({numbers}) AS copy_no")
     )
 

@@ -13,7 +13,12 @@ from threadmood.model import SentimentModel
 from threadmood.operators.columns import comment_facts, story_copies
 from threadmood.operators.filters import usable_comments
 from threadmood.operators.grouping import aggregate
-from threadmood.operators.joins import join_regions, join_story_copies, join_submissions
+from threadmood.operators.joins import (
+    join_regions,
+    join_story_copies,
+    join_submissions,
+    with_story_copies,
+)
 from threadmood.operators.scoring import score_comments
 from threadmood.operators.skew import balanced_join
 from threadmood.operators.text import feature_terms
@@ -53,12 +58,20 @@ class ScoredCorpus:
     sarcasm: str = "marker"
     filters: tuple[Step, ...] = ()
 
-    @cached_property
-    def facts(self) -> DataFrame:
-        """The usable comments with their scores, and without their stories."""
+    def _unscored(self) -> DataFrame:
         facts = comment_facts(usable_comments(self.comments, self.sarcasm))
         for keep in self.filters:
             facts = keep(facts)
+        return facts
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        """The usable comments with their scores, and without their stories."""
+        return self.score(spread(self._unscored(), self.comments))
+
+    def texts(self) -> DataFrame:
+        """The scored comments that have a story, with its ``copies``, for work on their bodies."""
+        facts = with_story_copies(self._unscored(), self.submissions, self.comments)
         return self.score(spread(facts, self.comments))
 
     def pairs(self) -> DataFrame:

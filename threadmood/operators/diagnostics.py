@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from threadmood.functions import dates
 from threadmood.functions.arithmetic import percent, total
 from threadmood.model import TARGETS, SentimentModel
-from threadmood.operators.corpus import ScoredCorpus, sum_over_pairs, usable_facts
+from threadmood.operators.corpus import ScoredCorpus, sum_over_pairs
 from threadmood.operators.grouping import aggregate
-from threadmood.operators.joins import join_story_copies
 from threadmood.operators.scoring import is_flagged, score_comments
 from threadmood.operators.skew import balanced_join
 
@@ -44,9 +43,8 @@ def term_contributions(
     The effect is how many more rows are flagged than would be if this one weight were 0.
     """
     kept = [name for target in TARGETS for name in (target.margin, target.flag)]
-    # A body is smaller than the list of its terms, so here the join comes before the scoring.
-    facts = join_story_copies(usable_facts(comments), submissions, comments)
-    rows = score_comments(facts, model, detailed=True)
+    score = partial(score_comments, model=model, detailed=True)
+    rows = ScoredCorpus(comments, submissions, score).texts()
     held = rows.selectExpr("copies", *kept, "explode_outer(known_terms) AS term")
     effects = {}
     for target in TARGETS:

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmood.execution import expand_copies, fits_broadcast
+from threadmood.operators.bloom import split_by_keys
 from threadmood.operators.columns import story_copies, story_facts, strip_key_prefix
+from threadmood.operators.grouping import aggregate
 from threadmood.operators.skew import balanced_join
 from threadmood.sources.regions import region_dimension
 
@@ -35,18 +38,44 @@ def join_story_copies(
     )
 
 
+def with_story_copies(facts: DataFrame, submissions: DataFrame, source: DataFrame) -> DataFrame:
+    """Like ``join_story_copies`` without story columns, for facts too wide to be shuffled.
+
+    Most stories are stored exactly once. The others are found from the key columns alone, and only
+    their comments take part in a join.
+    """
+    stories = story_copies(submissions)
+    if fits_broadcast(stories):
+        return facts.join(stories, "submission_id")
+    answered = strip_key_prefix(source).select("submission_id").distinct()
+    irregular = answered.join(stories, "submission_id", "left").where("NOT copies <=> 1")
+    doubtful, regular = split_by_keys(facts, irregular, "submission_id")
+    doubtful = join_story_copies(doubtful, submissions, source)
+    return doubtful.unionByName(regular.selectExpr("*", "1L AS copies"))
+
+
+def possibly_labeled(comments: DataFrame, labels: DataFrame) -> DataFrame:
+    """The comments less most of those without a label, if joining the two takes a shuffle."""
+    return comments if fits_broadcast(labels) else split_by_keys(comments, labels, "id")[0]
+
+
 def join_labels(comments: DataFrame, labels: DataFrame) -> DataFrame:
     """Pair comments with their labels by ``id``; repeated and conflicting labels all stay."""
-    return balanced_join(comments, labels, "id")
+    return balanced_join(possibly_labeled(comments, labels), labels, "id")
 
 
 def join_predictions(pos_scored: DataFrame, neg_scored: DataFrame) -> DataFrame:
     """Pair the outputs of two separately run classifiers by ``id``, adding the second's ``neg``.
 
     An id with k rows on both sides yields k * k rows. ``score_comments`` sets both flags in one
-    pass and needs no such join.
+    pass and needs no such join. Equal rows are joined as counts, and the pairs are then made in
+    blocks of even size, wherever an id's rows lay.
     """
-    return balanced_join(pos_scored, neg_scored.select("id", "neg"), "id")
+    left = aggregate(pos_scored, pos_scored.columns, n_left="count(*)")
+    right = aggregate(neg_scored, ["id", "neg"], n_right="count(*)")
+    counted = balanced_join(left, right, "id", left_keys=pos_scored, right_is_even=True)
+    copies = "n_left * n_right AS copies"
+    return expand_copies(counted.selectExpr("* EXCEPT (n_left, n_right)", copies)).drop("copy_no")
 
 
 def _join_names(df: DataFrame, regions: DataFrame | None, key: str, how: str) -> DataFrame:

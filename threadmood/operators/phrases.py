@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,18 +14,23 @@ from threadmood.functions import dates, text
 from threadmood.functions.lexicon import ALL_ORDERS
 from threadmood.functions.syntax import unfold
 from threadmood.model import TARGETS, SentimentModel, Target, per_target
-from threadmood.operators.corpus import ScoredCorpus, tally
+from threadmood.operators.corpus import ScoredCorpus
 from threadmood.operators.grouping import aggregate, top_per_group
+from threadmood.sources.scratch import stored
 
 # 2**14 registers give a distinct count a standard error below 1%.
 _HLL_BITS = 14
 
-# Terms are sketched in this many hash shards, so that the sketches merge in parallel.
+# Terms are sketched in at least this many hash shards, so that the sketches merge in parallel.
 _SKETCH_SHARDS = 64
 
 # A frequent-items sketch with m counters overcounts by at most this many times its input / m.
 _SKETCH_ERROR = 3.5
 _MAX_SKETCH_COUNTERS = 1_000_000
+_LEAST_SKETCH_ERROR = 1e-5
+
+# The "length" of an n-gram that every comment holds once, so that its counts are the totals.
+_EVERY_COMMENT = -1
 
 
 def _with_bodies(comments: DataFrame, *columns: str) -> DataFrame:
@@ -33,7 +39,10 @@ def _with_bodies(comments: DataFrame, *columns: str) -> DataFrame:
 
 def _gram_lists(df: DataFrame, orders: Sequence[int], *columns: str) -> DataFrame:
     """One row per body and length ``n``, with its n-grams, and some nulls, in ``grams``."""
-    lists = unfold({"n": str(n), "grams": text.ngram_slots("words", n)} for n in orders)
+    lists = unfold(
+        {"n": str(n), "grams": "array('')" if n == _EVERY_COMMENT else text.ngram_slots("words", n)}
+        for n in orders
+    )
     words = df.selectExpr(*columns, f"{text.clean_words('body')} AS words")
     return words.selectExpr(*columns, lists)
 
@@ -74,15 +83,17 @@ def top_phrases_by_flag(
     The gap is the share of flagged comments that hold the n-gram, minus that of the others. A
     target with no comments on one side gives no rows.
     """
-    # Ranking needs the totals first. Scoring once more for them costs less than saving every text.
-    totals = {name: count or 0 for name, count in tally(corpus).first().asDict().items()}
-    lists = _gram_lists(corpus.weighted(), orders, "copies", "pos", "neg")
+    lists = _gram_lists(corpus.texts(), [*orders, _EVERY_COMMENT], "copies", "pos", "neg")
     counts = aggregate(
         _each_gram(lists, "array_distinct(grams)", "n", "copies", "pos", "neg"),
         ["n", "ngram"],
         n_rows="sum(copies)",
         **{f"n_{target.flag}": f"sum(copies * {target.flag})" for target in TARGETS},
     )
+    counts = stored(counts, "phrases")
+    totals = defaultdict(int)
+    for row in counts.where(f"n = {_EVERY_COMMENT}").collect():
+        totals.update(row.asDict())
 
     def columns(target: Target) -> dict[str, str]:
         flagged = f"n_{target.flag}"
@@ -90,12 +101,12 @@ def top_phrases_by_flag(
             "n_flagged": flagged,
             "n_other": f"n_rows - {flagged}",
             "all_flagged": f"{totals[flagged]}L",
-            "all_other": f"{totals['n_comments'] - totals[flagged]}L",
+            "all_other": f"{totals['n_rows'] - totals[flagged]}L",
         }
 
-    sides = counts.selectExpr("n", "ngram", per_target(columns))
+    sides = counts.where(f"n != {_EVERY_COMMENT}").selectExpr("n", "ngram", per_target(columns))
     # Over the common denominator the gap is a whole number, so equal gaps tie exactly.
-    wide = "BIGINT" if totals["n_comments"] < 2**32 else "DECIMAL(17, 0)"
+    wide = "BIGINT" if totals["n_rows"] < 2**32 else "DECIMAL(17, 0)"
     exact_gap = f"cast(n_flagged AS {wide}) * all_other - cast(n_other AS {wide}) * all_flagged"
     best = top_per_group(
         sides.where("all_flagged > 0 AND all_other > 0"),
@@ -139,33 +150,36 @@ def approx_frequent_terms(
     model: SentimentModel,
     min_share: float = 0.01,
     max_error: float = 0.002,
-    terms_per_comment: int = 100,
 ) -> DataFrame:
     """The terms held by about ``min_share`` of the comments or more, marked if ``in_model``.
 
     No such term is missed, and ``n_rows`` is too high by at most ``max_error`` of the comments.
-    Only frequent-items sketches are shuffled. They are sized for ``terms_per_comment`` on average;
-    if that proves too few for the error bound, the terms are counted exactly instead.
+    Only frequent-items sketches are shuffled. Their size follows from the length of the texts, and
+    should a shard get more terms than that allows for, the sketches are made again, larger.
     """
     # A sketch lists only the terms that are more frequent than twice its error.
     max_error = min(max_error, min_share / 3)
-    n_comments = comments.where("body IS NOT NULL").count()
+    if max_error < _LEAST_SKETCH_ERROR:
+        raise ValueError(f"sketches cannot promise an error below {_LEAST_SKETCH_ERROR}")
+    n_comments, n_bytes = comments.selectExpr("count(body)", "sum(octet_length(body))").first()
     distinct_terms = f"array_distinct({text.terms('body', model.orders)})"
     held = _with_bodies(comments).selectExpr(f"explode({distinct_terms}) AS term")
-    wanted = math.ceil(_SKETCH_ERROR * terms_per_comment / max_error / _SKETCH_SHARDS)
-    counters = min(wanted, _MAX_SKETCH_COUNTERS)
-    shards = materialize(
-        aggregate(
-            held.selectExpr("term", f"pmod(hash(term), {_SKETCH_SHARDS}) AS shard"),
+    # A text hardly ever has more distinct terms than bytes.
+    wanted = _SKETCH_ERROR / max_error * max((n_bytes or 0) / max(n_comments, 1), _SKETCH_SHARDS)
+    while True:
+        n_shards = max(_SKETCH_SHARDS, math.ceil(wanted / _MAX_SKETCH_COUNTERS))
+        counters = math.ceil(wanted / n_shards)
+        sketches = aggregate(
+            held.selectExpr("term", f"pmod(hash(term), {n_shards}) AS shard"),
             ["shard"],
             error=f"{_SKETCH_ERROR}D * count(*) / {counters}",
             top=f"approx_top_k(term, {counters}, {counters})",
         )
-    )
-    if shards.where(f"error > {max_error * n_comments}").isEmpty():
-        counts = shards.selectExpr("inline(top) AS (term, n_rows)")
-    else:
-        counts = aggregate(held, ["term"], n_rows="count(*)")
+        sketches = materialize(sketches)
+        if sketches.where(f"error > {max_error * n_comments}").isEmpty():
+            break
+        wanted *= 4
+    counts = sketches.selectExpr("inline(top) AS (term, n_rows)")
     known = model.terms.selectExpr("term", "true AS known")
     return (
         counts.where(f"n_rows >= {min_share} * {n_comments}")
