@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadmood.execution import shuffle_partitions
 from threadmood.operators.text import sanitize_table
 from threadmood.operators.versions import RecordKind, merge_versions
 from threadmood.sources import dumps, schemas, storage
-from threadmood.sources.tables import REJECTED, ROWS, DeliveredTable, scan_parquet, stage_parquet
+from threadmood.sources.tables import REJECTED, ROWS, DeliveredTable, scan_parquet
 
 log = logging.getLogger(__name__)
 
@@ -40,12 +41,14 @@ def merge_dump(lines: DataFrame, table: DeliveredTable, kind: RecordKind) -> Dat
     """Upsert dump lines into a table, and return its new rows with the ``action`` taken on each.
 
     The newest version of each id wins, so applying a dump twice changes nothing. Readers see the
-    old table until the new one is complete.
+    old table until the new one is complete. The first merge lays the table out in buckets of ``id``,
+    one per shuffle partition, and later ones shuffle only their delivery.
     """
     screened, stored = dumps.screen_lines(lines, kind.schema), table.rows()
+    n_buckets = table.n_buckets() or shuffle_partitions(table.spark)
     with table.publish() as snapshot:
         delivered = dumps.stage_lines(screened, kind.schema, snapshot, part="delivered")
-        return stage_parquet(merge_versions(stored, delivered, kind), f"{snapshot}/{ROWS}")
+        return table.write_buckets(merge_versions(stored, delivered, kind), snapshot, n_buckets)
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from threadmood.execution import fits_broadcast
+from threadmood.operators.bloom import split_by_keys
 from threadmood.operators.grouping import aggregate
 from threadmood.operators.skew import balanced_join
 from threadmood.sources import schemas
@@ -47,19 +49,23 @@ def latest_versions(fetches: DataFrame, kind: RecordKind) -> DataFrame:
 
 
 def merge_versions(stored: DataFrame, delivered: DataFrame, kind: RecordKind) -> DataFrame:
-    """The winner of each id with its ``action``: ``inserted``, ``updated`` or ``unchanged``."""
-    names = kind.schema.names
-    fetches = stored.selectExpr(*names, "true AS is_stored").unionByName(
-        delivered.selectExpr(*names, "false AS is_stored")
-    )
-    winners = aggregate(
-        fetches, ["id"], winner=f"max({kind.version('is_stored')})", known="bool_or(is_stored)"
-    )
-    action = "if(winner.is_stored, 'unchanged', if(known, 'updated', 'inserted'))"
+    """The winner of each id with its ``action``: ``inserted``, ``updated`` or ``unchanged``.
+
+    If ``stored`` lies in buckets of ``id``, only the delivery is shuffled.
+    """
+    old = aggregate(stored, ["id"], old=f"max({kind.version()})")
+    new = aggregate(delivered, ["id"], new=f"max({kind.version()})")
+    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new > old THEN 'updated' ELSE 'unchanged' END"
+    winners = old.join(new, "id", "full").selectExpr("*", "greatest(old, new) AS winner")
     return winners.selectExpr(*kind.unpacked("winner"), f"{action} AS action")
 
 
 def changed_versions(stored: DataFrame, delivered: DataFrame, kind: RecordKind) -> DataFrame:
-    """The delivered versions that beat all stored ones of their id, one per id."""
-    rivals = balanced_join(stored, delivered.select("id").distinct(), "id", "left_semi")
+    """The delivered versions that beat all stored ones of their id, one per id.
+
+    Hardly any stored version of another id is shuffled.
+    """
+    ids = delivered.select("id").distinct()
+    likely = stored if fits_broadcast(ids) else split_by_keys(stored, ids, "id")[0]
+    rivals = balanced_join(likely, ids, "id", "left_semi")
     return merge_versions(rivals, delivered, kind).where("action != 'unchanged'").drop("action")

@@ -7,12 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from threadmood.sources import schemas
+from threadmood.sources import schemas, storage
+from threadmood.sources.buckets import scan_bucketed, write_bucketed
 from threadmood.sources.snapshots import Snapshots
 
 # The two parts of a delivered table's snapshot, named so that one partitioned write makes both.
 ROWS, REJECTED = "part=rows", "part=rejected"
 
+_BUCKETS = "_buckets"
+
 
 def scan_parquet(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Read the declared columns of one or more Parquet folders, with no pass to infer them."""
@@ -44,9 +47,22 @@ class DeliveredTable(Snapshots):
     def rows_path(self) -> str:
         return f"{self.current()}/{ROWS}"
 
+    def n_buckets(self) -> int | None:
+        """Into how many buckets of ``id`` the rows are laid, if they are."""
+        note = f"{self.current()}/{_BUCKETS}"
+        return int(storage.read_text(self.spark, note)) if storage.exists(self.spark, note) else None
+
     def rows(self) -> DataFrame:
+        if n_buckets := self.n_buckets():
+            return scan_bucketed(self.spark, self.rows_path(), self.schema, "id", n_buckets)
         return scan_parquet(self.spark, self.rows_path(), self.schema)
 
+    def write_buckets(self, rows: DataFrame, snapshot: str, n_buckets: int) -> DataFrame:
+        """Make these the rows of a new snapshot, in buckets of ``id``, and return them."""
+        written = write_bucketed(rows, f"{snapshot}/{ROWS}", "id", n_buckets)
+        storage.write_text(self.spark, f"{snapshot}/{_BUCKETS}", str(n_buckets))
+        return written
+
     def rejected(self) -> DataFrame:
         """The quarantine of the last delivery: ``file_name``, ``raw_line`` and ``reason``."""
         return scan_parquet(self.spark, f"{self.current()}/{REJECTED}", schemas.REJECTED_LINES)
