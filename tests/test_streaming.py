@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import bag, comment, line_rows, table, word_model, write_table
 from threadmood.functions.dates import DAY, HOUR
+from threadmood.model import MAX_VOCABULARY, SentimentModel
 from threadmood.sources import schemas, storage
 from threadmood.sources.tables import stream_parquet
 from threadmood.streaming.appends import CommentScorer, DumpCleaner, StoryMatcher
@@ -91,7 +92,7 @@ def test_a_late_comment_counts_once_toward_its_day(spark, tmp_path, monkeypatch,
     ]
 
 
-def test_hours_take_comments_for_a_day_and_are_then_forgotten(spark, tmp_path):
+def test_hours_take_comments_for_a_day_whatever_came_before_them(spark, tmp_path):
     def written(key, body, at, delay, story="s"):
         return comment(key, body, story, created_utc=START + at, retrieved_on=START + at + delay)
 
@@ -99,16 +100,18 @@ def test_hours_take_comments_for_a_day_and_are_then_forgotten(spark, tmp_path):
     inbox.deliver([written("a", "good", 0, 0), written("future", "bad", 900 * DAY, -900 * DAY)])
     inbox.deliver([written("b", "good", DAY, 0, "twice"), comment("undated")])
     inbox.deliver([written("c", "bad", HOUR - 1, DAY), written("late", "bad", HOUR, DAY + 1)])
+    inbox.deliver([written("ahead", "so", 400 * DAY, 0)])
     inbox.deliver([written("d", "so", 9 * DAY, 0)])
     progress = inbox.deliver([written("e", "bad", 9 * DAY, 1)])
 
     assert sorted(inbox.job.result().collect()) == [
         ("s", START, 2, 50, 50),
         ("s", START + 9 * DAY, 2, 0, 50),
+        ("s", START + 400 * DAY, 1, 0, 0),
         ("twice", START + DAY, 2, 100, 0),
     ]
     assert sorted(row.id for row in inbox.job.late().collect()) == ["future", "late", "undated"]
-    assert progress.stateOperators[0].numRowsRemoved == 2
+    assert not progress.stateOperators
 
 
 def test_a_replaced_version_is_withdrawn(spark, tmp_path, monkeypatch):
@@ -149,3 +152,23 @@ def test_either_side_may_come_first_within_a_week(spark, tmp_path):
     waits = {("early", week): 1, ("same", 0): 2, ("last", 0): 1}
     assert bag(job.result().select("id", "wait_seconds")) == waits
     assert progress.stateOperators[0].numRowsRemoved == 2
+    assert job.late().count() == 0
+
+    inbox.deliver([comment("behind", **fetched(week))], [{"id": "old", **fetched(0)}])
+    assert sorted(job.late().collect()) == [("comment", "behind", START + week), ("story", "old", START)]
+
+
+@pytest.mark.parametrize("job_type", [CommentScorer, DailyRates, StoryHours, LatestStateRates])
+def test_a_model_too_large_for_the_lookup_streams_alike(spark, tmp_path, job_type):
+    small = word_model(spark)
+    padding = spark.range(MAX_VOCABULARY - 1).selectExpr("string(id)", "0D", "0D")
+    large = SentimentModel(small.terms.union(padding))
+    assert large.lookup_table is None
+    fields = {"author_flair_text": "Ohio", "created_utc": START, "retrieved_on": START}
+    rows = [comment("a", "good \U00031350", **fields), comment("b", "good, bad", **fields)]
+    stories, results = table(spark, schemas.SUBMISSIONS, [{"id": "s"}]), []
+    for name, model in ("small", small), ("large", large):
+        job = job_type(spark, str(tmp_path / name), stories, model, **OPTIONS)
+        Inbox(job, schemas.COMMENTS).deliver(rows)
+        results.append(bag(job.result()))
+    assert results[0] and results[0] == results[1]

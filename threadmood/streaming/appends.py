@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from threadmood.execution import materialize
 from threadmood.functions import dates, fields
-from threadmood.model import SentimentModel
-from threadmood.operators.corpus import usable_facts
-from threadmood.operators.joins import join_submissions
-from threadmood.operators.scoring import score_comments
+from threadmood.operators.corpus import score_corpus
 from threadmood.operators.text import SANITIZED_COLUMNS, sanitize_table
-from threadmood.sources import dumps, schemas
+from threadmood.sources import dumps, schemas, storage
 from threadmood.sources.schemas import LONG, TEXT
-from threadmood.streaming.job import StreamJob
+from threadmood.sources.tables import scan_parquet
+from threadmood.streaming.job import ScoringJob, StreamJob
 
 _LINE = schemas.columns(line_id=LONG, status=TEXT, id=TEXT)
 CLEANED_LINES = schemas.columns(*_LINE, **dict.fromkeys(SANITIZED_COLUMNS, TEXT))
@@ -29,6 +30,7 @@ STORY_MATCHES = schemas.columns(
     story_score=LONG,
     wait_seconds=LONG,
 )
+ARRIVALS = schemas.columns(side=TEXT, id=TEXT, retrieved_on=LONG)
 
 
 class DumpCleaner(StreamJob):
@@ -51,26 +53,19 @@ class DumpCleaner(StreamJob):
         return cleaned.unionByName(set_aside, allowMissingColumns=True)
 
 
-@dataclass(frozen=True)
-class CommentScorer(StreamJob):
-    """Flags comments as they arrive and appends them to the table ``scored``. It keeps no state.
-
-    Stories that are hot in ``history``, a table of earlier comments, are salted for the join.
-    Adaptive execution, which covers stateless streams since Spark 4.1, splits any others.
-    """
-
-    submissions: DataFrame
-    model: SentimentModel
-    history: DataFrame | None = None
+class CommentScorer(ScoringJob):
+    """Flags comments as they arrive and appends them to the table ``scored``. It keeps no state."""
 
     def start(self, comments: DataFrame) -> list[StreamingQuery]:
-        flagged = score_comments(usable_facts(comments), self.model)
-        rows = join_submissions(flagged, self.submissions, self.history)
-        return [self._append(rows.selectExpr(*schemas.FLAGGED.names), "scored")]
+        def write(batch: DataFrame, previous: str | None, path: str) -> None:
+            rows = score_corpus(batch, self.stories, self.model).pairs()
+            rows.selectExpr(*schemas.FLAGGED.names).write.parquet(path)
+
+        return [self._publish_batches(comments, "scored", write)]
 
     def result(self) -> DataFrame:
         """The scored rows so far."""
-        return self._appended("scored", schemas.FLAGGED)
+        return scan_parquet(self.spark, self._batches("scored").history(), schemas.FLAGGED)
 
 
 @dataclass(frozen=True)
@@ -78,7 +73,8 @@ class StoryMatcher(StreamJob):
     """Pairs comments with stories fetched at most ``max_gap`` seconds before or after them.
 
     Each stream must arrive in ``retrieved_on`` order, give or take ``disorder`` seconds. Rows are
-    forgotten once the watermark shows that no partner can come.
+    forgotten once the watermark shows that no partner can come. A row that arrives behind the
+    watermark may have missed its partners, so it is listed in the table ``late``.
 
     A megathread cannot be known in advance, so every story's comments are split into ``lanes`` and
     the story is copied to each. The number must stay the same for the life of the folder.
@@ -120,8 +116,35 @@ class StoryMatcher(StreamJob):
             f" AND {wait} >= {-self.max_gap} AND {wait} <= {self.max_gap}"
         )
         pairs = replies.join(stories, matches).selectExpr("*", f"greatest({wait}, 0) wait_seconds")
-        return [self._append(pairs.selectExpr(*STORY_MATCHES.names), "pairs")]
+        rows = pairs.selectExpr(*STORY_MATCHES.names)
+        for side, stream in ("comment", comments), ("story", submissions):
+            arrivals = stream.selectExpr(f"'{side}' AS side", "id", "retrieved_on")
+            rows = rows.unionByName(arrivals.dropna(subset="retrieved_on"), allowMissingColumns=True)
+        return [self._publish_batches(rows, "pairs", self._write, mode="append")]
+
+    def _write(self, batch: DataFrame, previous: str | None, path: str) -> None:
+        """Part a batch into pairs and late arrivals, and note each side's newest time so far."""
+        rows = materialize(batch)
+        rows.where("side IS NULL").select(STORY_MATCHES.names).write.parquet(f"{path}/pairs")
+        newest = {"comment": 0, "story": 0}
+        if previous:
+            newest = json.loads(storage.read_text(self.spark, f"{previous}/newest"))
+        second = f"unix_seconds({dates.event_time('retrieved_on')})"
+        arrivals = rows.where("side IS NOT NULL").select(ARRIVALS.names)
+        late = arrivals.where(f"{second} < {min(newest.values()) - self.disorder}")
+        late.write.parquet(f"{path}/late")
+        for side, latest in arrivals.groupBy("side").agg(F.expr(f"max({second})")).collect():
+            newest[side] = max(newest[side], latest)
+        storage.write_text(self.spark, f"{path}/newest", json.dumps(newest))
+
+    def _gathered(self, name: str, schema: StructType) -> DataFrame:
+        parts = [f"{snapshot}/{name}" for snapshot in self._batches("pairs").history()]
+        return scan_parquet(self.spark, parts, schema)
 
     def result(self) -> DataFrame:
         """The pairs so far, with the seconds that each comment waited for its story."""
-        return self._appended("pairs", STORY_MATCHES)
+        return self._gathered("pairs", STORY_MATCHES)
+
+    def late(self) -> DataFrame:
+        """The ``side``, ``id`` and ``retrieved_on`` of each row that came behind the watermark."""
+        return self._gathered("late", ARRIVALS)

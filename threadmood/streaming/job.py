@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from threadmood.execution import shuffle_partitions
+from threadmood.model import SentimentModel
+from threadmood.sources.scratch import Scratch
 from threadmood.sources.snapshots import Snapshots
 from threadmood.sources.tables import scan_parquet
 from threadmood.streaming.settings import query_settings
@@ -45,7 +49,11 @@ class StreamJob:
         return Snapshots(self.spark, f"{self.folder}/{name}")
 
     def _publish_batches(
-        self, stream: DataFrame, name: str, write: Callable[[DataFrame, str | None, str], None]
+        self,
+        stream: DataFrame,
+        name: str,
+        write: Callable[[DataFrame, str | None, str], None],
+        mode: str = "update",
     ) -> StreamingQuery:
         """Make one snapshot per batch, by ``write(batch, previous snapshot, new snapshot)``.
 
@@ -64,4 +72,19 @@ class StreamJob:
             with snapshots.publish(number) as path:
                 write(batch, previous, path)
 
-        return self._start(stream.writeStream.outputMode("update").foreachBatch(publish), name)
+        return self._start(stream.writeStream.outputMode(mode).foreachBatch(publish), name)
+
+
+@dataclass(frozen=True)
+class ScoringJob(StreamJob):
+    """A job that flags comments. It scores batch by batch, so a model of any size will do."""
+
+    submissions: DataFrame
+    model: SentimentModel
+
+    @cached_property
+    def stories(self) -> DataFrame:
+        """The submissions in buckets of ``id``: laid out once per run, and shuffled by no batch."""
+        n_buckets = shuffle_partitions(self.spark)
+        stories = self.submissions.select("id", "title", "score").repartition(n_buckets, "id")
+        return Scratch(self.spark, "stories").bucketed(stories, "id", n_buckets)

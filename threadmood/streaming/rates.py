@@ -10,9 +10,8 @@ from pyspark.sql.types import StructType
 
 from threadmood.execution import materialize
 from threadmood.functions import dates, fields
-from threadmood.model import SentimentModel
-from threadmood.operators.columns import comment_facts, story_copies, story_ids
-from threadmood.operators.corpus import COUNTS, pool, score_corpus, tally, usable_facts
+from threadmood.operators.columns import comment_facts, story_ids
+from threadmood.operators.corpus import COUNTS, pool, score_corpus, tally
 from threadmood.operators.grouping import aggregate
 from threadmood.operators.joins import mark_regions
 from threadmood.operators.rates import daily_tallies, order_by_date, rates
@@ -22,7 +21,7 @@ from threadmood.operators.versions import COMMENT
 from threadmood.sources import schemas, storage
 from threadmood.sources.schemas import DATE, LONG, TEXT
 from threadmood.sources.tables import scan_parquet, stage_parquet
-from threadmood.streaming.job import StreamJob
+from threadmood.streaming.job import ScoringJob
 
 _COUNTS = dict.fromkeys(COUNTS, LONG)
 _DAYS = schemas.columns(date=DATE, **_COUNTS)
@@ -31,11 +30,7 @@ _STATES = schemas.columns(state=TEXT, **_COUNTS)
 _LEDGER = schemas.columns(id=TEXT, state=TEXT, **_COUNTS)
 
 
-@dataclass(frozen=True)
-class _RateJob(StreamJob):
-    submissions: DataFrame
-    model: SentimentModel
-
+class _RateJob(ScoringJob):
     def _upsert(
         self, changes: DataFrame, schema: StructType, previous: str | None, path: str
     ) -> None:
@@ -60,7 +55,7 @@ class DailyRates(_RateJob):
 
     def start(self, comments: DataFrame) -> list[StreamingQuery]:
         def write(batch: DataFrame, previous: str | None, path: str) -> None:
-            changes = daily_tallies(score_corpus(batch, self.submissions, self.model))
+            changes = daily_tallies(score_corpus(batch, self.stories, self.model))
             self._upsert(changes, _DAYS, previous, path)
 
         return [self._publish_batches(comments, "days", write)]
@@ -72,51 +67,33 @@ class DailyRates(_RateJob):
 
 @dataclass(frozen=True)
 class StoryHours(_RateJob):
-    """Each story's sentiment per clock hour, from comments that arrive in ``retrieved_on`` order.
+    """Each story's sentiment per clock hour.
 
     A comment counts if it was fetched within ``patience`` seconds of being written; all others go
-    to the table ``late``. Deciding that from the row itself keeps batch boundaries out of the
-    result, and keeps bad clocks away from the watermark that closes old hours.
+    to the table ``late``. That is decided from the row itself, and each batch appends its own counts.
+    So there is no watermark for a bad clock to push ahead, and the order of arrival never matters.
     """
 
     patience: int = dates.DAY
-    disorder: int = dates.HOUR
 
     def start(self, comments: DataFrame) -> list[StreamingQuery]:
         delay = "try_subtract(retrieved_on, created_utc)"
         on_time = f"coalesce({delay} >= 0 AND {delay} <= {self.patience}, false)"
-        hour = dates.hour_start("time")
-        flagged = (
-            score_comments(usable_facts(comments.where(on_time)), self.model)
-            .selectExpr(
-                "submission_id",
-                "pos",
-                "neg",
-                f"{hour} AS hour_start",
-                f"{dates.event_time(hour)} AS hour_time",
-            )
-            .withWatermark("hour_time", f"{self.patience + self.disorder + dates.HOUR} seconds")
-        )
-        stories = story_copies(self.submissions)
 
-        def write(changed: DataFrame, previous: str | None, path: str) -> None:
-            paired = (f"{name} * copies AS {name}" for name in COUNTS)
-            hours = changed.join(stories, "submission_id")
-            hours.selectExpr("submission_id", "hour_start", *paired).write.parquet(path)
+        def write(batch: DataFrame, previous: str | None, path: str) -> None:
+            corpus = score_corpus(batch, self.stories, self.model)
+            tally(corpus, "submission_id", hour_start=dates.hour_start("time")).write.parquet(path)
 
-        counts = tally(flagged, "submission_id", "hour_start", "hour_time")
         return [
-            self._publish_batches(counts, "hours", write),
+            self._publish_batches(comments.where(on_time), "hours", write),
             self._append(comments.where(f"NOT {on_time}"), "late"),
         ]
 
     def result(self) -> DataFrame:
         """The current size and rates of every story and hour, open hours included."""
-        updates = scan_parquet(self.spark, self._batches("hours").history(), _HOURS)
-        # Counts only grow, so the greatest are the newest.
-        keys = ["submission_id", "hour_start"]
-        newest = aggregate(updates, keys, **{name: f"max({name})" for name in COUNTS})
-        return rates(newest, *keys, "n_comments")
+        counts = scan_parquet(self.spark, self._batches("hours").history(), _HOURS)
+        keys = "submission_id", "hour_start"
+        return rates(pool(counts, *keys), *keys, "n_comments")
 
     def late(self) -> DataFrame:
         """The comments that were not on time."""
@@ -162,7 +139,7 @@ class LatestStateRates(_RateJob):
                 "bigint(neg) AS n_neg",
             )
         )
-        counted, stories = flagged.where("n_comments > 0"), story_ids(self.submissions)
+        counted, stories = flagged.where("n_comments > 0"), story_ids(self.stories)
         added = balanced_join(counted, stories, "submission_id", "left_semi")
         entries = added.selectExpr(*_LEDGER.names)
         if previous:
