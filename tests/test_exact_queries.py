@@ -26,11 +26,14 @@ NEVER_EMPTY = [
 
 # Between them, these take every path that is reserved for tables too large to broadcast.
 JOINING = [
+    "explain_daily_shifts",
     "fit_vocabulary",
     "join_predictions",
     "rate_by_title",
+    "refresh_reports",
     "reports_as_written",
     "term_contributions",
+    "top_phrases_by_flag",
     "validate_inputs",
 ]
 

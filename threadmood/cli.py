@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import importlib
 import inspect
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmood import plans
 from threadmood.jobs import deliveries, plots, publishing, sentiment, validation
+from threadmood.jobs.config import LEGACY_RULES, JobConfig
 from threadmood.jobs.refresh import LiveReports
 from threadmood.jobs.resumable import ReportingRun
 from threadmood.model import TARGETS
-from threadmood.operators import sampling, training
+from threadmood.operators import sampling
 from threadmood.operators.corpus import ScoredCorpus, score_corpus
 from threadmood.operators.versions import RECORD_KINDS
 from threadmood.plans.cleaning import sql_over_comments
@@ -25,7 +27,7 @@ from threadmood.sources import schemas, storage
 from threadmood.sources.archive import Archive
 from threadmood.sources.dumps import scan_lines
 from threadmood.sources.labels import LABEL_HEADER
-from threadmood.sources.models import save_model
+from threadmood.sources.models import describe_saved_model, save_model
 from threadmood.sources.tables import scan_parquet, stream_parquet
 from threadmood.streaming.appends import CommentScorer, DumpCleaner, StoryMatcher
 from threadmood.streaming.rates import DailyRates, LatestStateRates, StoryHours
@@ -62,6 +64,15 @@ def _corpus(spark: SparkSession, args: Arguments) -> ScoredCorpus:
     return score_corpus(archive.comments, archive.submissions, archive.model)
 
 
+def _given(args: Arguments, names: Iterable[str]) -> dict[str, object]:
+    """The named options that the command has and that were set."""
+    return {name: value for name in names if (value := getattr(args, name, None)) is not None}
+
+
+def _config(args: Arguments) -> JobConfig:
+    return JobConfig(**_given(args, (field.name for field in dataclasses.fields(JobConfig))))
+
+
 def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.save:
         result.write.parquet(args.save)
@@ -71,9 +82,8 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Train, score, report and evaluate."""
-    job = sentiment.sentiment_job(
-        spark, args.archive, args.output, args.labels, args.label_column, not args.parts
-    )
+    options = args.labels, args.label_column, not args.parts, _config(args)
+    job = sentiment.sentiment_job(spark, args.archive, args.output, *options)
     job.areas.show()
 
 
@@ -87,13 +97,17 @@ def train(spark: SparkSession, args: Arguments) -> None:
     archive = _archive(spark, args)
     archive.check("forum_comments", "comment_labels")
     storage.require_absent(spark, args.output)
-    settings = training.FitSettings(penalties=tuple(args.penalties))
-    trained = training.train_on_labels(archive.comments, archive.labels, settings)
+    trained = _config(args).train(archive.comments, archive.labels)
     save_model(trained.model, args.output)
     for target in TARGETS:
         print(f"{target.name}: penalty {trained.penalties[target]}, area {trained.cv_auc(target)}")
 
 
+def describe(spark: SparkSession, args: Arguments) -> None:
+    """Show how a saved model was trained, and how well it did."""
+    describe_saved_model(spark, args.model).show()
+
+
 def score(spark: SparkSession, args: Arguments) -> None:
     """Write the scored stage."""
     _corpus(spark, args).rows().write.parquet(args.output)
@@ -181,7 +195,8 @@ def stream(spark: SparkSession, args: Arguments) -> None:
         job = DumpCleaner(spark, args.output, trigger=trigger)
         inputs = {"lines": schemas.DUMP_LINES}
     elif args.job == "match":
-        job = StoryMatcher(spark, args.output, trigger=trigger)
+        options = _given(args, ["lanes", "disorder"])
+        job = StoryMatcher(spark, args.output, trigger=trigger, **options)
         inputs = {"comments": schemas.COMMENTS, "submissions": schemas.SUBMISSIONS}
     else:
         archive = _archive(spark, args)
@@ -202,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     arguments = {
         "archive": {"help": "the folder of the forum's tables"},
         "output": {"help": "the folder to write to"},
+        "model": {"help": "a trained model's folder"},
         "reports": {"help": "the folder of the six CSV reports"},
         "dump": {"help": "a JSON-lines file or a folder of them, plain or bzip2"},
         "comment_dump": {"help": "JSON lines of comments"},
@@ -214,17 +230,38 @@ def _parser() -> argparse.ArgumentParser:
         "--label-column": {"default": LABEL_HEADER, "help": "the header of the label column"},
         "--model": {"help": "a trained model's folder (default: the archive's model_terms)"},
         "--scored": {"help": "a saved scored stage, to spare scoring again"},
-        "--penalties": {"nargs": "+", "type": float, "default": [1.0], "help": "the L2 grid"},
+        "--penalties": {"nargs": "+", "type": float, "help": "the L2 penalties to choose from"},
+        "--thresholds": {"nargs": 2, "type": float, "help": "the positive and the negative one"},
+        "--min-term-rows": {"type": int, "help": "the labeled rows that a term needs"},
+        "--train-share": {"type": float, "help": "the share of the labeled rows to learn from"},
+        "--folds": {"type": int, "help": "the number of cross-validation folds"},
+        "--max-iterations": {"type": int, "help": "the most steps of a fit"},
+        "--seed": {"type": int, "help": "the seed of the split and the folds"},
+        "--regions": {"nargs": "+", "help": "the flairs of the state report (default: US states)"},
+        "--tz": {"help": "the time zone of the daily report (default: UTC)"},
+        "--legacy": {
+            "dest": "rules",
+            "action": "store_const",
+            "const": LEGACY_RULES,
+            "help": "filter, pair and evaluate under the legacy rules",
+        },
+        "--lanes": {"type": int, "help": "match: how many tasks share one story's comments"},
+        "--disorder": {"type": int, "help": "match: by how many seconds rows may be out of order"},
         "--fraction": {"type": float, "default": sampling.FRACTION, "help": "the sample's size"},
-        "--parts": {"action": "store_true", "help": "write reports as many files, in parallel"},
+        "--parts": {"action": "store_true", "help": "write the report by title in parts"},
         "--save": {"help": "a new folder for the result"},
         "--max-files": {"type": int, "help": "the most files to take into one batch"},
         "--once": {"action": "store_true", "help": "stop when the files at hand are done"},
     }
+    fitting = (
+        "--thresholds --min-term-rows --train-share --folds --penalties --max-iterations --seed"
+        " --legacy"
+    )
     commands = {
-        run: "archive output --labels --label-column --parts",
+        run: f"archive output --labels --label-column --parts --regions --tz {fitting}",
         trial: "archive output --fraction",
-        train: "archive output --penalties",
+        train: f"archive output {fitting}",
+        describe: "model",
         score: "archive output --model",
         publish: "archive output --model --parts",
         publish_dumps: "archive comment_dump submission_dump output --model --parts",
@@ -237,7 +274,7 @@ def _parser() -> argparse.ArgumentParser:
         validate: "archive output",
         sql: "archive statement --save",
         query: "archive name --save",
-        stream: "archive job output --model --max-files --once",
+        stream: "archive job output --model --max-files --once --lanes --disorder",
     }
     parser = argparse.ArgumentParser(prog="threadmood", description="Forum sentiment on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")

@@ -19,19 +19,23 @@ from threadmood.sources.reports import require_no_reports, write_reports
 log = logging.getLogger(__name__)
 
 
-def publish_reports(scored: Scored, folder: str, single_file: bool = True) -> DataFrame:
-    """Write the six CSV reports from one pass over the scored rows, and return them stacked.
+def publish_stacked(pending: DataFrame, folder: str, single_file: bool = True) -> DataFrame:
+    """Compute stacked reports once, write them as six CSV reports, and return them.
 
     An existing report is never overwritten. The report by title grows with the forum; without
-    ``single_file`` every report is written as sorted parts, in parallel.
+    ``single_file`` it is written as sorted parts, in parallel.
     """
-    pending = six_reports(scored)
     require_no_reports(pending.sparkSession, folder)
     reports = materialize(pending)
     write_reports(reports, folder, single_file)
     return reports
 
 
+def publish_reports(scored: Scored, folder: str, single_file: bool = True) -> DataFrame:
+    """Write the six CSV reports from one pass over the scored rows, and return them stacked."""
+    return publish_stacked(six_reports(scored), folder, single_file)
+
+
 @dataclass(frozen=True)
 class DumpReports:
     """The stacked reports of two dumps, and the number of bad lines in each."""

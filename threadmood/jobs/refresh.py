@@ -44,7 +44,7 @@ class LiveReports:
 
     archive: Archive
     folder: str
-    single_file: bool = True
+    single_file: bool = False
 
     @property
     def snapshots(self) -> Snapshots:

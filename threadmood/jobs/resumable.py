@@ -28,7 +28,7 @@ class ReportingRun:
 
     archive: Archive
     folder: str
-    single_file: bool = True
+    single_file: bool = False
 
     def attempts(self, stage: str) -> Snapshots:
         """Where the attempts at a stage lie: ``enriched``, ``scored`` or ``reports``."""

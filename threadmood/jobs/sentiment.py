@@ -8,12 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmood.execution import concurrently
-from threadmood.jobs.publishing import publish_reports
+from threadmood.functions.syntax import double
+from threadmood.jobs.config import JobConfig
+from threadmood.jobs.publishing import publish_stacked
+from threadmood.model import TARGET_NAMES
 from threadmood.operators import evaluation, roc
-from threadmood.operators.corpus import score_corpus
 from threadmood.operators.examples import SEED
 from threadmood.operators.sampling import FRACTION, sample_inputs
-from threadmood.operators.training import Training, train_on_labels
+from threadmood.operators.training import Training
 from threadmood.sources import storage
 from threadmood.sources.archive import Archive
 from threadmood.sources.labels import LABEL_HEADER, project_labels, scan_labels_csv
@@ -31,10 +33,16 @@ class SentimentRun:
     curves: DataFrame
     areas: DataFrame
 
+    def summary(self) -> DataFrame:
+        """The reports, each row with the size of the vocabulary and both held-out areas."""
+        areas = dict(self.areas.select("target", "auc").collect())
+        columns = (f"{double(areas[name])} AS auc_{name}" for name in TARGET_NAMES)
+        return self.reports.selectExpr("*", f"{self.training.features.n_features}L n_terms", *columns)
 
-def holdout_points(training: Training) -> DataFrame:
+
+def holdout_points(training: Training, target_class: int = 1) -> DataFrame:
     """The ROC points of a trained model on the rows that were kept from it."""
-    outcomes = evaluation.holdout_outcomes(training.features.examples, training.model)
+    outcomes = evaluation.holdout_outcomes(training.features.examples, training.model, target_class)
     return roc.roc_points(outcomes)
 
 
@@ -44,6 +52,7 @@ def sentiment_pipeline(
     labels: DataFrame,
     output: str,
     single_file: bool = True,
+    config: JobConfig = JobConfig(),
 ) -> SentimentRun:
     """Run the job on tables.
 
@@ -52,11 +61,11 @@ def sentiment_pipeline(
     spark = comments.sparkSession
     require_no_reports(spark, output)
     storage.require_absent(spark, f"{output}/model", f"{output}/roc_curve", f"{output}/roc_auc")
-    training = train_on_labels(comments, labels)
-    corpus = score_corpus(comments, submissions, training.model)
+    training = config.train(comments, labels)
+    pending = config.reports(comments, submissions, training.model)
 
     def evaluate() -> tuple[DataFrame, DataFrame]:
-        points = holdout_points(training)
+        points = holdout_points(training, config.rules.roc_class)
         return (
             stage_parquet(roc.roc_curve(points), f"{output}/roc_curve"),
             stage_parquet(roc.roc_auc(points), f"{output}/roc_auc"),
@@ -65,7 +74,7 @@ def sentiment_pipeline(
     reports, (curves, areas), _ = concurrently(
         spark,
         [
-            partial(publish_reports, corpus, output, single_file),
+            partial(publish_stacked, pending, output, single_file),
             evaluate,
             partial(save_model, training.model, f"{output}/model"),
         ],
@@ -80,13 +89,20 @@ def sentiment_job(
     labels_csv: str | None = None,
     label_column: str = LABEL_HEADER,
     single_file: bool = True,
+    config: JobConfig = JobConfig(),
 ) -> SentimentRun:
-    """Run the job on an archive and the raters' CSV file, by default ``labels.csv`` inside it."""
-    archive = Archive(spark, input_folder)
+    """Run the job on an archive and the raters' CSV file.
+
+    That file defaults to ``labels.csv`` in the archive; without one, the stored labels are used.
+    """
+    archive, ratings = Archive(spark, input_folder), labels_csv or f"{input_folder}/labels.csv"
     archive.check("forum_comments", "forum_submissions")
-    ratings = scan_labels_csv(spark, labels_csv or f"{input_folder}/labels.csv")
-    labels = project_labels(ratings, label_col=label_column)
-    return sentiment_pipeline(archive.comments, archive.submissions, labels, output, single_file)
+    if labels_csv or storage.exists(spark, ratings):
+        labels = project_labels(scan_labels_csv(spark, ratings), label_col=label_column)
+    else:
+        labels = archive.labels
+    tables = archive.comments, archive.submissions, labels
+    return sentiment_pipeline(*tables, output, single_file, config)
 
 
 def write_samples(
@@ -105,4 +121,5 @@ def trial_run(
 ) -> SentimentRun:
     """Rehearse the job on samples, kept in ``samples`` so that the archive is read only once."""
     sampled = write_samples(archive, f"{output}/samples", fraction, seed)
-    return sentiment_pipeline(sampled.comments, sampled.submissions, archive.labels, output)
+    tables = sampled.comments, sampled.submissions, archive.labels
+    return sentiment_pipeline(*tables, output, single_file=False)

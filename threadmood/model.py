@@ -55,6 +55,18 @@ def per_target(columns: Callable[[Target], Mapping[str, str]]) -> str:
     return unfold({"target": literal(target.name), **columns(target)} for target in TARGETS)
 
 
+@dataclass(frozen=True)
+class TrainingRecord:
+    """How a classifier was fitted: its settings, its rows, and its cross-validated ROC area."""
+
+    penalty: float | None = None
+    max_iterations: int | None = None
+    n_folds: int | None = None
+    n_labeled: int | None = None
+    n_train: int | None = None
+    cv_auc: float | None = None
+
+
 @dataclass(frozen=True)
 class SentimentModel:
     """Term weights with the intercepts and probability thresholds that go with them.
@@ -71,6 +83,9 @@ class SentimentModel:
     )
     orders: tuple[int, ...] = MODEL_ORDERS
     max_lookup_terms: int = MAX_VOCABULARY
+    records: Mapping[Target, TrainingRecord] = field(
+        default_factory=lambda: dict.fromkeys(TARGETS, TrainingRecord())
+    )
 
     @property
     def weights(self) -> DataFrame:

@@ -97,9 +97,11 @@ class FeatureSet:
         return replace(self, rows=rows, n_features=self.n_features + 1)
 
 
-def featurize(examples: Examples, orders: Sequence[int] = MODEL_ORDERS) -> FeatureSet:
+def featurize(
+    examples: Examples, orders: Sequence[int] = MODEL_ORDERS, min_rows: int = MIN_ROWS_PER_TERM
+) -> FeatureSet:
     """Fit the vocabulary on all examples, held out or not, and vectorize them once."""
-    vocabulary = fit_vocabulary(spread_rows(examples.rows, examples.n_rows), orders)
+    vocabulary = fit_vocabulary(spread_rows(examples.rows, examples.n_rows), orders, min_rows)
     rows = materialize(vectorize(examples.rows, vocabulary).drop("id", "body"))
     tasks = max(1, math.ceil(examples.n_rows / _ROWS_PER_FIT_TASK))
     return FeatureSet(examples, vocabulary, rows.coalesce(tasks), len(vocabulary.terms))

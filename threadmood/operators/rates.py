@@ -86,7 +86,10 @@ def _summed_counts() -> list[Column]:
 
 
 def report_tallies(
-    rows: DataFrame, regions: DataFrame | None = None, reports: Sequence[str] = tuple(REPORT_KEYS)
+    rows: DataFrame,
+    regions: DataFrame | None = None,
+    reports: Sequence[str] = tuple(REPORT_KEYS),
+    tz: str = "UTC",
 ) -> DataFrame:
     """The counts of several reports, by default all six, from one pass over row tallies.
 
@@ -96,7 +99,7 @@ def report_tallies(
     name = " ".join(f"WHEN grouping({REPORT_KEYS[r]}) = 0 THEN {literal(r)}" for r in reports)
     key_text = ", ".join(f"string({key})" for key in keys)
     stacked = (
-        epoch_to_date(rows)
+        epoch_to_date(rows, tz=tz)
         .groupingSets([[key] for key in keys], *keys)
         .agg(F.expr(f"CASE {name} END AS report"), *_summed_counts())
         .selectExpr("report", f"coalesce({key_text}) AS report_key", *COUNTS)
@@ -105,9 +108,9 @@ def report_tallies(
     return kept.selectExpr("report", "report_key", *COUNTS)
 
 
-def report_rates(rows: DataFrame, regions: DataFrame | None = None) -> DataFrame:
+def report_rates(rows: DataFrame, regions: DataFrame | None = None, tz: str = "UTC") -> DataFrame:
     """The six stacked reports of row tallies, with each group's size and rates."""
-    return rates(report_tallies(rows, regions), "report", "report_key", "n_comments")
+    return rates(report_tallies(rows, regions, tz=tz), "report", "report_key", "n_comments")
 
 
 def six_reports(scored: Scored, regions: DataFrame | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from threadmood.execution import concurrently
 from threadmood.functions.syntax import double, unfold
 from threadmood.functions.vectors import dot_products
-from threadmood.model import TARGETS, SentimentModel, Target, per_target
+from threadmood.model import TARGETS, SentimentModel, Target, TrainingRecord, per_target
 from threadmood.operators.examples import (
     HELD_OUT,
     counted_examples,
@@ -178,7 +178,7 @@ class Training:
 
     def cv_auc(self, target: Target) -> float | None:
         """The mean cross-validated ROC area of the target's chosen penalty."""
-        return mean_area(self.areas, target, self.penalties[target])
+        return self.model.records[target].cv_auc
 
     def coefficients(self) -> DataFrame:
         """Per target and term, and for the intercept: ``n_rows``, ``weight`` and ``cv_auc``."""
@@ -239,10 +239,23 @@ def train_model(features: FeatureSet, settings: FitSettings = FitSettings()) ->
     terms = features.vocabulary.entries
     for target, classifier in classifiers.items():
         terms = terms.append_column(target.weight, pa.array(classifier.weights))
+    examples, folds = features.examples, features.examples.training_folds
+    records = {
+        target: TrainingRecord(
+            penalty=penalty,
+            max_iterations=settings.max_iter,
+            n_folds=len(folds) if areas else 0,
+            n_labeled=examples.n_rows,
+            n_train=sum(examples.class_sizes(target, folds)),
+            cv_auc=mean_area(areas, target, penalty),
+        )
+        for target, penalty in penalties.items()
+    }
     model = SentimentModel(
         spark.createDataFrame(terms),
         intercepts={target: classifier.intercept for target, classifier in classifiers.items()},
         orders=features.vocabulary.orders,
+        records=records,
     )
     return Training(model, features, areas, penalties)
 

@@ -6,14 +6,17 @@ from collections.abc import Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from threadmood.execution import materialize
 from threadmood.functions.arithmetic import clamp, percent
 from threadmood.functions.syntax import literal, literals, unfold
 from threadmood.model import TARGETS, per_target
 from threadmood.operators.corpus import COUNTS, Scored, in_regions, row_tallies
 from threadmood.operators.filters import exclude_dates
-from threadmood.operators.grouping import aggregate, with_groups
+from threadmood.operators.grouping import aggregate, running_totals, with_groups
 from threadmood.operators.rates import daily_tallies, rates, report_tallies
+from threadmood.operators.skew import balanced_join
 
 FACTORS = ("day", "state", "comment_score", "story_score", "gilded")
 PERCENTILES = (5, 25, 50, 75, 95, 99)
@@ -24,6 +27,35 @@ def state_days(scored: Scored, regions: DataFrame | None = None) -> DataFrame:
     return exclude_dates(daily_tallies(in_regions(scored, regions), "state"))
 
 
+def explain_daily_shifts(scored: Scored, window_days: int = 7) -> DataFrame:
+    """Per trustworthy UTC date and title, the title's part in that date's change of mood.
+
+    A comment's net is 100 * (pos - neg). ``baseline`` is the mean net of the calendar window before
+    the date, and ``shift`` is how far the date's own mean lies from it. The ``contribution`` values
+    of a date add up to its shift, and ``rank`` orders them by size, with ties at nine decimals. A
+    date without comments in its window gives no rows.
+    """
+    titles = exclude_dates(daily_tallies(scored, "title"))
+    titles = materialize(titles.selectExpr("*", "100 * (n_pos - n_neg) AS net"))
+    days = aggregate(titles, ["date"], day_rows="sum(n_comments)", day_net="sum(net)")
+    following = f"explode(sequence(1, {window_days})) AS ahead"
+    earlier = days.selectExpr("*", following).withColumn("date", F.expr("date_add(date, ahead)"))
+    baselines = aggregate(earlier, ["date"], baseline="sum(day_net) / sum(day_rows)")
+    shifts = days.join(baselines, "date").selectExpr(
+        "unix_date(date) AS day", "day_rows", "baseline", "day_net / day_rows - baseline AS shift"
+    )
+    dated = titles.selectExpr("*", "unix_date(date) AS day")
+    parts = balanced_join(dated, materialize(shifts), "day", right_is_even=True)
+    parts = parts.selectExpr("*", "(net - n_comments * baseline) / day_rows AS contribution")
+    parts = parts.selectExpr("*", "bigint(round(abs(contribution) * 1e9)) AS size")
+    level = "concat(day, ' ', size) AS level"
+    sizes = aggregate(parts, ["day", "size"], n_titles="count(*)")
+    ranks = running_totals(sizes, "day", "size", so_far="n_titles")
+    ranks = ranks.selectExpr(level, "int(so_far - n_titles + 1) AS rank")
+    ranked = balanced_join(parts.selectExpr("*", level), ranks, "level", right_is_even=True)
+    return ranked.select("date", "title", "n_comments", "baseline", "shift", "contribution", "rank")
+
+
 def rolling_state_rates(days: DataFrame, window_days: int = 7) -> DataFrame:
     """For each row of ``state_days``, the rates of the calendar window that ends on its date.
 

@@ -15,7 +15,7 @@ def plot_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the reports, read them back, and write and return the table behind each chart."""
     output = new_workspace(spark, "plots")
     scored = score_comments(spark, folder)
-    publishing.publish_reports(scored, f"{output}/reports")
+    publishing.publish_reports(scored, f"{output}/reports", single_file=False)
     shapes = Archive(spark, folder).table("state_shapes")
     tables = plots.plot_tables(f"{output}/reports", f"{output}/plots", shapes, scored)
     return plots.stack_plots(tables)
@@ -53,6 +53,11 @@ def state_trends(spark: SparkSession, folder: str) -> DataFrame:
     return trends.state_trends(trends.state_days(scored_archive(spark, folder)))
 
 
+def explain_daily_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each day's net sentiment moved from the week before, and which titles moved it."""
+    return trends.explain_daily_shifts(scored_archive(spark, folder))
+
+
 def factor_association(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly day, state, scores and award level are each associated with the two flags."""
     return trends.factor_association(scored_archive(spark, folder))

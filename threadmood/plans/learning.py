@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from threadmood.execution import spread
 from threadmood.jobs import sentiment
 from threadmood.model import TARGETS
-from threadmood.operators import evaluation, examples, experiments, features, roc, training
+from threadmood.operators import (
+    backtest,
+    evaluation,
+    examples,
+    experiments,
+    features,
+    roc,
+    training,
+)
+from threadmood.sources import models
 from threadmood.sources.archive import Archive
 from threadmood.sources.models import persist_model, save_model
 from threadmood.sources.storage import new_workspace
@@ -24,7 +33,7 @@ def _vocabulary(archive: Archive) -> features.Vocabulary:
 
 
 def _train(
-    archive: Archive, settings: training.FitSettings = training.UNVALIDATED
+    archive: Archive, settings: training.FitSettings = training.FitSettings()
 ) -> training.Training:
     return training.train_on_labels(archive.comments, archive.labels, settings)
 
@@ -57,11 +66,27 @@ def vectorize_comments(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_sentiment_models(spark: SparkSession, folder: str) -> DataFrame:
     """Train, cross-validate and save both classifiers; return their weights and validated areas."""
-    trained = _train(Archive(spark, folder), training.FitSettings())
+    trained = _train(Archive(spark, folder))
     save_model(trained.model, new_workspace(spark, "model"))
     return trained.coefficients()
 
 
+def describe_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and save a model, describe it from its files, and confirm that nothing was lost."""
+    trained, home = _train(Archive(spark, folder)).model, new_workspace(spark, "model")
+    save_model(trained, home)
+    loaded = models.describe_saved_model(spark, home)
+    before = models.describe_model(trained).selectExpr("target", "struct(*) AS before")
+    same = f"struct({', '.join(loaded.columns)}) <=> before AS same_as_trained"
+    return loaded.join(before, "target").selectExpr(*loaded.columns, same)
+
+
+def backtest_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How classifiers that have seen only earlier labeled comments do on each month's."""
+    archive = Archive(spark, folder)
+    return backtest.backtest_by_month(archive.comments, archive.labels)
+
+
 def cross_validate_penalties(spark: SparkSession, folder: str) -> DataFrame:
     """Choose each classifier's penalty by five-fold ROC area, and refit and save the winners."""
     trained = _train(Archive(spark, folder), training.PENALTY_SEARCH)

@@ -6,29 +6,44 @@ line per target, and is written last: a folder without it is an unfinished save.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from dataclasses import asdict, fields
 
-from threadmood.functions.syntax import double, literals
-from threadmood.model import TARGETS, SentimentModel, per_target
+from pyspark.sql import DataFrame, SparkSession
+
+from threadmood.model import TARGETS, SentimentModel, Target, TrainingRecord
 from threadmood.sources import schemas, storage
+from threadmood.sources.constants import typed_rows
 from threadmood.sources.tables import scan_parquet
 
-_CLASSIFIERS = "target string, intercept double, threshold double, orders array<int>"
+_DESCRIPTION = (
+    "target string, penalty double, max_iterations int, n_folds int, threshold double,"
+    " n_labeled bigint, n_terms bigint, n_train bigint, cv_auc double"
+)
+_CLASSIFIERS = f"{_DESCRIPTION}, intercept double, orders array<int>"
+
+
+def _classifiers(model: SentimentModel, schema: str) -> DataFrame:
+    shared = {"n_terms": model.terms.count(), "orders": model.orders}
+    names = [column.split()[0] for column in schema.split(",")]
+
+    def row(target: Target) -> list:
+        own = {"intercept": model.intercepts[target], "threshold": model.thresholds[target]}
+        known = {"target": target.name, **shared, **own, **asdict(model.records[target])}
+        return [known[name] for name in names]
+
+    return typed_rows(model.terms.sparkSession, map(row, TARGETS), schema)
+
+
+def describe_model(model: SentimentModel) -> DataFrame:
+    """A row per classifier with its settings and validation; null for what is not recorded."""
+    return _classifiers(model, _DESCRIPTION)
 
 
 def save_model(model: SentimentModel, folder: str) -> None:
-    """Write the vocabulary, weights, intercepts and thresholds to a new folder."""
-    spark = model.terms.sparkSession
-    storage.require_absent(spark, f"{folder}/terms", f"{folder}/classifiers")
+    """Write the vocabulary, the classifiers and the record of their training to a new folder."""
+    storage.require_absent(model.terms.sparkSession, f"{folder}/terms", f"{folder}/classifiers")
     model.terms.coalesce(1).write.parquet(f"{folder}/terms")
-    classifiers = per_target(
-        lambda target: {
-            "intercept": double(model.intercepts[target]),
-            "threshold": double(model.thresholds[target]),
-            "orders": f"array({literals(model.orders)})",
-        }
-    )
-    spark.sql(f"SELECT {classifiers}").write.json(f"{folder}/classifiers")
+    _classifiers(model, _CLASSIFIERS).coalesce(1).write.json(f"{folder}/classifiers")
 
 
 def load_model(spark: SparkSession, folder: str) -> SentimentModel:
@@ -38,14 +53,21 @@ def load_model(spark: SparkSession, folder: str) -> SentimentModel:
     saved = {row.target: row for row in rows}
     if set(saved) != {target.name for target in TARGETS}:
         raise FileNotFoundError(f"no complete model in {folder}")
+    recorded = [field.name for field in fields(TrainingRecord)]
     return SentimentModel(
         scan_parquet(spark, f"{folder}/terms", schemas.MODEL_TERMS),
         intercepts={target: saved[target.name].intercept for target in TARGETS},
         thresholds={target: saved[target.name].threshold for target in TARGETS},
         orders=tuple(rows[0].orders),
+        records={t: TrainingRecord(*(saved[t.name][name] for name in recorded)) for t in TARGETS},
     )
 
 
+def describe_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Describe a model from its folder alone, without labels or training."""
+    return describe_model(load_model(spark, folder))
+
+
 def persist_model(model: SentimentModel, folder: str) -> SentimentModel:
     """Save a model and return it as loaded back."""
     save_model(model, folder)

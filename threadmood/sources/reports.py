@@ -67,7 +67,10 @@ def require_no_reports(spark: SparkSession, folder: str) -> None:
 
 
 def write_reports(reports: DataFrame, folder: str, single_file: bool = True) -> None:
-    """Write stacked reports as six CSV folders. They are read six times, so materialize them."""
+    """Write stacked reports as six CSV folders. They are read six times, so materialize them.
+
+    Without ``single_file``, the one report that grows with the forum, by title, comes in parts.
+    """
 
     def write(report: Report) -> None:
         rows = reports.where(f"report = {literal(report.name)}").selectExpr(
@@ -75,7 +78,8 @@ def write_reports(reports: DataFrame, folder: str, single_file: bool = True) ->
             "positive AS Positive",
             "negative AS Negative",
         )
-        write_report_csv(rows, report.path(folder), report.header, single_file)
+        in_one = single_file or report.name != "total"
+        write_report_csv(rows, report.path(folder), report.header, in_one)
 
     require_no_reports(reports.sparkSession, folder)
     concurrently(reports.sparkSession, [partial(write, report) for report in REPORTS.values()])
