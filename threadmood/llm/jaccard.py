@@ -67,8 +67,11 @@ class JoinSettings:
             raise ValueError("percent must be from 1 to 100, and width at least 1")
 
 
-def _profiles(docs: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
-    """A row per document. One that shares enough shingles to link has a digest, set and prefix."""
+def _profiles(docs: DataFrame, settings: JoinSettings, scratch: Scratch) -> tuple[DataFrame, int]:
+    """A row per document, and a number of buckets that suits the corpus.
+
+    Only a document that shares enough shingles to link has a digest, its set and its prefix.
+    """
     spark, percent = docs.sparkSession, settings.percent
 
     def sets_of(block: pa.Table) -> Lists:
@@ -102,7 +105,7 @@ def _profiles(docs: DataFrame, settings: JoinSettings, scratch: Scratch) -> Data
         unused_bits = max(64 - (_BUCKETS_PER_SHINGLE * (corpus.n_words + 1)).bit_length(), 1)
         n_shards = shard_count(spark, corpus.n_words, settings.block_words)
         described = with_frequencies(corpus.rows, buckets_of, n_shards, describe, _PROFILES)
-        return scratch.table(described)
+        return scratch.table(described), corpus.n_buckets
 
 
 def _tile_links(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,28 +119,40 @@ def _tile_links(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Join:
-    """The tables that a join is made from. A distinct set is named by its ``digest``."""
+    """The tables that a join is made from.
+
+    ``sets`` has each distinct set that may link, under its ``digest`` and its first document as
+    ``node``. It lies in buckets of the digest, so a set moves only into its tiles. ``members`` lists
+    the sets of each ``anchor``; the lowest anchor of a set ``is_home``.
+    """
 
     def __init__(self, docs: DataFrame, settings: JoinSettings, scratch: Scratch):
         self.settings, self.scratch = settings, scratch
-        self.profiles = _profiles(docs, settings, scratch)
-        candidates = self.profiles.where("digest IS NOT NULL")
-        self.firsts = scratch.table(aggregate(candidates, ["digest"], node="min(doc_id)"))
-        sets = candidates.withColumnRenamed("doc_id", "node").join(self.firsts, ["digest", "node"])
-        self.sets = scratch.table(sets.dropDuplicates(["digest", "node"]))
+        self.profiles, n_buckets = _profiles(docs, settings, scratch)
+        self.candidates = self.profiles.where("digest IS NOT NULL")
+        alike = {name: f"first({name})" for name in ("n_shingles", "shingles", "prefix")}
+        sets = aggregate(self.candidates, ["digest"], node="min(doc_id)", **alike)
+        self.sets = scratch.bucketed(sets, "digest", n_buckets)
         self.members = scratch.table(self._neighbourhoods())
 
-    def copies(self) -> DataFrame:
-        """Each document that may link, with the first ``node`` that has the same set."""
-        held = self.profiles.where("digest IS NOT NULL").select("doc_id", "digest")
-        return balanced_join(held, self.firsts, "digest", right_is_even=True)
+    def repeats(self) -> DataFrame:
+        """Each ``doc_id`` whose set an earlier document has, with the first of those as ``node``."""
+        held, firsts = self.candidates.select("doc_id", "digest"), self.sets.select("digest", "node")
+        return balanced_join(held, firsts, "digest", right_is_even=True).where("doc_id != node")
 
     def _neighbourhoods(self) -> DataFrame:
-        postings = self.sets.selectExpr("xxhash64(digest) AS holder", "explode(prefix) AS shingle")
+        holder = "xxhash64(digest) AS holder"
+        postings = self.sets.selectExpr(holder, "explode(prefix) AS shingle")
         anchors = aggregate(postings, ["shingle"], anchor="min(holder)", holders="count(*)")
-        elected = balanced_join(postings, anchors.where("holders > 1"), "shingle", right_is_even=True)
-        sizes = self.sets.selectExpr("xxhash64(digest) AS holder", "digest", "node", "n_shingles")
-        return elected.select("holder", "anchor").distinct().join(sizes, "holder").drop("holder")
+        anchors = anchors.where("holders > 1")
+        elected = balanced_join(postings, anchors, "shingle", right_is_even=True)
+        described = "digest", "node", "n_shingles"
+        return (
+            aggregate(elected, ["holder"], anchors="sort_array(collect_set(anchor))")
+            .join(self.sets.selectExpr(holder, *described), "holder")
+            .selectExpr(*described, "posexplode(anchors) AS (place, anchor)")
+            .selectExpr(*described, "anchor", "place = 0 AS is_home")
+        )
 
     def _sides(self, condition: str) -> str:
         """An aggregate: into how many sides of tiles the members that meet a condition are cut."""
@@ -149,8 +164,34 @@ class _Join:
         per_anchor = self.scratch.table(aggregate(members, ["anchor"], **totals))
         return balanced_join(members, per_anchor, "anchor", right_is_even=True)
 
-    def sized_members(self) -> DataFrame:
-        return self.scratch.table(self._with_totals(self.members, n_sides=self._sides("true")))
+    def home_tiles(self) -> DataFrame:
+        """The sets that share a home as one tile or, if they are many, cut in two unrelated ways."""
+        totals = {"n_sets": "count(*)", "n_sides": self._sides("true")}
+        cut = "explode(if(n_sides = 1, array(0), array(0, 1))) AS cut"
+        side = "cut * n_sides + pmod(xxhash64(anchor, digest, cut), n_sides) AS side"
+        return (
+            self._with_totals(self.members.where("is_home"), **totals)
+            .where("n_sets > 1")
+            .selectExpr("*", cut)
+            .selectExpr("anchor", "digest", side)
+            .selectExpr("*", "side AS low", "side AS high")
+        )
+
+    def unsettled(self, roots: DataFrame) -> DataFrame:
+        """The neighbourhoods that may still hide a link between components.
+
+        A member ``is_open`` if it is not in the component that most of its neighbourhood is in.
+        """
+        labelled = balanced_join(self.members, roots, "node", "left")
+        labelled = self.scratch.table(labelled.withColumn("parent", F.coalesce("parent", "node")))
+        sizes = labelled.groupBy("anchor", "parent").count()
+        largest = "max(struct(count, parent)).parent"
+        divided = aggregate(sizes, ["anchor"], majority=largest, n="count(*)").where("n > 1")
+        was_one_tile = f"bool_and(is_home) AND {self._sides('true')} = 1"
+        done = aggregate(labelled, ["anchor"], done=was_one_tile).where("done")
+        pending = self.scratch.table(divided.join(done, "anchor", "left_anti"))
+        marked = balanced_join(labelled, pending, "anchor", right_is_even=True)
+        return marked.selectExpr("anchor", "digest", "n_shingles", "parent != majority AS is_open")
 
     def all_tiles(self, members: DataFrame) -> DataFrame:
         """Tiles that hold each pair of a neighbourhood once, if at least one of the two ``is_open``."""
@@ -187,39 +228,21 @@ class _Join:
         return self.per_tile(tiles, sets, span, "node bigint, parent bigint")
 
 
-def _sampled_tiles(members: DataFrame) -> DataFrame:
-    """A small neighbourhood as one tile, and a large one cut into tiles in two unrelated ways."""
-    cut = "explode(if(n_sides = 1, array(0), array(0, 1))) AS cut"
-    side = "cut * n_sides + pmod(xxhash64(anchor, digest, cut), n_sides) AS side"
-    tiles = members.selectExpr("*", cut).selectExpr("anchor", "digest", side)
-    return tiles.selectExpr("*", "side AS low", "side AS high")
-
-
-def _outside_majority(members: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
-    """Mark as ``is_open`` the members that are not yet in their neighbourhood's largest component."""
-    labelled = members.join(roots, "node", "left").withColumn("parent", F.coalesce("parent", "node"))
-    labelled = scratch.table(labelled)
-    sizes = labelled.groupBy("anchor", "parent").count()
-    largest = aggregate(sizes, ["anchor"], majority="max(struct(count, parent)).parent")
-    marked = balanced_join(labelled, largest, "anchor", right_is_even=True)
-    return scratch.table(marked.selectExpr(*members.columns, "parent != majority AS is_open"))
-
-
 def similarity_components(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach.
 
-    A huge group of near copies is never compared pair by pair. Tiles that hold each member twice
-    connect most of it, and only the members that this leaves outside meet all the others.
+    A huge group of near copies is never compared pair by pair. A first round, in which each set is
+    in two tiles at most, connects most of it. Only the sets left outside then meet all their
+    neighbours, so no link that could change a component is missed.
     """
     with Scratch(docs.sparkSession, "jaccard") as scratch:
         join = _Join(docs, settings, scratch)
-        members = join.sized_members()
-        copies = join.copies().where("doc_id != node").selectExpr("doc_id AS node", "node AS parent")
-        edges = copies.unionByName(join.spanning_edges(_sampled_tiles(members)))
+        copies = join.repeats().selectExpr("doc_id AS node", "node AS parent")
+        edges = copies.unionByName(join.spanning_edges(join.home_tiles()))
         roots = connected_components(edges, scratch)
-        crowded = _outside_majority(members.where("n_sides > 1"), roots, scratch)
-        if crowded.where("is_open").count():
-            edges = roots.unionByName(join.spanning_edges(join.all_tiles(crowded)))
+        unsettled = scratch.table(join.unsettled(roots))
+        if unsettled.count():
+            edges = roots.unionByName(join.spanning_edges(join.all_tiles(unsettled)))
             roots = connected_components(edges, scratch)
         sizes = join.profiles.select("doc_id", "n_shingles")
         rooted = balanced_join(sizes, roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -264,5 +287,5 @@ def similar_pairs(
         tiles = join.all_tiles(join.members.withColumn("is_open", F.lit(True)))
         schema = "left_id bigint, right_id bigint, n_common bigint, n_union bigint"
         links = join.per_tile(tiles, sets, list_links, schema)
-        repeats = join.copies().where("doc_id != node").selectExpr("doc_id", "node AS same_as")
+        repeats = join.repeats().selectExpr("doc_id", "node AS same_as")
         return stored(links, "links"), stored(repeats, "repeats")
