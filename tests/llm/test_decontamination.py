@@ -25,7 +25,10 @@ def shingle_set(text: str | None) -> set:
 def test_matches_equal_brute_force_in_any_number_of_blocks(spark):
     items = [*(prose(f"item {size}", size) for size in range(5, 200, 7)), *ODD_TEXTS[:5]]
     texts = [
-        *(f"{prose(n, 300)} {edited(item, n, n % 4)} {prose(-n, 9)}" for n, item in enumerate(items[:28])),
+        *(
+            f"{prose(n, 300)} {edited(item, n, n % 4)} {prose(-n, 9)}"
+            for n, item in enumerate(items[:28])
+        ),
         f"{prose('long', 50_000)} {items[1].upper().replace(' ', ', ')}! {items[0]}",
         *ODD_TEXTS,
         prose("clean", 500),
@@ -40,8 +43,12 @@ def test_matches_equal_brute_force_in_any_number_of_blocks(spark):
         if item and 100 * len(own & item) >= 80 * len(item)
     }
     assert len(expected) > 20
-    for settings in decontamination.SearchSettings(), decontamination.SearchSettings(block_bytes=6_000):
-        found = decontamination.find_benchmark_items(documents(spark, rows), benchmark(spark, listed), settings)
+    for settings in decontamination.SearchSettings(), decontamination.SearchSettings(
+        block_bytes=6_000
+    ):
+        found = decontamination.find_benchmark_items(
+            documents(spark, rows), benchmark(spark, listed), settings
+        )
         assert bag(found) == expected
 
 

@@ -60,7 +60,9 @@ def test_pairs_hold_every_link_between_different_sets_once(spark, shuffled_joins
     links, repeats = jaccard.similar_pairs(documents(spark, rows), SMALL_TASKS)
     assert bag(links) == Counter(links_of({doc_id: own for own, doc_id in firsts.items()}))
     wordless = firsts[frozenset()]
-    assert bag(repeats) == Counter(pair for pair in same_as.items() if pair[1] not in (pair[0], wordless))
+    assert bag(repeats) == Counter(
+        pair for pair in same_as.items() if pair[1] not in (pair[0], wordless)
+    )
 
 
 def test_empty_table_stays_empty(spark):

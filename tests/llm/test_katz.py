@@ -66,10 +66,16 @@ class PlainKatz:
 
 @pytest.mark.parametrize("order", [1, 3])
 def test_stored_model_scores_like_the_textbook(spark, tmp_path, order):
-    training = [*(prose(seed, 60, 2_000) for seed in range(80)), *["Again and again"] * 9, *ODD_TEXTS]
+    training = [
+        *(prose(seed, 60, 2_000) for seed in range(80)),
+        *["Again and again"] * 9,
+        *ODD_TEXTS,
+    ]
     texts = [*training[::7], *ODD_TEXTS, prose("new", 4_000, 3_000), "again and never seen"]
     folder = str(tmp_path / "model")
-    katz.fit_katz(documents(spark, [(1, text) for text in training]), folder, order, block_words=900)
+    katz.fit_katz(
+        documents(spark, [(1, text) for text in training]), folder, order, block_words=900
+    )
     rows = [*enumerate(texts), (None, texts[0]), (0, texts[0])]
     scores = katz.load_katz(spark, folder).score(documents(spark, rows), block_words=900).collect()
     plain = PlainKatz(training, order)

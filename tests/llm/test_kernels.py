@@ -72,7 +72,9 @@ def test_perfect_hash_is_minimal_and_small(n_keys):
 
 
 @unhurried
-@given(st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=2, max_size=70), st.integers(1, 100))
+@given(
+    st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=2, max_size=70), st.integers(1, 100)
+)
 def test_tree_join_finds_each_similar_pair_once(sets, percent):
     signatures = Signatures(as_lists(sets), percent)
     rows = np.arange(len(sets))
@@ -130,13 +132,18 @@ def test_pruning_drops_covered_edges_and_relaxation_keeps_more():
 
     def edges(relaxation):
         shape = pruned_graph.GraphShape(relaxation=relaxation)
-        return set(pruned_graph.robust_prune(points, np.array([0]), np.array([[1, 2, 3, 4]]), shape)[0])
+        return set(
+            pruned_graph.robust_prune(points, np.array([0]), np.array([[1, 2, 3, 4]]), shape)[0]
+        )
 
     assert edges(1.0) == {1, 4} and edges(1.2) == {1, 3, 4}
 
 
 @unhurried
-@given(st.lists(st.sampled_from([b"", b"\r\n\r\n", b"WARC/1.1\r\n\xff"]), max_size=5), st.integers(1, 50))
+@given(
+    st.lists(st.sampled_from([b"", b"\r\n\r\n", b"WARC/1.1\r\n\xff"]), max_size=5),
+    st.integers(1, 50),
+)
 def test_records_survive_any_chunking(blocks, size):
     data = b"".join(warc_format.format_record({"WARC-Type": "resource"}, block) for block in blocks)
     chunks = (data[start : start + size] for start in range(0, len(data), size))

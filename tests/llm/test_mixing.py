@@ -55,7 +55,9 @@ def test_mix_meets_its_targets_from_a_few_labels(spark):
 
 
 def test_soft_memberships_need_rates_of_zero(spark):
-    rows = mixing.fit_rates(soft_memberships(spark), {"a": 2, "b": 2, "c": 1}, tolerance=1e-3).collect()
+    rows = mixing.fit_rates(
+        soft_memberships(spark), {"a": 2, "b": 2, "c": 1}, tolerance=1e-3
+    ).collect()
     totals = expected_tokens(rows)
     assert totals / totals.sum() == pytest.approx([0.4, 0.4, 0.2], abs=0.005)
     assert min(row.rate for row in rows) == 0

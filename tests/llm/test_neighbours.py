@@ -21,7 +21,9 @@ def test_recall_against_brute_force_with_a_third_of_the_rows_equal(spark, monkey
     vectors = embeddings(spark, enumerate(points.tolist()))
     index = build_graph_index(vectors, shard_rows=1_500)
     assert index.nodes.selectExpr("sum(size(ids))").first()[0] == len(points)
-    found = index.search(vectors.where("vec_id % 50 = 0"), k=20, beam=48, block_queries=50).collect()
+    found = index.search(
+        vectors.where("vec_id % 50 = 0"), k=20, beam=48, block_queries=50
+    ).collect()
     truth = set()
     for query in range(0, len(points), 50):
         ranked = np.argsort(-(points * points[query]).sum(axis=1), kind="stable")

@@ -52,5 +52,7 @@ def test_held_out_accuracy(spark):
     rows = scores.join(read_table(spark, folder, "labels"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     for quality in 0, 1:
-        right = [row.predicted == quality for row in rows if row.held_out and row.quality == quality]
+        right = [
+            row.predicted == quality for row in rows if row.held_out and row.quality == quality
+        ]
         assert sum(right) >= 0.9 * len(right) > 0

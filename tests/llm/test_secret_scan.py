@@ -19,7 +19,7 @@ def files(spark, rows):
 
 
 def made_up_files(numbers: range) -> list[tuple]:
-    """Every fourth holds a secret. The others differ from it in path, neighbours or spelling alone."""
+    """Every fourth holds a secret. The others differ in path, neighbours or spelling alone."""
     rows = []
     for number in numbers:
         draw = random.Random(number)
@@ -36,7 +36,9 @@ def made_up_files(numbers: range) -> list[tuple]:
 
 def test_forest_removes_false_positives_among_held_out_findings(spark):
     training, unseen = files(spark, made_up_files(range(400))), made_up_files(range(400, 600))
-    findings = secret_scan.find_candidates(training).withColumn("is_secret", F.expr("doc_id % 4 = 0"))
+    findings = secret_scan.find_candidates(training).withColumn(
+        "is_secret", F.expr("doc_id % 4 = 0")
+    )
     dictionary = secret_scan.common_words(training)
     assert {row.word for row in dictionary.collect()} == {*WORDS, "token", "checksum", "done"}
     model = secret_scan.train_secret_filter(findings, dictionary, n_trees=20)
@@ -55,7 +57,8 @@ def test_candidates_have_exact_spans_and_neighbours(spark):
     many = " ".join(f"{number:020d}" for number in range(5_000))
     rows = [(1, "a", text), (1, "a", text), (None, None, many), (3, "b", None)]
     found = secret_scan.find_candidates(files(spark, rows))
-    assert bag(found.where("doc_id = 1").selectExpr("start", "candidate", "right(before, 4)", "left(after, 2)")) == {
+    spans = "start", "candidate", "right(before, 4)", "left(after, 2)"
+    assert bag(found.where("doc_id = 1").selectExpr(*spans)) == {
         (0, key, "", " é"): 1,
         (text.index("p#"), "p#ssw0rd!", "d: '", "' "): 1,
         (text.rindex(key), key, "abc ", ""): 1,
@@ -71,4 +74,6 @@ def test_without_labels_every_candidate_is_redacted(spark):
     model = secret_scan.train_secret_filter(unlabelled, secret_scan.common_words(docs.limit(0)))
     redacted = secret_scan.redact(docs, model.judge(candidates), mask="*")
     assert redacted.columns == docs.columns
-    assert dict(redacted.select("doc_id", "text").collect()) == {1: "* and *", None: "a *", 2: None, 3: "x"}
+    assert dict(
+        redacted.select("doc_id", "text").collect()
+    ) == {1: "* and *", None: "a *", 2: None, 3: "x"}

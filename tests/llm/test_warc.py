@@ -69,7 +69,7 @@ def test_assembly_follows_links_of_other_writers(spark, tmp_path):
 
     captures = warc.assemble_captures(warc.read_warc(spark, str(tmp_path)), max_companions=10)
     rows = captures.selectExpr(
-        "capture_id", "response.intact", "requests.record_id AS asked", "metadata.record_id AS noted"
+        "capture_id", "response.intact", "requests.record_id asked", "metadata.record_id noted"
     ).collect()
     assert sorted(row for row in rows if row.capture_id != "<r3>") == [
         ("<cut>", False, [], []),

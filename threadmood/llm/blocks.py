@@ -80,6 +80,6 @@ def lexicon(block: pa.Table) -> np.ndarray:
 
 
 def spelled(block: pa.Table, entries: np.ndarray) -> Lists:
-    """The documents of a block, with each word replaced by the entry at its place in the lexicon."""
+    """A block's documents, with each word replaced by the entry at its place in the lexicon."""
     sizes = unpack(block["sizes"], np.int64)
     return Lists(entries[unpack(block["codes"], np.int64)], bounds_of(sizes))

@@ -10,7 +10,7 @@ from threadmood.sources.scratch import Scratch
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """From edges (``node``, a smaller ``parent``) to one from each node to its component's smallest.
+    """Turn edges (``node``, a smaller ``parent``) into one per node, to its component's smallest.
 
     That smallest node has no row. In each round a node keeps its smallest parent, hands its other
     parents over to that one, and moves up to its grandparent. Edges never grow in number, and a

@@ -1,12 +1,14 @@
 """Finding the items of a benchmark inside training documents.
 
 ``kernels.containment`` proposes items by size-partitioned MinHash and verifies each by its exact
-share of shingles. The benchmark comes to the corpus in blocks of bounded size, so no text is shuffled.
+share of shingles. The benchmark comes to the corpus in blocks of bounded size, so no text is
+shuffled.
 
 Words are compared with A-Z lower-cased and without ASCII punctuation, so that reformatting hides no
-item. A text with fewer words than a shingle is one shingle: such an item is found only in a document
-of just those words. Null and wordless items and documents match nothing. Repeated rows count once,
-null ids are carried along, other columns are ignored, and an empty table gives no matches.
+item. A text with fewer words than a shingle is one shingle: such an item is found only in a
+document of just those words. Null and wordless items and documents match nothing. Repeated rows
+count once, null ids are carried along, other columns are ignored, and an empty table gives no
+matches.
 """
 
 from __future__ import annotations

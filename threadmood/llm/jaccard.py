@@ -1,19 +1,19 @@
 """An exact Jaccard self-join on word shingles, by dual traversal of signature trees.
 
-One tree over a whole corpus would have every bit set a few levels above its leaves. So documents are
-first dealt into neighbourhoods, in a way that cannot separate a similar pair, and each neighbourhood
-gets trees of its own:
+One tree over a whole corpus would have every bit set a few levels above its leaves. So documents
+are first dealt into neighbourhoods, in a way that cannot separate a similar pair, and each
+neighbourhood gets trees of its own:
 
 1. Shingles are ordered by their frequency in the corpus. Two similar sets share a shingle among the
    rarest few of each, their *prefixes* (Chaudhuri et al., 2006). Equal sets go on as one.
 2. Each prefix shingle elects one of its holders as *anchor*. A set joins the neighbourhood of each
    anchor that its prefix elects; near copies elect the same few.
-3. A large neighbourhood is cut into tiles of bounded size, and ``kernels.signature_tree`` joins each.
+3. A large neighbourhood is cut into tiles of bounded size, for ``kernels.signature_tree`` to join.
 
-A document's set is its distinct runs of ``width`` words (A-Z lower-cased, split at ASCII whitespace).
-A shorter text has one shingle. A null or wordless text has none and links with nothing. Rows that
-share a ``doc_id`` are one node of the graph, and a row without an id links with nothing. Other
-columns are ignored, and an empty table gives empty results.
+A document's set is its distinct runs of ``width`` words (A-Z lower-cased, split at ASCII
+whitespace). A shorter text has one shingle. A null or wordless text has none and links with
+nothing. Rows that share a ``doc_id`` are one node of the graph, and a row without an id links with
+nothing. Other columns are ignored, and an empty table gives empty results.
 """
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ from threadmood.operators.grouping import aggregate
 from threadmood.operators.skew import balanced_join
 from threadmood.sources.scratch import Scratch, stored
 
-# Frequencies are counted in this many hash buckets per shingle of the corpus. A collision only makes
-# a shingle look commoner than it is, which loses no pair.
+# Frequencies are counted in this many hash buckets per shingle of the corpus. A collision only
+# makes a shingle look commoner than it is, which loses no pair.
 _BUCKETS_PER_SHINGLE = 128
 
 _PROFILES = (
@@ -122,8 +122,8 @@ class _Join:
     """The tables that a join is made from.
 
     ``sets`` has each distinct set that may link, under its ``digest`` and its first document as
-    ``node``. It lies in buckets of the digest, so a set moves only into its tiles. ``members`` lists
-    the sets of each ``anchor``; the lowest anchor of a set ``is_home``.
+    ``node``. It lies in buckets of the digest, so a set moves only into its tiles. ``members``
+    lists the sets of each ``anchor``; the lowest anchor of a set ``is_home``.
     """
 
     def __init__(self, docs: DataFrame, settings: JoinSettings, scratch: Scratch):
@@ -136,8 +136,9 @@ class _Join:
         self.members = scratch.table(self._neighbourhoods())
 
     def repeats(self) -> DataFrame:
-        """Each ``doc_id`` whose set an earlier document has, with the first of those as ``node``."""
-        held, firsts = self.candidates.select("doc_id", "digest"), self.sets.select("digest", "node")
+        """Each ``doc_id`` whose set an earlier document has, with the first such as ``node``."""
+        held = self.candidates.select("doc_id", "digest")
+        firsts = self.sets.select("digest", "node")
         return balanced_join(held, firsts, "digest", right_is_even=True).where("doc_id != node")
 
     def _neighbourhoods(self) -> DataFrame:
@@ -165,7 +166,7 @@ class _Join:
         return balanced_join(members, per_anchor, "anchor", right_is_even=True)
 
     def home_tiles(self) -> DataFrame:
-        """The sets that share a home as one tile or, if they are many, cut in two unrelated ways."""
+        """The sets that share a home as one tile or, if many, cut in two unrelated ways."""
         totals = {"n_sets": "count(*)", "n_sides": self._sides("true")}
         cut = "explode(if(n_sides = 1, array(0), array(0, 1))) AS cut"
         side = "cut * n_sides + pmod(xxhash64(anchor, digest, cut), n_sides) AS side"
@@ -194,7 +195,7 @@ class _Join:
         return marked.selectExpr("anchor", "digest", "n_shingles", "parent != majority AS is_open")
 
     def all_tiles(self, members: DataFrame) -> DataFrame:
-        """Tiles that hold each pair of a neighbourhood once, if at least one of the two ``is_open``."""
+        """Tiles that hold each pair of a neighbourhood once, if either of the two ``is_open``."""
         totals = {"n_open": self._sides("is_open"), "n_settled": self._sides("NOT is_open")}
         draw = "xxhash64(anchor, digest)"
         side = f"if(is_open, pmod({draw}, n_open), n_open + pmod({draw}, n_settled)) AS side"
@@ -215,7 +216,7 @@ class _Join:
         return dealt.groupBy(*keys).applyInArrow(work, schema)
 
     def spanning_edges(self, tiles: DataFrame) -> DataFrame:
-        """Edges that connect whatever the links in the tiles connect: at most one per set and tile."""
+        """Edges that connect what the tiles' links connect: at most one per set and tile."""
         percent = self.settings.percent
 
         def span(tile: pa.Table) -> pa.Table:

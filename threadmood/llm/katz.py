@@ -51,7 +51,7 @@ _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sc
 
 @dataclass(frozen=True)
 class Discounts:
-    """The share of a count that is kept, for counts 0, 1, ...; the last holds for all larger ones."""
+    """The share that is kept of the counts 0, 1, ...; the last holds for all larger ones."""
 
     ratios: Sequence[float]
 
@@ -189,7 +189,7 @@ class KatzModel:
         finish: Callable[[pa.Table, np.ndarray], pa.Table],
         schema: str,
     ) -> DataFrame:
-        """Call ``finish(part, p)`` with the probability of the last token of each of its windows."""
+        """Call ``finish(part, p)`` with the probability of the last token of each window."""
         unigrams, discounts = self.unigrams, [level.discounts for level in self.levels]
         probes = []
         for n, level in enumerate(self.levels, 2):
@@ -228,7 +228,9 @@ class KatzModel:
         with Scratch(docs.sparkSession, "scoring") as scratch:
             corpus = word_blocks(docs, scratch, block_words)
             parts = _with_ids(corpus, self.vocabulary, scratch)
-            scores = self.evaluate(parts, lambda block: _windows(block, order), per_document, _SCORES)
+            scores = self.evaluate(
+                parts, lambda block: _windows(block, order), per_document, _SCORES
+            )
             return stored(scores, "scores")
 
 
@@ -238,7 +240,7 @@ def _counts_of_counts(table: ShardedTable) -> DataFrame:
 
     def classify(shard: pa.Table) -> pa.Table:
         counts, n = np.unique(layout.values(shard)[0], return_counts=True)
-        return pa.table({"part": np.full(len(n), shard["part"][0].as_py()), "count": counts, "n": n})
+        return pa.table({"part": pa.repeat(shard["part"][0], len(n)), "count": counts, "n": n})
 
     counts = table.rows.select("part", "value_0")
     return map_parts(counts, classify, "part bigint, count bigint, n bigint")
@@ -315,7 +317,8 @@ def fit_katz(
     """Fit a model of n-grams of up to ``order`` tokens to all texts, and store it in a new folder.
 
     Counts up to ``reliable`` are discounted. ``block_words`` bounds what a task holds at once: the
-    words of a block and the entries of a shard. Raise it as far as memory allows for a large corpus.
+    words of a block and the entries of a shard. Raise it as far as memory allows for a large
+    corpus.
 
     A null or empty text is the end token alone, repeated rows count each time, and ids and other
     columns are ignored. The model of an empty table knows no token and gives each probability 1.

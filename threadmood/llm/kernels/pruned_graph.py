@@ -25,8 +25,8 @@ _ENTRY_POINTS = 16
 class GraphShape:
     """``degree`` edges per node, chosen among the finds of a search with a beam of ``build_beam``.
 
-    An edge is left out if a chosen neighbour is ``relaxation`` times closer to its end than the node
-    is. Above 1, that keeps some long edges, which shorten searches.
+    An edge is left out if a chosen neighbour is ``relaxation`` times closer to its end than the
+    node is. Above 1, that keeps some long edges, which shorten searches.
     """
 
     degree: int = 32
@@ -35,7 +35,9 @@ class GraphShape:
 
 
 def _nearness(points: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    return np.where(nodes >= 0, (points[nodes] @ queries[:, :, None])[:, :, 0], -np.inf)
+    """Inner products, with -inf for padding. One that overflows is kept above that."""
+    products = (points[nodes] @ queries[:, :, None])[:, :, 0]
+    return np.where(nodes >= 0, np.fmax(products, np.finfo(float).min), -np.inf)
 
 
 def _best(scores: np.ndarray, count: int) -> np.ndarray:

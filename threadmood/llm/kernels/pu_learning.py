@@ -2,7 +2,8 @@
 
 Unlabelled data is a mixture of positives, in the share ``prior``, and negatives. So the risk on
 negatives is the risk on the unlabelled less the positives' part of it. That estimate is unbiased,
-but a flexible model drives it below zero by overfitting, so it is held at zero (Kiryo et al., 2017).
+but a flexible model drives it below zero by overfitting, so it is held at zero (Kiryo et al.,
+2017).
 """
 
 from __future__ import annotations
@@ -102,7 +103,7 @@ def _descend(positives: TextFeatures, unlabelled: TextFeatures, slopes: Slopes)
 
 
 def fit_ranker(positives: TextFeatures, unlabelled: TextFeatures) -> LinearModel:
-    """Tell positives from unlabelled texts. That ranks texts as telling them from negatives would."""
+    """Tell positives from the unlabelled, which ranks as telling them from negatives would."""
 
     def slopes(of_positives: np.ndarray, of_unlabelled: np.ndarray):
         return -sigmoid(-of_positives) / len(positives), sigmoid(of_unlabelled) / len(unlabelled)
@@ -113,9 +114,9 @@ def fit_ranker(positives: TextFeatures, unlabelled: TextFeatures) -> LinearModel
 def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -> float:
     """The share of positives among the unlabelled, from two histograms of a ranker's scores.
 
-    Above a score that no negative reaches, the unlabelled are as rare, relative to unseen positives,
-    as the prior says. The cut with the lowest upper confidence limit is taken (Garg et al., 2021).
-    Choosing the lowest errs downward, which two standard errors make up for.
+    Above a score that no negative reaches, the unlabelled are as rare, relative to unseen
+    positives, as the prior says. The cut with the lowest upper confidence limit is taken (Garg et
+    al., 2021). Choosing the lowest errs downward, which two standard errors make up for.
     """
     sizes = np.array([positive_counts.sum(), unlabelled_counts.sum()])
     above = np.cumsum([positive_counts[::-1], unlabelled_counts[::-1]], axis=1) / sizes[:, None]

@@ -43,7 +43,7 @@ class Signatures:
         self.sizes, self.percent = sets.sizes, percent
 
     def tree(self, members: np.ndarray) -> Node:
-        """A balanced tree. Similar sets mostly share their first bit, which makes them neighbours."""
+        """A balanced tree. Similar sets mostly share their first bit, and so become neighbours."""
         return self._node(members[np.lexsort((self.sizes[members], self.first_bits[members]))])
 
     def _node(self, members: np.ndarray) -> Node:
@@ -81,7 +81,7 @@ class Signatures:
                 yield from self.leaf_pairs(child, right)
 
     def join(self, left: Node, right: Node) -> np.ndarray:
-        """A row (set, other set, overlap) for each similar pair between two trees, or within one."""
+        """A row (set, other set, overlap) for each similar pair across two trees or within one."""
         found = [np.zeros((0, 3), np.int64)]
         for leaf, other in self.leaf_pairs(left, right):
             ours, theirs = leaf.members, other.members

@@ -32,8 +32,9 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
 def split_records(chunks: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
     """The head and the block of each record in a stream of bytes, holding one record at a time.
 
-    Blocks are measured by their Content-Length, so they may hold anything, even other records. Bytes
-    between records are skipped, and a record that the stream cuts off comes as far as it goes.
+    Blocks are measured by their Content-Length, so they may hold anything, even other records.
+    Bytes between records are skipped, and a record that the stream cuts off comes as far as it
+    goes.
     """
     chunks, buffer = iter(chunks), bytearray()
 
@@ -70,7 +71,7 @@ def _fields(lines: bytes) -> dict[str, str]:
 
 
 def describe_record(head: bytes, block: bytes) -> dict:
-    """A record as a row. It is ``intact`` if its length, and the SHA-1 of a response, are as stated."""
+    """A record as a row; ``intact`` if its length, and a response's SHA-1, are as stated."""
     headers = _fields(head)
     kind, content_type = headers.get("warc-type"), headers.get("content-type", "")
     start_line, fields, payload = None, {}, block

@@ -74,7 +74,7 @@ def split_words(texts: Sequence[bytes], folding: bytes = AT_WHITESPACE) -> Lists
 
 
 def shingles(words: Lists, width: int) -> Lists:
-    """Every run of ``width`` words, in order. Fewer words are one shingle, and no words are none."""
+    """Every run of ``width`` words, in order. Fewer words are one shingle; no words are none."""
     sizes = words.sizes
     missing = np.where(sizes > 0, np.maximum(width - sizes, 0), 0)
     padded = np.insert(words.values, np.repeat(words.bounds[1:], missing), 0)

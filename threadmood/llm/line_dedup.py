@@ -1,9 +1,9 @@
 """Removing lines that several documents share, through a sharded minimal perfect hash.
 
 The index holds no line and no whole hash. In each shard, a perfect hash function takes the 128-bit
-hash of a distinct line to a slot in three arrays: a 32-bit fingerprint, the number of documents that
-hold the line, and the smallest of their ids. Documents probe those arrays with their hashes, so no
-line is ever joined or shuffled on its own, and no text is put together from rows again.
+hash of a distinct line to a slot in three arrays: a 32-bit fingerprint, the number of documents
+that hold the line, and the smallest of their ids. Documents probe those arrays with their hashes,
+so no line is ever joined or shuffled on its own, and no text is put together from rows again.
 
 Texts are split at line feeds; a null or empty text is one empty line. Lines are compared without
 ASCII whitespace at either end and with A-Z lower-cased. Rows that share a ``doc_id`` are one
@@ -52,7 +52,9 @@ def _line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
     """A row of ``doc_id`` and ``line`` for each distinct, long enough line of each text."""
 
     def list_lines(doc_ids: pa.Array, texts: list[bytes]) -> Iterator[dict]:
-        hashes = [{_line_hash(ln, min_chars) for ln in text.split(b"\n")} - {None} for text in texts]
+        hashes = [
+            {_line_hash(ln, min_chars) for ln in text.split(b"\n")} - {None} for text in texts
+        ]
         rows = np.repeat(np.arange(len(texts)), list(map(len, hashes)))
         yield {"doc_id": doc_ids.take(rows), "line": [line for own in hashes for line in own]}
 
@@ -95,8 +97,8 @@ class LineIndex:
             slots = function.slots(keys)
             known = np.frombuffer(arrays["fingerprints"], np.uint32)[slots] == fingerprints
             repeated = np.frombuffer(arrays["counts"], np.uint32)[slots] > 1
-            foreign = np.frombuffer(arrays["owners"], np.int64)[slots] != probes["doc_id"].to_numpy()
-            lost = (slots >= 0) & known & repeated & foreign
+            owners = np.frombuffer(arrays["owners"], np.int64)[slots]
+            lost = (slots >= 0) & known & repeated & (owners != probes["doc_id"].to_numpy())
             return probes.select(["doc_id", "line"]).filter(pa.array(lost))
 
         # One small row per shard.

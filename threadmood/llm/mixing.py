@@ -1,7 +1,7 @@
 """Mixing a corpus to target weights when documents belong to domains only by degree.
 
-A naive Bayes classifier, trained on a labelled table, gives each document i a posterior p(i, d) over
-domains. Sampling it at the rate r(i) >= 0 makes the expected tokens of domain d
+A naive Bayes classifier, trained on a labelled table, gives each document i a posterior p(i, d)
+over domains. Sampling it at the rate r(i) >= 0 makes the expected tokens of domain d
 
     total(d) = sum over i of r(i) * tokens(i) * p(i, d)
 
@@ -39,7 +39,7 @@ _STEPS_PER_TABLE = 8
 
 
 def _word_buckets(docs: DataFrame, *carried: str) -> DataFrame:
-    """A row per token. Every text has at least one row, with a null ``bucket`` if it has no token."""
+    """A row per token. A text without any still has a row, with a null ``bucket``."""
     words = docs.selectExpr(*carried, r"explode_outer(split(text, '\\s')) AS word")
     bucket = f"if(word != '', xxhash64(word) & {_WORD_BUCKETS - 1}, NULL) AS bucket"
     return words.selectExpr(*carried, bucket)
@@ -63,8 +63,8 @@ class DomainClassifier:
     def memberships(self, docs: DataFrame) -> Memberships:
         """Classify every whole text.
 
-        Naive Bayes takes words for independent and so is far too sure of long texts. Its evidence is
-        divided by the square root of the length, which leaves a mixed text a mixed posterior.
+        Naive Bayes takes words for independent and so is far too sure of long texts. Its evidence
+        is divided by the square root of the length, which leaves a mixed text a mixed posterior.
         """
         numbers = range(len(self.priors))
         # At most _WORD_BUCKETS rows of _MAX_DOMAINS numbers.
@@ -106,8 +106,9 @@ def fit_domain_classifier(
         words = _word_buckets(spread(examples, docs), "domain").where("bucket IS NOT NULL")
         counts = scratch.table(aggregate(words, ["bucket"], n="count(*)", **tallies))
         n_all, *n_own = (total or 1 for total in counts.groupBy().sum("n", *tallies).first())
+        borrowed = f"n * {double(_SMOOTHING / n_all)}"
         logs = (
-            f"ln(n_{d} * {double((1 - _SMOOTHING) / own)} + n * {double(_SMOOTHING / n_all)}) log_{d}"
+            f"ln(n_{d} * {double((1 - _SMOOTHING) / own)} + {borrowed}) AS log_{d}"
             for d, own in enumerate(n_own)
         )
         likelihoods = stored(counts.selectExpr("bucket", *logs), "likelihoods")
@@ -141,13 +142,15 @@ def fit_rates(
 ) -> DataFrame:
     """Add to each document its likeliest ``domain``, its ``rate`` and its number of ``copies``.
 
-    The mix has ``scale`` times the tokens of the corpus. The domains in ``weights`` divide their part
-    of it in those proportions; other domains keep their share, and absent ones are passed over. Rates
-    lie within 0 and ``max_rate``, and come as near as that allows to a target that is out of reach.
+    The mix has ``scale`` times the tokens of the corpus. The domains in ``weights`` divide their
+    part of it in those proportions; other domains keep their share, and absent ones are passed
+    over. Rates lie within 0 and ``max_rate``, and come as near as that allows to a target that is
+    out of reach.
 
-    The descent minimises the sum of (total - target)**2 / supply over domains, whose gradient takes a
-    step of 1. It starts from equal rates, uses Nesterov's momentum, and stops when no total is off, or
-    still moves, by ``tolerance`` of its supply. ``copies`` is the rate rounded by a hash of the id.
+    The descent minimises the sum of (total - target)**2 / supply over domains, whose gradient takes
+    a step of 1. It starts from equal rates, uses Nesterov's momentum, and stops when no total is
+    off, or still moves, by ``tolerance`` of its supply. ``copies`` is the rate rounded by a hash of
+    the id.
     """
     names, rows = memberships.domains, memberships.rows
     supplies = _totals(rows, "1", len(names))
@@ -157,13 +160,17 @@ def fit_rates(
     totals = before = [start * supply for supply in supplies]
 
     def gaps(wanted: Sequence[float], reached: Sequence[float]) -> list[float]:
-        return [(a - b) / supply if supply else 0.0 for a, b, supply in zip(wanted, reached, supplies)]
+        return [
+            (a - b) / supply if supply else 0.0 for a, b, supply in zip(wanted, reached, supplies)
+        ]
 
     with Scratch(rows.sparkSession, "rates") as scratch:
         for step in range(1, max_steps + 1):
             momentum = (step - 1) / (step + 2)
             ahead = [now + momentum * (now - last) for now, last in zip(totals, before)]
-            pulls = (f"posterior[{d}] * {double(gap)}" for d, gap in enumerate(gaps(targets, ahead)))
+            pulls = (
+                f"posterior[{d}] * {double(gap)}" for d, gap in enumerate(gaps(targets, ahead))
+            )
             moved = " + ".join(["rate", f"{double(momentum)} * (rate - before)", *pulls])
             projected = F.expr(f"least(greatest({moved}, 0), {double(max_rate)})")
             rows = rows.withColumns({"rate": projected, "before": F.col("rate")})
@@ -175,8 +182,10 @@ def fit_rates(
                 break
         likeliest = "int(array_position(posterior, array_max(posterior))) - 1"
         domain = f"string(get(array({literals(names)}), {likeliest})) AS domain"
-        copies = f"int(floor(rate + shiftrightunsigned(xxhash64(doc_id, 'mix'), 32) / {2**32})) copies"
-        return stored(rows.selectExpr("doc_id", "n_tokens", domain, "posterior", "rate", copies), "mix")
+        uniform = f"shiftrightunsigned(xxhash64(doc_id, 'mix'), 32) / {2**32}"
+        copies = f"int(floor(rate + {uniform})) AS copies"
+        rates = rows.selectExpr("doc_id", "n_tokens", domain, "posterior", "rate", copies)
+        return stored(rates, "rates")
 
 
 def resample(docs: DataFrame, rates: DataFrame) -> DataFrame:
@@ -188,4 +197,6 @@ def resample(docs: DataFrame, rates: DataFrame) -> DataFrame:
     others = [identifier(name) for name in docs.columns if name.lower() not in added]
     rows = docs.select(F.col("doc_id").alias("own_id"), F.struct(others).alias("row"))
     drawn = rows.join(rates.where("copies > 0"), F.expr("own_id <=> doc_id"))
-    return drawn.selectExpr("row.*", "domain", "rate", "explode(sequence(0, copies - 1)) AS copy_no")
+    return drawn.selectExpr(
+        "row.*", "domain", "rate", "explode(sequence(0, copies - 1)) AS copy_no"
+    )

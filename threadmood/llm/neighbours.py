@@ -5,8 +5,9 @@ shard builds its graph (``kernels.pruned_graph``), every query searches every sh
 lists are merged. Equal vectors are one node of a graph.
 
 A vector takes no part if it is null, empty or zero, if it has a null or non-finite component, or if
-its id is null. Vectors meet only those of their own length. A repeated row counts once, and different
-queries under one id share one list. Other columns are ignored, and an empty table finds nothing.
+its id is null. Vectors meet only those of their own length. A repeated row counts once, and
+different queries under one id share one list. Other columns are ignored, and an empty table finds
+nothing.
 """
 
 from __future__ import annotations
@@ -78,10 +79,10 @@ class GraphIndex:
     def search(
         self, queries: DataFrame, k: int, beam: int = 128, block_queries: int = 4_096
     ) -> DataFrame:
-        """The ``k`` nearest found for each query (``vec_id``, ``embedding``), other than its own id.
+        """The ``k`` nearest found for each query (``vec_id``, ``embedding``), itself aside.
 
-        Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the inner product as ``score``; ties go
-        to the smaller id. A wider ``beam`` finds more. A task meets one shard with about
+        Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the inner product as ``score``; ties
+        go to the smaller id. A wider ``beam`` finds more. A task meets one shard with about
         ``block_queries`` queries.
         """
         width, layout = max(beam, k + 1), arrow_schema(_LISTS)

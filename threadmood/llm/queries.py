@@ -1,4 +1,4 @@
-"""Ready-made queries of ``(spark, folder)``: each operator over a whole table of a corpus folder."""
+"""Ready-made queries of ``(spark, folder)``: each operator over a whole table of a corpus."""
 
 from __future__ import annotations
 

@@ -1,8 +1,8 @@
 """Finding credentials in text: a generous pattern proposes, and a random forest removes the noise.
 
 The forest is trained on findings that someone has labelled. It sees a candidate's length, its
-transitions between kinds of characters, how much of it a dictionary covers, the path of its file and
-the words next to it. Everything here is Spark SQL and MLlib.
+transitions between kinds of characters, how much of it a dictionary covers, the path of its file
+and the words next to it. Everything here is Spark SQL and MLlib.
 
 A null or empty text has no findings, and a null path is an empty one. Exactly repeated rows count
 once. Null ids are carried along, other columns are ignored, and an empty table has no findings.
@@ -42,8 +42,10 @@ _CHARACTER_KINDS = "[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"
 
 
 def find_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
-    """A row per candidate: ``doc_id``, ``path``, ``start`` (from 0), ``candidate``, and the text just
-    ``before`` and ``after`` it. ``path`` names the column that says where a text comes from.
+    """A row per ``candidate``, with its ``doc_id``, ``path`` and ``start`` (from 0).
+
+    ``before`` and ``after`` hold the text next to it. The argument ``path`` names the column that
+    says where a text comes from.
     """
     texts = docs.selectExpr("doc_id", f"coalesce(string({identifier(path)}), '') AS path", "text")
     pieces = spread(texts, docs).selectExpr(
@@ -101,7 +103,9 @@ def _with_cues(findings: DataFrame) -> DataFrame:
 
 def _with_features(findings: DataFrame, grams: DataFrame, cues: Sequence[str]) -> DataFrame:
     distinct = findings.select("candidate").distinct()
-    pieces = distinct.selectExpr("xxhash64(candidate) AS key", f"explode({_grams('candidate')}) gram")
+    pieces = distinct.selectExpr(
+        "xxhash64(candidate) AS key", f"explode({_grams('candidate')}) gram"
+    )
     # There are at most 26 ** _GRAM different grams.
     covered = aggregate(pieces.join(F.broadcast(grams), "gram"), ["key"], n_covered="count(*)")
     keyed = findings.withColumn("key", F.xxhash64("candidate"))
@@ -109,7 +113,10 @@ def _with_features(findings: DataFrame, grams: DataFrame, cues: Sequence[str]) -
     features = [
         "length(candidate)",
         f"coalesce(n_covered, 0) / greatest(length(candidate) - {_GRAM - 1}, 1)",
-        *(f"regexp_count(candidate, '{pair}') / greatest(length(candidate), 1)" for pair in transitions),
+        *(
+            f"regexp_count(candidate, '{pair}') / greatest(length(candidate), 1)"
+            for pair in transitions
+        ),
         *(f"int(array_contains(cues, {literal(cue)}))" for cue in cues),
     ]
     vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
@@ -118,7 +125,7 @@ def _with_features(findings: DataFrame, grams: DataFrame, cues: Sequence[str]) -
 
 @dataclass(frozen=True)
 class SecretFilter:
-    """Without examples of both kinds there is no ``forest``, and every candidate counts as a secret."""
+    """Without examples of both kinds there is no ``forest``, and every candidate is a secret."""
 
     forest: RandomForestClassificationModel | None
     grams: DataFrame
@@ -168,12 +175,12 @@ def train_secret_filter(
 
 
 def redact(docs: DataFrame, judged: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """Every row with all its columns, and ``mask`` in ``text`` wherever one of its secrets stood."""
-    longest_first = "reverse(sort_array(collect_set(struct(length(candidate), candidate))).candidate)"
+    """Every row with all its columns, and ``mask`` in ``text`` where its secrets stood."""
+    longest_first = "sort_array(collect_set(struct(-length(candidate), candidate))).candidate"
     found = judged.where("is_secret").selectExpr("doc_id AS holder", "candidate")
     secrets = aggregate(found, ["holder"], secrets=longest_first)
     rows = docs.select(F.struct("*").alias("row"))
-    masked = f"aggregate(secrets, row.text, (text, secret) -> replace(text, secret, {literal(mask)}))"
+    masked = f"aggregate(secrets, row.text, (text, key) -> replace(text, key, {literal(mask)}))"
     row = F.col("row").withField("text", F.expr(f"coalesce({masked}, row.text)"))
     rows = rows.join(secrets, F.expr("row.doc_id <=> holder"), "left")
     return rows.select(row.alias("row")).select("row.*")

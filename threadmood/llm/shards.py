@@ -1,7 +1,7 @@
 """Counting and looking up one key per word of a corpus, with packed arrays in place of rows.
 
-A row per word would make a shuffle ten times the size of the corpus. Here a row is a *part*: a block
-of documents or a shard of a table, numbered by its ``part`` column. A part sends each of its
+A row per word would make a shuffle ten times the size of the corpus. Here a row is a *part*: a
+block of documents or a shard of a table, numbered by its ``part`` column. A part sends each of its
 distinct keys once, in one packed row per shard, and Spark's grouping delivers them. So a key that
 fills a third of the corpus costs its shard one entry per part.
 
@@ -113,7 +113,7 @@ class ShardedTable:
 
 
 def bucket_count(spark: SparkSession, n_parts: int) -> int:
-    """How many tasks share the parts. They weigh little but cost much, so Spark must not merge them."""
+    """How many tasks share the parts. They are light but slow, so Spark must not merge them."""
     return max(1, min(n_parts, shuffle_partitions(spark)))
 
 

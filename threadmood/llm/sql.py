@@ -49,7 +49,8 @@ DEDUPLICATED_LINES = rf"""
 WITH split AS (SELECT doc_id, string_split({_TEXT}, chr(10)) AS lines FROM documents),
 lines AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split),
 keyed AS (
-    SELECT *, regexp_replace({_LOWER("line")}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key
+    SELECT *,
+        regexp_replace({_LOWER("line")}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key
     FROM lines
 ),
 judged AS (
@@ -57,10 +58,12 @@ judged AS (
     FROM keyed
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
-    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
+        AS kept_sha256
 FROM judged GROUP BY doc_id
 """
 
+# DuckDB has no CRC-32, so the table held_out must list the ids that are not learned from.
 ADD_ONE_SCORES = f"""
 WITH tokens AS (SELECT doc_id, unnest(list_append({_WORDS}, ' ')) AS token FROM documents),
 counts AS (

@@ -1,12 +1,12 @@
 """Blocking URLs by written site rules, and by association rules mined from labelled URLs.
 
-A URL's tokens are the runs of letters and digits in its host, its path and its query, each marked with
-where it stands. FP-growth finds the token combinations that are frequent among blocked URLs, and those
-that predict blocking well enough become rules. Everything here is Spark SQL and MLlib.
+A URL's tokens are the runs of letters and digits in its host, its path and its query, each marked
+with where it stands. FP-growth finds the token combinations that are frequent among blocked URLs,
+and those that predict blocking well enough become rules. Everything here is Spark SQL and MLlib.
 
-The host lies between the first ``://`` and the next ``/``, ``?`` or ``#``, with A-Z lower-cased, and
-the path runs from there to a ``?`` or ``#``. A null URL, or one without ``://``, has an empty host
-and path and no tokens, so it is allowed.
+The host lies between the first ``://`` and the next ``/``, ``?`` or ``#``, with A-Z lower-cased,
+and the path runs from there to a ``?`` or ``#``. A null URL, or one without ``://``, has an empty
+host and path and no tokens, so it is allowed.
 """
 
 from __future__ import annotations
@@ -91,9 +91,9 @@ def mine_url_rules(
     """Mine blocking rules from rows of ``url`` and ``blocked``.
 
     A rule has up to ``max_tokens`` tokens as ``items``. The blocked URLs that hold them all are at
-    least ``min_urls``, at least ``min_support`` of the labelled URLs (its ``support``), and at least
-    ``min_confidence`` of those that hold them (its ``confidence``). A rule that only adds tokens to
-    another is left out. ``token`` is its key in the inverted index.
+    least ``min_urls``, at least ``min_support`` of the labelled URLs (its ``support``), and at
+    least ``min_confidence`` of those that hold them (its ``confidence``). A rule that only adds
+    tokens to another is left out. ``token`` is its key in the inverted index.
 
     A basket of n tokens has 2**n combinations, so each blocked URL proposes those of its
     ``basket_size`` most telling tokens. Support and confidence are counted on whole URLs.
@@ -110,7 +110,9 @@ def mine_url_rules(
         tokens = aggregate(urls.selectExpr("blocked", "explode(tokens) token"), ["token"], **counts)
         tokens = scratch.table(tokens.where(f"n_blocked >= {min_count}"))
 
-        itemsets = _frequent_itemsets(urls.where("blocked"), tokens, min_count, basket_size, scratch)
+        itemsets = _frequent_itemsets(
+            urls.where("blocked"), tokens, min_count, basket_size, scratch
+        )
         members = itemsets.where(F.size("items") <= max_tokens).selectExpr(
             "sort_array(items) AS items", "explode(items) AS token"
         )
@@ -143,8 +145,9 @@ def judge_urls(
 ) -> DataFrame:
     """Per row of (``page_id``, ``url``): ``host``, ``path``, ``rule``, ``verdict`` and its grounds.
 
-    A site rule that fits is named in ``rule`` and decides. Otherwise the URL is blocked if it meets a
-    mined rule. The surest one, the first in order on a tie, is ``mined_rule`` with its ``confidence``.
+    A site rule that fits is named in ``rule`` and decides. Otherwise the URL is blocked if it meets
+    a mined rule. The surest one, the first in order on a tie, is ``mined_rule`` with its
+    ``confidence``.
 
     Repeated rows and null ids are judged like any other, other columns are ignored, and an empty
     table gives an empty result.

@@ -105,8 +105,9 @@ def write_warc(
     least ``min_revisit_bytes``, the largest id is the response and the others are revisits of it.
 
     Null html is an empty payload, a null or empty URL is ``about:blank``, and signs that no URI may
-    hold are percent-encoded. A null id is the smallest and is not written. A repeated row is written
-    again under the same record ids. Other columns are ignored, and no pages make an empty archive.
+    hold are percent-encoded. A null id is the smallest and is not written. A repeated row is
+    written again under the same record ids. Other columns are ignored, and no pages make an empty
+    archive.
     """
     spark = pages.sparkSession
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -168,8 +169,8 @@ _IS_COMPANION = "coalesce(record_type IN ('request', 'metadata'), false)"
 def _owners(records: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``capture_id`` of each ``record_id`` that links lead to from a main record.
 
-    Writers differ in which end names the other, and some tie metadata to the request. So links count
-    in both directions, and the search goes on for as long as it reaches further companions.
+    Writers differ in which end names the other, and some tie metadata to the request. So links
+    count in both directions, and the search goes on for as long as it reaches further companions.
     """
     named = records.selectExpr("record_id", "explode(concurrent_to) AS other")
     links = named.union(named.select("other", "record_id"))
@@ -177,7 +178,9 @@ def _owners(records: DataFrame, scratch: Scratch) -> DataFrame:
     reached = records.where(_IS_MAIN).selectExpr("record_id", "record_id AS capture_id").distinct()
     owners = reached.limit(0)
     while True:
-        near = balanced_join(links, reached.toDF("other", "capture_id"), "other", right_is_even=True)
+        near = balanced_join(
+            links, reached.toDF("other", "capture_id"), "other", right_is_even=True
+        )
         nearest = aggregate(near, ["record_id"], capture_id="min(capture_id)")
         outcome = scratch.table(waiting.join(nearest, "record_id", "left"))
         reached = outcome.where("capture_id IS NOT NULL")
@@ -190,9 +193,10 @@ def _owners(records: DataFrame, scratch: Scratch) -> DataFrame:
 def assemble_captures(records: DataFrame, max_companions: int = 1_000) -> DataFrame:
     """Join records through ``concurrent_to`` into one nested row per capture.
 
-    A row has the ``capture_id``, the ``response`` (a response, revisit or resource record) and arrays
-    of its ``requests`` and ``metadata``, in the order of their ids. Each record keeps all columns of
-    ``records``, so drop ``payload`` first if it is not needed. Records of other types are left out.
+    A row has the ``capture_id``, the ``response`` (a response, revisit or resource record) and
+    arrays of its ``requests`` and ``metadata``, in the order of their ids. Each record keeps all
+    columns of ``records``, so drop ``payload`` first if it is not needed. Records of other types
+    are left out.
 
     A companion of several responses goes to the smallest id, and one of none has a row with a null
     response. A repeated companion counts once, and a repeated response repeats its row. A capture
@@ -226,7 +230,7 @@ def assemble_captures(records: DataFrame, max_companions: int = 1_000) -> DataFr
 
 
 def captured_pages(captures: DataFrame) -> DataFrame:
-    """Per capture: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``.
+    """Each capture's ``page_id``, ``payload_bytes``, ``payload_digest`` and ``record_type``.
 
     A revisit has the size and SHA-1 of the response that it refers to, and that response's page in
     ``refers_to``; they are null if the response is not among the captures.
@@ -247,4 +251,6 @@ def captured_pages(captures: DataFrame) -> DataFrame:
     revisits = pages.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
     revisits = balanced_join(revisits, originals.distinct(), "original_id", "left")
     described = whole.unionByName(revisits, allowMissingColumns=True)
-    return described.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return described.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
