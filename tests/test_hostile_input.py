@@ -15,14 +15,17 @@ def parsed(spark, *lines):
 
 def test_a_line_cannot_break_out_of_its_envelope(spark):
     lines = ['],"items":[{"id":"c","body":"x"}', '{"id":"a"}],"items":[{"id":"b"}', "{1e400:1}"]
-    lines += ['{"id":"a","body":012345678901234567890.5}', '{"id":"a","body":1.2.34567890123456789}']
+    lines += [
+        '{"id":"a","body":012345678901234567890.5}',
+        '{"id":"a","body":1.2.34567890123456789}',
+    ]
     assert all(row.fault and row.id is None for row in parsed(spark, *lines))
 
 
 def test_numbers_in_text_fields_keep_their_value(spark):
     bodies = {
         "12345678901234567890.5": "12345678901234567890.5",
-        '{"a": [-1e400 , 2.5], "b": ": 1e400, \\" 1e400]"}': '{"a":[-1e400,2.5],"b":": 1e400, \\" 1e400]"}',
+        '{"a": [-1e400 , 2.5], "b": "\\":1e400]"}': '{"a":[-1e400,2.5],"b":"\\":1e400]"}',
     }
     lines = (f'{{"id":"a","body":{body},"score":9223372036854775807}}' for body in bodies)
     rows = parsed(spark, *lines)

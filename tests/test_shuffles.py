@@ -1,4 +1,4 @@
-"""With every table too large to broadcast, little of the text is shuffled and no task is swamped."""
+"""With every table too large to broadcast, little text is shuffled and no task is swamped."""
 
 import random
 

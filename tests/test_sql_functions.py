@@ -7,7 +7,7 @@ from threadmood.functions.registry import expand_calls, sql_views
 from threadmood.sources.archive import Archive
 
 STATEMENTS = {
-    "SELECT explode(split(sanitize(body), ' ')) AS t FROM texts ORDER BY t": "b c c_d d xyza xyza_b",
+    "SELECT explode(split(sanitize(body), ' ')) t FROM texts ORDER BY t": "b c c_d d xyza xyza_b",
     "SELECT t FROM texts LATERAL VIEW explode(split(SANITIZE (body), '_')) AS t WHERE t = 'd'": "d",
     "SELECT left(body, 1) FROM texts ORDER BY three(body) DESC": "X c",
     "SELECT three(sanitize(concat('(', three(min(body)), ')'))) FROM texts": " a_b",

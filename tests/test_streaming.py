@@ -155,7 +155,10 @@ def test_either_side_may_come_first_within_a_week(spark, tmp_path):
     assert job.late().count() == 0
 
     inbox.deliver([comment("behind", **fetched(week))], [{"id": "old", **fetched(0)}])
-    assert sorted(job.late().collect()) == [("comment", "behind", START + week), ("story", "old", START)]
+    assert sorted(job.late().collect()) == [
+        ("comment", "behind", START + week),
+        ("story", "old", START),
+    ]
 
 
 @pytest.mark.parametrize("job_type", [CommentScorer, DailyRates, StoryHours, LatestStateRates])

@@ -35,7 +35,7 @@ _LANDMARK = re.compile(
 
 
 def register_sql_functions(spark: SparkSession) -> None:
-    """Make ``three`` and ``sanitize`` callable anywhere in the session's SQL, as Arrow functions."""
+    """Make ``three`` and ``sanitize`` callable in all the session's SQL, as Arrow functions."""
     rules = cleaner()
 
     def term_text(body: str) -> str:

@@ -41,8 +41,8 @@ class JobConfig:
 
     A comment is flagged above the ``thresholds``, positive first. A term needs ``min_term_rows``
     labeled rows. Each classifier learns from ``train_share`` of the rows, on which ``folds`` choose
-    among the ``penalties``. ``regions`` are the flairs of the state report, by default the US states,
-    and days are those of the time zone ``tz``.
+    among the ``penalties``. ``regions`` are the flairs of the state report, by default the US
+    states, and days are those of the time zone ``tz``.
     """
 
     thresholds: Sequence[float] = tuple(target.threshold for target in TARGETS)

@@ -41,8 +41,8 @@ def merge_dump(lines: DataFrame, table: DeliveredTable, kind: RecordKind) -> Dat
     """Upsert dump lines into a table, and return its new rows with the ``action`` taken on each.
 
     The newest version of each id wins, so applying a dump twice changes nothing. Readers see the
-    old table until the new one is complete. The first merge lays the table out in buckets of ``id``,
-    one per shuffle partition, and later ones shuffle only their delivery.
+    old table until the new one is complete. The first merge lays the table out in buckets of
+    ``id``, one per shuffle partition, and later ones shuffle only their delivery.
     """
     screened, stored = dumps.screen_lines(lines, kind.schema), table.rows()
     n_buckets = table.n_buckets() or shuffle_partitions(table.spark)

@@ -37,7 +37,9 @@ class SentimentRun:
         """The reports, each row with the size of the vocabulary and both held-out areas."""
         areas = dict(self.areas.select("target", "auc").collect())
         columns = (f"{double(areas[name])} AS auc_{name}" for name in TARGET_NAMES)
-        return self.reports.selectExpr("*", f"{self.training.features.n_features}L n_terms", *columns)
+        return self.reports.selectExpr(
+            "*", f"{self.training.features.n_features}L n_terms", *columns
+        )
 
 
 def holdout_points(training: Training, target_class: int = 1) -> DataFrame:

@@ -72,5 +72,7 @@ def backtest_by_month(comments: DataFrame, labels: DataFrame) -> DataFrame:
     labeled = rows.selectExpr("month", per_target(lambda target: {"label": target.name}))
     cells = aggregate(labeled, ["month", "target", "label"], n="count(*)").collect()
     months = sorted({month for month, *_ in cells})[1:]
-    judged = concurrently(rows.sparkSession, [partial(_judge_month, rows, cells, m) for m in months])
+    judged = concurrently(
+        rows.sparkSession, [partial(_judge_month, rows, cells, m) for m in months]
+    )
     return typed_rows(rows.sparkSession, chain.from_iterable(judged), _RESULT)

@@ -24,7 +24,7 @@ def _bits(key: str) -> str:
 
 
 def split_by_keys(df: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``key`` may be among those of ``keys``, and the rows whose key is surely not."""
+    """The rows whose ``key`` may be among those of ``keys``, and those whose key is surely not."""
     words = keys.selectExpr(f"{_word(key)} AS _word", f"{_bits(key)} AS _bits")
     words = F.broadcast(materialize(aggregate(words, ["_word"], _bits="bit_or(_bits)")))
     passes = F.expr(f"{_word(key)} = _word AND {_bits(key)} & ~_bits = 0")

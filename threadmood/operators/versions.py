@@ -55,7 +55,7 @@ def merge_versions(stored: DataFrame, delivered: DataFrame, kind: RecordKind) ->
     """
     old = aggregate(stored, ["id"], old=f"max({kind.version()})")
     new = aggregate(delivered, ["id"], new=f"max({kind.version()})")
-    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new > old THEN 'updated' ELSE 'unchanged' END"
+    action = "if(old IS NULL, 'inserted', if(new > old, 'updated', 'unchanged'))"
     winners = old.join(new, "id", "full").selectExpr("*", "greatest(old, new) AS winner")
     return winners.selectExpr(*kind.unpacked("winner"), f"{action} AS action")
 

@@ -50,7 +50,9 @@ class DeliveredTable(Snapshots):
     def n_buckets(self) -> int | None:
         """Into how many buckets of ``id`` the rows are laid, if they are."""
         note = f"{self.current()}/{_BUCKETS}"
-        return int(storage.read_text(self.spark, note)) if storage.exists(self.spark, note) else None
+        if not storage.exists(self.spark, note):
+            return None
+        return int(storage.read_text(self.spark, note))
 
     def rows(self) -> DataFrame:
         if n_buckets := self.n_buckets():

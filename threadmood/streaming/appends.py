@@ -119,7 +119,9 @@ class StoryMatcher(StreamJob):
         rows = pairs.selectExpr(*STORY_MATCHES.names)
         for side, stream in ("comment", comments), ("story", submissions):
             arrivals = stream.selectExpr(f"'{side}' AS side", "id", "retrieved_on")
-            rows = rows.unionByName(arrivals.dropna(subset="retrieved_on"), allowMissingColumns=True)
+            rows = rows.unionByName(
+                arrivals.dropna(subset="retrieved_on"), allowMissingColumns=True
+            )
         return [self._publish_batches(rows, "pairs", self._write, mode="append")]
 
     def _write(self, batch: DataFrame, previous: str | None, path: str) -> None:

@@ -70,8 +70,9 @@ class StoryHours(_RateJob):
     """Each story's sentiment per clock hour.
 
     A comment counts if it was fetched within ``patience`` seconds of being written; all others go
-    to the table ``late``. That is decided from the row itself, and each batch appends its own counts.
-    So there is no watermark for a bad clock to push ahead, and the order of arrival never matters.
+    to the table ``late``. That is decided from the row itself, and each batch appends its own
+    counts. So there is no watermark for a bad clock to push ahead, and the order of arrival never
+    matters.
     """
 
     patience: int = dates.DAY
