@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages that each read what the one before kept.
 
 Every stage but the last returns just the columns of ``documents``; other columns are dropped. An
-empty table stays empty. A null text is treated as an empty one, and rows that share a ``doc_id`` are
-one document. Each operator's module in ``threadmood.llm`` states the rest.
+empty table stays empty. A null text is treated as an empty one, and rows that share a ``doc_id``
+are one document. Each operator's module in ``threadmood.llm`` states the rest.
 """
 
 from __future__ import annotations
