@@ -65,6 +65,15 @@ def test_report_and_filter(spark):
     assert bag(decontamination.drop_contaminated(docs, items)) == bag(docs.where("doc_id > 1"))
 
 
+def test_a_long_line_of_an_item_can_be_found_on_its_own(spark):
+    first, middle, last = prose(1, 8), prose(2, 30), prose(3, 7)
+    items = benchmark(spark, [(1, f"{first}\n{middle}\n{last}"), (2, None)])
+    docs = documents(spark, [(1, f"{prose(4, 50)} {first}"), (2, f"{last} {prose(5, 50)}")])
+    assert decontamination.find_benchmark_items(docs, items).count() == 0
+    found = decontamination.find_benchmark_items(docs, decontamination.with_long_lines(items))
+    assert found.collect() == [(1, 1, 1.0)]
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, "a b c d e")]), benchmark(spark, [(1, "a b c d e")])
     assert decontamination.drop_contaminated(docs, benchmark(spark, [])).count() == 1

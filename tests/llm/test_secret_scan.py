@@ -74,6 +74,5 @@ def test_without_labels_every_candidate_is_redacted(spark):
     model = secret_scan.train_secret_filter(unlabelled, secret_scan.common_words(docs.limit(0)))
     redacted = secret_scan.redact(docs, model.judge(candidates), mask="*")
     assert redacted.columns == docs.columns
-    assert dict(
-        redacted.select("doc_id", "text").collect()
-    ) == {1: "* and *", None: "a *", 2: None, 3: "x"}
+    texts = dict(redacted.select("doc_id", "text").collect())
+    assert texts == {1: "* and *", None: "a *", 2: None, 3: "x"}

@@ -45,9 +45,8 @@ def test_mined_rules_equal_brute_force_and_judge_unseen_urls(spark):
     noise = [examples[0]] * 50 + [(None, True), ("https://wiki.example.net/", None)]
     rules = mine_url_rules(labelled(spark, examples + noise), min_support=0.02)
     assert {tuple(row["items"]): (row.support, row.confidence) for row in rules.collect()} == {
-        items: pytest.approx(
-            (blocked[items] / 600, blocked[items] / held[items])
-        ) for items in shortest
+        items: pytest.approx((blocked[items] / 600, blocked[items] / held[items]))
+        for items in shortest
     }
     assert shortest == {("host:casino",), ("path:free", "path:pills")}
 

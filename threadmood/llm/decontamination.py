@@ -52,6 +52,16 @@ class SearchSettings:
         return shingles(split_words(texts, AT_PUNCTUATION), self.width)
 
 
+def with_long_lines(benchmark: DataFrame, min_words: int = 8) -> DataFrame:
+    """The items and, under the same ids, each of their lines of ``min_words`` or more.
+
+    Removing repeated lines cuts the middle out of a much-quoted item. This finds what is left.
+    """
+    is_long = rf"line -> regexp_count(line, '\\S+') >= {min_words}"
+    texts = rf"array_union(array(text), filter(split(text, '\\n'), {is_long}))"
+    return benchmark.selectExpr("item_id", f"explode({texts}) AS text")
+
+
 def _search_block(docs: DataFrame, items: pa.Table, settings: SearchSettings) -> DataFrame:
     item_ids = items["item_id"].combine_chunks()
     sets = settings.shingles_of(items["text"].to_pylist()).distinct()
