@@ -33,8 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    benchmark = read_table(spark, sf_dir, "benchmark")
+    """Drop the documents that hold a benchmark item, or a long line that is left of one."""
+    benchmark = decontamination.with_long_lines(read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(conform(docs, "documents"), benchmark)
 
 
