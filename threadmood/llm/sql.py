@@ -6,11 +6,16 @@ _WORDS = rf"regexp_extract_all({_LOWER(_TEXT)}, '[^\x20\x09-\x0D]+')"
 
 NEAR_DUPLICATE_COMPONENTS = f"""
 WITH RECURSIVE split AS (SELECT doc_id, {_WORDS} AS words FROM documents),
+placed AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM split
+),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 4, 1) + 1), lambda i: array_to_string(words[i:i + 4], ' ')
-    )) AS shingle
-    FROM split WHERE len(words) > 0
+    SELECT DISTINCT doc_id, concat_ws(
+        ' ', word, lead(word) OVER w, lead(word, 2) OVER w,
+        lead(word, 3) OVER w, lead(word, 4) OVER w
+    ) AS shingle
+    FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n - 4, 1)
 ),
 sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
