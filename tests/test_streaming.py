@@ -133,6 +133,25 @@ def test_a_replaced_version_is_withdrawn(spark, tmp_path, monkeypatch):
     assert inbox.job.result().collect() == [("Utah", 1, 100, 0)]
 
 
+def test_tied_versions_are_settled_by_their_bodies_without_a_state_store(spark, tmp_path):
+    def tied(key, body, state="Ohio"):
+        return comment(key, body, author_flair_text=state, retrieved_on=5)
+
+    inbox = comment_inbox(spark, tmp_path, LatestStateRates, max_ledger_parts=1)
+    inbox.deliver([tied("x", "a good"), tied("y", "a good"), tied("z", "b good")])
+    # The second version of x counts like its first, yet it is the one that the third has to beat.
+    inbox.deliver([tied("x", "c good"), tied("y", "b bad", "Utah"), tied("z", "c good /s")])
+    progress = inbox.deliver([tied("x", "b bad"), tied("y", "a good"), tied("z", "b good")])
+    assert sorted(inbox.job.result().collect()) == [("Ohio", 1, 100, 0), ("Utah", 1, 0, 100)]
+    assert not progress.stateOperators
+
+    # Corrupted for the test: a repeat and a newer version must not open the stored bodies.
+    for stored in tmp_path.glob("states/*/versions/*.parquet"):
+        stored.write_bytes(b"unreadable")
+    inbox.deliver([tied("x", "c good"), tied("y", "good") | {"retrieved_on": 6}])
+    assert inbox.job.result().collect() == [("Ohio", 2, 100, 0)]
+
+
 def test_either_side_may_come_first_within_a_week(spark, tmp_path):
     def fetched(at):
         return {"retrieved_on": START + at}

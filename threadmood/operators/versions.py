@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from threadmood.execution import fits_broadcast
+from threadmood.execution import materialize
 from threadmood.operators.bloom import split_by_keys
 from threadmood.operators.grouping import aggregate
-from threadmood.operators.skew import balanced_join
 from threadmood.sources import schemas
 
 
@@ -29,6 +29,12 @@ class RecordKind:
         """A struct that orders versions, with any ``payload`` fields at its end."""
         return f"struct({', '.join(self.precedence + payload)})"
 
+    @property
+    def stamp(self) -> str:
+        """The numbers that a version starts with. Unless they tie, its texts need not be read."""
+        numbers = takewhile(lambda n: self.schema[n].dataType == schemas.LONG, self.precedence)
+        return f"struct({', '.join(numbers)})"
+
     def unpacked(self, version: str) -> list[str]:
         """The table's columns, in order, from ``id`` and a version struct."""
         return [name if name == "id" else f"{version}.{name}" for name in self.schema.names]
@@ -63,9 +69,14 @@ def merge_versions(stored: DataFrame, delivered: DataFrame, kind: RecordKind) ->
 def changed_versions(stored: DataFrame, delivered: DataFrame, kind: RecordKind) -> DataFrame:
     """The delivered versions that beat all stored ones of their id, one per id.
 
-    Hardly any stored version of another id is shuffled.
+    Hardly any stored version of another id is shuffled, and stored texts are read only if the
+    stamps of some id tie.
     """
-    ids = delivered.select("id").distinct()
-    likely = stored if fits_broadcast(ids) else split_by_keys(stored, ids, "id")[0]
-    rivals = balanced_join(likely, ids, "id", "left_semi")
-    return merge_versions(rivals, delivered, kind).where("action != 'unchanged'").drop("action")
+    rivals, _ = split_by_keys(stored, delivered, "id")
+    stamps = aggregate(rivals, ["id"], to_beat=f"max({kind.stamp})")
+    met = materialize(latest_versions(delivered, kind).join(stamps, "id", "left"))
+    newer = met.where(f"to_beat IS NULL OR {kind.stamp} > to_beat").drop("to_beat")
+    tied = met.where(f"{kind.stamp} = to_beat")
+    if tied.isEmpty():
+        return newer
+    return newer.union(merge_versions(rivals, tied, kind).where("action = 'updated'").drop("action"))

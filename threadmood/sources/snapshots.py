@@ -34,6 +34,15 @@ class Snapshots:
         """The folders of all complete snapshots, oldest first."""
         return self._published("")
 
+    def ledger(self, balance: str, entries: str) -> list[str]:
+        """The newest table named ``balance``, if any, and the ``entries`` of all later snapshots."""
+        tables = []
+        for snapshot in reversed(self.history()):
+            if storage.exists(self.spark, f"{snapshot}/{balance}"):
+                return [f"{snapshot}/{balance}", *tables]
+            tables.append(f"{snapshot}/{entries}")
+        return tables
+
     def latest(self) -> str | None:
         """The folder of the newest complete snapshot, if there is one."""
         return max(self.history(), default=None)

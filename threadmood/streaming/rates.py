@@ -10,15 +10,12 @@ from pyspark.sql.types import StructType
 
 from threadmood.execution import materialize
 from threadmood.functions import dates, fields
-from threadmood.operators.columns import comment_facts, story_ids
-from threadmood.operators.corpus import COUNTS, pool, score_corpus, tally
+from threadmood.operators.bloom import split_by_keys
+from threadmood.operators.corpus import COUNTS, in_regions, pool, score_corpus, tally
 from threadmood.operators.grouping import aggregate
-from threadmood.operators.joins import mark_regions
 from threadmood.operators.rates import daily_tallies, order_by_date, rates
-from threadmood.operators.scoring import score_comments
-from threadmood.operators.skew import balanced_join
-from threadmood.operators.versions import COMMENT
-from threadmood.sources import schemas, storage
+from threadmood.operators.versions import COMMENT, latest_versions
+from threadmood.sources import schemas
 from threadmood.sources.schemas import DATE, LONG, TEXT
 from threadmood.sources.tables import scan_parquet, stage_parquet
 from threadmood.streaming.job import ScoringJob
@@ -27,7 +24,6 @@ _COUNTS = dict.fromkeys(COUNTS, LONG)
 _DAYS = schemas.columns(date=DATE, **_COUNTS)
 _HOURS = schemas.columns(submission_id=TEXT, hour_start=LONG, **_COUNTS)
 _STATES = schemas.columns(state=TEXT, **_COUNTS)
-_LEDGER = schemas.columns(id=TEXT, state=TEXT, **_COUNTS)
 
 
 class _RateJob(ScoringJob):
@@ -105,55 +101,57 @@ class StoryHours(_RateJob):
 class LatestStateRates(_RateJob):
     """State sentiment in which each comment counts once, by its winning version.
 
-    The state store keeps the winner per id. A ledger of signed counts records what each id has
-    added, so that a replaced version's share is withdrawn without recounting the others. Once the
-    ledger has ``max_ledger_parts`` parts, they are summed into one balance.
+    A narrow ledger has the stamp of each id's winner and its share in the rates, so that a replaced
+    share is withdrawn without recounting the others. Bodies lie in each batch's ``versions``. They
+    are read again only when two versions tie on their stamps and would count differently. Once the
+    ledger has ``max_ledger_parts`` parts, they are merged into one balance.
     """
 
     max_ledger_parts: int = 50
 
-    def _ledger(self, path: str) -> DataFrame:
-        """The entries of all earlier batches: those since the last balance, and that balance."""
-        parts = []
-        for snapshot in reversed(self._batches("states").history()):
-            parts.append(f"{snapshot}/entries")
-            if storage.exists(self.spark, f"{snapshot}/opening_balance"):
-                parts.append(f"{snapshot}/opening_balance")
-                break
-        ledger = scan_parquet(self.spark, parts, _LEDGER)
-        if len(parts) < self.max_ledger_parts:
-            return ledger
-        balance = pool(ledger, "id", "state").where("n_comments > 0")
-        return stage_parquet(balance, f"{path}/opening_balance")
-
-    def _write(self, winners: DataFrame, previous: str | None, path: str) -> None:
-        # A version that cannot count still withdraws its predecessor, but needs no scoring.
-        counts = f"is_region AND {fields.is_usable('body')}"
-        facts = mark_regions(comment_facts(winners, "repeated")).selectExpr(
-            "id", "submission_id", "state", "repeated", f"if({counts}, body, NULL) AS body"
+    def _entries(self, versions: DataFrame, batch: int) -> DataFrame:
+        """Each version's ``entry`` in the ledger, where an id's greatest entry is the one in force.
+
+        Its ``share`` is null if the version counts nowhere.
+        """
+        answered = versions.selectExpr(f"{fields.story_key('link_id')} AS id").distinct()
+        corpus = score_corpus(versions, self.stories.join(answered, "id", "left_semi"), self.model)
+        shares = in_regions(corpus).weighted().selectExpr("id", "struct(state, pos, neg) AS share")
+        entry = f"struct({COMMENT.stamp} AS stamp, {batch}L AS batch, share) AS entry"
+        return versions.join(shares, "id", "left").selectExpr("id", entry)
+
+    def _replacements(self, entries: DataFrame, ledger: DataFrame, folders: list[str]) -> DataFrame:
+        """The entries that come into force, each beside the ``old`` one that it replaces."""
+        rivals, _ = split_by_keys(ledger, entries, "id")
+        met = materialize(entries.join(aggregate(rivals, ["id"], old="max(entry)"), "id", "left"))
+        newer = met.where("old IS NULL OR entry.stamp > old.stamp")
+        disputed = met.where("entry.stamp = old.stamp AND NOT entry.share <=> old.share")
+        if disputed.isEmpty():
+            return newer
+        tables = [f"{folder}/versions" for folder in folders]
+        stored, _ = split_by_keys(scan_parquet(self.spark, tables, COMMENT.schema), disputed, "id")
+        settled = self._entries(latest_versions(stored, COMMENT), len(folders))
+        return newer.union(settled.join(disputed.drop("entry"), "id"))
+
+    def _write(self, batch: DataFrame, previous: str | None, path: str) -> None:
+        snapshots = self._batches("states")
+        folders, parts = [*snapshots.history(), path], snapshots.ledger("balance", "entries")
+        versions = stage_parquet(latest_versions(batch, COMMENT), f"{path}/versions")
+        entries = materialize(self._entries(versions, len(folders)))
+        ledger = scan_parquet(batch.sparkSession, parts, entries.schema)
+        changes = stage_parquet(self._replacements(entries, ledger, folders), f"{path}/entries")
+        if len(parts) >= self.max_ledger_parts:
+            balance = aggregate(ledger.union(changes.drop("old")), ["id"], entry="max(entry)")
+            balance.write.parquet(f"{path}/balance")
+        added, replaced = (
+            tally(changes.select(f"{side}.share.*").where("state IS NOT NULL"), "state")
+            for side in ("entry", "old")
         )
-        flagged = materialize(
-            score_comments(facts, self.model).selectExpr(
-                *facts.columns[:-1],
-                "bigint(body IS NOT NULL) AS n_comments",
-                "bigint(pos) AS n_pos",
-                "bigint(neg) AS n_neg",
-            )
-        )
-        counted, stories = flagged.where("n_comments > 0"), story_ids(self.stories)
-        added = balanced_join(counted, stories, "submission_id", "left_semi")
-        entries = added.selectExpr(*_LEDGER.names)
-        if previous:
-            earlier = self._ledger(path).join(flagged.where("repeated"), "id", "left_semi")
-            standing = pool(earlier, "id", "state").where("n_comments > 0")
-            entries = entries.union(standing.selectExpr("id", "state", *(f"-{n}" for n in COUNTS)))
-        self._upsert(stage_parquet(entries, f"{path}/entries"), _STATES, previous, path)
+        withdrawn = replaced.selectExpr("state", *(f"-{name}" for name in COUNTS))
+        self._upsert(added.union(withdrawn), _STATES, previous, path)
 
     def start(self, comments: DataFrame) -> list[StreamingQuery]:
-        winners = aggregate(
-            comments, ["id"], winner=f"max({COMMENT.version()})", repeated="count(*) > 1"
-        ).selectExpr(*COMMENT.unpacked("winner"), "repeated")
-        return [self._publish_batches(winners, "states", self._write)]
+        return [self._publish_batches(comments, "states", self._write)]
 
     def result(self) -> DataFrame:
         """The current size and rates of every state with comments."""
