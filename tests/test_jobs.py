@@ -200,6 +200,32 @@ def test_a_refresh_scores_only_what_was_delivered(spark, forum, tmp_path):
     assert set(by_title.collect()) == {("New", 200 / 3, 100 / 3), (None, 0, 100)}
 
 
+def test_a_refresh_writes_only_the_rows_that_change(spark, tmp_path, shuffled_joins):
+    forum = write_archive(
+        tmp_path / "forum",
+        forum_comments=[comment(str(number), "good", str(number // 2)) for number in range(200)],
+        forum_submissions=[{"id": str(number), "title": "Old"} for number in range(100)],
+        model_terms=WORD_WEIGHTS,
+    )
+    live = LiveReports(Archive(spark, forum), str(tmp_path / "live"), max_stage_parts=2)
+
+    def deliver(comments, stories):
+        live.apply(dump_lines(spark, *comments), dump_lines(spark, *stories))
+        entries = spark.read.parquet(f"{live.snapshots.current()}/entries")
+        assert bag(live.reports()) == bag(six_reports(live.scored()))
+        return sorted(entries.select("id", "sign", "title", "pos").collect())
+
+    assert deliver([comment("9", "bad", "0", score=1)], [{"id": "0", "title": "Renamed"}]) == [
+        *((key, sign, title, 1) for key in "01" for sign, title in ((-1, "Old"), (1, "Renamed"))),
+        ("9", -1, "Old", 1),
+        ("9", 1, "Renamed", 0),
+    ]
+    assert deliver([comment("9", "bad /s", "0", score=1)], []) == [("9", -1, "Renamed", 0)]
+    assert spark.read.parquet(f"{live.snapshots.current()}/scored").count() == 199
+    assert len(deliver([], [{"id": "0", "title": "Old", "retrieved_on": 1}])) == 4
+    assert live.reports().where("report = 'total'").collect() == [("total", "Old", 199, 100, 0)]
+
+
 def test_a_delivery_may_be_merged_into_the_archive_first(spark, forum, tmp_path):
     LiveReports(Archive(spark, forum), str(tmp_path / "live")).build()
     lines = dump_lines(spark, comment("edited", "bad", retrieved_on=7))

@@ -8,35 +8,64 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from threadmood.execution import concurrently
+from threadmood.execution import concurrently, materialize
+from threadmood.operators.bloom import split_by_keys
 from threadmood.operators.columns import comment_facts, story_facts, strip_key_prefix
-from threadmood.operators.corpus import STORY_COLUMNS
+from threadmood.operators.corpus import COUNTS, STORY_COLUMNS, pool, weighted_tallies
 from threadmood.operators.filters import usable_comments
-from threadmood.operators.rates import six_reports
+from threadmood.operators.grouping import aggregate
+from threadmood.operators.rates import rates, report_tallies
 from threadmood.operators.scoring import score_comments
 from threadmood.operators.skew import balanced_join
-from threadmood.operators.versions import COMMENT, SUBMISSION, changed_versions, latest_versions
+from threadmood.operators.versions import (
+    COMMENT,
+    RECORD_KINDS,
+    SUBMISSION,
+    changed_versions,
+    latest_versions,
+)
 from threadmood.sources import dumps, schemas, storage
 from threadmood.sources.archive import Archive
 from threadmood.sources.reports import write_reports
+from threadmood.sources.schemas import BOOLEAN, LONG, TEXT
 from threadmood.sources.snapshots import Snapshots
 from threadmood.sources.tables import scan_parquet, stage_parquet
 
-_STAGE = schemas.columns(*schemas.SCORED, has_story=schemas.BOOLEAN)
+_STAGE = schemas.columns(*schemas.SCORED, has_story=BOOLEAN)
+_ENTRIES = schemas.columns(*_STAGE, sign=LONG)
+_TALLIES = schemas.columns(report=TEXT, report_key=TEXT, **dict.fromkeys(COUNTS, LONG))
 _FLAG_COLUMNS = [name for name in schemas.SCORED.names if name not in STORY_COLUMNS]
 
 
+def _insertions(flags: DataFrame, submissions: DataFrame, keys: DataFrame) -> DataFrame:
+    stories = story_facts(submissions).selectExpr("*", "true AS has_story")
+    paired = balanced_join(flags, stories, "submission_id", "left", left_keys=keys)
+    return paired.selectExpr(*_STAGE.names, "1L AS sign")
+
+
+def _balance(entries: DataFrame) -> DataFrame:
+    """The entries that no opposite one cancels."""
+    return aggregate(entries, _STAGE.names, sign="sum(sign)").where("sign != 0")
+
+
+def _tallies(entries: DataFrame) -> DataFrame:
+    return report_tallies(weighted_tallies(entries.where("has_story"), "sign"))
+
+
 @dataclass(frozen=True)
 class LiveReports:
     """Reports over the newest version of each comment and story in an archive and its deliveries.
 
-    Each delivery makes one snapshot under ``folder``, so that all of these change together:
+    The first snapshot under ``folder`` holds the whole stage, ``scored``. Comments without a story
+    wait in it, already flagged, until it arrives. Each delivery then makes one snapshot of just
+    what it changes:
 
-    - ``scored``: the stage. Comments without a story wait in it, already flagged, until it arrives.
-    - ``submissions``: the current version of every story.
-    - ``changes``: the comment versions that this delivery won with. Only they are scored.
-    - ``comment_dump`` and ``submission_dump``: the delivery's records and its bad lines.
-    - the six CSV reports, and ``stacked``, the same as one table.
+    - ``comments`` and ``submissions``: the versions that it won with. Only these are scored.
+    - ``entries``: the rows that it inserts into the stage (``sign`` 1) and deletes from it (-1).
+    - ``comments_dump`` and ``submissions_dump``: its records and its bad lines.
+    - the six CSV reports, and ``stacked``, the same as one table: the last counts plus the entries'.
+
+    Once the stage has ``max_stage_parts`` parts, it is written whole again.
 
     The first snapshot notes in ``source`` which comment table it was built on, so a delivery may
     be merged into the archive before it is applied here. Take a new folder for a new model.
@@ -45,23 +74,35 @@ class LiveReports:
     archive: Archive
     folder: str
     single_file: bool = False
+    max_stage_parts: int = 50
 
     @property
     def snapshots(self) -> Snapshots:
         return Snapshots(self.archive.spark, self.folder)
 
-    def _current(self, name: str, schema: StructType) -> DataFrame:
-        return scan_parquet(self.archive.spark, f"{self.snapshots.current()}/{name}", schema)
+    def _stacked(self, schema: StructType) -> DataFrame:
+        return scan_parquet(self.archive.spark, f"{self.snapshots.current()}/stacked", schema)
+
+    def _stage_parts(self) -> list[str]:
+        return self.snapshots.ledger("scored", "entries")
+
+    def _ledger(self) -> DataFrame:
+        return scan_parquet(self.archive.spark, self._stage_parts(), _ENTRIES)
+
+    def _versions(self, name: str) -> DataFrame:
+        """The ``comments`` or the ``submissions`` so far, with the winner of every id among them."""
+        history = self.snapshots.history()
+        tables = [f"{snapshot}/{name}" for snapshot in history]
+        if name == "comments":
+            tables[0] = storage.read_text(self.archive.spark, f"{history[0]}/source")
+        return scan_parquet(self.archive.spark, tables, RECORD_KINDS[name].schema)
 
     def _flag(self, comments: DataFrame) -> DataFrame:
         facts = comment_facts(usable_comments(comments))
         return score_comments(facts, self.archive.model).selectExpr(*_FLAG_COLUMNS)
 
-    def _save(self, path: str, flags: DataFrame, submissions: DataFrame, keys: DataFrame) -> None:
-        stories = story_facts(submissions).selectExpr("*", "true AS has_story")
-        paired = balanced_join(flags, stories, "submission_id", "left", left_keys=keys)
-        stage = stage_parquet(paired.selectExpr(*_STAGE.names), f"{path}/scored")
-        stacked = stage_parquet(six_reports(stage.where("has_story")), f"{path}/stacked")
+    def _report(self, tallies: DataFrame, path: str) -> None:
+        stacked = stage_parquet(rates(tallies, *_TALLIES.names), f"{path}/stacked")
         write_reports(stacked, path, self.single_file)
 
     def build(self) -> None:
@@ -75,42 +116,57 @@ class LiveReports:
             stories = latest_versions(self.archive.submissions, SUBMISSION)
             stories = stage_parquet(stories, f"{path}/submissions")
             flags = self._flag(latest_versions(comments, COMMENT))
-            self._save(path, flags, stories, strip_key_prefix(comments))
-
-    def _new_comments(self, lines: DataFrame, path: str) -> DataFrame:
-        screened = dumps.screen_lines(lines, COMMENT.schema)
-        delivered = dumps.stage_lines(screened, COMMENT.schema, f"{path}/comment_dump")
-        first, *later = self.snapshots.history()
-        tables = [storage.read_text(self.archive.spark, f"{first}/source")]
-        tables += [f"{snapshot}/changes" for snapshot in later]
-        known = scan_parquet(self.archive.spark, tables, COMMENT.schema)
-        return stage_parquet(changed_versions(known, delivered, COMMENT), f"{path}/changes")
-
-    def _all_stories(self, lines: DataFrame, path: str) -> DataFrame:
-        screened = dumps.screen_lines(lines, SUBMISSION.schema)
-        delivered = dumps.stage_lines(screened, SUBMISSION.schema, f"{path}/submission_dump")
-        versions = self._current("submissions", SUBMISSION.schema).union(delivered)
-        return stage_parquet(latest_versions(versions, SUBMISSION), f"{path}/submissions")
+            stage = _insertions(flags, stories, strip_key_prefix(comments))
+            self._report(_tallies(stage_parquet(stage, f"{path}/scored")), path)
+
+    def _winners(self, name: str, lines: DataFrame, path: str) -> DataFrame:
+        kind = RECORD_KINDS[name]
+        screened = dumps.screen_lines(lines, kind.schema)
+        delivered = dumps.stage_lines(screened, kind.schema, f"{path}/{name}_dump")
+        winners = changed_versions(self._versions(name), delivered, kind)
+        return stage_parquet(winners, f"{path}/{name}")
+
+    def _entries(self, comments: DataFrame, stories: DataFrame) -> DataFrame:
+        """Delete the rows that new versions may touch, and insert them as they now are.
+
+        A row that the filters let through by chance comes back unchanged, and so cancels out.
+        """
+        by_id, others = split_by_keys(self._ledger(), comments, "id")
+        by_story, _ = split_by_keys(others, story_facts(stories), "submission_id")
+        touched = materialize(_balance(by_id.union(by_story)))
+        kept = touched.selectExpr(*_FLAG_COLUMNS).join(comments, "id", "left_anti")
+        flags = materialize(kept.unionByName(self._flag(comments)))
+        versions = self._versions("submissions").union(stories)
+        answered, _ = split_by_keys(versions, flags.selectExpr("submission_id AS id"), "id")
+        inserted = _insertions(flags, latest_versions(answered, SUBMISSION), flags)
+        return _balance(inserted.union(touched.selectExpr(*_STAGE.names, "-sign")))
 
     def apply(self, comment_lines: DataFrame, submission_lines: DataFrame) -> None:
-        """Insert, update and delete the stage's rows as a delivery demands, and report anew."""
+        """Insert, update and delete the stage's rows as a delivery demands, and report anew.
+
+        The other rows are scanned, but neither shuffled nor written.
+        """
         self.build()
-        old_flags = self._current("scored", _STAGE).selectExpr(*_FLAG_COLUMNS)
         with self.snapshots.publish() as path:
-            changes, stories = concurrently(
+            comments, stories = concurrently(
                 self.archive.spark,
                 [
-                    partial(self._new_comments, comment_lines, path),
-                    partial(self._all_stories, submission_lines, path),
+                    partial(self._winners, "comments", comment_lines, path),
+                    partial(self._winners, "submissions", submission_lines, path),
                 ],
             )
-            kept = old_flags.join(changes, "id", "left_anti")
-            self._save(path, kept.unionByName(self._flag(changes)), stories, old_flags)
+            entries = stage_parquet(self._entries(comments, stories), f"{path}/entries")
+            if len(self._stage_parts()) >= self.max_stage_parts:
+                _balance(self._ledger().union(entries)).write.parquet(f"{path}/scored")
+            tallies = pool(self._stacked(_TALLIES).union(_tallies(entries)), "report", "report_key")
+            self._report(tallies.where("n_comments > 0"), path)
 
     def scored(self) -> DataFrame:
         """The current scored rows, one per comment that is usable and has a story."""
-        return self._current("scored", _STAGE).where("has_story").drop("has_story")
+        ledger = self._ledger().where("has_story")
+        changed, unchanged = split_by_keys(ledger, ledger.where("sign < 0"), "id")
+        return unchanged.union(_balance(changed)).select(schemas.SCORED.names)
 
     def reports(self) -> DataFrame:
         """The current reports, stacked."""
-        return self._current("stacked", schemas.STACKED_REPORTS)
+        return self._stacked(schemas.STACKED_REPORTS)

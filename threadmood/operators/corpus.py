@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from threadmood.execution import fits_broadcast, spread
+from threadmood.functions.lexicon import MODEL_ORDERS
 from threadmood.model import SentimentModel
 from threadmood.operators.columns import comment_facts, story_copies
 from threadmood.operators.filters import usable_comments
@@ -37,9 +38,11 @@ def usable_facts(comments: DataFrame, sarcasm: str = "marker") -> DataFrame:
     return spread(comment_facts(usable_comments(comments, sarcasm)), comments)
 
 
-def enrich_comments(comments: DataFrame, submissions: DataFrame) -> DataFrame:
+def enrich_comments(
+    comments: DataFrame, submissions: DataFrame, orders: Sequence[int] = MODEL_ORDERS
+) -> DataFrame:
     """The enriched stage: usable comments paired with their story and cleaned into model terms."""
-    cleaned = feature_terms(usable_facts(comments))
+    cleaned = feature_terms(usable_facts(comments), orders=orders)
     return join_submissions(cleaned, submissions, comments).select(schemas.ENRICHED.names)
 
 
@@ -132,12 +135,8 @@ def tally(scored: Scored, *columns: str, **derived: str) -> DataFrame:
     return aggregate(keyed, list(keys), n_comments="count(*)", n_pos="sum(pos)", n_neg="sum(neg)")
 
 
-def row_tallies(scored: Scored) -> DataFrame:
-    """The scored rows with all their columns, each as a tally of the pairs it stands for."""
-    if isinstance(scored, ScoredCorpus):
-        rows, copies = scored.weighted(*STORY_COLUMNS), "copies"
-    else:
-        rows, copies = scored, "1L"
+def weighted_tallies(rows: DataFrame, copies: str) -> DataFrame:
+    """Scored pairs as tallies in which each counts ``copies`` times, or is withdrawn if negative."""
     return rows.selectExpr(
         *schemas.PAIRED.names,
         f"{copies} AS n_comments",
@@ -146,6 +145,13 @@ def row_tallies(scored: Scored) -> DataFrame:
     )
 
 
+def row_tallies(scored: Scored) -> DataFrame:
+    """The scored rows with all their columns, each as a tally of the pairs it stands for."""
+    if isinstance(scored, ScoredCorpus):
+        return weighted_tallies(scored.weighted(*STORY_COLUMNS), "copies")
+    return weighted_tallies(scored, "1L")
+
+
 def pool(tallies: DataFrame, *keys: str) -> DataFrame:
     """Merge tallies into coarser groups. Rates come from pooled counts, never from other rates."""
     return aggregate(tallies, keys, **{name: f"coalesce(sum({name}), 0)" for name in COUNTS})
