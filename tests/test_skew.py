@@ -52,6 +52,13 @@ def test_a_key_may_be_hot_on_both_sides(spark, shuffled_joins):
     assert bag(salted) == bag(left.join(right, "key"))
 
 
+def test_the_pairs_of_a_key_that_lies_in_one_split_are_spread(spark, shuffled_joins):
+    rows = spark.range(0, 1_500, 1, 3).selectExpr("greatest(id, 499) AS key", "'copy' AS row")
+    with configured(spark, {"spark.sql.shuffle.partitions": "16"}):
+        pairs = balanced_join(rows, rows.toDF("key", "partner"), "key")
+        assert largest_share(pairs) < 0.25 and pairs.count() == 500**2 + 1_000
+
+
 def test_no_task_gets_the_hot_third(spark, shuffled_joins, many_partitions):
     assert largest_share(skewed(spark).join(even(spark), "key")) > 1 / 3
     assert largest_share(balanced_join(skewed(spark), even(spark), "key")) < 0.2

@@ -72,7 +72,12 @@ def balanced_join(
         return left.join(right, key, how)
     hot_left = hot_keys(left_keys, key)
     hot_right = hot_keys(right, key) if how == "inner" and not right_is_even else {}
-    lanes = []
+    # The pairs of a key that is hot on both sides far outnumber its rows. So the rows are dealt
+    # out even if they lie in one split, and Spark may not merge their lanes for being light.
+    multiplies = any(value is not None and value in hot_right for value in hot_left)
+    partitions, lanes = shuffle_partitions(left.sparkSession), []
+    if multiplies:
+        left, right = left.repartition(partitions), right.repartition(partitions)
     if hot_left:
         lanes.append("_left_lane")
         left = _in_own_lane(left, key, hot_left, "_left_lane")
@@ -81,4 +86,6 @@ def balanced_join(
         lanes.append("_right_lane")
         left = _in_every_lane(left, key, hot_right, "_right_lane")
         right = _in_own_lane(right, key, hot_right, "_right_lane")
+    if multiplies:
+        left, right = (side.repartition(partitions, key, *lanes) for side in (left, right))
     return left.join(right, [key, *lanes], how).drop(*lanes)
