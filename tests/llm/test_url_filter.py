@@ -81,4 +81,17 @@ def test_site_rules_and_odd_urls(spark):
 def test_long_urls_that_share_their_tokens_do_not_blow_up(spark):
     stem = "http://spam.net/" + "/".join(f"t{number}" for number in range(200))
     rules = mine_url_rules(labelled(spark, [(f"{stem}/{n}", True) for n in range(10)]))
-    assert [len(row["items"]) for row in rules.collect()] == [1] * 12
+    assert [len(row["items"]) for row in rules.collect()] == [1] * 202
+
+
+def test_a_rule_among_the_least_telling_tokens_of_long_urls_is_found(spark):
+    filler = "/".join(f"t{number:02d}" for number in range(20))
+    rows = [(f"http://x/{filler}/a/t10x/z?{n}", True) for n in range(5)]
+    for pair in ("a/t10x", "a/z", "t10x/z"):
+        rows += [(f"http://x/{filler}/{pair}?{n}", False) for n in range(2)]
+        rows += [(f"http://x/{pair}?{n}", False) for n in range(10)]
+    # Too few for a rule, though their overlapping baskets hold the pair many times.
+    rows += [(f"http://x/{filler}/b/c?{n}", True) for n in range(3)]
+    rows += [(f"http://x/{token}?{n}", n < 2) for token in "bc" for n in range(8)]
+    rules = mine_url_rules(labelled(spark, rows)).select("items", "confidence")
+    assert rules.collect() == [(["path:a", "path:t10x", "path:z"], 1)]

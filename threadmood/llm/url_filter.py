@@ -68,13 +68,23 @@ def _matches(baskets: DataFrame, rules: DataFrame, *carried: str) -> DataFrame:
     return found.where("forall(items, item -> array_contains(tokens, item))")
 
 
-def _frequent_itemsets(
-    blocked: DataFrame, tokens: DataFrame, min_count: int, basket_size: int, scratch: Scratch
-) -> DataFrame:
-    postings = blocked.selectExpr("url", "explode(tokens) AS token")
-    telling = "sort_array(collect_list(struct(n_urls / n_blocked, token))).token"
-    known = balanced_join(postings, tokens, "token", right_is_even=True)
-    baskets = scratch.table(aggregate(known, ["url"], items=f"slice({telling}, 1, {basket_size})"))
+def _covering_baskets(urls: DataFrame, max_tokens: int, basket_size: int) -> DataFrame:
+    """Baskets of ``items`` in which any ``max_tokens`` of a URL's ``tokens`` stand together.
+
+    A short list is one basket. A long one is cut into twos, and each choice of ``max_tokens`` twos
+    is a basket.
+    """
+    width = f"if(size(tokens) <= {basket_size}, size(tokens), 2)"
+    n_runs = f"int(greatest(ceil(size(tokens) / {width}), {max_tokens}))"
+    baskets = urls.selectExpr("tokens", "0 AS run", "slice(tokens, 1, 0) AS items")
+    for still_to_choose in reversed(range(max_tokens)):
+        run = f"explode(sequence(run + 1, {n_runs} - {still_to_choose})) AS run"
+        items = f"concat(items, slice(tokens, (run - 1) * {width} + 1, {width})) AS items"
+        baskets = baskets.selectExpr("tokens", "items", run).selectExpr("tokens", "run", items)
+    return baskets.select("items")
+
+
+def _frequent_itemsets(baskets: DataFrame, min_count: int) -> DataFrame:
     support = min(1.0, (min_count - 0.5) / max(baskets.count(), 1))
     tasks = baskets.sparkSession.sparkContext.defaultParallelism
     return FPGrowth(minSupport=support, numPartitions=tasks).fit(baskets).freqItemsets
@@ -95,8 +105,10 @@ def mine_url_rules(
     least ``min_confidence`` of those that hold them (its ``confidence``). A rule that only adds
     tokens to another is left out. ``token`` is its key in the inverted index.
 
-    A basket of n tokens has 2**n combinations, so each blocked URL proposes those of its
-    ``basket_size`` most telling tokens. Support and confidence are counted on whole URLs.
+    No rule is missed. FP-growth lists all 2**n combinations of a basket, so a token that is a rule
+    by itself gets a basket of its own, and a URL with over ``basket_size`` other frequent tokens is
+    dealt into overlapping ones, at a cost of n**``max_tokens``. Support and confidence are then
+    counted on whole URLs.
 
     A URL counts once, as blocked if over half its labels say so. Rows with a null are left out, and
     no labels give no rules.
@@ -110,9 +122,14 @@ def mine_url_rules(
         tokens = aggregate(urls.selectExpr("blocked", "explode(tokens) token"), ["token"], **counts)
         tokens = scratch.table(tokens.where(f"n_blocked >= {min_count}"))
 
-        itemsets = _frequent_itemsets(
-            urls.where("blocked"), tokens, min_count, basket_size, scratch
-        )
+        is_rule = f"n_blocked >= {min_count} AND n_blocked / n_urls >= {double(min_confidence)}"
+        postings = urls.where("blocked").selectExpr("url", "explode(tokens) AS token")
+        frequent = balanced_join(postings, tokens, "token", right_is_even=True)
+        alone = frequent.where(is_rule).selectExpr("array(token) AS items")
+        in_order = "sort_array(collect_list(token))"
+        others = aggregate(frequent.where(f"NOT ({is_rule})"), ["url"], tokens=in_order)
+        baskets = alone.union(_covering_baskets(others, max_tokens, basket_size))
+        itemsets = _frequent_itemsets(scratch.table(baskets), min_count)
         members = itemsets.where(F.size("items") <= max_tokens).selectExpr(
             "sort_array(items) AS items", "explode(items) AS token"
         )
@@ -121,8 +138,7 @@ def mine_url_rules(
 
         tested = aggregate(_matches(urls, proposed, "url", "blocked"), ["items", "token"], **counts)
         measures = f"n_blocked / {max(n_urls, 1)} AS support", "n_blocked / n_urls AS confidence"
-        rules = tested.selectExpr("items", "token", *measures)
-        rules = scratch.table(rules.where(f"confidence >= {double(min_confidence)}"))
+        rules = scratch.table(tested.where(is_rule).selectExpr("items", "token", *measures))
         implied = _matches(rules.selectExpr("items AS longer", "items AS tokens"), rules, "longer")
         implied = implied.where("longer != items").selectExpr("longer AS items")
         return stored(rules.join(implied, "items", "left_anti"), "url-rules")
