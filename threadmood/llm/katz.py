@@ -12,7 +12,6 @@ Tokens are the words of a text (A-Z lower-cased, split at ASCII whitespace) and
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -24,6 +23,7 @@ from pyspark.sql.types import StructType
 from threadmood.llm.blocks import WordBlocks, doc_ids, lexicon, spelled, word_blocks
 from threadmood.llm.kernels.arrays import Lists, bounds_of, run_ranks
 from threadmood.llm.kernels.packing import pack, unpack
+from threadmood.llm.saved import ModelFolder
 from threadmood.llm.shards import (
     SHARD_ENTRIES,
     Columns,
@@ -357,13 +357,13 @@ def fit_katz(
         "counts": model.unigrams.counts,
         "discounts": [level.discounts.ratios for level in (model.unigrams, *model.levels)],
     }
-    storage.write_text(spark, f"{folder}/model.json", json.dumps(summary))
+    ModelFolder(spark, folder).write(summary)
     return model
 
 
 def load_katz(spark: SparkSession, folder: str) -> KatzModel:
     """Open a model that ``fit_katz`` stored."""
-    summary = json.loads(storage.read_text(spark, f"{folder}/model.json"))
+    summary = ModelFolder(spark, folder).summary()
     sizes, (first, *others) = summary["tables"], map(Discounts, summary["discounts"])
 
     def read(name: str, layout: Layout) -> ShardedTable:

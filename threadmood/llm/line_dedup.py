@@ -19,13 +19,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.execution import shuffle_partitions
 from threadmood.functions.syntax import identifier
 from threadmood.llm.corpus import arrow_schema, map_texts, text_bytes
 from threadmood.llm.kernels.perfect_hash import PerfectHash
+from threadmood.llm.saved import ModelFolder
 from threadmood.operators.grouping import aggregate
 from threadmood.operators.skew import balanced_join
 from threadmood.sources.scratch import Scratch, stored
@@ -113,6 +114,16 @@ class LineIndex:
         lost = met.applyInArrow(look_up, "doc_id bigint, line binary")
         return aggregate(lost, ["doc_id"], lines="collect_set(line)")
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the index in a new folder, so that its corpus can be cut in several runs."""
+        summary = {"n_shards": self.n_shards, "min_chars": self.min_chars}
+        ModelFolder(spark, folder).write(summary, shards=self.shards)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LineIndex:
+        saved = ModelFolder(spark, folder)
+        return cls(**saved.summary(), shards=saved.table("shards"))
+
 
 def build_line_index(docs: DataFrame, min_chars: int = 10, shard_lines: int = 500_000) -> LineIndex:
     """Index the distinct lines of all texts, in shards of about ``shard_lines`` at most."""

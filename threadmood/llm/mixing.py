@@ -19,12 +19,13 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.execution import spread
 from threadmood.functions.syntax import double, identifier, literal, literals
 from threadmood.llm.corpus import lowest_hashes
+from threadmood.llm.saved import ModelFolder
 from threadmood.operators.grouping import aggregate
 from threadmood.sources.scratch import Scratch, stored
 
@@ -86,6 +87,16 @@ class DomainClassifier:
         )
         return Memberships(stored(rows, "memberships"), list(self.priors))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the classifier in a new folder, to mix corpora that have no labels."""
+        summary = {"priors": dict(self.priors)}
+        ModelFolder(spark, folder).write(summary, likelihoods=self.likelihoods)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> DomainClassifier:
+        saved = ModelFolder(spark, folder)
+        return cls(**saved.summary(), likelihoods=saved.table("likelihoods"))
+
 
 def fit_domain_classifier(
     docs: DataFrame, labelled: DataFrame, max_examples: int = 20_000

@@ -17,12 +17,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from threadmood.llm.corpus import arrow_schema
 from threadmood.llm.kernels import pruned_graph
 from threadmood.llm.kernels.arrays import Lists, bounds_of, ranges, run_ranks
 from threadmood.llm.kernels.pruned_graph import GraphShape
+from threadmood.llm.saved import ModelFolder
 from threadmood.operators.grouping import aggregate
 from threadmood.sources.scratch import stored
 
@@ -113,6 +114,15 @@ class GraphIndex:
             "query_id", "place + 1 AS rank", "near.vec_id", "0 - near.distance AS score"
         )
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the index in a new folder, so that later searches need not build the graphs."""
+        ModelFolder(spark, folder).write({"n_shards": self.n_shards}, nodes=self.nodes)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> GraphIndex:
+        saved = ModelFolder(spark, folder)
+        return cls(**saved.summary(), nodes=saved.table("nodes"))
+
 
 def build_graph_index(
     vectors: DataFrame, shape: GraphShape = GraphShape(), shard_rows: int = 8_192

@@ -14,16 +14,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.execution import spread
 from threadmood.llm.corpus import lowest_hashes, map_texts, text_bytes
 from threadmood.llm.kernels import pu_learning
 from threadmood.llm.kernels.arrays import Lists
-from threadmood.llm.kernels.pu_learning import LinearModel
+from threadmood.llm.kernels.pu_learning import Encoding, LinearModel
 from threadmood.llm.kernels.text_features import TextFeatures
 from threadmood.llm.kernels.words import slices
+from threadmood.llm.saved import ModelFolder
 from threadmood.sources.scratch import Scratch
 
 THRESHOLD = 0.5
@@ -57,6 +58,19 @@ class QualityClassifier:
         """The rows that are predicted good, with all their columns."""
         return docs.where(self._probability() >= THRESHOLD)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the classifier in a new folder, to judge later crawls by the same standard."""
+        arrays = vars(self.model.encoding) | {"weights": self.model.weights} if self.model else {}
+        lists = {name: values.tolist() for name, values in arrays.items()}
+        ModelFolder(spark, folder).write({"prior": self.prior, "arrays": lists})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityClassifier:
+        summary = ModelFolder(spark, folder).summary()
+        arrays = {name: np.array(values) for name, values in summary["arrays"].items()}
+        weights = arrays.pop("weights", None)
+        return cls(LinearModel(Encoding(**arrays), weights) if arrays else None, summary["prior"])
+
 
 def _sample_features(docs: DataFrame, ids: DataFrame, limit: int, draw: str) -> TextFeatures:
     """The features of at most ``limit`` of the documents with the given ids."""

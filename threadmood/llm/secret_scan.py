@@ -15,12 +15,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.execution import spread
 from threadmood.functions.syntax import double, identifier, literal
 from threadmood.llm.corpus import lowest_hashes
+from threadmood.llm.saved import ModelFolder
 from threadmood.operators.grouping import aggregate
 from threadmood.operators.skew import balanced_join
 from threadmood.sources.scratch import Scratch, stored
@@ -142,6 +143,21 @@ class SecretFilter:
         verdict = f"probability >= {double(threshold)} AS is_secret"
         return judged.selectExpr(*_FINDING, "probability", verdict)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the filter in a new folder, to scan without access to the labelled findings."""
+        if self.forest is not None:
+            self.forest.save(f"{folder}/forest")
+        summary = {"has_forest": self.forest is not None, "cues": list(self.cues)}
+        ModelFolder(spark, folder).write(summary, grams=self.grams)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SecretFilter:
+        saved = ModelFolder(spark, folder)
+        summary, forest = saved.summary(), None
+        if summary["has_forest"]:
+            forest = RandomForestClassificationModel.load(f"{folder}/forest")
+        return cls(forest, saved.table("grams"), summary["cues"])
+
 
 def train_secret_filter(
     findings: DataFrame,
