@@ -8,9 +8,10 @@ from tests import brute_force
 from tests.odd_rows import BODIES
 from tests.strategies import batches, few_batches
 from tests.support import bag, bodies_table, comment, physical_plan, table, word_model
+from threadmood.functions.lexicon import EMPTY_TERM
 from threadmood.model import NEGATIVE, POSITIVE, SentimentModel
 from threadmood.operators import charts, rates
-from threadmood.operators.corpus import score_corpus
+from threadmood.operators.corpus import enrich_comments, score_corpus
 from threadmood.operators.scoring import add_margins, score_comments
 from threadmood.operators.text import feature_terms
 from threadmood.plans import analysis, reports, scoring
@@ -134,3 +135,19 @@ def test_rates_of_a_worked_example(spark, saved):
     assert rates.rate_by_state(scored, own_regions).collect() == [("texas", 0, 0)]
     matrix = sorted(charts.gilded_matrix(scored).collect())
     assert matrix == [("Negative", 50, 50), ("Positive", 100, 0)]
+
+
+@pytest.mark.parametrize("max_lookup_terms", [1, 1_000], ids=["join", "lookup"])
+def test_the_enriched_stage_holds_every_term_of_its_model(spark, max_lookup_terms):
+    weights = {"": 1.0, "a": 2.0, "a_b_c": 4.0}
+    rows = [{"term": t, "pos_weight": w, "neg_weight": 0.0} for t, w in weights.items()]
+    model = SentimentModel(
+        table(spark, schemas.MODEL_TERMS, rows),
+        orders=(1, 2, 3, EMPTY_TERM),
+        max_lookup_terms=max_lookup_terms,
+    )
+    sums = {"": 1, "a": 3, "a, b": 3, "a b": 2, "a b c": 6}
+    comments = table(spark, schemas.COMMENTS, [comment(body, body) for body in sums])
+    stories = table(spark, schemas.SUBMISSIONS, [{"id": "s"}])
+    scored = add_margins(enrich_comments(comments, stories, model.orders), model)
+    assert dict(scored.selectExpr("id", "pos_margin + 2").collect()) == sums

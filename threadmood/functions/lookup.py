@@ -51,9 +51,9 @@ def raw_body(body: str, orders: Sequence[int]) -> TermSource:
     return TermSource(text.plain_text(body), cleaner().words, orders)
 
 
-def listed(terms: str) -> TermSource:
-    """Finished terms, joined by spaces."""
-    return TermSource(terms, lambda piece: [piece] if piece else [], [1])
+def listed(terms: str, orders: Sequence[int]) -> TermSource:
+    """Finished terms of the given lengths, joined by spaces."""
+    return TermSource(terms, lambda piece: [piece] if piece or EMPTY_TERM in orders else [], [1])
 
 
 def _integers(values: pa.Array) -> np.ndarray:

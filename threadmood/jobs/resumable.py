@@ -54,7 +54,8 @@ class ReportingRun:
 
     def enriched(self) -> DataFrame:
         def write(path: str) -> None:
-            enrich_comments(self.archive.comments, self.archive.submissions).write.parquet(path)
+            tables = self.archive.comments, self.archive.submissions
+            enrich_comments(*tables, self.archive.model.orders).write.parquet(path)
 
         return scan_parquet(self.archive.spark, self._finished("enriched", write), schemas.ENRICHED)
 

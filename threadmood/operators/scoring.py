@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.functions import arithmetic, lookup, text
+from threadmood.functions.lexicon import EMPTY_TERM
 from threadmood.functions.syntax import double
 from threadmood.model import TARGETS, SentimentModel
 from threadmood.operators.skew import balanced_join
@@ -15,8 +16,10 @@ def _sums_by_lookup(df: DataFrame, model: SentimentModel, detailed: bool) -> Dat
     table = model.lookup_table
     vocabulary = table["term"].combine_chunks()
     weights = {target.weight: table[target.weight].to_numpy() for target in TARGETS}
-    has_body = "body" in df.columns
-    source = lookup.raw_body("body", model.orders) if has_body else lookup.listed("terms")
+    if "body" in df.columns:
+        source = lookup.raw_body("body", model.orders)
+    else:
+        source = lookup.listed("terms", model.orders)
     return df.withColumn("_sums", lookup.weight_sums(source, vocabulary, weights, detailed))
 
 
@@ -24,6 +27,8 @@ def _sums_by_join(df: DataFrame, model: SentimentModel, detailed: bool) -> DataF
     """For a model of any size: weigh each distinct text by a join, and join the sums back."""
     if "body" in df.columns:
         column, terms = "body", text.terms("body", model.orders)
+    elif EMPTY_TERM in model.orders:
+        column, terms = "terms", "split(terms, ' ')"
     else:
         column, terms = "terms", "array_remove(split(terms, ' '), '')"
     keyed = df.selectExpr("*", f"coalesce(sha2({column}, 256), '') AS _digest")

@@ -98,6 +98,9 @@ def feature_terms(
     """Add ``terms``, the n-grams that a model sees, joined by spaces; empty for a null text.
 
     ``keep_empty`` gives the legacy form, which has an empty term for each length without n-grams.
+    With ``EMPTY_TERM`` among the ``orders``, splitting at spaces gives that term back as well.
     """
+    if lexicon.EMPTY_TERM in orders:
+        return _with(df, terms=f"array_join({text.terms(text_col, orders)}, ' ')")
     joined = text.term_text(f"coalesce({text_col}, '')", sorted(orders))
     return _with(df, terms=joined if keep_empty else f"rtrim({joined})")
