@@ -102,12 +102,11 @@ class LineIndex:
             lost = (slots >= 0) & known & repeated & (owners != probes["doc_id"].to_numpy())
             return probes.select(["doc_id", "line"]).filter(pa.array(lost))
 
-        # One small row per shard.
-        lanes = F.broadcast(self.shards.select("shard", "n_lanes"))
-        probes = (
-            _with_shard(_line_hashes(docs, self.min_chars), self.n_shards)
-            .join(lanes, "shard")
-            .selectExpr("shard", "pmod(xxhash64(doc_id), n_lanes) AS lane", "doc_id", "line")
+        # Written out, so that its true size decides whether it is broadcast.
+        crowded = stored(self.shards.select("shard", "n_lanes").where("n_lanes > 1"), "lanes")
+        probes = _with_shard(_line_hashes(docs, self.min_chars), self.n_shards)
+        probes = balanced_join(probes, crowded, "shard", "left").selectExpr(
+            "shard", "pmod(xxhash64(doc_id), coalesce(n_lanes, 1)) AS lane", "doc_id", "line"
         )
         copies = self.shards.selectExpr("*", "explode(sequence(0, n_lanes - 1)) AS lane")
         met = copies.groupBy("shard", "lane").cogroup(probes.groupBy("shard", "lane"))
