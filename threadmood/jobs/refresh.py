@@ -63,7 +63,7 @@ class LiveReports:
     - ``comments`` and ``submissions``: the versions that it won with. Only these are scored.
     - ``entries``: the rows that it inserts into the stage (``sign`` 1) and deletes from it (-1).
     - ``comments_dump`` and ``submissions_dump``: its records and its bad lines.
-    - the six CSV reports, and ``stacked``, the same as one table: the last counts plus the entries'.
+    - the six CSV reports, and ``stacked``, the same as one table with the counts behind them.
 
     Once the stage has ``max_stage_parts`` parts, it is written whole again.
 
@@ -90,7 +90,7 @@ class LiveReports:
         return scan_parquet(self.archive.spark, self._stage_parts(), _ENTRIES)
 
     def _versions(self, name: str) -> DataFrame:
-        """The ``comments`` or the ``submissions`` so far, with the winner of every id among them."""
+        """The ``comments`` or the ``submissions`` so far; every id's winner is among them."""
         history = self.snapshots.history()
         tables = [f"{snapshot}/{name}" for snapshot in history]
         if name == "comments":

@@ -136,7 +136,7 @@ def tally(scored: Scored, *columns: str, **derived: str) -> DataFrame:
 
 
 def weighted_tallies(rows: DataFrame, copies: str) -> DataFrame:
-    """Scored pairs as tallies in which each counts ``copies`` times, or is withdrawn if negative."""
+    """Scored pairs as tallies that count ``copies`` times; a negative number withdraws them."""
     return rows.selectExpr(
         *schemas.PAIRED.names,
         f"{copies} AS n_comments",

@@ -79,4 +79,5 @@ def changed_versions(stored: DataFrame, delivered: DataFrame, kind: RecordKind)
     tied = met.where(f"{kind.stamp} = to_beat")
     if tied.isEmpty():
         return newer
-    return newer.union(merge_versions(rivals, tied, kind).where("action = 'updated'").drop("action"))
+    settled = merge_versions(rivals, tied, kind).where("action = 'updated'")
+    return newer.union(settled.drop("action"))

@@ -35,7 +35,7 @@ class Snapshots:
         return self._published("")
 
     def ledger(self, balance: str, entries: str) -> list[str]:
-        """The newest table named ``balance``, if any, and the ``entries`` of all later snapshots."""
+        """The newest table named ``balance``, if any, and the ``entries`` of later snapshots."""
         tables = []
         for snapshot in reversed(self.history()):
             if storage.exists(self.spark, f"{snapshot}/{balance}"):
