@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, ask_sample, documents, prose, words_of
 from tests.support import assert_same_rows, bag, data_folder
-from threadmood.llm import katz, queries, sql
+from threadmood.llm import katz, queries, shards, sql
 from threadmood.sources.scratch import stored
 
 START, END = "start", "end"
@@ -86,6 +86,24 @@ def test_stored_model_scores_like_the_textbook(spark, tmp_path, order):
         assert row.score == pytest.approx(plain.score(text), rel=1e-9)
 
 
+def test_a_small_model_scores_a_far_larger_corpus_in_lanes(spark, tmp_path, monkeypatch):
+    training = [prose(seed, 40, 300) for seed in range(10)]
+    texts = [prose(seed, 100, 400) for seed in range(200)]
+    folder = str(tmp_path / "model")
+    model = katz.fit_katz(documents(spark, enumerate(training)), folder, order=2)
+    lanes, in_use = shards.ShardedTable.lanes, []
+
+    def recorded(table):
+        in_use.append(table.layout.n_lanes)
+        return lanes(table)
+
+    monkeypatch.setattr(shards.ShardedTable, "lanes", recorded)
+    scores = model.score(documents(spark, enumerate(texts)), block_words=300).orderBy("doc_id")
+    expected = list(map(PlainKatz(training, 2).score, texts))
+    assert [row.score for row in scores.collect()] == pytest.approx(expected, rel=1e-9)
+    assert len(in_use) == 3 and min(in_use) > 1
+
+
 def test_every_history_is_exactly_normalised(spark, tmp_path):
     training = [*(prose(seed, 12, 25) for seed in range(30)), *["a b"] * 9]
     model = katz.fit_katz(documents(spark, enumerate(training)), str(tmp_path / "model"), order=3)

@@ -201,6 +201,17 @@ class KatzModel:
 
         return look_up(parts, probes, recurse, schema)
 
+    def _serving(self, corpus: WordBlocks, block_words: int) -> KatzModel:
+        """The model with lanes for a corpus that may be far larger than the one it learned from."""
+
+        def widened(table: ShardedTable) -> ShardedTable:
+            by_word = len(table.layout.key_types) == 1
+            n_asked = corpus.n_lexicon if by_word else corpus.n_words + corpus.n_docs
+            return table.in_lanes(n_asked, block_words)
+
+        levels = (Level(widened(n.grams), widened(n.histories), n.discounts) for n in self.levels)
+        return KatzModel(widened(self.vocabulary), self.unigrams, tuple(levels))
+
     def score(self, docs: DataFrame, block_words: int = SHARD_ENTRIES) -> DataFrame:
         """Per row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
@@ -227,8 +238,9 @@ class KatzModel:
 
         with Scratch(docs.sparkSession, "scoring") as scratch:
             corpus = word_blocks(docs, scratch, block_words)
-            parts = _with_ids(corpus, self.vocabulary, scratch)
-            scores = self.evaluate(
+            model = self._serving(corpus, block_words)
+            parts = _with_ids(corpus, model.vocabulary, scratch)
+            scores = model.evaluate(
                 parts, lambda block: _windows(block, order), per_document, _SCORES
             )
             return stored(scores, "scores")
@@ -317,8 +329,7 @@ def fit_katz(
     """Fit a model of n-grams of up to ``order`` tokens to all texts, and store it in a new folder.
 
     Counts up to ``reliable`` are discounted. ``block_words`` bounds what a task holds at once: the
-    words of a block and the entries of a shard. Raise it as far as memory allows for a large
-    corpus.
+    words of a block and the entries of a shard.
 
     A null or empty text is the end token alone, repeated rows count each time, and ids and other
     columns are ignored. The model of an empty table knows no token and gives each probability 1.

@@ -5,6 +5,13 @@ block of documents or a shard of a table, numbered by its ``part`` column. A par
 distinct keys once, in one packed row per shard, and Spark's grouping delivers them. So a key that
 fills a third of the corpus costs its shard one entry per part.
 
+Two things keep the rows long and the groups small on a large corpus. Neither changes a result.
+
+- With many shards, a part would have hardly a key for each. It then sends the keys of a whole range
+  of shards to a *relay*, which merges what many parts sent and passes it on as a part of its own.
+  Among n shards, everyone deals with about sqrt(n) others.
+- A table that is asked far more keys than it holds is copied to *lanes*, which share the senders.
+
 Keys are one or more columns of numbers, and are told apart by a 64-bit hash.
 """
 
@@ -12,13 +19,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.execution import shuffle_partitions
@@ -30,6 +37,9 @@ from threadmood.sources.scratch import releasing_shuffles
 # A task needs about 150 bytes for each entry of the shard it works on.
 SHARD_ENTRIES = 1_000_000
 
+# Up to this many shards a part has about fifty keys or more for each, and needs no relay.
+DIRECT_SHARDS = 20_000
+
 Columns = Sequence[np.ndarray]
 KeysOf = Callable[[pa.Table], Columns]
 
@@ -66,11 +76,27 @@ def shard_count(spark: SparkSession, n_entries: int, shard_entries: int = SHARD_
 
 @dataclass(frozen=True)
 class Layout:
-    """The NumPy types of a sharded table's key and value columns, and its number of shards."""
+    """The NumPy types of a table's key and value columns, its shards, and the lanes of each."""
 
     key_types: Sequence[type]
     value_types: Sequence[type]
     n_shards: int
+    n_lanes: int = 1
+
+    @property
+    def span(self) -> int:
+        """The number of shards that a relay serves, or 1 if parts send to the shards themselves."""
+        return 1 if self.n_shards <= DIRECT_SHARDS else math.isqrt(self.n_shards)
+
+    def receivers(self, sender: int, codes: np.ndarray, span: int) -> np.ndarray:
+        """Where a sender's keys go, when each range of ``span`` shards is reached through one part.
+
+        A range has a receiver for each of its shards and lanes, and the sender picks one of them.
+        So the receivers' numbers ascend with the keys' hashes.
+        """
+        shards = ((codes >> 32) * np.uint64(self.n_shards) >> 32).view(np.int64)
+        per_range = span * self.n_lanes
+        return shards // span * per_range + int(mix(np.array([sender], np.uint64))[0]) % per_range
 
     @property
     def schema(self) -> str:
@@ -81,9 +107,9 @@ class Layout:
         return _parcel_ddl(len(self.key_types), len(self.value_types))
 
     def summands(self, part: pa.Table, keys: Columns, values: Columns) -> pa.Table:
-        """A part's entries, summed by key and addressed to their shards, for ``add_up``."""
+        """A part's entries, summed by key and addressed, for ``add_up``."""
         routing = _Routing(keys)
-        return routing.parcels(part, self.n_shards, routing.sums(values))
+        return routing.parcels(part, self, self.span, routing.sums(values))
 
     def keys(self, rows: pa.Table) -> Columns:
         return _unpacked("key", rows, self.key_types)
@@ -111,6 +137,18 @@ class ShardedTable:
             rows = write_bucketed(self.rows, path, "part", n_buckets, compression="zstd")
         return ShardedTable(rows, self.layout)
 
+    def in_lanes(self, n_asked: int, shard_entries: int) -> ShardedTable:
+        """The table with enough lanes that each gets about ``shard_entries`` of the asked keys."""
+        n_lanes = max(1, round(n_asked / (self.layout.n_shards * shard_entries)))
+        return replace(self, layout=replace(self.layout, n_lanes=n_lanes))
+
+    def lanes(self) -> DataFrame:
+        """A row per shard and lane, with the number that its questions go to as ``part``."""
+        if (n_lanes := self.layout.n_lanes) == 1:
+            return self.rows
+        numbers = f"sequence(part * {n_lanes}, (part + 1) * {n_lanes} - 1)"
+        return self.rows.selectExpr(f"explode({numbers}) AS part", "* EXCEPT (part)")
+
 
 def bucket_count(spark: SparkSession, n_parts: int) -> int:
     """How many tasks share the parts. They are light but slow, so Spark must not merge them."""
@@ -142,13 +180,13 @@ class _Routing:
         values[self._order] = np.repeat(answers, self.counts())
         return values
 
-    def parcels(self, sender: pa.Table, n_shards: int, values: Columns) -> pa.Table:
-        codes = self._all_codes[self._order[self._firsts]]
-        shards = ((codes >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
-        bounds = np.append(np.flatnonzero(run_starts(shards)), len(shards))
+    def parcels(self, part: pa.Table, layout: Layout, span: int, values: Columns) -> pa.Table:
+        sender = part["part"][0].as_py()
+        receivers = layout.receivers(sender, self._all_codes[self._order[self._firsts]], span)
+        bounds = np.append(np.flatnonzero(run_starts(receivers)), len(receivers))
         address = {
-            "part": shards[bounds[:-1]],
-            "sender": np.full(len(bounds) - 1, sender["part"][0].as_py()),
+            "part": receivers[bounds[:-1]],
+            "sender": np.full(len(bounds) - 1, sender),
             "size": np.diff(bounds),
         }
         packed = _packed("key", self.keys(), bounds) | _packed("value", values, bounds)
@@ -177,8 +215,36 @@ def map_parts(parts: DataFrame, work: Callable[[pa.Table], pa.Table], schema: st
     return parts.mapInArrow(part_by_part, schema)
 
 
-def _by_shard(parcels: DataFrame, n_shards: int):
-    return parcels.repartition(bucket_count(parcels.sparkSession, n_shards), "part").groupBy("part")
+def _by_shard(parcels: DataFrame, layout: Layout) -> GroupedData:
+    n_tasks = bucket_count(parcels.sparkSession, layout.n_shards * layout.n_lanes)
+    return parcels.repartition(n_tasks, "part").groupBy("part")
+
+
+def _passed_on(sent: DataFrame, layout: Layout) -> DataFrame:
+    """The parcels that reach the shards: those that were sent, or what relays make of them."""
+
+    def pass_on(parcels: pa.Table) -> pa.Table:
+        parcels = parcels.sort_by("sender")
+        routing = _Routing(layout.keys(parcels))
+        return routing.parcels(parcels, layout, 1, routing.sums(layout.values(parcels)))
+
+    if layout.span == 1:
+        return sent
+    return _by_shard(sent, layout).applyInArrow(pass_on, layout.summand_schema)
+
+
+def _passed_back(
+    replies: DataFrame, types: Sequence[type], sent: DataFrame, layout: Layout
+) -> DataFrame:
+    """From the shards' replies to ``_passed_on(sent)``, the replies to the parcels in ``sent``."""
+
+    def pass_back(parcels: pa.Table, answers: pa.Table) -> pa.Table:
+        return _replies(parcels, _received(layout.keys(parcels), answers, types))
+
+    if layout.span == 1:
+        return replies
+    met = _by_shard(sent, layout).cogroup(_by_shard(replies, layout))
+    return met.applyInArrow(pass_back, _parcel_ddl(0, len(types)))
 
 
 def add_up(summands: DataFrame, layout: Layout) -> ShardedTable:
@@ -189,7 +255,7 @@ def add_up(summands: DataFrame, layout: Layout) -> ShardedTable:
         routing = _Routing(layout.keys(parcels))
         return shard_row(parcels, routing.keys(), routing.sums(layout.values(parcels)))
 
-    rows = _by_shard(summands, layout.n_shards).applyInArrow(merge, layout.schema)
+    rows = _by_shard(_passed_on(summands, layout), layout).applyInArrow(merge, layout.schema)
     return ShardedTable(rows, layout)
 
 
@@ -205,18 +271,19 @@ def tally(
 
 
 def _ask(parts: DataFrame, table: ShardedTable, keys_of: KeysOf) -> DataFrame:
-    layout = table.layout
+    layout, keys_alone = table.layout, replace(table.layout, value_types=())
 
     def send(part: pa.Table) -> pa.Table:
-        return _Routing(keys_of(part)).parcels(part, layout.n_shards, [])
+        return keys_alone.summands(part, keys_of(part), [])
 
     def answer(shard: pa.Table, parcels: pa.Table) -> pa.Table:
         entries = find(_codes(layout.keys(shard)), _codes(layout.keys(parcels)))
         return _replies(parcels, [np.append(column, 0)[entries] for column in layout.values(shard)])
 
-    questions = map_parts(parts, send, _parcel_ddl(len(layout.key_types), 0))
-    met = table.rows.groupBy("part").cogroup(questions.groupBy("part"))
-    return met.applyInArrow(answer, _parcel_ddl(0, len(layout.value_types)))
+    sent = map_parts(parts, send, keys_alone.summand_schema)
+    met = table.lanes().groupBy("part").cogroup(_passed_on(sent, keys_alone).groupBy("part"))
+    replies = met.applyInArrow(answer, _parcel_ddl(0, len(layout.value_types)))
+    return _passed_back(replies, layout.value_types, sent, keys_alone)
 
 
 def look_up(
@@ -260,7 +327,7 @@ def with_frequencies(
 
     def send(part: pa.Table) -> pa.Table:
         routing = _Routing([keys_of(part)])
-        return routing.parcels(part, n_shards, [routing.counts()])
+        return routing.parcels(part, layout, layout.span, [routing.counts()])
 
     def answer(parcels: pa.Table) -> pa.Table:
         routing = _Routing(layout.keys(parcels))
@@ -269,6 +336,7 @@ def with_frequencies(
     def receive(part: pa.Table, replies: pa.Table) -> pa.Table:
         return finish(part, *_received([keys_of(part)], replies, layout.value_types))
 
-    sent = map_parts(parts, send, _parcel_ddl(1, 1))
-    replies = _by_shard(sent, n_shards).applyInArrow(answer, _parcel_ddl(0, 1))
+    sent = map_parts(parts, send, layout.summand_schema)
+    replies = _by_shard(_passed_on(sent, layout), layout).applyInArrow(answer, _parcel_ddl(0, 1))
+    replies = _passed_back(replies, layout.value_types, sent, layout)
     return parts.groupBy("part").cogroup(replies.groupBy("part")).applyInArrow(receive, schema)
