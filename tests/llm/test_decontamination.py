@@ -1,4 +1,5 @@
 import string
+import tracemalloc
 
 from tests.llm.support import (
     ODD_TEXTS,
@@ -11,6 +12,7 @@ from tests.llm.support import (
 )
 from tests.support import bag
 from threadmood.llm import decontamination
+from threadmood.llm.kernels.containment import ContainmentIndex
 from threadmood.sources.constants import typed_rows
 
 
@@ -74,6 +76,22 @@ def test_a_long_line_of_an_item_can_be_found_on_its_own(spark):
     assert found.collect() == [(1, 1, 1.0)]
 
 
+def test_a_phrase_in_every_item_and_text_takes_little_memory():
+    phrase, settings = "which of the following statements is true", decontamination.SearchSettings()
+    items = [f"{phrase} {prose(f'item {n}', 25)}".encode() for n in range(3_000)]
+    texts = [f"{prose(n, 20)} {phrase}".encode() for n in range(600)]
+    texts[0], texts[300], texts[599] = items[7], items[8], items[9]
+    index = ContainmentIndex(settings.shingles_of(items).distinct(), settings.percent)
+    tracemalloc.start()
+    try:
+        found = index.matches(settings.shingles_of(texts))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found[:, :2].tolist() == [[0, 7], [300, 8], [599, 9]]
+    assert peak_bytes < 32 * 2**20
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, "a b c d e")]), benchmark(spark, [(1, "a b c d e")])
     assert decontamination.drop_contaminated(docs, benchmark(spark, [])).count() == 1

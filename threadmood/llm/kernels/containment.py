@@ -13,15 +13,17 @@ functions which a true match fails to reach less than once in 10**9 times.
 from __future__ import annotations
 
 import math
-from itertools import accumulate
+from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 
-from threadmood.llm.kernels.arrays import Lists, find, mix, ranges
+from threadmood.llm.kernels.arrays import Lists, bounds_of, find, mix, ranges, run_starts
 
 _N_HASHES = 64
 _MISS_CHANCE = 1e-9
 _MAX_FILTER_SLOTS = 2**23
+_VOTES_AT_ONCE = 2**18
 _MULTIPLIERS = mix(np.arange(1, _N_HASHES + 1, dtype=np.uint64)).astype(np.uint32) | 1
 
 
@@ -50,8 +52,8 @@ class _SizePartition:
         self.window = window
         self.votes = required_votes(threshold * window / (2 * window - 1))
 
-    def candidates(self, texts: Lists) -> np.ndarray:
-        """The pairs, as ``text << 32 | item``, whose signatures agree often enough."""
+    def _probes(self, texts: Lists) -> np.ndarray:
+        """The windows' lowest hashes that an item may share, as sorted ``text << 32 | hash``."""
         n_windows = -(-texts.sizes // self.window)
         owners = np.repeat(np.arange(len(texts)), n_windows)
         starts = texts.bounds[owners] + ranges(0, n_windows) * self.window
@@ -62,13 +64,28 @@ class _SizePartition:
             lowest = (windows * factor).min(axis=0)
             likely = np.flatnonzero(self.occupied.take(lowest & (len(self.occupied) - 1)))
             probes.append(owners[likely] << 32 | lowest[likely])
-        probes = np.unique(np.concatenate(probes))
-        values = probes.astype(np.uint32)
+        return np.unique(np.concatenate(probes))
+
+    def candidates(self, texts: Lists) -> Iterator[tuple[int, np.ndarray]]:
+        """Each text with the items whose signatures agree with its own often enough, if any do.
+
+        A phrase that many items share votes for all of them. So votes are counted for a few texts
+        at a time, and never take much more memory than the index itself.
+        """
+        probes = self._probes(texts)
+        owners, values = probes >> 32, probes.astype(np.uint32)
         first = np.searchsorted(self.values, values)
         n_items = np.searchsorted(self.values, values, "right") - first
-        pairs = np.repeat(probes >> 32, n_items) << 32 | self.items[ranges(first, n_items)]
-        pairs, votes = np.unique(pairs, return_counts=True)
-        return pairs[votes >= self.votes]
+        starts = np.flatnonzero(run_starts(owners))
+        cuts = starts[run_starts(bounds_of(n_items)[starts] // _VOTES_AT_ONCE)]
+        for start, end in pairwise([*cuts, len(probes)]):
+            sizes = n_items[start:end]
+            voters = np.repeat(owners[start:end], sizes)
+            pairs = voters << 32 | self.items[ranges(first[start:end], sizes)]
+            pairs, votes = np.unique(pairs, return_counts=True)
+            pairs = pairs[votes >= self.votes]
+            found, firsts = np.unique(pairs >> 32, return_index=True)
+            yield from zip(found, np.split(pairs & 0xFFFFFFFF, firsts[1:]))
 
 
 class ContainmentIndex:
@@ -86,9 +103,7 @@ class ContainmentIndex:
         """A row (text, item, overlap) per verified match; texts are given as shingles in order."""
         found = [np.zeros((0, 3), np.int64)]
         for partition in self.partitions:
-            pairs = partition.candidates(texts)
-            owners, firsts = np.unique(pairs >> 32, return_index=True)
-            for text, items in zip(owners, np.split(pairs & 0xFFFFFFFF, firsts[1:])):
+            for text, items in partition.candidates(texts):
                 wanted = self.items.take(items)
                 overlaps = wanted.sums(find(np.sort(texts[text]), wanted.values) >= 0)
                 rows = np.column_stack([np.full(len(items), text), items, overlaps])
