@@ -1,5 +1,6 @@
 import string
 import tracemalloc
+import unicodedata
 
 from tests.llm.support import (
     ODD_TEXTS,
@@ -76,6 +77,25 @@ def test_a_long_line_of_an_item_can_be_found_on_its_own(spark):
     assert found.collect() == [(1, 1, 1.0)]
 
 
+def test_case_and_typography_hide_no_item_in_any_script(spark):
+    items = [
+        "Où l'élève a-t-il été après l'école?",
+        "Wie groß ist die größte Straße?",
+        "哪一条河是最长的",
+    ]
+    copies = [
+        (0, items[0].upper()),
+        (0, unicodedata.normalize("NFD", items[0])),
+        (0, "«Où l’élève a‑t‑il été après l’éco­le ?»"),
+        (1, items[1].upper()),
+        (2, f"请问{items[2]}河流？"),
+    ]
+    texts = [*(text for _, text in copies), "Où l'élève a-t-il dormi?", "哪一座山是最高的"]
+    docs = documents(spark, [(n, f"{prose(n, 40)} {text} end") for n, text in enumerate(texts)])
+    found = decontamination.find_benchmark_items(docs, benchmark(spark, enumerate(items)))
+    assert sorted(found.collect()) == [(n, item, 1.0) for n, (item, _) in enumerate(copies)]
+
+
 def test_a_phrase_in_every_item_and_text_takes_little_memory():
     phrase, settings = "which of the following statements is true", decontamination.SearchSettings()
     items = [f"{phrase} {prose(f'item {n}', 25)}".encode() for n in range(3_000)]

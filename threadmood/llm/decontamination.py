@@ -4,11 +4,11 @@
 share of shingles. The benchmark comes to the corpus in blocks of bounded size, so no text is
 shuffled.
 
-Words are compared with A-Z lower-cased and without ASCII punctuation, so that reformatting hides no
-item. A text with fewer words than a shingle is one shingle: such an item is found only in a
-document of just those words. Null and wordless items and documents match nothing. Repeated rows
-count once, null ids are carried along, other columns are ignored, and an empty table gives no
-matches.
+Words are compared case-folded, in Unicode form NFKC and without punctuation, so that reformatting
+hides no item. In a script without spaces, such as Chinese, each character is a word. A text with
+fewer words than a shingle is one shingle: such an item is found only in a document of just those
+words. Null and wordless items and documents match nothing. Repeated rows count once, null ids are
+carried along, other columns are ignored, and an empty table gives no matches.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from threadmood.llm.corpus import map_texts, text_bytes, without_ids
 from threadmood.llm.kernels.arrays import Lists
 from threadmood.llm.kernels.containment import ContainmentIndex
-from threadmood.llm.kernels.words import AT_PUNCTUATION, shingles, split_words
+from threadmood.llm.kernels.words import AT_PUNCTUATION, respelled, shingles, split_words
 from threadmood.operators.grouping import aggregate
 from threadmood.sources.scratch import stored
 
@@ -49,7 +49,7 @@ class SearchSettings:
             raise ValueError("percent must be from 55 to 100, and width at least 1")
 
     def shingles_of(self, texts: list[bytes]) -> Lists:
-        return shingles(split_words(texts, AT_PUNCTUATION), self.width)
+        return shingles(split_words(respelled(texts), AT_PUNCTUATION), self.width)
 
 
 def with_long_lines(benchmark: DataFrame, min_words: int = 8) -> DataFrame:

@@ -7,6 +7,7 @@ confused with a chance of about one in 2**64.
 from __future__ import annotations
 
 import string
+import unicodedata
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
@@ -32,6 +33,23 @@ def _folding(separators: str) -> bytes:
 AT_WHITESPACE = _folding(string.whitespace)
 AT_PUNCTUATION = _folding(string.whitespace + string.punctuation)
 
+# Invisible signs go, other signs beyond ASCII separate words, and in a script that is written
+# without spaces each character is a word.
+_RESPELLINGS = {
+    r"\p{Cf}": "",
+    r"[^[:ascii:]\pL\pM\pN]": " ",
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*": r" \0 ",
+}
+
+
+def respelled(texts: Sequence[bytes]) -> list[bytes]:
+    """Texts whose words depend on neither case, Unicode form nor typography, in any script."""
+    forms = (unicodedata.normalize("NFKC", text.decode(errors="replace")) for text in texts)
+    folded = pa.array([form.casefold() for form in forms], pa.large_string())
+    for pattern, replacement in _RESPELLINGS.items():
+        folded = pc.replace_substring_regex(folded, pattern, replacement)
+    return folded.cast(pa.large_binary()).to_pylist()
+
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into nearly equal runs of rows of about ``max_bytes``. No text is cut."""
