@@ -10,18 +10,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot_products(vector_col: str, weights: np.ndarray) -> Column:
-    """An array with the dot product of a sparse vector and each row of ``weights``."""
+def dot_product(vector_col: str, weights: np.ndarray, line_col: str) -> Column:
+    """The dot product of a sparse vector and the row of ``weights`` that ``line_col`` names."""
 
-    def multiply(indices, values):
+    def multiply(indices, values, lines):
         rows = pc.list_parent_indices(values).to_numpy()
         positions, entries = indices.flatten().to_numpy(), values.flatten().to_numpy()
-        sums = [np.bincount(rows, line[positions] * entries, len(values)) for line in weights]
-        offsets = pa.array(np.arange(len(values) + 1) * len(weights), pa.int32())
-        return pa.ListArray.from_arrays(offsets, np.column_stack(sums).astype(float).ravel())
+        products = weights[lines.to_numpy()[rows], positions] * entries
+        return pa.array(np.bincount(rows, products, len(values)), pa.float64())
 
     vector = F.unwrap_udt(vector_col)
-    return F.arrow_udf(multiply, "array<double>")(vector["indices"], vector["values"])
+    return F.arrow_udf(multiply, "double")(vector["indices"], vector["values"], line_col)
 
 
 def appended(vector_col: str, value: str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from threadmood.execution import concurrently
 from threadmood.functions.syntax import double, unfold
-from threadmood.functions.vectors import dot_products
+from threadmood.functions.vectors import dot_product
 from threadmood.model import TARGETS, SentimentModel, Target, TrainingRecord, per_target
 from threadmood.operators.examples import (
     HELD_OUT,
@@ -114,14 +114,15 @@ def _test_outcomes(features: FeatureSet, fits: list[tuple[int, Trial, Classifier
         {
             "target": str(number),
             "tested": f"{trial.target.fold} = {trial.test_fold}",
-            "margin": f"margins[{column}]",
+            "line": str(line),
             "ones": trial.target.name,
             "zeros": f"1 - {trial.target.name}",
         }
-        for column, (number, trial, _) in enumerate(fits)
+        for line, (number, trial, _) in enumerate(fits)
     )
-    scored = features.rows.withColumn("margins", dot_products("features", weights))
-    return scored.selectExpr(cells).where("tested")
+    tested = features.rows.selectExpr("features", cells).where("tested")
+    margin = dot_product("features", weights, "line").alias("margin")
+    return tested.select("target", margin, "ones", "zeros")
 
 
 def measure_trials(
