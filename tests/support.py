@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -60,6 +61,24 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def task_totals(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, the ``resultSize`` in bytes that its tasks sent to the driver."""
+    context, totals, tag = spark.sparkContext, Counter(), uuid4().hex
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    jvm_context = context._jsc.sc()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, jvm_context.statusTracker().getJobIdsForTag(tag))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # Spark forgets skipped stages first, and they sent nothing.
+        if context.statusTracker().getStageInfo(stage):
+            totals["resultSize"] += jvm_context.statusStore().lastStageAttempt(stage).resultSize()
+
+
 def largest_share(df: DataFrame) -> float:
     """The share of the rows that the fullest partition has."""
     sizes = [row[1] for row in df.groupBy(F.spark_partition_id()).count().collect()]

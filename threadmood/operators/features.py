@@ -22,7 +22,7 @@ from threadmood.operators.grouping import aggregate
 MIN_ROWS_PER_TERM = 5
 
 # A fit runs a job per iteration, so partitions smaller than this cost more than they save.
-_ROWS_PER_FIT_TASK = 100_000
+ROWS_PER_FIT_TASK = 100_000
 
 
 def _most_common(counts: DataFrame, k: int) -> DataFrame:
@@ -103,5 +103,5 @@ def featurize(
     """Fit the vocabulary on all examples, held out or not, and vectorize them once."""
     vocabulary = fit_vocabulary(spread_rows(examples.rows, examples.n_rows), orders, min_rows)
     rows = materialize(vectorize(examples.rows, vocabulary).drop("id", "body"))
-    tasks = max(1, math.ceil(examples.n_rows / _ROWS_PER_FIT_TASK))
+    tasks = max(1, math.ceil(examples.n_rows / ROWS_PER_FIT_TASK))
     return FeatureSet(examples, vocabulary, rows.coalesce(tasks), len(vocabulary.terms))

@@ -1,4 +1,4 @@
-"""Fitting and cross-validating the two classifiers with MLlib."""
+"""Fitting and cross-validating the two classifiers."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import product, starmap
+from itertools import product
 from statistics import fmean
 from typing import TypeVar
 
@@ -27,6 +27,7 @@ from threadmood.operators.examples import (
     training_frame,
 )
 from threadmood.operators.features import FeatureSet, featurize
+from threadmood.operators.regression import Regression, fit_regressions
 from threadmood.operators.roc import roc_auc, roc_points
 from threadmood.sources.constants import typed_rows
 
@@ -37,6 +38,10 @@ FoldAreas = Mapping[tuple[Target, float, int], float | None]
 
 INTERCEPT_TERM = "(intercept)"
 
+# MLlib starts faster, but sends every gradient to the driver. So it gets only fits that have at
+# most this many weights between them, which is 0.8 MB a pass.
+MAX_DRIVER_WEIGHTS = 100_000
+
 
 @dataclass(frozen=True)
 class FitSettings:
@@ -66,6 +71,13 @@ class Classifier:
     intercept: float
 
 
+def _fit_on_executors(
+    features: FeatureSet, regressions: Sequence[Regression], settings: FitSettings
+) -> list[Classifier]:
+    found = fit_regressions(features, regressions, settings.max_iter, settings.tolerance)
+    return [Classifier(weights[:-1], float(weights[-1])) for weights in found]
+
+
 def train_classifier(
     features: FeatureSet,
     target: Target,
@@ -78,6 +90,8 @@ def train_classifier(
     if not (zeros and ones and features.n_features):
         # Only a base rate can be learned. Half a row stands in for an absent class.
         return Classifier(np.zeros(features.n_features), math.log((ones or 0.5) / (zeros or 0.5)))
+    if features.n_features > MAX_DRIVER_WEIGHTS:
+        return _fit_on_executors(features, [Regression(target, [*folds], penalty)], settings)[0]
     estimator = LogisticRegression(
         regParam=penalty, maxIter=settings.max_iter, tol=settings.tolerance
     )
@@ -85,6 +99,17 @@ def train_classifier(
     return Classifier(fitted.coefficients.toArray(), fitted.intercept)
 
 
+def train_classifiers(
+    features: FeatureSet, regressions: Sequence[Regression], settings: FitSettings = UNVALIDATED
+) -> list[Classifier]:
+    """``train_classifier`` for several fits side by side; large ones share their passes."""
+    sizes = (features.examples.class_sizes(target, folds) for target, folds, _ in regressions)
+    if len(regressions) * features.n_features > MAX_DRIVER_WEIGHTS and all(map(all, sizes)):
+        return _fit_on_executors(features, regressions, settings)
+    fits = [partial(train_classifier, features, *one, settings) for one in regressions]
+    return concurrently(features.rows.sparkSession, fits)
+
+
 @dataclass(frozen=True)
 class Trial:
     """A classifier to fit on every training fold but ``test_fold``, and to measure on that one."""
@@ -103,13 +128,17 @@ class Trial:
         sizes = partial(self.features.examples.class_sizes, self.target)
         return all(sizes(self.fit_folds) + sizes([self.test_fold]))
 
-    def fit(self, settings: FitSettings) -> Classifier:
-        return train_classifier(self.features, self.target, self.fit_folds, self.penalty, settings)
+    @property
+    def regression(self) -> Regression:
+        return Regression(self.target, self.fit_folds, self.penalty)
 
 
-def _test_outcomes(features: FeatureSet, fits: list[tuple[int, Trial, Classifier]]) -> DataFrame:
-    """The outcomes of numbered trials on their test folds, from one pass over their features."""
-    weights = np.stack([classifier.weights for _, _, classifier in fits])
+def _test_outcomes(
+    features: FeatureSet, trials: Mapping[int, Trial], settings: FitSettings
+) -> DataFrame:
+    """Fit numbered trials, and give their outcomes on their test folds from one more pass."""
+    classifiers = train_classifiers(features, [t.regression for t in trials.values()], settings)
+    weights = np.stack([classifier.weights for classifier in classifiers])
     cells = unfold(
         {
             "target": str(number),
@@ -118,7 +147,7 @@ def _test_outcomes(features: FeatureSet, fits: list[tuple[int, Trial, Classifier
             "ones": trial.target.name,
             "zeros": f"1 - {trial.target.name}",
         }
-        for line, (number, trial, _) in enumerate(fits)
+        for line, (number, trial) in enumerate(trials.items())
     )
     tested = features.rows.selectExpr("features", cells).where("tested")
     margin = dot_product("features", weights, "line").alias("margin")
@@ -136,11 +165,11 @@ def measure_trials(
     if not keys:
         return dict.fromkeys(trials)
     spark = trials[keys[0]].features.rows.sparkSession
-    classifiers = concurrently(spark, [partial(trials[key].fit, settings) for key in keys])
-    by_features = defaultdict(list)
-    for number, (key, classifier) in enumerate(zip(keys, classifiers)):
-        by_features[trials[key].features].append((number, trials[key], classifier))
-    outcomes = reduce(DataFrame.union, starmap(_test_outcomes, by_features.items()))
+    by_features = defaultdict(dict)
+    for number, key in enumerate(keys):
+        by_features[trials[key].features][number] = trials[key]
+    tests = [partial(_test_outcomes, *group, settings) for group in by_features.items()]
+    outcomes = reduce(DataFrame.union, concurrently(spark, tests))
     areas = roc_auc(roc_points(outcomes), range(len(keys))).collect()
     return dict.fromkeys(trials) | {keys[row.target]: row.auc for row in areas}
 
@@ -219,8 +248,8 @@ def _refit(
     features: FeatureSet, penalties: Mapping[Target, float], settings: FitSettings
 ) -> dict[Target, Classifier]:
     folds = features.examples.training_folds
-    fits = [partial(train_classifier, features, t, folds, penalties[t], settings) for t in TARGETS]
-    return dict(zip(TARGETS, concurrently(features.rows.sparkSession, fits)))
+    regressions = [Regression(target, folds, penalties[target]) for target in TARGETS]
+    return dict(zip(TARGETS, train_classifiers(features, regressions, settings)))
 
 
 def train_model(features: FeatureSet, settings: FitSettings = FitSettings()) -> Training:
