@@ -9,10 +9,28 @@ from threadmood.functions.registry import sql_views
 from threadmood.operators import phrases, text
 from threadmood.sources.archive import Archive
 
-COMMENTS_WITH_STORIES = """
-    SELECT c.id, s.id AS submission_id, s.title, c.san
-    FROM (SELECT id, three(link_id) AS story_id, sanitize(body) AS san FROM comments) c
-    JOIN submissions s ON s.id = c.story_id
+_COMMENTS_PER_LANE = 25_000
+
+# A megathread's comments are split into lanes and its story is copied to each, so that no task
+# gets them all. Bodies are cleaned after the join, since that makes them about three times as long.
+COMMENTS_WITH_STORIES = f"""
+    WITH replies AS (SELECT id, three(link_id) AS story_id, body FROM comments),
+    busy AS (
+        SELECT story_id, ceil(count(*) / {_COMMENTS_PER_LANE}) AS lanes
+        FROM replies GROUP BY story_id HAVING count(*) > {_COMMENTS_PER_LANE}
+    ),
+    c AS (
+        SELECT /*+ BROADCAST(busy) */
+            id, story_id, body, pmod(xxhash64(id), coalesce(lanes, 1)) AS lane
+        FROM replies LEFT JOIN busy USING (story_id)
+    ),
+    s AS (
+        SELECT /*+ BROADCAST(busy) */
+            id, title, explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane
+        FROM submissions LEFT JOIN busy ON id = story_id
+    )
+    SELECT c.id, s.id AS submission_id, s.title, sanitize(c.body) AS san
+    FROM c JOIN s ON s.id = c.story_id AND s.lane = c.lane
 """
 
 _JOINED_TOKENS = "array_join(tokens, ' ') AS tokens"
