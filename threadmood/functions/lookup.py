@@ -1,4 +1,4 @@
-"""Finding the terms of a bounded vocabulary in text, one Arrow batch at a time.
+"""Finding the terms of a bounded vocabulary in text, or counting all, one Arrow batch at a time.
 
 Spark SQL has no hashed lookup inside a row, so matching with built-ins means exploding every term,
 joining, and shuffling the rows back together. These functions match within the scan instead. Each
@@ -9,9 +9,9 @@ happens per occurrence is integer arithmetic.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import wraps
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -33,6 +33,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Matching takes several times a text's size in memory, so a batch of long texts is sliced.
 _SLICE_BYTES = 4 * 2**20
 
+# The "length" of an n-gram that every row holds once, so that its counts are the totals.
+EVERY_ROW = -1
+
 
 class TermSource(NamedTuple):
     """Where a row's terms come from.
@@ -87,13 +90,14 @@ def _words(texts: pa.Array, source: TermSource) -> tuple[np.ndarray, np.ndarray,
     return _integers(rows), _integers(codes.flatten()), words.dictionary
 
 
-def _ngrams(texts: pa.Array, source: TermSource) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The row and the code of every n-gram, and each code's spelling."""
+def _ngrams_by_length(
+    texts: pa.Array, source: TermSource
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, pa.Array]]:
+    """Per length, the row and the code of every n-gram, and each code's spelling."""
     rows, words, word_spellings = _words(texts, source)
     clause_goes_on = np.append((rows[1:] == rows[:-1]) & (words[1:] >= 0), False)
     ends = np.flatnonzero(words >= 0)
     codes, spellings = words[ends], word_spellings
-    found, first_code = [], 0
     for n in range(1, max(*source.orders, 2 * (EMPTY_TERM in source.orders)) + 1):
         if n > 1:
             grows = clause_goes_on[ends]
@@ -104,12 +108,18 @@ def _ngrams(texts: pa.Array, source: TermSource) -> tuple[np.ndarray, np.ndarray
             parts = spellings.take(heads), word_spellings.take(lasts)
             spellings = pc.binary_join_element_wise(*parts, JOINER)
         if n in source.orders:
-            found.append((rows[ends], codes + first_code, spellings))
-            first_code += len(spellings)
+            yield n, rows[ends], codes, spellings
         if n == 2 and EMPTY_TERM in source.orders:
             bare = np.setdiff1d(np.flatnonzero(np.array(texts.is_valid())), rows[ends])
-            found.append((bare, np.full(len(bare), first_code), pa.array([""])))
-            first_code += 1
+            yield EMPTY_TERM, bare, np.zeros(len(bare), np.int64), pa.array([""])
+
+
+def _ngrams(texts: pa.Array, source: TermSource) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The row and the code of every n-gram, and each code's spelling."""
+    found, first_code = [], 0
+    for _, rows, codes, spellings in _ngrams_by_length(texts, source):
+        found.append((rows, codes + first_code, spellings))
+        first_code += len(spellings)
     rows, codes, spellings = zip(*found)
     return np.concatenate(rows), np.concatenate(codes), pa.concat_arrays(spellings)
 
@@ -198,3 +208,49 @@ def weight_sums(
 
     schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
     return _udf(weigh_terms, schema, source)
+
+
+def _full_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches cut and gathered into tables with about ``_SLICE_BYTES`` of ``text`` each."""
+    held, size = [], 0
+    for batch in batches:
+        ends = size + np.cumsum(np.append(0, _integers(pc.binary_length(batch["text"])) + 2))
+        start = 0
+        for end in np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1:
+            yield pa.Table.from_batches([*held, batch[start:end]])
+            held, start = [], end
+        if start < len(batch):
+            held.append(batch[start:])
+        size = ends[-1]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def ngram_subtotals(df: DataFrame, source: TermSource, **counts: str) -> DataFrame:
+    """Per slice of rows, length ``n`` and ``ngram``: subtotals that are yet to be added up.
+
+    These are its ``n_occurrences`` and, per named whole number, the sum over the rows that hold it.
+    The length ``EVERY_ROW`` has the sums over all rows.
+    """
+    names = ["n", "ngram", "n_occurrences", *counts]
+
+    def count_ngrams(batches):
+        for table in _full_slices(batches):
+            texts = table["text"].combine_chunks()
+            amounts = [table[name].to_numpy() for name in counts]
+            every = EVERY_ROW, np.arange(len(texts)), np.zeros(len(texts), np.int64), pa.array([""])
+            for n, rows, codes, spellings in chain([every], _ngrams_by_length(texts, source)):
+                # A word may hold the joiner, so different words can spell the same n-gram.
+                merged = spellings.dictionary_encode()
+                codes, size = _integers(merged.indices)[codes], len(merged.dictionary)
+                occurrences = np.bincount(codes, minlength=size)
+                rows, codes = _distinct(rows, codes)
+                sums = np.zeros((len(amounts), size), np.int64)
+                for total, amount in zip(sums, amounts):
+                    np.add.at(total, codes, amount[rows])
+                columns = [np.full(size, n, np.int32), merged.dictionary, occurrences, *sums]
+                yield pa.record_batch(columns, names)
+
+    inputs = (f"bigint({value}) AS {name}" for name, value in counts.items())
+    schema = "n int, ngram string, " + ", ".join(f"{name} bigint" for name in names[2:])
+    return df.selectExpr(f"{source.expression} AS text", *inputs).mapInArrow(count_ngrams, schema)

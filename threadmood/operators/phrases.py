@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.execution import materialize, spread
-from threadmood.functions import dates, text
+from threadmood.functions import dates, lookup, text
 from threadmood.functions.lexicon import ALL_ORDERS
 from threadmood.functions.syntax import unfold
 from threadmood.model import TARGETS, SentimentModel, Target, per_target
@@ -56,22 +56,13 @@ def ngram_counts(
     comments: DataFrame, orders: Sequence[int] = ALL_ORDERS, min_rows: int = 5
 ) -> DataFrame:
     """Per length and n-gram held by at least ``min_rows`` comments, its rows and occurrences."""
-    lists = _gram_lists(_with_bodies(comments), orders)
-    lists = lists.selectExpr("n", "array_compact(grams) AS grams")
-    lists = lists.selectExpr("*", "array_distinct(grams) AS unique")
-    # Most lists have no repeats, and then one pass counts both rows and occurrences.
-    repeats = "array_size(unique) < array_size(grams)"
-    passes = unfold(
-        [
-            {"counted": "unique", "as_row": "true", "as_occurrence": f"NOT {repeats}"},
-            {"counted": f"if({repeats}, grams, NULL)", "as_row": "false", "as_occurrence": "true"},
-        ]
-    )
+    source = lookup.raw_body("body", orders)
+    subtotals = lookup.ngram_subtotals(_with_bodies(comments), source, n_rows="1")
     return aggregate(
-        _each_gram(lists.selectExpr("n", passes), "counted", "n", "as_row", "as_occurrence"),
+        subtotals.where(f"n != {lookup.EVERY_ROW}"),
         ["n", "ngram"],
-        n_rows="count_if(as_row)",
-        n_occurrences="count_if(as_occurrence)",
+        n_rows="sum(n_rows)",
+        n_occurrences="sum(n_occurrences)",
     ).where(f"n_rows >= {min_rows}")
 
 
