@@ -2,9 +2,11 @@
 
 import pytest
 
-from tests.support import bag, bodies_table, configured
+from tests.support import bag, bodies_table, comment, configured, table, word_model
 from threadmood.functions import lookup
 from threadmood.operators import phrases
+from threadmood.operators.corpus import score_corpus
+from threadmood.sources import schemas
 
 
 def most_rows(df) -> int:
@@ -43,3 +45,26 @@ def test_counts_do_not_depend_on_the_slices(spark, monkeypatch, slice_bytes):
             (2, "c_c", 1, 1),
             (3, "a_b_c", 1, 1),
         ]
+
+
+def test_top_phrases_sort_only_the_contenders(spark, monkeypatch):
+    made, ranked, stored, top_per_group = [], [], phrases.stored, phrases.top_per_group
+
+    def storing(df, purpose):
+        made.append(most_rows(df))
+        return stored(df, purpose)
+
+    def ranking(df, *arguments):
+        ranked.append(df.count())
+        return top_per_group(df, *arguments)
+
+    monkeypatch.setattr(phrases, "stored", storing)
+    monkeypatch.setattr(phrases, "top_per_group", ranking)
+    rows = [comment(str(i), "z good y x" if i % 2 else f"x rare{i}") for i in range(400)]
+    tables = table(spark, schemas.COMMENTS, rows), table(spark, schemas.SUBMISSIONS, [{"id": "s"}])
+    best = phrases.top_phrases_by_flag(score_corpus(*tables, word_model(spark)), [1], k=2)
+    assert sorted(best.collect()) == [
+        ("positive", 1, 1, "good", 200, 0, 1.0),
+        ("positive", 1, 2, "y", 200, 0, 1.0),
+    ]
+    assert max(made) <= 400 and max(ranked) <= 4
