@@ -13,8 +13,7 @@ from threadmood.functions.syntax import literal, literals
 from threadmood.model import TARGET_NAMES, TARGETS, Target, per_target
 from threadmood.operators.columns import label_targets
 from threadmood.operators.grouping import aggregate
-from threadmood.operators.joins import join_labels, possibly_labeled
-from threadmood.operators.skew import balanced_join
+from threadmood.operators.joins import join_labels
 from threadmood.operators.text import feature_terms
 
 SEED = 42
@@ -46,8 +45,7 @@ def build_training_set(comments: DataFrame, labels: DataFrame) -> DataFrame:
 def counted_examples(comments: DataFrame, labels: DataFrame, *carried: str) -> DataFrame:
     """Labeled comments with equal labels folded into ``copies``, and any ``carried`` columns."""
     votes = aggregate(label_targets(labels), ["id", *TARGET_NAMES], copies="count(*)")
-    texts = possibly_labeled(comments.selectExpr("id", "body", *carried), votes)
-    return balanced_join(texts, votes, "id", right_is_even=True)
+    return join_labels(comments.selectExpr("id", "body", *carried), votes, few_per_id=True)
 
 
 def assign_folds(

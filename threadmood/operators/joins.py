@@ -59,9 +59,14 @@ def possibly_labeled(comments: DataFrame, labels: DataFrame) -> DataFrame:
     return comments if fits_broadcast(labels) else split_by_keys(comments, labels, "id")[0]
 
 
-def join_labels(comments: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pair comments with their labels by ``id``; repeated and conflicting labels all stay."""
-    return balanced_join(possibly_labeled(comments, labels), labels, "id")
+def join_labels(comments: DataFrame, labels: DataFrame, few_per_id: bool = False) -> DataFrame:
+    """Pair comments with their labels by ``id``; repeated and conflicting labels all stay.
+
+    ``few_per_id`` promises that no id has many labels. Hot ids are sought among all comments,
+    because each pass over the filtered ones would send the Bloom filter through the driver again.
+    """
+    candidates = possibly_labeled(comments, labels)
+    return balanced_join(candidates, labels, "id", left_keys=comments, right_is_even=few_per_id)
 
 
 def join_predictions(pos_scored: DataFrame, neg_scored: DataFrame) -> DataFrame:
