@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import task_totals
-from threadmood.operators import examples, joins
+from threadmood.operators import examples, experiments, joins
 
 
 def made_up_tables(spark, n_rows, n_words):
@@ -28,3 +28,12 @@ def test_the_label_filter_reaches_the_driver_once(spark, shuffled_joins, join):
     with task_totals(spark) as totals:
         assert join(comments, labels).count() == 50_000
     assert totals["resultSize"] < 2 * one_filter["resultSize"]
+
+
+def test_feature_sets_that_are_wide_together_send_no_gradients(spark):
+    comments, labels = made_up_tables(spark, 400, 500)
+    stories = spark.sql("SELECT 's' AS id, 'A story' AS title, 3L AS score")
+    with task_totals(spark) as totals:
+        fits = experiments.compare_score_features(comments, stories, labels).collect()
+    assert len(fits) == 6 and None not in [fit.auc for fit in fits]
+    assert totals["resultSize"] < 5 * 8 * sum(fit.n_features for fit in fits)

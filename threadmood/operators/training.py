@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import product
 from statistics import fmean
@@ -49,13 +49,19 @@ class FitSettings:
 
     A fit minimizes the mean log loss plus penalty / 2 times the squared norm of the weights of the
     standardized features. Without ``validate``, a single penalty skips the folds, which only
-    measure it and leave the model as it is.
+    measure it and leave the model as it is. A job that fits on several ``feature_sets`` gives each
+    an equal share of ``MAX_DRIVER_WEIGHTS``.
     """
 
     penalties: tuple[float, ...] = (1.0,)
     max_iter: int = 10
     tolerance: float = 1e-6
     validate: bool = True
+    feature_sets: int = 1
+
+    @property
+    def max_driver_weights(self) -> int:
+        return MAX_DRIVER_WEIGHTS // self.feature_sets
 
 
 UNVALIDATED = FitSettings(validate=False)
@@ -90,7 +96,7 @@ def train_classifier(
     if not (zeros and ones and features.n_features):
         # Only a base rate can be learned. Half a row stands in for an absent class.
         return Classifier(np.zeros(features.n_features), math.log((ones or 0.5) / (zeros or 0.5)))
-    if features.n_features > MAX_DRIVER_WEIGHTS:
+    if features.n_features > settings.max_driver_weights:
         return _fit_on_executors(features, [Regression(target, [*folds], penalty)], settings)[0]
     estimator = LogisticRegression(
         regParam=penalty, maxIter=settings.max_iter, tol=settings.tolerance
@@ -104,7 +110,8 @@ def train_classifiers(
 ) -> list[Classifier]:
     """``train_classifier`` for several fits side by side; large ones share their passes."""
     sizes = (features.examples.class_sizes(target, folds) for target, folds, _ in regressions)
-    if len(regressions) * features.n_features > MAX_DRIVER_WEIGHTS and all(map(all, sizes)):
+    n_weights = len(regressions) * features.n_features
+    if n_weights > settings.max_driver_weights and all(map(all, sizes)):
         return _fit_on_executors(features, regressions, settings)
     fits = [partial(train_classifier, features, *one, settings) for one in regressions]
     return concurrently(features.rows.sparkSession, fits)
@@ -168,7 +175,8 @@ def measure_trials(
     by_features = defaultdict(dict)
     for number, key in enumerate(keys):
         by_features[trials[key].features][number] = trials[key]
-    tests = [partial(_test_outcomes, *group, settings) for group in by_features.items()]
+    shared = replace(settings, feature_sets=settings.feature_sets * len(by_features))
+    tests = [partial(_test_outcomes, *group, shared) for group in by_features.items()]
     outcomes = reduce(DataFrame.union, concurrently(spark, tests))
     areas = roc_auc(roc_points(outcomes), range(len(keys))).collect()
     return dict.fromkeys(trials) | {keys[row.target]: row.auc for row in areas}
