@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import task_totals
-from threadmood.operators import examples, experiments, joins
+from threadmood.operators import backtest, examples, experiments, joins
 
 
 def made_up_tables(spark, n_rows, n_words):
@@ -37,3 +37,10 @@ def test_feature_sets_that_are_wide_together_send_no_gradients(spark):
         fits = experiments.compare_score_features(comments, stories, labels).collect()
     assert len(fits) == 6 and None not in [fit.auc for fit in fits]
     assert totals["resultSize"] < 5 * 8 * sum(fit.n_features for fit in fits)
+
+
+def test_months_that_are_wide_together_send_no_gradients(spark):
+    with task_totals(spark) as totals:
+        fits = backtest.backtest_by_month(*made_up_tables(spark, 400, 500)).collect()
+    assert len(fits) == 6 and None not in [fit.auc for fit in fits]
+    assert totals["resultSize"] < 8 * 8 * sum(fit.n_terms for fit in fits)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 from functools import partial
 from itertools import chain
 
@@ -41,8 +42,9 @@ def _as_examples(rows: DataFrame, cells: list[tuple], month: str, with_month: bo
     return Examples(folded, sizes, (_EARLIER,))
 
 
-def _judge_month(rows: DataFrame, cells: list[tuple], month: str) -> list[tuple]:
-    training = train_model(featurize(_as_examples(rows, cells, month, False)), UNVALIDATED)
+def _judge_month(rows: DataFrame, cells: list[tuple], month: str, n_months: int) -> list[tuple]:
+    settings = replace(UNVALIDATED, feature_sets=n_months)
+    training = train_model(featurize(_as_examples(rows, cells, month, False)), settings)
     both = _as_examples(rows, cells, month, True)
     tested = Examples(both.rows.where(f"month = '{month}'"), both.sizes, both.training_folds)
     points = roc_points(holdout_outcomes(tested, training.model))
@@ -73,6 +75,6 @@ def backtest_by_month(comments: DataFrame, labels: DataFrame) -> DataFrame:
     cells = aggregate(labeled, ["month", "target", "label"], n="count(*)").collect()
     months = sorted({month for month, *_ in cells})[1:]
     judged = concurrently(
-        rows.sparkSession, [partial(_judge_month, rows, cells, m) for m in months]
+        rows.sparkSession, [partial(_judge_month, rows, cells, m, len(months)) for m in months]
     )
     return typed_rows(rows.sparkSession, chain.from_iterable(judged), _RESULT)
